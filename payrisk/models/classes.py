@@ -1,0 +1,31 @@
+"""Class balance within the training rows of each cross-validation fit."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Mapping
+
+from payrisk.operators.splits import balanced_weights
+
+# The held-out fold of a fit that uses every row.
+NO_FOLD = -1
+
+
+class MissingClassError(ValueError):
+    """The training rows do not have both classes, so there is nothing to learn."""
+
+
+def class_weights_without(fold: int, sizes: Mapping[tuple[int, int], float]) -> tuple[float, float]:
+    """The balanced row weights of classes 0 and 1, from sizes by (fold, label), when ``fold`` is held out."""
+    training = Counter()
+    for (own_fold, label), size in sizes.items():
+        if own_fold != fold:
+            training[label] += size
+    if not (training[0] and training[1]):
+        where = "" if fold == NO_FOLD else f" outside fold {fold}"
+        raise MissingClassError(
+            f"Training needs both classes, but the rows{where} have {training[0]:g} of class 0 "
+            f"and {training[1]:g} of class 1"
+        )
+    weights = balanced_weights(training)
+    return weights[0], weights[1]

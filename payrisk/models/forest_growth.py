@@ -1,0 +1,118 @@
+"""Growing many deep trees at once on Spark, after PLANET (Panda, Herbach, Basu and Bayardo, 2009).
+
+The top of every tree, the *crown*, is grown level by level: a pass over the table counts classes per node and
+feature bin, Spark sums the counts, and the best splits come back. Once every open node is small, rows are
+shuffled to their nodes, and each task finishes a bundle of subtrees. Tasks receive a bounded number of rows, and
+only the crown is ever collected; the finished forest is a table.
+
+MLlib instead grows every level in the first way and holds all nodes in one JVM. At depth 30 that is several
+times slower, and the model outgrows that JVM as the table grows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from payrisk.functions.literals import array_literal
+from payrisk.models.forest_tasks import NODE_TABLE_SCHEMA, Crown, Pruning, nodes_from_arrow
+from payrisk.models.tree_splits import CELL_COLUMNS, COUNTS, NODE, Growth, by_id, new_nodes, root_id
+from payrisk.models.tree_walk import NOWHERE
+from payrisk.operators.arrays import to_matrix
+from payrisk.runtime import broadcast_value, ship_library, shuffle_partitions
+
+_MAX_THRESHOLDS = 255
+_THRESHOLD_SAMPLE_ROWS = 10_000
+_MAX_CROWN_LEAVES = 250_000
+_BUNDLE_ROWS = 4_000_000
+
+
+def bin_thresholds(examples: DataFrame, row_count: int, seed: int) -> list[np.ndarray]:
+    """Per feature, the values that splits may test: quantiles of a bounded, repeatable sample."""
+    sample = examples.where(F.xxhash64("key", F.lit(seed)) % (row_count // _THRESHOLD_SAMPLE_ROWS + 1) == 0)
+    fractions = array_literal(np.linspace(0, 1, _MAX_THRESHOLDS), "double")
+    quantiles = sample.select(F.posexplode("features")).groupBy("pos").agg(F.percentile("col", fractions))
+    return [np.unique(values) for _, values in sorted(quantiles.collect())]
+
+
+def with_bins(examples: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
+    """Replace ``features`` by ``bins``, one byte per feature: the number of thresholds below its value."""
+
+    @F.arrow_udf("binary")
+    def encode(features: pa.Array) -> pa.Array:
+        columns = [np.searchsorted(own, values) for own, values in zip(thresholds, to_matrix(features).T)]
+        packed = pa.py_buffer(np.column_stack(columns).astype(np.uint8).tobytes())
+        return pa.Array.from_buffers(pa.binary(len(columns)), len(features), [None, packed]).cast(pa.binary())
+
+    ship_library(examples.sparkSession)
+    return examples.withColumn("bins", encode("features")).drop("features")
+
+
+def grow_crown(binned: DataFrame, growth: Growth, subtree_rows: int) -> Crown:
+    """Split the roots, and then every open node of more than ``subtree_rows`` rows, by passes over the table."""
+    nodes = new_nodes(root_id(np.arange(growth.trees * len(growth.held_out))))
+    large = nodes["is_open"] == 1
+    while large.any():
+        decided = _split_level(binned, Crown(growth, nodes, np.where(large, 0, NOWHERE)))
+        # A root that comes back with nothing drew no rows; it stays as a leaf without a share.
+        nodes["is_open"][large] = 0
+        nodes = by_id(nodes[~np.isin(nodes["id"], decided["id"])], decided)
+        # On a vast table the subtrees grow rather than the crown, which every task needs.
+        limit = max(subtree_rows, nodes["rows"][nodes["depth"] == 0].sum() // _MAX_CROWN_LEAVES)
+        large = (nodes["is_open"] == 1) & ((nodes["rows"] > limit) | (nodes["depth"] == 0))
+
+    sizes = nodes["rows"] * nodes["is_open"]
+    capacity = min(_BUNDLE_ROWS, sizes.sum() // (2 * binned.sparkSession.sparkContext.defaultParallelism) + 1)
+    return Crown(growth, nodes, np.where(sizes > 0, (sizes.cumsum() - sizes) // capacity, NOWHERE))
+
+
+def _split_level(binned: DataFrame, crown: Crown) -> np.ndarray:
+    """One pass: split the crown's nodes of bundle 0, and return them with their children."""
+    spark = binned.sparkSession
+    shared = broadcast_value(spark, crown)
+    decided = (
+        binned.mapInArrow(lambda batches: shared.value.count_cells(batches), _integers(CELL_COLUMNS))
+        .groupBy(*CELL_COLUMNS[:3])
+        .agg(*(F.sum(name).alias(name) for name in COUNTS))
+        .groupBy(F.col("slot") % shuffle_partitions(spark))
+        .applyInArrow(lambda cells: shared.value.choose_splits(cells), _integers(NODE.names))
+        .toArrow()
+    )
+    shared.unpersist()
+    return nodes_from_arrow(decided)
+
+
+def _integers(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` bigint" for name in names)
+
+
+def _by_bundle(binned: DataFrame, shared: Broadcast, bundles: int) -> GroupedData:
+    """The rows grouped by the bundles that they reach, with a task of its own for each bundle."""
+    schema = binned.withColumn("bundle", F.lit(0)).schema
+    routed = binned.mapInArrow(lambda batches: shared.value.route(batches), schema)
+    return routed.repartitionById(max(bundles, 1), "bundle").groupBy("bundle")
+
+
+def node_table(binned: DataFrame, crown: Crown) -> DataFrame:
+    """Finish the trees and return all their nodes."""
+    spark = binned.sparkSession
+    shared = broadcast_value(spark, crown)
+    subtrees = _by_bundle(binned, shared, crown.bundles).applyInArrow(
+        lambda rows: shared.value.subtree_nodes(rows), NODE_TABLE_SCHEMA
+    )
+    return subtrees.unionByName(spark.createDataFrame(crown.own_nodes(), subtrees.schema))
+
+
+def held_out_share_sums(binned: DataFrame, crown: Crown, prunings: Sequence[Pruning]) -> DataFrame:
+    """Finish the trees, keeping only what they say about held-out rows: partial sums of leaf ``shares``."""
+    shared = broadcast_value(binned.sparkSession, crown)
+    schema = "key bigint, label int, fold int, shares array<double>"
+    in_subtrees = _by_bundle(binned, shared, crown.bundles).applyInArrow(
+        lambda rows: shared.value.subtree_shares(rows, prunings), schema
+    )
+    return in_subtrees.union(binned.mapInArrow(lambda rows: shared.value.own_shares(rows, prunings), schema))

@@ -1,0 +1,135 @@
+"""Scoring rows with a table of tree nodes.
+
+A forest measured to be small is broadcast, and scoring is then a projection. A larger one stays distributed:
+rows walk its crown, and are shuffled to the tasks that hold the subtrees they reach.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payrisk.functions.literals import array_literal
+from payrisk.models.tree_walk import NOWHERE, Routing, Trees
+from payrisk.operators.arrays import to_matrix
+from payrisk.operators.joins import broadcast_limit, lookup
+from payrisk.runtime import broadcast_value, materialize, shuffle_partitions, spread
+
+_BYTES_PER_NODE = 48
+_NODES_PER_TASK = 1_000_000
+_ROWS_PER_TASK = 250_000
+_WALK_COLUMNS = ("node_id", "node_depth", "position", "threshold", "left_id", "right_id", "risk_share")
+
+
+def forest_scorer(nodes: DataFrame, feature_names: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Load a forest once, and return the function that adds ``risk_probability`` to rows with ``features``."""
+    position = F.array_position(array_literal(feature_names, "string"), F.col("feature")).cast("int") - 1
+    # A node that names itself as its child ends a walk, and keeps the ids free of nulls.
+    walkable = nodes.withColumns(
+        {
+            "position": F.zeroifnull(position),
+            "threshold": F.when(position >= 0, F.col("threshold")),
+            "left_id": F.coalesce("left_id", "node_id"),
+            "right_id": F.coalesce("right_id", "node_id"),
+        }
+    )
+    if nodes.count() * _BYTES_PER_NODE <= broadcast_limit(nodes):
+        return _broadcast_scorer(walkable)
+    return _distributed_scorer(walkable)
+
+
+def _tally(trees: Trees, shares: np.ndarray, values: np.ndarray, starts: Iterable[tuple]) -> np.ndarray:
+    """Per row, the sum and the number of the finite shares at which its walks end."""
+    tally = np.zeros((2, len(values)))
+    for row, start in starts:
+        share = shares[trees.walk(values, row, start)]
+        tally[0, row] += np.where(np.isfinite(share), share, 0.0)
+        tally[1, row] += np.isfinite(share)
+    return tally
+
+
+def _values(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The feature matrix. A forest of bare roots has no features, but a walk still looks at one."""
+    values = to_matrix(features)
+    return values if values.size else np.zeros((len(features), 1))
+
+
+def _broadcast_scorer(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    table = nodes.select(*_WALK_COLUMNS).toArrow().sort_by("node_id")
+    shared = broadcast_value(nodes.sparkSession, (Trees(table), np.asarray(table["risk_share"])))
+
+    @F.arrow_udf("double")
+    def mean_share(features: pa.Array) -> pa.Array:
+        trees, shares = shared.value
+        starts = ((np.arange(len(features)), root) for root in np.flatnonzero(trees.depth == 0))
+        total, walks = _tally(trees, shares, _values(features), starts)
+        return pa.array(total / np.maximum(walks, 1), mask=walks == 0)
+
+    return lambda rows: rows.withColumn("risk_probability", mean_share("features"))
+
+
+def _distributed_scorer(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Bundle the subtrees. In a forest that records none, each tree is one."""
+    spark = nodes.sparkSession
+    if "subtree_id" not in nodes.columns:
+        roots = nodes.where("node_depth = 0").groupBy("tree_no").agg(F.min("node_id").alias("subtree_id"))
+        nodes = lookup(nodes, materialize(roots), "tree_no").where(F.isnotnull("subtree_id"))
+    sizes = nodes.groupBy(F.col("subtree_id").alias("node_id")).agg(F.count("*").alias("size"))
+    in_crown = F.isnull("subtree_id") | (F.col("subtree_id") == F.col("node_id"))
+    top = nodes.where(in_crown).join(sizes, "node_id", "left").fillna({"size": 0}).toArrow().sort_by("node_id")
+
+    crown, size, tree_no = Trees(top), np.asarray(top["size"]), np.asarray(top["tree_no"])
+    root_of_tree = {tree_no[root]: root for root in np.flatnonzero(crown.depth == 0)}
+    root_of = np.array([root_of_tree[number] for number in tree_no])
+    tree_by_tree, bundle_of = np.argsort(root_of, kind="stable"), np.empty(len(top), dtype=np.int64)
+    capacity = min(_NODES_PER_TASK, size.sum() // spark.sparkContext.defaultParallelism + 1)
+    bundle_of[tree_by_tree] = (size[tree_by_tree].cumsum() - size[tree_by_tree]) // capacity
+    bundle_of[size == 0] = NOWHERE
+
+    bundles = spark.createDataFrame(pa.table({"subtree_id": crown.ids, "bundle": bundle_of}))
+    bundled = lookup(nodes.where(F.isnotnull("subtree_id")), bundles, "subtree_id")
+    routing = broadcast_value(spark, Routing(crown, bundle_of, root_of))
+    return partial(_score_by_bundle, bundled.select("bundle", *_WALK_COLUMNS), routing)
+
+
+def _score_by_bundle(nodes: DataFrame, routing: Broadcast, dataset: DataFrame) -> DataFrame:
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, bundle in routing.value.destinations(_values(batch["features"])):
+                yield batch.take(row).append_column("bundle", pa.array(bundle))
+
+    def walk(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
+        total = walks = np.zeros(0)
+        if len(visitors):
+            subtrees, values = subtrees.sort_by("node_id"), _values(visitors["features"])
+            trees, arrivals = Trees(subtrees), routing.value.arrivals(values, visitors["bundle"][0].as_py())
+            starts = ((row, trees.find(routing.value.crown.ids[entry])) for row, entry in arrivals)
+            total, walks = _tally(trees, np.asarray(subtrees["risk_share"]), values, starts)
+        return pa.table({"_row": visitors["_row"], "total": total, "walks": walks})
+
+    rows = materialize(spread(dataset).withColumn("_row", F.monotonically_increasing_id()))
+    schema = "_row bigint, features array<double>, bundle bigint"
+    routed = rows.select("_row", "features").mapInArrow(route, schema)
+    # A bundle that many rows reach is copied to as many tasks as those rows need.
+    copies = materialize(routed.groupBy("bundle").agg(F.ceil(F.count("*") / _ROWS_PER_TASK).alias("copies")))
+    one_copy, every_copy = F.pmod(F.xxhash64("_row"), "copies"), F.explode(F.expr("sequence(0, copies - 1)"))
+    visitors, subtrees = (
+        lookup(side, copies, "bundle")
+        .withColumn("copy", copy)
+        .repartition(2 * shuffle_partitions(dataset.sparkSession), "bundle", "copy")
+        .groupBy("bundle", "copy")
+        for side, copy in ((routed, one_copy), (nodes, every_copy))
+    )
+    means = (
+        visitors.cogroup(subtrees)
+        .applyInArrow(walk, "_row bigint, total double, walks double")
+        .groupBy("_row")
+        .agg(F.try_divide(F.sum("total"), F.sum("walks")).alias("risk_probability"))
+    )
+    return rows.join(means, "_row", "left").drop("_row")

@@ -1,0 +1,177 @@
+"""The task side of forest growth: Arrow batches of ``key``, ``label``, ``fold`` and ``bins`` in, Arrow out."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from payrisk.models.tree_splits import (
+    CELL_COLUMNS,
+    NODE,
+    TREE_SHIFT,
+    Growth,
+    Sample,
+    as_trees,
+    by_id,
+    left_child,
+    root_id,
+)
+from payrisk.models.tree_walk import NOWHERE, Routing
+from payrisk.operators.arrays import to_array_column
+
+NODE_TABLE_SCHEMA = (
+    "node_id bigint, node_depth bigint, position bigint, bin bigint, left_id bigint, risk_share double, "
+    "weight double, row_count bigint, subtree_id bigint"
+)
+# Subtrees are grown together until they have this many rows: enough to vectorise, few enough to stay in cache.
+_ROWS_GROWN_TOGETHER = 60_000
+_ROWS_COUNTED_TOGETHER = 500_000
+# The bundle of a crown node that has been split, where no walk ends.
+_PASSED_THROUGH = -2
+
+
+class Pruning(NamedTuple):
+    """A smaller forest inside a grown one: its first trees, cut off by depth and by node size."""
+
+    trees: int
+    max_depth: int
+    min_split: int
+
+
+class _Rows:
+    def __init__(self, table: pa.Table | pa.RecordBatch):
+        self.table = table
+        self.key, self.label, self.fold = (np.asarray(table[name]) for name in ("key", "label", "fold"))
+        self.bins = np.frombuffer(b"".join(np.asarray(table["bins"])), np.uint8).reshape(len(table), -1)
+
+
+def _gathered(items: Iterable, size_of: Callable, enough: int) -> Iterator[list]:
+    """Consecutive items in lists, each closed as soon as their sizes add up to ``enough``."""
+    pending, size = [], 0
+    for item in items:
+        pending.append(item)
+        if (size := size + size_of(item)) >= enough:
+            yield pending
+            pending, size = [], 0
+    if pending:
+        yield pending
+
+
+def nodes_from_arrow(table: pa.Table) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([np.asarray(table[name]) for name in NODE.names], NODE), NODE)
+
+
+class Crown:
+    """The nodes grown so far, in id order, with the bundle in which each open one is to be worked on."""
+
+    def __init__(self, growth: Growth, nodes: np.ndarray, bundle_of: np.ndarray):
+        self.growth, self.nodes, self.bundles = growth, nodes, int(bundle_of.max()) + 1
+        trees, bundle_of = as_trees(nodes), np.where(nodes["position"] == NOWHERE, bundle_of, _PASSED_THROUGH)
+        self._routing = Routing(trees, bundle_of, trees.find(root_id(nodes["id"] >> TREE_SHIFT)))
+
+    def count_cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Class counts per feature bin for the nodes of bundle 0, with a node's place in the crown as its slot."""
+        for several in _gathered(batches, len, _ROWS_COUNTED_TOGETHER):
+            rows = _Rows(pa.Table.from_batches(several))
+            for arrived in self._arrivals(rows, 0):
+                slots, sample = self._sample(rows, *arrived)
+                cells = self.growth.count(self.growth.candidates(self.nodes[slots]), rows.bins, sample)
+                cells[1] = slots[cells[1]]
+                yield pa.record_batch(list(cells), list(CELL_COLUMNS))
+
+    def choose_splits(self, table: pa.Table) -> pa.Table:
+        """Split the nodes whose summed cells are in ``table``."""
+        ordered = table.sort_by([(name, "ascending") for name in CELL_COLUMNS[:3]])
+        cells = np.array([np.asarray(ordered[name]) for name in CELL_COLUMNS])
+        slots, cells[1] = np.unique(cells[1], return_inverse=True)
+        nodes = self.growth.split(self.nodes[slots], self.growth.candidates(self.nodes[slots]), cells)
+        return pa.table({name: nodes[name] for name in NODE.names})
+
+    def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A copy of each row for every bundle that it reaches."""
+        for batch in batches:
+            for row, bundle in self._routing.destinations(_Rows(batch).bins):
+                yield batch.take(row).append_column("bundle", pa.array(bundle, pa.int32()))
+
+    def own_nodes(self) -> pa.Table:
+        """The finished nodes of the crown. Its leaves count as subtrees of one node."""
+        nodes = self.nodes[self.nodes["is_open"] == 0]
+        return self._describe(nodes, pa.array(nodes["id"], mask=nodes["position"] != NOWHERE))
+
+    def subtree_nodes(self, table: pa.Table) -> pa.Table:
+        """Grow the subtrees of one bundle."""
+        described = []
+        for _, _, nodes in self._grow(_Rows(table)):
+            subtree, left = nodes["id"].copy(), np.searchsorted(nodes["id"], left_child(nodes["id"]))
+            for depth in range(nodes["depth"].max()):
+                parent = np.flatnonzero((nodes["depth"] == depth) & (nodes["position"] != NOWHERE))
+                subtree[left[parent]] = subtree[left[parent] + 1] = subtree[parent]
+            described.append(self._describe(nodes, pa.array(subtree)))
+        return pa.concat_tables(described)
+
+    def own_shares(self, batches: Iterable[pa.RecordBatch], prunings: Sequence[Pruning]) -> Iterator:
+        """Leaf shares for the held-out rows whose walks end within the crown."""
+        for rows in map(_Rows, batches):
+            ended = ((row, entry, self.nodes[:0]) for row, entry, _ in self._arrivals(rows, NOWHERE))
+            yield self._share_sums(rows, ended, prunings)
+
+    def subtree_shares(self, table: pa.Table, prunings: Sequence[Pruning]) -> pa.Table:
+        """Grow the subtrees of one bundle and walk the held-out rows down them."""
+        rows = _Rows(table)
+        return self._share_sums(rows, self._grow(rows), prunings)
+
+    def _arrivals(self, rows: _Rows, bundle: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few trees at a time: the rows that arrive in the bundle, where, and how often they are drawn."""
+        per_tree = (
+            (row, entry, self.growth.draws(self.nodes["id"][entry[0]] >> TREE_SHIFT, rows.key[row], rows.fold[row]))
+            for row, entry in self._routing.arrivals(rows.bins, bundle)
+        )
+        for several in _gathered(per_tree, lambda arrived: len(arrived[0]), _ROWS_GROWN_TOGETHER):
+            yield tuple(map(np.concatenate, zip(*several)))
+
+    @staticmethod
+    def _sample(rows: _Rows, row: np.ndarray, entry: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, Sample]:
+        """The crown nodes that rows arrive at, and the drawn rows with their places among those nodes."""
+        drawn, first = np.flatnonzero(draws), entry.min()
+        reached = np.bincount(entry - first) > 0
+        slot = (reached.cumsum() - 1)[entry[drawn] - first]
+        return first + np.flatnonzero(reached), Sample(row[drawn], slot, rows.label[row[drawn]], draws[drawn])
+
+    def _grow(self, rows: _Rows) -> Iterator[tuple[np.ndarray, ...]]:
+        for row, entry, draws in self._arrivals(rows, rows.table["bundle"][0].as_py()):
+            slots, sample = self._sample(rows, row, entry, draws)
+            yield row, entry, self.growth.finish(self.nodes[slots], rows.bins, sample)
+
+    def _share_sums(self, rows: _Rows, grown: Iterable[tuple], prunings: Sequence[Pruning]) -> pa.Table:
+        """Per held-out row and pruning, the sum of the shares at which its walks from the roots end."""
+        sums, judged = np.zeros((len(prunings), len(rows.key))), np.zeros(len(rows.key), dtype=bool)
+        for row, entry, subtrees in grown:
+            tree = self.nodes["id"][entry] >> TREE_SHIFT
+            above = self.nodes[slice(*np.searchsorted(self._routing.crown.ids, root_id(tree[[0, -1]] + [0, 1])))]
+            nodes = by_id(above[~np.isin(above["id"], subtrees["id"])], subtrees)
+            held_out = rows.fold[row] == self.growth.held_out[tree // self.growth.trees]
+            row, tree, trees, (share, _) = row[held_out], tree[held_out], as_trees(nodes), self._shares(nodes)
+            judged[row], root = True, trees.find(root_id(tree))
+            ends = {
+                (depth, size): trees.walk(rows.bins, row, root, (nodes["depth"] >= depth) | (nodes["rows"] < size))
+                for depth, size in {pruning[1:] for pruning in prunings}
+            }
+            for total, pruning in zip(sums, prunings):
+                counted = tree % self.growth.trees < pruning.trees
+                np.add.at(total, row[counted], np.nan_to_num(share[ends[pruning[1:]][counted]], nan=0.5))
+        identified = rows.table.select(["key", "label", "fold"]).filter(judged)
+        return identified.append_column("shares", to_array_column(sums.T[judged]))
+
+    def _shares(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's weighted share of class 1, NaN for a root that drew no rows, and its whole weight."""
+        good, bad = self.growth.weights_at(nodes["id"]) * [nodes["good"], nodes["bad"]]
+        with np.errstate(invalid="ignore"):
+            return bad / (good + bad), good + bad
+
+    def _describe(self, nodes: np.ndarray, subtree: pa.Array) -> pa.Table:
+        structure = [nodes["id"], nodes["depth"], nodes["position"], nodes["bin"], left_child(nodes["id"])]
+        names = [column.split()[0] for column in NODE_TABLE_SCHEMA.split(", ")]
+        return pa.table([*structure, *self._shares(nodes), nodes["rows"], subtree], names)

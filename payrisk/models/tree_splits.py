@@ -1,0 +1,174 @@
+"""What one task does to grow Gini trees: count classes per feature bin, and choose splits from such counts.
+
+Bootstrap counts and feature choices are hashes of the seed, the tree, and the row or node. A tree is therefore the
+same wherever its nodes are split, however the rows are partitioned and however often a task is run again.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from payrisk.models.tree_walk import NOWHERE, Trees
+
+# A node's id is its tree's number in the high half and its heap index (root 1, children 2i, 2i + 1) in the low.
+TREE_SHIFT = 32
+MAX_DEPTH = 30
+COUNTS = ("good", "bad", "rows")
+CELL_COLUMNS = ("choice", "slot", "bin", *COUNTS)
+NODE = np.dtype([(name, np.int64) for name in ("id", "depth", "attempt", "is_open", "position", "bin", *COUNTS)])
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+
+
+class Sample(NamedTuple):
+    """Drawn rows: each one's place in the binned matrix and in the frontier, its class and its draws."""
+
+    row: np.ndarray
+    slot: np.ndarray
+    label: np.ndarray
+    draws: np.ndarray
+
+
+def _hash(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray:
+    """The SplitMix64 generator's output number ``second`` from state ``first``."""
+    first, second = (np.atleast_1d(value).astype(np.uint64) for value in (first, second))
+    mixed = first + (second + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(31)
+
+
+def _gini_mass(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Gini impurity times the weight that it applies to."""
+    return 2 * good * bad / (good + bad)
+
+
+def root_id(tree: np.ndarray) -> np.ndarray:
+    return (tree << TREE_SHIFT) + 1
+
+
+def left_child(ids: np.ndarray) -> np.ndarray:
+    return ids + (ids & (1 << TREE_SHIFT) - 1)
+
+
+def new_nodes(ids: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(ids), NODE)
+    nodes["id"], nodes["is_open"], nodes["position"] = ids, 1, NOWHERE
+    return nodes
+
+
+def by_id(*parts: np.ndarray) -> np.ndarray:
+    nodes = np.concatenate(parts)
+    return nodes[np.argsort(nodes["id"])]
+
+
+def as_trees(nodes: np.ndarray) -> Trees:
+    """Nodes in id order as trees to walk over binned rows."""
+    left = left_child(nodes["id"])
+    links = {"node_id": nodes["id"].copy(), "node_depth": nodes["depth"], "left_id": left, "right_id": left + 1}
+    return Trees(links | {"position": nodes["position"].clip(0), "threshold": nodes["bin"].astype(np.uint8)})
+
+
+@dataclass(frozen=True)
+class Growth:
+    """The rules for one forest per held-out fold. Forest f has the trees from ``f × trees`` on."""
+
+    trees: int
+    held_out: np.ndarray
+    class_weights: np.ndarray
+    bin_counts: np.ndarray
+    choices: int
+    bootstrap: bool
+    max_depth: int
+    min_split: int
+    seed: int
+
+    def weights_at(self, ids: np.ndarray) -> np.ndarray:
+        """The row weights of both classes at each node."""
+        return self.class_weights[(ids >> TREE_SHIFT) // self.trees].T
+
+    def draws(self, tree: int, key: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        """How often each row is in a tree's sample: Poisson(1) for a bootstrap, and never if it is held out."""
+        trains = (fold != self.held_out[tree // self.trees]).astype(np.float64)
+        if not self.bootstrap:
+            return trains
+        return trains * np.searchsorted(_POISSON_CDF, _hash(_hash(self.seed, tree), key) / 2.0**64)
+
+    def candidates(self, frontier: np.ndarray) -> np.ndarray:
+        """The features that each open node may split on. A further attempt takes the next ones in its order."""
+        width = len(self.bin_counts)
+        order = _hash(_hash(~self.seed, frontier["id"])[:, None], np.arange(width)).argsort(axis=1)
+        turn = (frontier["attempt"][:, None] * self.choices + np.arange(self.choices)) % width
+        return np.ascontiguousarray(np.take_along_axis(order, turn, axis=1).T)
+
+    def count(self, candidates: np.ndarray, bins: np.ndarray, sample: Sample) -> np.ndarray:
+        """The sample's non-empty cells, as sorted ``CELL_COLUMNS``."""
+        flat, offset, cells = bins.ravel(), sample.row * bins.shape[1], []
+        for choice, position in enumerate(candidates):
+            widths = self.bin_counts[position]
+            starts, size = widths.cumsum() - widths, widths.sum()
+            cell = starts[sample.slot] + flat[offset + position[sample.slot]]
+            rows, classes = np.bincount(cell), np.bincount(2 * cell + sample.label, sample.draws, 2 * size)
+            used = np.flatnonzero(rows > 0)
+            owner = np.arange(len(widths)).repeat(widths)[used]
+            counts = classes[2 * used], classes[2 * used + 1], rows[used]
+            cells.append(np.array([np.full(len(used), choice), owner, used - starts[owner], *counts], np.int64))
+        return np.hstack(cells)
+
+    def split(self, frontier: np.ndarray, candidates: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Give each open node its best split. Returns these nodes, then the left and the right children."""
+        choice, slot, bin_no, counts = *cells[:3], cells[3:]
+        # Each run of cells, one node and one feature, sums to that node's totals; a cut follows all but its last.
+        totals = np.array([np.bincount(slot, column) for column in counts], np.int64) // self.choices
+        is_first = np.diff(choice * len(frontier) + slot, prepend=-1) != 0
+        running, cut = counts.cumsum(axis=1), np.flatnonzero(~is_first[1:])
+        before_run = (running - counts).compress(is_first, axis=1)
+        left, owner = running.take(cut, axis=1) - before_run.take(is_first.cumsum()[cut] - 1, axis=1), slot[cut]
+        right, weights = totals.take(owner, axis=1) - left, self.weights_at(frontier["id"]).take(owner, axis=1)
+        impurity = _gini_mass(*left[:2] * weights) + _gini_mass(*right[:2] * weights)
+        least = np.full(len(frontier), np.inf)
+        np.minimum.at(least, owner, impurity)
+
+        nodes = frontier.copy()
+        nodes["good"], nodes["bad"], nodes["rows"] = totals
+        splittable = self._may_split(nodes)
+        best = np.flatnonzero((impurity == least[owner]) & splittable[owner])
+        parent, first = np.unique(owner[best], return_index=True)
+        best = best[first]
+        nodes["position"][parent] = candidates[choice[cut[best]], parent]
+        nodes["bin"][parent] = (bin_no[cut[best]] + bin_no[cut[best] + 1] - 1) // 2
+        # A node whose features were all constant tries again with others, until it has tried them all.
+        nodes["attempt"] += 1
+        untried = nodes["attempt"] * self.choices < len(self.bin_counts)
+        nodes["is_open"] = splittable & untried & (nodes["position"] == NOWHERE)
+
+        children = new_nodes((left_child(nodes["id"][parent]) + np.array([[0], [1]])).ravel())
+        children["depth"] = np.tile(nodes["depth"][parent] + 1, 2)
+        children["good"], children["bad"], children["rows"] = np.hstack([left[:, best], right[:, best]])
+        children["is_open"] = self._may_split(children)
+        return np.concatenate([nodes, children])
+
+    def finish(self, frontier: np.ndarray, bins: np.ndarray, sample: Sample) -> np.ndarray:
+        """Grow whole subtrees, level by level, from open nodes whose drawn rows are all at hand."""
+        finished = []
+        while len(frontier):
+            candidates = self.candidates(frontier)
+            nodes = self.split(frontier, candidates, self.count(candidates, bins, sample))
+            is_open, tried = nodes["is_open"] == 1, nodes[: len(frontier)]
+            onward = np.tile(np.arange(len(tried)), (2, 1))
+            onward[:, tried["position"] != NOWHERE] = np.arange(len(tried), len(nodes)).reshape(2, -1)
+            next_slot = np.where(is_open, is_open.cumsum() - 1, NOWHERE)[onward.T.ravel()]
+            value = bins.ravel()[sample.row * bins.shape[1] + tried["position"].clip(0)[sample.slot]]
+            slot = next_slot[2 * sample.slot + (value > tried["bin"][sample.slot])]
+            stays = np.flatnonzero(slot != NOWHERE)
+            sample = Sample(*(column[stays] for column in sample._replace(slot=slot)))
+            finished.append(nodes[~is_open])
+            frontier = nodes[is_open]
+        return by_id(*finished)
+
+    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
+        is_mixed = (nodes["good"] > 0) & (nodes["bad"] > 0)
+        return is_mixed & (nodes["rows"] >= self.min_split) & (nodes["depth"] < self.max_depth)

@@ -1,0 +1,72 @@
+"""Walking batches of rows down trees inside a task, and sending rows to the tasks that hold their subtrees."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+
+NOWHERE = -1
+
+
+class Trees:
+    """Nodes, ordered by ``node_id``, linked by their places in that order.
+
+    ``position`` is the feature's column in the values. A walk goes left where the value is at most the
+    ``threshold``. It ends at a node without a threshold, or whose chosen child is absent or no deeper.
+    """
+
+    def __init__(self, nodes: Mapping[str, np.ndarray]):
+        self.ids, self.depth = np.asarray(nodes["node_id"]), np.asarray(nodes["node_depth"])
+        self.position, self.threshold = np.asarray(nodes["position"]), np.asarray(nodes["threshold"])
+        children = self.find(np.column_stack([nodes["left_id"], nodes["right_id"]]))
+        continues = (self.depth[children] > self.depth[:, None]) & ~np.isnan(self.threshold)[:, None]
+        self._children = np.where(continues, children, NOWHERE).ravel()
+
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """The nodes with these ids; ``NOWHERE`` for an unknown one."""
+        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+        return np.where(self.ids[at] == ids, at, NOWHERE)
+
+    def walk(
+        self, values: np.ndarray, row: np.ndarray, start: np.ndarray, stop: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Where each row's walk from its start node ends. Nodes marked in ``stop`` end a walk early."""
+        children = self._children if stop is None else np.where(stop.repeat(2), NOWHERE, self._children)
+        flat, offset = values.ravel(), row * values.shape[1]
+        node = np.broadcast_to(start, row.shape).copy()
+        walking, at = np.arange(len(row)), node
+        while walking.size:
+            at = children[2 * at + (flat[offset[walking] + self.position[at]] > self.threshold[at])]
+            moved = at != NOWHERE
+            walking, at = walking[moved], at[moved]
+            node[walking] = at
+        return node
+
+
+class Routing:
+    """The top of a forest (its *crown*), with every node where the crown ends assigned to a *bundle*.
+
+    A bundle is a run of consecutive subtrees, small enough for one task. A row is sent to a bundle once, however
+    many of its subtrees the row reaches.
+    """
+
+    def __init__(self, crown: Trees, bundle_of: np.ndarray, root_of: np.ndarray):
+        self.crown, self._bundle_of, self._root_of = crown, bundle_of, root_of
+
+    def destinations(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield (row, bundle) pairs, each once."""
+        rows, last = np.arange(len(values)), np.full(len(values), NOWHERE)
+        for root in np.unique(self._root_of):
+            bundle = self._bundle_of[self.crown.walk(values, rows, root)]
+            if (new := np.flatnonzero(bundle > last)).size:
+                last[new] = bundle[new]
+                yield new, bundle[new]
+
+    def arrivals(self, values: np.ndarray, bundle: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield, tree by tree, the rows that leave the crown in this bundle and the nodes where they do."""
+        rows = np.arange(len(values))
+        for root in np.unique(self._root_of[self._bundle_of == bundle]):
+            entry = self.crown.walk(values, rows, root)
+            if (own := np.flatnonzero(self._bundle_of[entry] == bundle)).size:
+                yield own, entry[own]
