@@ -9,8 +9,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_CHAINED_TERMS = 64
-
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -41,10 +39,6 @@ def sum_or_zero(column: Column | str) -> Column:
 
 
 def add_up(terms: Iterable[Column], start: float = 0) -> Column:
-    """The sum of any number of columns. Long sums are halved, to keep the expression tree shallow."""
-    terms = list(terms)
-    if len(terms) > _MAX_CHAINED_TERMS:
-        return add_up(terms[: len(terms) // 2], start) + add_up(terms[len(terms) // 2 :])
     return reduce(operator.add, terms, F.lit(start))
 
 

@@ -19,7 +19,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import add_up, sigmoid
+from payrisk.functions.literals import array_literal
+from payrisk.functions.numeric import sigmoid
 from payrisk.models import newton
 from payrisk.models.classes import NO_FOLD, class_weights_without
 from payrisk.operators.arrays import to_array_column, to_matrix
@@ -114,7 +115,8 @@ class LogisticModel(Model, Stage):
         return list(self.weights)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (F.expr(f"features[{i}] * {weight!r}D") for i, weight in enumerate(self.weights.values()))
-        margin = F.col("_margin")
+        # One term per feature would generate a method too long for the JVM to compile, so the sum is a loop.
+        terms = F.zip_with("features", array_literal(self.weights.values(), "double"), lambda x, w: x * w)
+        total, margin = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term), F.col("_margin")
         scores = {"risk_probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
-        return dataset.withColumn("_margin", add_up(terms, self.intercept)).withColumns(scores).drop("_margin")
+        return dataset.withColumn("_margin", total).withColumns(scores).drop("_margin")

@@ -102,16 +102,11 @@ class IndicatorModel(Model, Stage):
         return [f"{HEADER_NAMES.get(c, c)}_{value}" for c, values in self.categories.items() for value in values]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        positions = {
-            f"_{name}_position": F.array_position(array_literal(values, "string"), category(name)).cast("int")
-            for name, values in self.categories.items()
-        }
-        blocks = [_one_hot(F.col(name), len(values)) for name, values in zip(positions, self.categories.values())]
-        unseen = add_up((F.col(name) == 0).cast("int") for name in positions)
-        encoded = {"indicators": F.concat(*blocks), "unseen_count": unseen}
-        return dataset.withColumns(positions).withColumns(encoded).drop(*positions)
-
-
-def _one_hot(position: Column, width: int) -> Column:
-    """``width`` zeros with a one at ``position``, or none at position 0: a window onto a constant array."""
-    return F.slice(array_literal([0.0] * width + [1.0] + [0.0] * width, "double"), width + 2 - position, width)
+        fitted = [(array_literal(values, "string"), category(name)) for name, values in self.categories.items()]
+        indicators = F.concat(*(_one_hot(known, value) for known, value in fitted))
+        unseen = add_up((~F.array_contains(known, value)).cast("int") for known, value in fitted)
+        return dataset.withColumns({"indicators": indicators, "unseen_count": unseen})
+
+
+def _one_hot(known: Column, value: Column) -> Column:
+    return F.transform(known, lambda candidate: (candidate == value).cast("double"))

@@ -26,6 +26,8 @@ from payrisk.sources.files import FilePath
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording every expression's Python call site costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _shipping = threading.Lock()
