@@ -15,9 +15,9 @@ from payrisk.functions.numeric import is_finite
 NULL_MARKERS = ("", "NA", "NaN", "null")
 
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'{_OPENED}"(?=,)|[^,]*+'
+_FIELD = rf'(?>{_OPENED}"(?![^,])|[^,]*+)'
 _ENCLOSED = rf'\A{_OPENED}"\z'
-_ENDS_IN_QUOTE = rf"\A(?:(?!{_OPENED}\z)(?:{_FIELD}),)*+{_OPENED}\z"
+_ENDS_IN_QUOTE = rf"\A(?:(?!{_OPENED}\z){_FIELD},)*+{_OPENED}\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _SHORT_INTEGER = r"\A[+-]?\d{1,18}\z"

@@ -12,3 +12,8 @@ from pyspark.sql import functions as F
 def array_literal(values: Iterable[object], element_type: str) -> Column:
     """A typed constant array. It is sent as one string that Spark folds, not as one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def number_sql(number: float) -> str:
+    """SQL text for exactly this bigint or double."""
+    return f"({number}L)" if isinstance(number, int) else f"double('{json.dumps(number)}')"

@@ -1,4 +1,7 @@
-"""Arithmetic that treats NaN and the infinities as missing and never divides by zero."""
+"""Arithmetic that treats NaN and the infinities as missing and never divides by zero.
+
+The most used expressions are built from SQL text, which takes one call to the JVM instead of one per operator.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +12,33 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from payrisk.functions.literals import number_sql
+
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_finite(column: Column | str) -> Column:
+def is_finite(value: Column) -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.abs(as_column(column).cast("double")) < float("inf")
+    return F.abs(value) < float("inf")
+
+
+def finite_sql(name: str) -> str:
+    # x − x is 0 for a finite x and NaN for any other. Adding it also turns -0.0 into 0.0.
+    value = f"double({quoted(name)})"
+    return f"nanvl({value} + ({value} - {value}), NULL)"
 
 
-def finite(column: Column | str) -> Column:
-    """The value as a double, or null if it is NaN or infinite. Adding zero turns -0.0 into 0.0."""
-    return F.when(is_finite(column), as_column(column).cast("double") + 0.0)
+def finite(name: str) -> Column:
+    """A column as a double, or null where it is NaN or infinite."""
+    return F.expr(finite_sql(name))
 
 
-def is_binary(label: Column | str) -> Column:
+def is_binary(label: str) -> Column:
     """Whether a label is usable, that is 0 or 1."""
-    return as_column(label).isin(0, 1)
+    return F.expr(f"{quoted(label)} IN (0, 1)")
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
@@ -42,10 +54,10 @@ def add_up(terms: Iterable[Column], start: float = 0) -> Column:
     return reduce(operator.add, terms, F.lit(start))
 
 
-def bin_number(value: Column | str, upper_edges: Iterable[Column | float]) -> Column:
+def bin_number(value_sql: str, upper_edges: Iterable[float]) -> Column:
     """The right-closed bin of a value, from 1: one more than the edges below it. Null stays null."""
-    value = as_column(value)
-    return F.when(value.isNotNull(), add_up(((value > edge).cast("int") for edge in upper_edges), start=1))
+    passed = "".join(f" + int({value_sql} > {number_sql(edge)})" for edge in upper_edges)
+    return F.expr(f"CASE WHEN {value_sql} IS NOT NULL THEN 1{passed} END")
 
 
 def sigmoid(margin: Column) -> Column:

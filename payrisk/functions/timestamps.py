@@ -7,8 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import as_column
-
 # The platform's local zone, and the instant up to which recency is measured by default.
 LOCAL_ZONE = "Africa/Nairobi"
 DEFAULT_SNAPSHOT = datetime(2025, 7, 2, 2, 13, tzinfo=UTC)
@@ -20,9 +18,9 @@ SECONDS_PER_DAY = 86_400
 _START_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:Z|[+-]\d\d:[0-5]\d)\z"
 
 
-def parse_start_time(text: Column | str = "transaction_start_time") -> Column:
+def parse_start_time(column: str = "transaction_start_time") -> Column:
     """The instant written as ``yyyy-MM-ddTHH:mm:ss`` plus ``Z`` or ``±HH:mm``; null for any other text."""
-    text = as_column(text)
+    text = F.col(column)
     return F.when(text.rlike(_START_TIME), text.try_cast("timestamp_ltz"))
 
 

@@ -1,9 +1,13 @@
-"""Class balance within the training rows of each cross-validation fit."""
+"""What the classifiers share about cross-validation: its result, and the class balance within each fit."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark.ml import Model
+from pyspark.sql import DataFrame
 
 from payrisk.operators.splits import balanced_weights
 
@@ -11,6 +15,15 @@ from payrisk.operators.splits import balanced_weights
 NO_FOLD = -1
 
 
+class CrossValidation(NamedTuple):
+    """``held_out`` has each row's ``fold``, its label, and ``probabilities``: one per candidate, from the fit that
+    left that fold out. ``refit`` returns the candidate with a given number as fitted on all rows.
+    """
+
+    held_out: DataFrame
+    refit: Callable[[int], Model]
+
+
 class MissingClassError(ValueError):
     """The training rows do not have both classes, so there is nothing to learn."""
 

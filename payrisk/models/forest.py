@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
 from payrisk.models import forest_growth
-from payrisk.models.classes import NO_FOLD, class_weights_without
+from payrisk.models.folds import NO_FOLD, CrossValidation, class_weights_without
 from payrisk.models.forest_scoring import forest_scorer
 from payrisk.models.forest_tasks import Crown, Pruning
 from payrisk.models.tree_splits import MAX_DEPTH, TREE_SHIFT, Growth
@@ -67,8 +67,8 @@ class BalancedRandomForest(Estimator, Stage):
             )
             return ForestModel(materialize(nodes), names)
 
-    def held_out_probabilities(self, folded: DataFrame, folds: int, candidates: Sequence[Mapping]) -> DataFrame:
-        """Per row: ``fold``, the label, and ``probabilities`` from each candidate fitted without that fold.
+    def cross_validate(self, folded: DataFrame, folds: int, candidates: Sequence[Mapping]) -> CrossValidation:
+        """Fit every candidate without each fold.
 
         A forest with fewer, shallower or coarser trees is part of the largest candidate's forest. So one forest
         per fold is grown, all folds in the same passes, and every candidate is read off it exactly.
@@ -77,11 +77,12 @@ class BalancedRandomForest(Estimator, Stage):
         trees, depths, sizes = zip(*prunings)
         means = (F.sum(F.col("shares")[i]) / count for i, count in enumerate(trees))
         with self._crowned(folded, range(folds), Pruning(max(trees), max(depths), min(sizes))) as (rows, crown, _):
-            return materialize(
+            held_out = materialize(
                 forest_growth.held_out_share_sums(rows, crown, prunings)
                 .groupBy("key", "fold", F.col("label").alias(self.label))
                 .agg(F.array(*means).alias("probabilities"))
             )
+        return CrossValidation(held_out, lambda chosen: replace(self, **candidates[chosen]).fit(folded))
 
     @contextmanager
     def _crowned(

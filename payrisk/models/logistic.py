@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.literals import array_literal
 from payrisk.functions.numeric import sigmoid
 from payrisk.models import newton
-from payrisk.models.classes import NO_FOLD, class_weights_without
+from payrisk.models.folds import NO_FOLD, CrossValidation, class_weights_without
 from payrisk.operators.arrays import to_array_column, to_matrix
 from payrisk.operators.examples import feature_names
 from payrisk.operators.splits import RISK_LABEL
@@ -45,22 +45,23 @@ class BalancedLogisticRegression(Estimator, Stage):
     count_column: str | None = None
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        intercept, *weights = self._solve(dataset.withColumn("fold", F.lit(0)), [NO_FOLD], [self])[0, 0].tolist()
-        return LogisticModel(intercept, dict(zip(feature_names(dataset), weights, strict=True)))
+        return _as_model(self._solve(dataset.withColumn("fold", F.lit(0)), [NO_FOLD], [self])[0, 0], dataset)
 
-    def held_out_probabilities(self, folded: DataFrame, folds: int, candidates: Sequence[Mapping]) -> DataFrame:
-        """Per row: ``fold``, the label, and ``probabilities`` from each candidate fitted without that fold."""
-        solutions = self._solve(folded, range(folds), [replace(self, **candidate) for candidate in candidates])
+    def cross_validate(self, folded: DataFrame, folds: int, candidates: Sequence[Mapping]) -> CrossValidation:
+        """Fit every candidate without each fold, and on all rows as well, in the same passes."""
+        settings = [replace(self, **candidate) for candidate in candidates]
+        *solutions, refitted = self._solve(folded, [*range(folds), NO_FOLD], settings)
 
         @F.arrow_udf("array<double>")
         def predict(features: pa.Array, fold: pa.Array) -> pa.Array:
-            values, margins = to_matrix(features), np.empty((len(fold), solutions.shape[1]))
+            values, margins = to_matrix(features), np.empty((len(fold), len(candidates)))
             for number, fitted in enumerate(solutions):
                 own = np.asarray(fold) == number
                 margins[own] = fitted[:, 0] + values[own] @ fitted[:, 1:].T
             return to_array_column(np.exp(-np.logaddexp(0, -margins)))
 
-        return folded.select("fold", self.label, predict("features", "fold").alias("probabilities"))
+        held_out = folded.select("fold", self.label, predict("features", "fold").alias("probabilities"))
+        return CrossValidation(held_out, lambda chosen: _as_model(refitted[chosen], folded))
 
     def _solve(
         self, folded: DataFrame, held_out: Sequence[int], settings: Sequence[BalancedLogisticRegression]
@@ -90,6 +91,11 @@ class BalancedLogisticRegression(Estimator, Stage):
         return solutions
 
 
+def _as_model(solution: np.ndarray, examples: DataFrame) -> LogisticModel:
+    intercept, *weights = solution.tolist()
+    return LogisticModel(intercept, dict(zip(feature_names(examples), weights, strict=True)))
+
+
 @dataclass(eq=False)
 class LogisticModel(Model, Stage):
     """Adds ``risk_probability`` and ``prediction`` to rows whose ``features`` are in the order of ``weights``."""

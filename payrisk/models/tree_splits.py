@@ -95,12 +95,12 @@ class Growth:
         trains = (fold != self.held_out[tree // self.trees]).astype(np.float64)
         if not self.bootstrap:
             return trains
-        return trains * np.searchsorted(_POISSON_CDF, _hash(_hash(self.seed, tree), key) / 2.0**64)
+        return trains * np.searchsorted(_POISSON_CDF, _hash(_hash(self.seed, tree % self.trees), key) / 2.0**64)
 
     def candidates(self, frontier: np.ndarray) -> np.ndarray:
         """The features that each open node may split on. A further attempt takes the next ones in its order."""
-        width = len(self.bin_counts)
-        order = _hash(_hash(~self.seed, frontier["id"])[:, None], np.arange(width)).argsort(axis=1)
+        width, id_in_forest = len(self.bin_counts), frontier["id"] % (self.trees << TREE_SHIFT)
+        order = _hash(_hash(~self.seed, id_in_forest)[:, None], np.arange(width)).argsort(axis=1)
         turn = (frontier["attempt"][:, None] * self.choices + np.arange(self.choices)) % width
         return np.ascontiguousarray(np.take_along_axis(order, turn, axis=1).T)
 

@@ -8,24 +8,18 @@ few rows at which a bin ends are looked for; after that a bin is a comparison, a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import add_up, bin_number, finite
-from payrisk.operators.ordering import RankChooser, Series, order_statistics, with_rank
+from payrisk.functions.literals import number_sql
+from payrisk.functions.numeric import bin_number, finite, finite_sql, quoted
+from payrisk.operators.ordering import with_rank
+from payrisk.operators.selection import RankedRow, select_ranks
 
 DEFAULT_BINS = 5
 
 
-class Cut(NamedTuple):
-    """The last row of a rank bin."""
-
-    value: float
-    key: Any
-
-
 def last_ranks(count: int, bins: int) -> list[int]:
     """The last rank of each bin, when rank r of ``count`` falls in bin max(1, ⌈bins × (r − 1) / (count − 1)⌉)."""
     return [1 + number * (count - 1) // bins for number in range(1, bins + 1)]
@@ -37,50 +31,36 @@ def with_rank_bins(
     """Add ``<prefix>_rank`` and ``<prefix>_bin`` for each column-to-prefix entry; null for missing values."""
     counts = df.agg(*(F.count(finite(name)) for name in columns)).first()
     for (name, prefix), count in zip(columns.items(), counts):
-        rank = F.when(F.col("_rank") <= count, F.col("_rank"))
-        added = {f"{prefix}_rank": rank, f"{prefix}_bin": bin_number(rank, last_ranks(count, bins))}
-        df = with_rank(df, [finite(name).asc_nulls_last(), key], "_rank").withColumns(added).drop("_rank")
+        rank = f"{prefix}_rank"
+        df = (
+            with_rank(df, [finite(name).asc_nulls_last(), key], rank)
+            .withColumn(rank, F.when(F.col(rank) <= count, F.col(rank)))
+            .withColumn(f"{prefix}_bin", bin_number(quoted(rank), last_ranks(count, bins)))
+        )
     return df
 
 
-def value_edges(values: DataFrame, series: str, bins: int = DEFAULT_BINS) -> dict[Any, list[float]]:
-    """Per series of ``value``, the distinct maxima of its rank bins except the greatest."""
-    found = order_statistics(
-        values, [series], "value", lambda sizes: {key: last_ranks(size, bins) for key, size in sizes.items()}
-    )
-    return {name: sorted(set(statistics.value_at.values()))[:-1] for (name,), statistics in found.items()}
+def value_edges(df: DataFrame, series: Column, bins: int = DEFAULT_BINS) -> dict[int, list[float]]:
+    """Per position of the ``series`` array that has values, the distinct maxima of its rank bins but the greatest."""
+    found = select_ranks(df, series, lambda sizes: {i: last_ranks(size, bins) for i, size in sizes.items()})
+    return {position: sorted({row.value for row in rows})[:-1] for position, (_, rows) in found.items()}
 
 
 def sketched_edges(
-    values: DataFrame, series: str, bins: int = DEFAULT_BINS, accuracy: int = 2_000
-) -> dict[Any, list[float]]:
+    df: DataFrame, series: Column, bins: int = DEFAULT_BINS, accuracy: int = 2_000
+) -> dict[int, list[float]]:
     """Like ``value_edges``, in one pass, with each edge off by at most ``1 / accuracy`` in rank."""
-    fractions = [number / bins for number in range(1, bins)]
-    sketches = values.groupBy(series).agg(F.percentile_approx("value", fractions, accuracy), F.max("value"))
-    return {name: sorted(set(edges) - {greatest}) for name, edges, greatest in sketches.collect()}
-
-
-def rank_cuts(
-    values: DataFrame, series: Sequence[str], key: str, choose_ranks: RankChooser
-) -> dict[Series, list[Cut]]:
-    """The rows at the chosen ranks by (``value``, key): first their values, then their keys among the ties."""
-    by_value = order_statistics(values, series, "value", choose_ranks)
-    ranks = choose_ranks({name: found.count for name, found in by_value.items()})
-    # For each wanted rank: the series of the rows tied at its value, and its rank among them.
-    places = {
-        name: [((*name, found.value_at[r]), r - found.rows_below[r]) for r in ranks.get(name, ())]
-        for name, found in by_value.items()
-    }
-    ranks_in_ties: dict[Series, list[int]] = {}
-    for tie, rank in (place for found in places.values() for place in found):
-        ranks_in_ties.setdefault(tie, []).append(rank)
-
-    tied = values.where(F.col("value").isin([tie[-1] for tie in ranks_in_ties]))
-    by_key = order_statistics(tied, [*series, "value"], key, lambda _: ranks_in_ties)
-    return {name: [Cut(tie[-1], by_key[tie].value_at[r]) for tie, r in found] for name, found in places.items()}
-
-
-def rank_bin_number(value: Column, key: Column, cuts: Sequence[Cut]) -> Column:
-    """One more than the cuts that precede the row; null for a null value."""
-    passed = (((value > at) | ((value == at) & (key > last_key))).cast("int") for at, last_key in cuts)
-    return F.when(value.isNotNull(), add_up(passed, start=1))
+    quantiles = F.percentile_approx("col", [number / bins for number in range(1, bins)], accuracy)
+    sketches = df.select(F.posexplode(series)).dropna().groupBy("pos").agg(quantiles, F.max("col"))
+    return {position: sorted(set(edges) - {greatest}) for position, edges, greatest in sketches.collect()}
+
+
+def rank_bin_number(column: str, key: str, last_rows: Sequence[RankedRow]) -> Column:
+    """The first bin whose last row the row does not follow; null for a missing value or a row after them all."""
+    value = finite_sql(column)
+    branches = " ".join(
+        f"WHEN {value} <= {number_sql(at)} AND ({quoted(key)} <= {number_sql(last_key)} "
+        f"OR {value} < {number_sql(at)}) THEN {number}"
+        for number, (at, last_key) in enumerate(last_rows, 1)
+    )
+    return F.expr(f"CASE {branches} END" if branches else "int(NULL)")

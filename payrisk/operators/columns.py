@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import finite, is_binary, is_finite
+from payrisk.functions.numeric import finite, is_binary
 from payrisk.schema import IDENTIFIER_COLUMNS, REQUIRED_COLUMNS, require_columns
 
 
@@ -17,17 +17,15 @@ def drop_identifiers(payments: DataFrame) -> DataFrame:
     return payments.drop(*IDENTIFIER_COLUMNS)
 
 
-def drop_incomplete(df: DataFrame, feature: str, label: str) -> DataFrame:
-    """Keep the rows that a supervised fit can use: a finite feature and a label of 0 or 1."""
-    return df.where(is_finite(feature) & is_binary(label))
+def where_complete(feature: str, label: str) -> Column:
+    """A feature on the rows that a supervised fit can use, where it is finite and the label 0 or 1; else null."""
+    return F.when(is_binary(label), finite(feature))
 
 
-def stack_numbers(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name"
-) -> DataFrame:
+def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite ``value`` of the given columns, so that one job can treat them all."""
     cleaned = df.select(*keep, *(finite(column).alias(column) for column in columns))
-    return cleaned.unpivot(list(keep), list(columns), name, "value").where(F.col("value").isNotNull())
+    return cleaned.unpivot(list(keep), list(columns), "column_name", "value").where(F.col("value").isNotNull())
 
 
 def computed_once(value: Column) -> Column:

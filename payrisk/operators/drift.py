@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import bin_number, finite, sum_or_zero
+from payrisk.functions.numeric import bin_number, finite, finite_sql, sum_or_zero
 from payrisk.operators.binning import DEFAULT_BINS, value_edges
-from payrisk.operators.columns import stack_numbers
 from payrisk.operators.woe import class_counts, with_woe
 from payrisk.runtime import local_table
 
@@ -26,14 +25,15 @@ def population_stability(
     Numbers are binned at the history's quantiles; each text, and null, is a bin of its own. The index is the
     information value of the column for telling the two tables apart, and is computed as such.
     """
-    edges = value_edges(stack_numbers(history, numeric), "column_name", bins)
-    binned = [bin_number(finite(name), edges.get(name, [])).cast("string").alias(name) for name in numeric]
+    edges = value_edges(history, F.array(*map(finite, numeric)), bins)
+    binned = [bin_number(finite_sql(c), edges.get(i, [])).cast("string").alias(c) for i, c in enumerate(numeric)]
     old, new = (
         df.select(*binned, *categorical, F.lit(is_new).alias("is_new")) for is_new, df in enumerate((history, feed))
     )
     columns = [*numeric, *categorical]
     stacked = old.unionByName(new).unpivot(["is_new"], columns, "column_name", "bin")
-    shares = with_woe(stacked.groupBy("column_name", "bin").agg(*class_counts("is_new")), "column_name")
+    counts = stacked.groupBy("column_name", "bin").agg(*class_counts("is_new"))
+    shares = with_woe(counts, "column_name", few_bins=False)
     return (
         local_table(history.sparkSession, [(name,) for name in columns], "column_name string")
         .unionByName(shares, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
-from payrisk.functions.numeric import bin_number, is_binary, sum_or_zero
+from payrisk.functions.numeric import add_up, is_binary, sum_or_zero
 from payrisk.operators.arrays import sum_over_batches, to_matrix
 from payrisk.operators.binning import DEFAULT_BINS, value_edges
 from payrisk.operators.splits import RISK_LABEL
@@ -104,10 +104,11 @@ def rank_by_information_value(
     """Every feature's information value over value bins, its rank, and whether it reaches ``min_iv``."""
     width = len(feature_names(examples))
     values = examples.select(label, F.posexplode("features").alias("position", "value"))
-    found = value_edges(values, "position", bins)
+    found = value_edges(examples, F.col("features"), bins)
     padded = [found.get(position, []) + [float("inf")] * bins for position in range(width)]
     edges = [F.get(array_literal((own[i] for own in padded), "double"), "position") for i in range(bins - 1)]
-    counts = values.groupBy("position", bin_number("value", edges).alias("bin")).agg(*class_counts(label))
+    bin_no = add_up((F.col("value") > edge).cast("int") for edge in edges)
+    counts = values.groupBy("position", bin_no.alias("bin")).agg(*class_counts(label))
     per_feature = (
         local_table(examples.sparkSession, [(position,) for position in range(width)], "position int")
         .unionByName(with_woe(counts, "position"), allowMissingColumns=True)

@@ -71,6 +71,11 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, mostly_null: bool = Fal
     return joined.select(*columns)
 
 
+def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table, one per key, that a batch names. If Spark finds the batch small, the table stays put."""
+    return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     salts = 4 * min(shuffle_partitions(facts.sparkSession), MAX_FREQUENT_KEYS)
     frequent = is_frequent_key(facts, key)

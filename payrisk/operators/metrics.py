@@ -22,7 +22,7 @@ FAMILY_ORDER = ("LogisticRegression", "DecisionTree", "RandomForest")
 
 
 def _is_usable(label: str) -> Column:
-    return is_binary(label) & is_finite("probability")
+    return is_binary(label) & is_finite(F.col("probability"))
 
 
 def _confusion(scores: DataFrame, groups: Sequence[str], label: str) -> DataFrame:

@@ -1,35 +1,29 @@
-"""Ranks, running totals and exact quantiles without sorting a table, or any group of it, in one task.
+"""Ranks, running totals and first rows, without sorting a table, or any group of it, in one task.
 
-All of them cut the sort order into ranges ("slices") of about equal size, measure each slice, and finish
+Ranks and totals cut the sort order into ranges ("slices") of about equal size, measure each slice, and finish
 within the slices. A group holding most of the rows simply spans most of the slices.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from payrisk.functions.literals import array_literal
-from payrisk.runtime import local_table, materialize, shuffle_partitions
+from payrisk.runtime import materialize, shuffle_partitions
 
-Series = tuple
-RankChooser = Callable[[Mapping[Series, int]], Mapping[Series, Iterable[int]]]
 
+def window_over(*groups: Column | str) -> WindowSpec:
+    """A window per group. Spark sorts by a key's first eight bytes, which ids tend to share, so a hash leads."""
+    return Window.partitionBy(F.xxhash64(*groups), *groups)
 
-@dataclass
-class OrderStatistics:
-    """One series' size and, for each chosen rank, its value and how many rows have a smaller one."""
 
-    count: int
-    value_at: dict[int, Any] = field(default_factory=dict)
-    rows_below: dict[int, int] = field(default_factory=dict)
+def first_per_group(df: DataFrame, groups: Sequence[str], order: Column | str, count: int = 1) -> DataFrame:
+    """The first rows of each group. Spark trims every group in each task before it shuffles."""
+    place = F.row_number().over(window_over(*groups).orderBy(order))
+    return df.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -76,77 +70,3 @@ def with_running_totals(
         *((F.sum(m).over(so_far) + F.zeroifnull(f"_before_{m}")).alias(f"{m}_running") for m in measures),
         *((F.sum(m).over(part) + F.zeroifnull(f"_elsewhere_{m}")).alias(f"{m}_total") for m in measures),
     )
-
-
-def order_statistics(
-    df: DataFrame, series: Sequence[str], value: str, choose_ranks: RankChooser
-) -> dict[Series, OrderStatistics]:
-    """Find the exact values at a few ranks (from 1, ascending) in each of a few series.
-
-    ``choose_ranks`` receives every series' number of non-null values and returns the ranks wanted. The first
-    pass describes the slices by their value ranges; the second reads only the ranges that hold a wanted rank.
-    Both count equal values before they shuffle, so ties cost nothing.
-    """
-    present = df.where(F.col(value).isNotNull())
-    slices = (
-        _sliced(present.groupBy(*series, value).count(), [*series, value])
-        .groupBy("_slice", *series)
-        .agg(F.min(value), F.max(value), F.sum("count"))
-        .collect()
-    )
-    sizes: Counter[Series] = Counter()
-    ranges = []
-    for _, *names, least, greatest, size in sorted(slices, key=lambda row: row["_slice"]):
-        ranges.append((tuple(names), least, greatest, sizes[tuple(names)], size))
-        sizes[tuple(names)] += size
-
-    wanted = {key: sorted(set(ranks)) for key, ranks in choose_ranks(dict(sizes)).items()}
-    searched = [
-        (*key, least, greatest, before, ranks)
-        for key, least, greatest, before, size in ranges
-        if (ranks := [rank for rank in wanted.get(key, ()) if before < rank <= before + size])
-    ]
-    found = {key: OrderStatistics(size) for key, size in sizes.items()}
-    if searched:
-        for *names, rank, hit, below in _search_ranges(present, series, value, searched).collect():
-            found[tuple(names)].value_at[rank] = hit
-            found[tuple(names)].rows_below[rank] = below
-    return found
-
-
-def _search_ranges(df: DataFrame, series: Sequence[str], value: str, ranges: Sequence[tuple]) -> DataFrame:
-    value_type = df.schema[value].dataType
-    schema = StructType([StructField(name, df.schema[name].dataType) for name in series])
-    schema.add("_least", value_type).add("_greatest", value_type).add("_before", "long")
-    schema.add(StructType.fromDDL("_ranks array<bigint>")[0])
-    so_far = Window.partitionBy(*series, "_before").orderBy(value)
-    return (
-        df.join(F.broadcast(local_table(df.sparkSession, ranges, schema)), list(series))
-        .where(F.col(value).between(F.col("_least"), F.col("_greatest")))
-        .groupBy(*series, "_before", "_ranks", value)
-        .count()
-        .withColumn("_below", F.col("_before") + F.sum("count").over(so_far) - F.col("count"))
-        .withColumn("_rank", F.explode("_ranks"))
-        .where((F.col("_rank") - F.col("_below")).between(1, F.col("count")))
-        .select(*series, "_rank", value, "_below")
-    )
-
-
-def exact_quantiles(
-    df: DataFrame, series: str, value: str, fractions: Sequence[float]
-) -> dict[Any, list[float]]:
-    """Per series, the quantiles interpolated at position ``fraction × (n − 1)`` of its sorted values."""
-
-    def neighbours(count: int, fraction: float) -> tuple[int, int]:
-        position = fraction * (count - 1)
-        return math.floor(position) + 1, math.ceil(position) + 1
-
-    def interpolate(found: OrderStatistics, fraction: float) -> float:
-        lower, upper = (found.value_at[rank] for rank in neighbours(found.count, fraction))
-        return lower + (upper - lower) * (fraction * (found.count - 1) % 1)
-
-    def choose_ranks(sizes: Mapping[Series, int]) -> dict[Series, list[int]]:
-        return {key: [rank for q in fractions for rank in neighbours(n, q)] for key, n in sizes.items()}
-
-    statistics = order_statistics(df, [series], value, choose_ranks)
-    return {name: [interpolate(found, q) for q in fractions] for (name,), found in statistics.items()}

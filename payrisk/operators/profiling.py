@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 from payrisk.functions.numeric import finite
 from payrisk.functions.timestamps import parse_start_time, utc_hour
 from payrisk.operators.columns import stack_numbers
-from payrisk.operators.ordering import exact_quantiles
+from payrisk.operators.selection import exact_quantiles
 from payrisk.runtime import local_table, shuffle_partitions
 
 Quartiles = Mapping[str, Sequence[float]]
@@ -52,7 +52,7 @@ def preview(df: DataFrame, key: str = "row_key", rows: int = 5) -> DataFrame:
 
 def quartiles(df: DataFrame, columns: Sequence[str]) -> Quartiles:
     """The exact quartiles of each column that has values."""
-    return exact_quantiles(stack_numbers(df, columns), "column_name", "value", list(QUARTILES.values()))
+    return exact_quantiles(df, columns, list(QUARTILES.values()))
 
 
 def _quartile_table(df: DataFrame, columns: Sequence[str], known: Quartiles | None) -> DataFrame:
@@ -114,17 +114,17 @@ def sketched_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10_0
 
 def distinct_estimates(df: DataFrame, columns: Sequence[str], precision_bits: int = 15) -> DataFrame:
     """HyperLogLog estimates of each column's distinct values; 15 bits give a standard error of 0.6 %."""
-
-    def estimate(name: str) -> Column:
-        # The sketch would skip empty text, which is a value here, so it is fed hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits)).alias("distinct_estimate")
-
+    # The sketch would skip empty text, which is a value here, so it is fed hashes.
+    hashes = df.select(*(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in columns))
     summaries = [
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("value_count"), estimate(name))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, precision_bits)).alias("distinct_estimate"),
+        )
         for name in columns
     ]
-    return _one_row_per_struct(df, summaries)
+    return _one_row_per_struct(hashes, summaries)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

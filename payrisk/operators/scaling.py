@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import finite
+from payrisk.functions.numeric import finite, finite_sql
 from payrisk.operators.stage import Stage
 
 
@@ -25,8 +25,8 @@ class Standardizer(Estimator, Stage):
     shift_constant: bool = False
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        cleaned = dataset.select(*(finite(name).alias(name) for name in self.columns))
-        moments = cleaned.agg(*(F.array(F.avg(c), F.stddev_pop(c), F.min(c), F.max(c)) for c in self.columns))
+        values = map(finite_sql, self.columns)
+        moments = dataset.selectExpr(*(f"array(avg({x}), stddev_pop({x}), min({x}), max({x}))" for x in values))
         means, deviations = {}, {}
         for name, (mean, deviation, least, greatest) in zip(self.columns, moments.first()):
             # Rounding can leave a constant column a tiny deviation, so constancy is judged by the extremes.

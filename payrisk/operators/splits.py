@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import bin_number, is_binary
-from payrisk.operators.ordering import Series, order_statistics
+from payrisk.functions.numeric import bin_number, is_binary, quoted
+from payrisk.operators.selection import select_ranks
 from payrisk.runtime import cached
 
 RISK_LABEL = "is_high_risk"
@@ -75,19 +75,21 @@ def with_stratified_folds(
     labelled = df.where(is_binary(label))
     leading_class = labelled.agg(F.min_by(label, key)).first()[0]
 
-    def fold_ends(sizes: Mapping[Series, int]) -> dict[Series, list[int]]:
+    def fold_ends(sizes: Mapping[int, int]) -> dict[int, list[int]]:
+        """Per class, its last rank in each fold but the final one, from the first fold that has any of it."""
         ends = {}
-        for series, size in sizes.items():
-            dealt_before = 0 if series == (leading_class,) else sizes[(leading_class,)]
+        for own_class, size in sizes.items():
+            dealt_before = 0 if own_class == leading_class else sizes[leading_class]
             quotas = (len(range((fold - dealt_before) % folds, size, folds)) for fold in range(folds - 1))
-            ends[series] = list(accumulate(quotas))
+            ends[own_class] = [end for end in accumulate(quotas) if end]
         return ends
 
-    classes = order_statistics(labelled, [label], key, fold_ends)
+    keys_by_class = F.array(*(F.when(F.col(label) == own_class, F.col(key)) for own_class in (0, 1)))
     fold = F.lit(None).cast("int")
-    for series, ends in fold_ends({series: found.count for series, found in classes.items()}).items():
-        last_keys = [classes[series].value_at[end] for end in ends if end]
-        fold = F.when(F.col(label) == series[0], bin_number(key, last_keys) - 1 + ends.count(0)).otherwise(fold)
+    for own_class, (_, last_rows) in select_ranks(labelled, keys_by_class, fold_ends).items():
+        first_fold = folds - 1 - len(last_rows)
+        block = bin_number(quoted(key), [row.value for row in last_rows]) - 1
+        fold = F.when(F.col(label) == own_class, first_fold + block).otherwise(fold)
     return labelled.withColumn("fold", fold)
 
 

@@ -44,7 +44,7 @@ class TimeParts(Transformer, Stage):
 def require_readable_start_times(payments: DataFrame, key: str = "row_key") -> None:
     """Raise ``ValueError``, naming one row, if any start time is filled in but cannot be read."""
     text = F.col("transaction_start_time")
-    invalid = payments.where((text != "") & parse_start_time(text).isNull()).select(key, text).first()
+    invalid = payments.where((text != "") & parse_start_time().isNull()).select(key, text).first()
     if invalid:
         raise ValueError(f"Unreadable start time {invalid[1]!r} in the row with {key} {invalid[0]}")
 
@@ -69,4 +69,4 @@ def with_local_start_time(
         "local_time": wall_clock("_started", zone),
         "age_days": elapsed_days("_started", snapshot),
     }
-    return payments.withColumn("_started", parse_start_time(text)).withColumns(derived).drop("_started")
+    return payments.withColumn("_started", parse_start_time()).withColumns(derived).drop("_started")

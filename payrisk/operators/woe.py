@@ -8,25 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
-from payrisk.functions.numeric import bin_number, finite, is_binary, sum_or_zero
-from payrisk.operators.binning import (
-    DEFAULT_BINS,
-    Cut,
-    last_ranks,
-    rank_bin_number,
-    rank_cuts,
-    sketched_edges,
-    value_edges,
-)
-from payrisk.operators.columns import drop_incomplete, stack_numbers
+from payrisk.functions.numeric import bin_number, finite, finite_sql, is_binary, sum_or_zero
+from payrisk.operators.binning import DEFAULT_BINS, last_ranks, rank_bin_number, sketched_edges, value_edges
+from payrisk.operators.columns import where_complete
 from payrisk.operators.encoding import MAX_CATEGORIES, category, stack_categories
-from payrisk.operators.ordering import Series
+from payrisk.operators.selection import RankedRow, select_ranks
 from payrisk.operators.stage import Stage
 from payrisk.runtime import collect_bounded, local_table, materialize
 from payrisk.schema import CATEGORY_COLUMNS
@@ -45,26 +38,28 @@ def class_counts(label: str) -> list[Column]:
     ]
 
 
-def with_woe(counts: DataFrame, feature: str) -> DataFrame:
+def with_woe(counts: DataFrame, feature: str, few_bins: bool = True) -> DataFrame:
     """Add ``good_rate``, ``bad_rate``, ``woe`` and ``iv_term`` to class counts by feature and bin.
 
-    The rate of a class that the feature lacks altogether is null.
+    The rate of a class that the feature lacks altogether is null. Unless a feature is known to have ``few_bins``,
+    its bins are never brought together: its two totals are sent to them.
     """
-    counts = materialize(counts)
-    per_feature = counts.groupBy(feature).agg(F.sum("good_count").alias("goods"), F.sum("bad_count").alias("bads"))
+    totals = {"goods": F.sum("good_count"), "bads": F.sum("bad_count")}
+    if few_bins:
+        counts = counts.withColumns({name: total.over(Window.partitionBy(feature)) for name, total in totals.items()})
+    else:
+        counts = materialize(counts)
+        per_feature = counts.groupBy(feature).agg(*(total.alias(name) for name, total in totals.items()))
+        counts = counts.join(F.broadcast(per_feature), feature)
     good, bad = F.try_divide("good_count", "goods"), F.try_divide("bad_count", "bads")
     woe = F.when((good > 0) & (bad > 0), F.log(good / bad)).otherwise(0.0)
     evidence = {"good_rate": good, "bad_rate": bad, "woe": woe, "iv_term": F.abs((good - bad) * woe)}
-    return counts.join(F.broadcast(per_feature), feature).withColumns(evidence).drop("goods", "bads")
+    return counts.withColumns(evidence).drop(*totals)
 
 
-def _fitted_bins(counts: DataFrame, feature: str) -> DataFrame:
+def _fitted_bins(counts: DataFrame, feature: str, few_bins: bool = True) -> DataFrame:
     """The non-empty bins of the features that have both classes."""
-    return with_woe(counts, feature).where((F.col("total_count") > 0) & F.col("iv_term").isNotNull())
-
-
-def _labelled_values(df: DataFrame, features: Sequence[str], label: str, *keep: str) -> DataFrame:
-    return drop_incomplete(stack_numbers(df, features, [label, *keep], "feature"), "value", label)
+    return with_woe(counts, feature, few_bins).where("total_count > 0 AND iv_term IS NOT NULL")
 
 
 def _count_bins(df: DataFrame, bins: Mapping[str, Column], label: str) -> DataFrame:
@@ -78,13 +73,6 @@ def _count_bins(df: DataFrame, bins: Mapping[str, Column], label: str) -> DataFr
     )
 
 
-def _weights_by_bin(table: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
-    weights = {name: [0.0] * bins for name in features}
-    for name, number, woe in table.select("feature", "bin", "woe").collect():
-        weights[name][number - 1] = woe
-    return weights
-
-
 def _weight_at(number: Column, weights: Sequence[float]) -> Column:
     """The weight with that number, from 1; 0 for null and for any number without one."""
     return F.coalesce(F.get(array_literal(weights, "double"), number - 1), F.lit(0.0))
@@ -101,13 +89,13 @@ class RankWoeEncoder(Estimator, Stage):
 
     def bin_table(self, df: DataFrame) -> DataFrame:
         """Counts, rates, WoE and IV term of every non-empty bin."""
-        return _fitted_bins(self._counts(df, self._labelled_cuts(df)), "feature").drop("row_count")
+        return _fitted_bins(self._counts(df, *self._last_rows(df)), "feature").drop("row_count")
 
     def information_values(self, df: DataFrame) -> DataFrame:
         """One row per feature: its IV, the rows used and dropped, and whether a fit was possible."""
         used, goods, bads = (F.zeroifnull(F.sum(name)) for name in COUNT_COLUMNS)
         is_ok = (goods > 0) & (bads > 0)
-        bins = with_woe(self._counts(df, self._labelled_cuts(df)), "feature")
+        bins = with_woe(self._counts(df, *self._last_rows(df)), "feature")
         return (
             local_table(df.sparkSession, [(name,) for name in self.features], "feature string")
             .unionByName(bins, allowMissingColumns=True)
@@ -121,44 +109,42 @@ class RankWoeEncoder(Estimator, Stage):
             )
         )
 
-    def _labelled_cuts(self, df: DataFrame) -> dict[str, list[Cut]]:
-        values = _labelled_values(df, self.features, self.label, self.key)
-        cuts = rank_cuts(
-            values, ["feature"], self.key, lambda sizes: {s: last_ranks(n, self.bins) for s, n in sizes.items()}
-        )
-        return {name: cuts.get((name,), []) for name in self.features}
+    def _last_rows(self, df: DataFrame, *rankings: Sequence[Column]) -> list[dict[str, list[RankedRow]]]:
+        """The rows at which the labelled rows' bins end, and those at the same ranks in any further rankings."""
+        width = len(self.features)
+        rankings = [where_complete(name, self.label) for name in self.features], *rankings
 
-    def _counts(self, df: DataFrame, cuts: Mapping[str, Sequence[Cut]]) -> DataFrame:
-        bins = {name: rank_bin_number(finite(name), F.col(self.key), cuts[name]) for name in self.features}
-        return _count_bins(df, bins, self.label)
+        def choose(sizes: Mapping[int, int]) -> dict[int, list[int]]:
+            return {i: last_ranks(sizes[i % width], self.bins) for i in sizes if i % width in sizes}
 
-    def _fit(self, dataset: DataFrame) -> RankWoeModel:
-        """Weigh the bins of the labelled rows, and find where the same ranks lie among all rows."""
-        rankings = F.when(is_binary(self.label), F.lit(["labelled", "all"])).otherwise(F.lit(["all"]))
-        values = stack_numbers(dataset, self.features, [self.label, self.key], "feature")
+        found = [{name: [] for name in self.features} for _ in rankings]
+        for i, selection in select_ranks(df, F.array(*chain(*rankings)), choose, self.key).items():
+            found[i // width][self.features[i % width]] = selection.rows
+        return found
 
-        def choose_ranks(sizes: Mapping[Series, int]) -> dict[Series, list[int]]:
-            fitted = {series: sizes.get((series[0], "labelled")) for series in sizes}
-            return {series: last_ranks(size, self.bins) for series, size in fitted.items() if size}
+    def _counts(self, df: DataFrame, last_rows: Mapping[str, Sequence[RankedRow]]) -> DataFrame:
+        bins = {name: rank_bin_number(name, self.key, rows) for name, rows in last_rows.items()}
+        return _count_bins(df, bins, self.label)
 
-        ranked = values.withColumn("ranking", F.explode(rankings))
-        cuts = rank_cuts(ranked, ["feature", "ranking"], self.key, choose_ranks)
-        labelled = {name: cuts.get((name, "labelled"), []) for name in self.features}
-        table = _fitted_bins(self._counts(dataset, labelled), "feature")
-        everywhere = {name: cuts.get((name, "all"), []) for name in self.features}
-        return RankWoeModel(everywhere, _weights_by_bin(table, self.features, self.bins), self.key)
+    def _fit(self, dataset: DataFrame) -> RankWoeModel:
+        """Weigh the bins of the labelled rows. Encoding ranks all rows, labelled or not, and cuts at the same ranks."""
+        among_labelled, among_all = self._last_rows(dataset, [finite(name) for name in self.features])
+        weights = {name: [0.0] * self.bins for name in self.features}
+        for row in _fitted_bins(self._counts(dataset, among_labelled), "feature").collect():
+            weights[row.feature][row.bin - 1] = row.woe
+        return RankWoeModel(among_all, weights, self.key)
 
 
 @dataclass(eq=False)
 class RankWoeModel(Model, Stage):
     """Adds ``<feature>_woe`` to the fitted table: 0 for a missing value or a rank beyond the labelled rows."""
 
-    cuts: dict[str, list[Cut]]
+    last_rows: dict[str, list[RankedRow]]
     weights: dict[str, list[float]]
     key: str
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        bins = {name: rank_bin_number(finite(name), F.col(self.key), cuts) for name, cuts in self.cuts.items()}
+        bins = {name: rank_bin_number(name, self.key, rows) for name, rows in self.last_rows.items()}
         return dataset.withColumns({f"{name}_woe": _weight_at(bins[name], self.weights[name]) for name in bins})
 
 
@@ -173,9 +159,9 @@ class ValueWoeEncoder(Estimator, Stage):
 
     def _fit(self, dataset: DataFrame) -> ValueWoeModel:
         find_edges = sketched_edges if self.approximate else value_edges
-        found = find_edges(_labelled_values(dataset, self.features, self.label), "feature", self.bins)
-        edges = {name: found.get(name, []) for name in self.features}
-        counts = _count_bins(dataset, {name: bin_number(finite(name), edges[name]) for name in edges}, self.label)
+        found = find_edges(dataset, F.array(*(where_complete(name, self.label) for name in self.features)), self.bins)
+        edges = {name: found.get(position, []) for position, name in enumerate(self.features)}
+        counts = _count_bins(dataset, {name: bin_number(finite_sql(name), edges[name]) for name in edges}, self.label)
         fitted = _fitted_bins(counts, "feature").select("feature", "bin", *COUNT_COLUMNS, "woe")
         bins = []
         for name, number, *measures in sorted(fitted.collect()):
@@ -200,7 +186,7 @@ class ValueWoeModel(Model, Stage):
         encoded = {}
         for name in self.features:
             own = [(upper, woe) for feature, _, _, upper, *_, woe in self.bins if feature == name]
-            number = bin_number(finite(name), [upper for upper, _ in own[:-1]])
+            number = bin_number(finite_sql(name), [upper for upper, _ in own[:-1]])
             encoded[f"{name}_woe"] = _weight_at(number, [woe for _, woe in own])
         return dataset.withColumns(encoded)
 
@@ -221,7 +207,7 @@ class CategoryWoeEncoder(Estimator, Stage):
     def _bins(self, df: DataFrame) -> DataFrame:
         stacked = stack_categories(df.where(is_binary(self.label)), self.columns, [self.label])
         counts = stacked.groupBy("column_name", "category").agg(*class_counts(self.label))
-        return _fitted_bins(counts, "column_name").drop("good_rate", "bad_rate")
+        return _fitted_bins(counts, "column_name", few_bins=False).drop("good_rate", "bad_rate")
 
     def _fit(self, dataset: DataFrame) -> CategoryWoeModel:
         bins = collect_bounded(self._bins(dataset).drop("iv_term"), MAX_CATEGORIES, "categories to weigh")

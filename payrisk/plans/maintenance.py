@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.aggregates import aggregate_customers
-from payrisk.operators.joins import lookup
+from payrisk.operators.joins import lookup, matching
+from payrisk.operators.ordering import first_per_group
 from payrisk.operators.rfm import monthly_rfm
 from payrisk.runtime import materialize, run_concurrently
 from payrisk.schema import PAYMENT_COLUMN_NAMES
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.csv_files import read_raw_payments
+from payrisk.sources.tables import read_declared
 
 # The sources of payments and their position columns, from the least current source to the most.
 SOURCE_KEYS = {"payments": "row_key", "payment_feed": "delivery_id"}
@@ -39,10 +41,9 @@ def merge_payments(rows: DataFrame, source_table: str, store_dir: str) -> BatchT
     table = BatchTable.open_or_create(sourced, f"{store_dir}/current", ["transaction_id"])
     quarantine = BatchTable.open_or_create(sourced, f"{store_dir}/quarantine", ["source_table", "source_key"])
 
-    age = F.row_number().over(Window.partitionBy("transaction_id").orderBy(F.desc("source_key")))
-    changes = sourced.where(F.isnotnull("transaction_id")).withColumn("age", age).where(F.col("age") == 1)
+    changes = first_per_group(sourced.where(F.isnotnull("transaction_id")), ["transaction_id"], F.desc("source_key"))
     if table.last_batch >= 0:
-        stored = table.read()
+        stored = matching(table.read(), sourced, "transaction_id")
         same_payment = changes["transaction_id"] == stored["transaction_id"]
         changes = changes.join(stored, same_payment & (_version(stored) >= _version(changes)), "left_anti")
     run_concurrently(
@@ -67,7 +68,7 @@ def refresh_customer_aggregates(spark: SparkSession, store_dir: str) -> DataFram
     table = BatchTable.open_or_create(changes, f"{store_dir}/aggregates", ["customer_id"])
     if 0 <= (reflected := table.last_batch) < batch:
         new_versions = payments.changes(after=reflected)
-        old_versions = payments.read(reflected).join(new_versions, "transaction_id", "left_semi")
+        old_versions = matching(payments.read(reflected), new_versions, "transaction_id")
         named = new_versions.unionByName(old_versions).select("customer_id").dropna().distinct()
         affected = materialize(named.withColumn("is_affected", F.lit(True)))
         recomputed = aggregate_customers(lookup(current, affected, "customer_id").where("is_affected"))
@@ -77,6 +78,14 @@ def refresh_customer_aggregates(spark: SparkSession, store_dir: str) -> DataFram
     return table.read().where(F.isnotnull("trans_count"))
 
 
+def merge_and_refresh(
+    spark: SparkSession, source_path: str, store_dir: str, source_table: str = "payment_feed"
+) -> DataFrame:
+    """Merge a Parquet batch of history or feed rows into the stored payments, and refresh the customer aggregates."""
+    merge_payments(read_declared(spark, source_path, source_table), source_table, store_dir)
+    return refresh_customer_aggregates(spark, store_dir)
+
+
 def backfill_rfm(
     spark: SparkSession, raw_path: str, output_path: str, snapshot_dates: Sequence[date] | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.models.classes import MissingClassError
+from payrisk.models.folds import MissingClassError
 from payrisk.operators.binning import with_rank_bins
 from payrisk.operators.stage import save_and_load
 from payrisk.operators.temporal import TimeParts

@@ -9,6 +9,7 @@ from payrisk.runtime import new_workspace
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.tables import table_path
 from payrisk.streaming import payments, requests
+from payrisk.streaming.sinks import await_all
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,7 @@ def stream_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and fraud per hour and product category, despite late and redelivered rows."""
     folder = new_workspace(spark, "stream")
-    for query in payments.start_hourly_activity(spark, table_path(data_dir, "payment_feed"), folder):
-        query.awaitTermination()
+    await_all(*payments.start_hourly_activity(spark, table_path(data_dir, "payment_feed"), folder))
     return BatchTable(spark, f"{folder}/table").read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.models.boosting import BalancedBoostedTrees
-from payrisk.models.classes import MissingClassError
+from payrisk.models.folds import MissingClassError
 from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest
 from payrisk.models.logistic import BalancedLogisticRegression
 from payrisk.models.tuning import FAMILIES, grid_search

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
@@ -30,6 +31,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _shipping = threading.Lock()
 _contexts_with_library = weakref.WeakSet()
 
@@ -86,11 +88,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan before costly per-row work. A large scan is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    """Give every core a share before costly per-row work, if the files read are too small for Spark to do so."""
+    spark = df.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, [] if df.isStreaming else df.inputFiles()
+    if not 0 < len(files) < cores:
         return df
-    return df.repartition(cores)
+    size = sum(FilePath(spark, unquote(uri)).size() for uri in files)
+    return df.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

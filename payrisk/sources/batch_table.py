@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from payrisk.operators.ordering import first_per_group
 from payrisk.sources.files import FilePath
 
 _DEFINITION = "_table.json"
@@ -73,8 +74,8 @@ class BatchTable:
         if self._keys:
             # The base is usually far larger than what followed, and is only filtered.
             base = base.join(later, self._keys, "left_anti")
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-            later = later.withColumn("_age", age).where(F.col("_age") == 1)
+            if len(later_batches) > 1:
+                later = first_per_group(later, self._keys, F.desc("batch"))
         return base.select(*self._schema.names).union(later.select(*self._schema.names))
 
     def _numbers(self, kind: str) -> list[int]:

@@ -43,6 +43,9 @@ class FilePath:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def require(self, what: str) -> FilePath:
         """Return this path, or raise ``FileNotFoundError`` saying what should have been there."""
         if not self.exists():

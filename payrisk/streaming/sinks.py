@@ -53,3 +53,13 @@ def start_upserting(stream: DataFrame, keys: list[str], output_dir: str, interva
     """Keep the ``BatchTable`` named ``table`` current with an aggregated stream."""
     table = BatchTable.open_or_create(stream, f"{output_dir}/table", keys)
     return start_updating(stream, table.write, output_dir, interval)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

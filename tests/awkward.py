@@ -54,7 +54,7 @@ ODD_TIMES = [
     "1969-12-31T23:59:59Z",
     "2025-07-02T02:14:00Z",
 ]
-ODD_MEMBERS = ["null", "true", "false", '"true"', '"7"', '"-1.5e2"', '" 7"', '"07"', '""', '"x"', "[1]", '{"a":1,"a":2}']
+ODD_MEMBERS = ["null", "true", "false", '"true"', '"7"', '"-1.5e2"', '" 7"', '"07"', '""', '"x"', "[]", '{"a":1,"a":2}']
 ODD_BODIES = [None, "", "null", "7", '"{}"', "[{}]", "{", "{} {}", "{'trans_day': 1}", '{"trans_day": 1} x']
 ODD_FIELDS = ["", "NA", '"NaN"', "null", "1.5e3", '"12,500"', " 1", "1.0", "+7", "1e999", "2147483648", 'a"b', '"a""b"']
 JUNE = datetime(2025, 6, 1, tzinfo=UTC)

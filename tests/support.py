@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -95,3 +96,17 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFram
     differing = [(got, wanted) for got, wanted in zip(actual, expected) if not _close(got, wanted)]
     assert not differing, f"{len(differing)} rows differ, first {differing[0][0]} instead of {differing[0][1]}"
     assert len(actual) == len(expected)
+
+
+def planted_examples(spark: SparkSession, rows: int) -> DataFrame:
+    """Examples whose risk rises with the first feature and falls with the second; then two of noise and a constant."""
+    draw = np.random.default_rng(1)
+    values = np.column_stack([draw.normal(size=(rows, 3)).round(1), draw.integers(0, 2, rows), np.ones(rows)])
+    labels = 2 * values[:, 0] - 2 * values[:, 1] + draw.normal(size=rows) > 2
+    records = zip(range(rows), values.tolist(), labels.astype(int).tolist())
+    return local_table(spark, records, "example_id bigint, features array<double>, is_high_risk int")
+
+
+def pairwise_auc(labels: Iterable, scores: Iterable) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
