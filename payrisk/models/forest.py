@@ -71,7 +71,8 @@ class BalancedRandomForest(Estimator, Stage):
         """Fit every candidate without each fold.
 
         A forest with fewer, shallower or coarser trees is part of the largest candidate's forest. So one forest
-        per fold is grown, all folds in the same passes, and every candidate is read off it exactly.
+        per fold is grown, all folds in the same passes, and every candidate is read off it exactly. The folds
+        share one set of feature quantiles, in which labels play no part.
         """
         prunings = [replace(self, **candidate)._pruning for candidate in candidates]
         trees, depths, sizes = zip(*prunings)

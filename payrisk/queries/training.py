@@ -106,18 +106,33 @@ def gradient_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFra
     return _predictions(spark, data_dir, BalancedBoostedTrees())
 
 
-def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated F1 of every logistic candidate. The best is refitted on all rows and saved."""
-    schema = "c double, max_iter int, fold_f1 array<double>, mean_f1 double, is_best boolean"
+def _grid_scores(spark: SparkSession, data_dir: str, family: str, parameter_schema: str) -> DataFrame:
+    """Each candidate's F1 over ten folds; no rows if a class is too rare. The best is refitted and saved."""
+    schema = f"{parameter_schema}, fold_f1 array<double>, mean_f1 double, is_best boolean"
     try:
-        search = grid_search(splits.with_stratified_folds(_examples(spark, data_dir)), FAMILIES["LogisticRegression"])
+        search = grid_search(splits.with_stratified_folds(_examples(spark, data_dir)), FAMILIES[family])
     except MissingClassError:
         return local_table(spark, [], schema)
     search.model.write().session(spark).save(f"{new_workspace(spark, 'search')}/model")
-    rows = [(t.params["c"], t.params["max_iter"], t.fold_f1, t.mean_f1, t is search.best) for t in search.trials]
+    rows = [(*trial.params.values(), trial.fold_f1, trial.mean_f1, trial is search.best) for trial in search.trials]
     return local_table(spark, rows, schema)
 
 
+def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated F1 of every logistic candidate."""
+    return _grid_scores(spark, data_dir, "LogisticRegression", "c double, max_iter int")
+
+
+def decision_tree_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated F1 of every tree candidate. A null depth is unlimited."""
+    return _grid_scores(spark, data_dir, "DecisionTree", "max_depth int, min_samples_split int")
+
+
+def random_forest_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated F1 of every forest candidate. A null depth is unlimited."""
+    return _grid_scores(spark, data_dir, "RandomForest", "max_depth int, min_samples_split int, n_estimators int")
+
+
 def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full training run on the processed folder's newest snapshot: each family's parameters and test metrics."""
     folder = new_workspace(spark, "training")

@@ -16,8 +16,13 @@ from payrisk.schema import HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS, requ
 from payrisk.sources.files import FilePath
 from payrisk.sources.tables import read_declared, replacing_writer, write_table
 
-# RFC 4180 quoting, with nothing trimmed.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, with nothing trimmed. Unless the escape's own escape is named, the parser takes NUL for it.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:

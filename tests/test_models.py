@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from payrisk.models import forest_growth
 from payrisk.models.folds import MissingClassError
 from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest, ForestModel
 from payrisk.models.interpretation import feature_influence
@@ -180,7 +181,9 @@ class TestTrees:
     ],
     ids=["logistic", "forest"],
 )
-def test_shared_passes_give_what_separate_fits_give(examples, estimator, candidates):
+def test_shared_passes_give_what_separate_fits_give(examples, monkeypatch, estimator, candidates):
+    # The folds share their feature quantiles, so the separate fits are given the same ones.
+    monkeypatch.setattr(forest_growth, "bin_thresholds", lambda *_: [np.linspace(-3, 3, 61)] * 5)
     expected = []
     for number, candidate in enumerate(candidates):
         for fold in range(3):

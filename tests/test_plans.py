@@ -43,8 +43,8 @@ def csv_records(folder) -> list[dict]:
 
 def test_ingest_of_real_files_writes_each_line_once_also_when_rerun(spark, small_dir, tmp_path):
     (tmp_path / "raw").mkdir()
-    files = run_sql(small_dir, "SELECT file_name, list(line_text ORDER BY line_no) AS lines FROM export_lines GROUP BY 1")
-    for export in files.to_pylist():
+    files = "SELECT file_name, list(line_text ORDER BY line_no) AS lines FROM export_lines GROUP BY file_name"
+    for export in run_sql(small_dir, files).to_pylist():
         (tmp_path / "raw" / export["file_name"]).write_text("\n".join(export["lines"]))
 
     for _ in range(2):
@@ -72,8 +72,8 @@ def test_the_fraud_table_from_csv_has_one_column_per_indicator(spark, tmp_path):
     run("fraud-features", tmp_path / "raw.csv", tmp_path / "new/features")
 
     first, *others = sorted(csv_records(tmp_path / "new/features"), key=lambda record: record["row_key"])
-    expected = {"ChannelId_Web": "1.0", "ChannelId_web": "0.0", "trans_day": "1", "trans_count": "1", "FraudResult": "0"}
-    assert len(others) == 3
+    expected = {"ChannelId_Web": "1.0", "ChannelId_web": "0.0", "trans_day": "1", "trans_count": "1"}
+    assert [record["FraudResult"] for record in (first, *others)] == ["0", "1", "0", "1"]
     assert first.items() >= expected.items()
 
 
@@ -84,7 +84,8 @@ def test_the_risk_snapshot_has_the_fraud_features_and_the_cluster_label(spark, a
     expected = [list(row.values()) for row in run_sql(awkward_dir, features_sql.FRAUD_FEATURE_TABLE).to_pylist()]
     assert_same_rows(table, [(*row[:-1], labels.get(row[1])) for row in expected])
     assert [bool(re.fullmatch(r"risk_\d{8}_\d{4}", path.name)) for path in tmp_path.iterdir()] == [True]
-    flattened = [(*row[:2], [*row[2:5], *row[5], *row[6:-1]], labels.get(row[1])) for row in expected]
+    # In CSV, an empty customer id cannot be told from a missing one.
+    flattened = [(row[0], row[1] or None, [*row[2:5], *row[5], *row[6:-1]], labels.get(row[1])) for row in expected]
     assert_same_rows(read_latest_snapshot(spark, str(tmp_path)), flattened)
 
 

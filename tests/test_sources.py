@@ -12,7 +12,7 @@ from payrisk.sources import batch_table
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.csv_files import copy_as_csv, read_export_lines, read_raw_payments, write_csv
 from payrisk.sources.snapshots import latest_entry, publish_snapshot, read_latest_snapshot, stamped_path
-from tests.support import INF, NAN, assert_same_rows, column, settings
+from tests.support import INF, NAN, assert_same_rows, settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
 
@@ -37,8 +37,9 @@ class TestCsv:
         assert (tmp_path / "precious.txt").exists()
 
     def test_raw_payments_match_by_header_and_are_numbered_across_splits(self, spark, tmp_path):
+        header = "Remark,Amount,CustomerId,TransactionStartTime,FraudResult"
         for name, numbers in [("b.csv", range(701, 901)), ("a.csv", range(1, 701))]:
-            lines = ["Remark,Amount,CustomerId,TransactionStartTime,FraudResult", *(f'x,{n},"c,1",,NA' for n in numbers)]
+            lines = [header, *(f'x,{n},"c,1",,NA' for n in numbers)]
             (tmp_path / name).write_text("\r\n".join(lines))
         with settings(spark, SMALL_SPLITS):
             payments = read_raw_payments(spark, str(tmp_path))

@@ -70,7 +70,8 @@ def test_fraud_scores_equal_batch_scores_without_the_label(spark, awkward_dir, r
 
     scores = spark.read.parquet(run_with_restarts("payment_feed", payments.start_fraud_scoring, detector) + "/scores")
 
-    batch = load_pipeline(spark, detector).transform(read_table(spark, awkward_dir, "payment_feed").drop("fraud_result"))
+    unlabelled = read_table(spark, awkward_dir, "payment_feed").drop("fraud_result")
+    batch = load_pipeline(spark, detector).transform(unlabelled)
     assert_same_rows(scores, batch.selectExpr("delivery_id", "transaction_id", "risk_probability", "prediction = 1"))
     assert scores.where("fraud_probability BETWEEN 0 AND 1").count() == scores.count()
 
