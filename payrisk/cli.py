@@ -43,7 +43,6 @@ JOBS = {
 }
 
 _OPTIONS = {
-    "multiline": {"action": "store_true", "help": "quoted CSV values may hold line breaks"},
     "strict": {"action": "store_true", "help": "stop at an unreadable start time"},
     "test_mode": {"action": "store_true", "help": "record the run but register nothing"},
     "by_customer": {"action": "store_true", "help": "hold out whole customers instead of rows"},

@@ -23,6 +23,10 @@ _INTEGER = r"\A[+-]?\d++\z"
 _SHORT_INTEGER = r"\A[+-]?\d{1,18}\z"
 
 
+def ends_in_quote(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTE)
+
+
 def split_fields(line: Column) -> Column:
     """The untrimmed fields of a line, or null if it ends inside a quote."""
 
@@ -32,7 +36,7 @@ def split_fields(line: Column) -> Column:
 
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     without_quotes = F.when(~line.contains('"'), F.split(line, ","))
-    return without_quotes.when(~line.rlike(_ENDS_IN_QUOTE), F.transform(as_written, unquote))
+    return without_quotes.when(~ends_in_quote(line), F.transform(as_written, unquote))
 
 
 def null_if_marker(field: Column) -> Column:

@@ -31,8 +31,9 @@ from payrisk.runtime import cached, collect_bounded, local_table, spread
 from payrisk.sources.tables import SCHEMAS
 
 INTERCEPT = "(intercept)"
-# The Hessian has the square of this many entries.
-MAX_FEATURES = 4_096
+# A fit's Hessian has the square of this many entries.
+MAX_FEATURES = 1_000
+_MAX_STORED_WEIGHTS = 100_000
 
 
 @dataclass(eq=False)
@@ -77,7 +78,7 @@ class BalancedLogisticRegression(Estimator, Stage):
             # Measuring features from near their means keeps the Hessian well conditioned.
             origin = np.mean([group.mean.toArray() for group in groups], axis=0)
             if len(origin) > MAX_FEATURES:
-                raise ValueError(f"A logistic model can have {MAX_FEATURES} features, not {len(origin)}")
+                raise ValueError(f"A logistic fit can have {MAX_FEATURES} features, not {len(origin)}")
 
             fits = {(f, s.c): newton.Fit(len(origin), f, s.c * weights[f]) for f in held_out for s in settings}
             reached, steps = {}, 0
@@ -106,7 +107,7 @@ class LogisticModel(Model, Stage):
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
         """Load rows of ``feature``, ``slot`` and ``weight``. A weight that is absent or not finite counts 0."""
-        rows = sorted(collect_bounded(table.select("slot", "feature", "weight"), MAX_FEATURES + 1, "weights"))
+        rows = sorted(collect_bounded(table.select("slot", "feature", "weight"), _MAX_STORED_WEIGHTS, "weights"))
         weights = {name: weight if math.isfinite(weight) else 0.0 for _, name, weight in rows}
         return cls(weights.pop(INTERCEPT, 0.0), weights)
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
 from payrisk.functions.numeric import add_up
+from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import with_rank
 from payrisk.operators.stage import Stage
-from payrisk.runtime import collect_bounded
+from payrisk.runtime import collect_bounded, materialize
 from payrisk.schema import CATEGORY_COLUMNS, HEADER_NAMES
 
 MISSING_CATEGORY = "missing"
@@ -60,8 +61,12 @@ def unseen_categories(
     history: DataFrame, feed: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
     """The categories of ``feed`` that ``history`` lacks, with their reach and first arrival."""
-    arrivals = (
-        stack_categories(feed, columns, keep=["customer_id", "received_at"])
+    pair = F.struct("column_name", "category").alias("pair")
+    known = materialize(stack_categories(history, columns).distinct().select(pair, F.lit(True).alias("is_known")))
+    arrivals = stack_categories(feed, columns, keep=["customer_id", "received_at"]).select("*", pair)
+    return (
+        lookup(arrivals, known, "pair")
+        .where(F.isnull("is_known"))
         .groupBy("column_name", "category")
         .agg(
             F.count("*").alias("row_count"),
@@ -69,7 +74,6 @@ def unseen_categories(
             F.min("received_at").alias("first_received_at"),
         )
     )
-    return arrivals.join(stack_categories(history, columns).distinct(), ["column_name", "category"], "left_anti")
 
 
 @dataclass(eq=False)

@@ -39,6 +39,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_size)).first()[0] or 0) <= broadcast_limit(table)
 
 
+def pieces_per_frequent_key(df: DataFrame) -> int:
+    """Into how many pieces a frequent key is cut: more than there are partitions, since pieces can collide."""
+    return 4 * min(shuffle_partitions(df.sparkSession), MAX_FREQUENT_KEYS)
+
+
 def is_frequent_key(df: DataFrame, key: str) -> Column:
     """A test for the most frequent keys of ``df``, as many as there are shuffle partitions.
 
@@ -77,7 +82,7 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    salts = 4 * min(shuffle_partitions(facts.sparkSession), MAX_FREQUENT_KEYS)
+    salts = pieces_per_frequent_key(facts)
     frequent = is_frequent_key(facts, key)
     # The salt is the input partition, so a task that is run again sends its rows to the same place.
     salted = facts.withColumn("_salt", F.when(frequent, F.spark_partition_id() % salts).otherwise(0))

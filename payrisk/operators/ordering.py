@@ -64,7 +64,8 @@ def with_running_totals(
     )
     part = Window.partitionBy("_slice", *groups)
     so_far = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.withColumn("_part", F.struct("_slice", *groups)).join(F.broadcast(outside), "_part", "left")
+    by_slice = rows.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    joined = by_slice.withColumn("_part", F.struct("_slice", *groups)).join(F.broadcast(outside), "_part", "left")
     return joined.select(
         *df.columns,
         *((F.sum(m).over(so_far) + F.zeroifnull(f"_before_{m}")).alias(f"{m}_running") for m in measures),

@@ -11,14 +11,14 @@ from payrisk.operators.stage import save_and_load
 from payrisk.operators.temporal import TimeParts
 from payrisk.operators.woe import FRAUD_LABEL, WOE_FEATURES, CategoryWoeEncoder, RankWoeEncoder, ValueWoeEncoder
 from payrisk.plans.fraud import write_scorecard
-from payrisk.runtime import local_table, materialize, new_workspace
+from payrisk.runtime import local_table, new_workspace, store_rows
 from payrisk.sources.tables import read_table, table_path
 
 
 def _amounts_and_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few columns that binning passes over several times, with the start times parsed once."""
     payments = TimeParts().transform(read_table(spark, data_dir, "payments"))
-    return materialize(payments.select("row_key", *WOE_FEATURES, FRAUD_LABEL))
+    return store_rows(payments.select("row_key", *WOE_FEATURES, FRAUD_LABEL))
 
 
 def equal_frequency_bins(spark: SparkSession, data_dir: str) -> DataFrame:

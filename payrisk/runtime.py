@@ -71,6 +71,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_rows(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for many rows: Parquet is slower to set up, but smaller and faster to scan."""
+    path = f"{new_workspace(df.sparkSession, 'rows')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for a block that passes over it repeatedly. Lost partitions are recomputed."""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payrisk.functions.csv_fields import null_if_marker
+from payrisk.functions.csv_fields import ends_in_quote, null_if_marker
 from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import with_running_totals
-from payrisk.runtime import materialize, new_workspace
+from payrisk.runtime import materialize, store_rows
 from payrisk.schema import HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS, require_columns
 from payrisk.sources.files import FilePath
-from payrisk.sources.tables import read_declared, replacing_writer, write_table
+from payrisk.sources.tables import read_declared, replacing_writer
 
 # RFC 4180 quoting, with nothing trimmed. Unless the escape's own escape is named, the parser takes NUL for it.
 _DIALECT = {
@@ -63,7 +63,7 @@ def with_source_position(scan: DataFrame, name: str, per_file: bool = False) ->
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
     tagged = scan.select("*", split, F.monotonically_increasing_id().alias("_id"))
-    rows = write_table(tagged, f"{new_workspace(scan.sparkSession, 'scan')}/rows")
+    rows = store_rows(tagged)
     splits = rows.groupBy("_split").agg(F.max("_id").alias("_last_id"), F.count("*").alias("_size"))
     files = splits.withColumn("_file", F.col("_split.file_path") if per_file else F.lit(""))
     ends = with_running_totals(files, ["_file"], ["_split"], ["_size"])
@@ -83,18 +83,19 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(name.alias("file_name"), "line_no", "line_text")
 
 
-def read_raw_payments(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_raw_payments(spark: SparkSession, path: str) -> DataFrame:
     """Read raw payments from Parquet or from CSV with a header, as ``row_key`` and the declared columns.
 
     Columns match by table name or header name, in any order. An absent time, customer or amount column is an
     error; other absent columns are null. Without a ``row_key`` of their own, rows are numbered in source order.
-    Set ``multiline`` if quoted CSV values hold line breaks; a file can then no longer be split among tasks.
+    CSV files are split among tasks unless a quoted value spans lines.
     """
     FilePath(spark, path).require("raw payment data")
     if is_parquet(spark, path):
         raw = spark.read.parquet(path)
     else:
-        options = {"multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
+        spans_lines = not spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty()
+        options = {"multiLine": spans_lines, "enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
         raw = spark.read.csv(path, header=True, **options)
     found = {c.name: name for c in PAYMENT_COLUMNS for name in (c.header, c.name) if name in raw.columns}
     require_columns(map(HEADER_NAMES.get, found), map(HEADER_NAMES.get, REQUIRED_COLUMNS), path)
@@ -107,7 +108,8 @@ def _as_declared(raw: DataFrame, found: Mapping[str, str]) -> DataFrame:
         value = F.col(found[name]) if name in found else F.lit(None)
         if data_type != "string" and types.get(found.get(name)) == "string":
             text = null_if_marker(value)
-            failure = F.raise_error(F.concat(F.lit(f"{header} is not a number: "), text))
-            value = F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), failure))
+            number = text.try_cast("double")
+            failure = F.raise_error(F.concat(F.lit(f"{header} is not a valid {data_type}: "), text))
+            value = F.when(number == number.try_cast(data_type), number).when(text.isNotNull(), failure)
         columns.append(value.cast(data_type).alias(name))
     return raw.select(F.col("row_key").cast("bigint"), *columns)

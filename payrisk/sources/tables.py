@@ -44,12 +44,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, name), name)
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """Follow a Parquet folder as files arrive in it. A single file is a stream of one batch."""
     if not FilePath(spark, path).require(f"{name} source").is_folder():
         # The file source accepts a folder or a pattern, so name the file by a pattern only it matches.
         path = re.sub(r"(.)$", r"[\1]", path)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:

@@ -22,6 +22,7 @@ from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.csv_files import read_raw_payments
 from payrisk.sources.files import FilePath
 from payrisk.sources.tables import read_stream
+from payrisk.streaming.arrivals import first_arrivals
 from payrisk.streaming.sinks import start_appending, start_updating, start_upserting
 
 
@@ -84,7 +85,7 @@ def start_hourly_activity(
     recognised by a digest of all payment columns, so the state per payment is small whatever the row's size.
     """
     feed, started_at = read_stream(spark, feed_path, "payment_feed"), parse_start_time()
-    hours = (
+    dated = (
         feed.where(started_at.isNotNull())
         .withColumns({name: finite(name) for name in MONEY_COLUMNS})
         .select(
@@ -94,7 +95,9 @@ def start_hourly_activity(
             "amount",
             "fraud_result",
         )
-        .dropDuplicates(["digest"])
+    )
+    hours = (
+        first_arrivals(dated, "digest")
         .groupBy("hour_start", "product_category")
         .agg(
             F.count("*").alias("payment_count"),

@@ -12,22 +12,24 @@ from payrisk.operators.requests import RESPONSE_COLUMNS, SCORED, STATUSES, score
 from payrisk.runtime import cached, local_table
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.tables import read_stream
-from payrisk.streaming.sinks import start_updating, start_upserting
+from payrisk.streaming.arrivals import first_arrivals
+from payrisk.streaming.sinks import start_updating
 
 _RESPONSE_SCHEMA = "request_id bigint, status string, risk_probability double, prediction int"
 _REJECT_SCHEMA = "request_id bigint, status string, request_body string"
+_HOUR_COUNTS = ("request_count", *(f"{status}_count" for status in STATUSES), "high_risk_count")
+_HOUR_SCHEMA = f"hour_start timestamp_ltz, {', '.join(f'{n} bigint' for n in _HOUR_COUNTS)}, mean_probability double"
 
 
-def _first_arrivals(spark: SparkSession, requests_path: str) -> DataFrame:
-    """Each request once, however late its copies come. The state is one id per request."""
-    return read_stream(spark, requests_path, "score_requests").dropDuplicates(["request_id"])
+def _new_requests(spark: SparkSession, requests_path: str) -> DataFrame:
+    return first_arrivals(read_stream(spark, requests_path, "score_requests"), "request_id")
 
 
 def start_request_scoring(
     spark: SparkSession, model_path: str, requests_path: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Answer each arriving request once, appending to the tables ``responses`` and ``rejects``."""
-    model, arrivals = load_model(spark, model_path), _first_arrivals(spark, requests_path)
+    model, arrivals = load_model(spark, model_path), _new_requests(spark, requests_path)
     responses = BatchTable.open_or_create(local_table(spark, [], _RESPONSE_SCHEMA), f"{output_dir}/responses")
     rejects = BatchTable.open_or_create(local_table(spark, [], _REJECT_SCHEMA), f"{output_dir}/rejects")
 
@@ -49,14 +51,32 @@ def start_request_monitor(
     spark: SparkSession, model_path: str, requests_path: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a ``table`` of volume, rejections and predicted risk per UTC hour of arrival."""
-    hours = (
-        score_each(_first_arrivals(spark, requests_path), load_model(spark, model_path))
-        .groupBy(utc_hour_start("received_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("request_count"),
-            *(F.count_if(F.col("status") == status).alias(f"{status}_count") for status in STATUSES),
-            F.count_if(F.col("prediction") == 1).alias("high_risk_count"),
-            F.avg("risk_probability").alias("mean_probability"),
+    model, arrivals = load_model(spark, model_path), _new_requests(spark, requests_path)
+    table = BatchTable.open_or_create(local_table(spark, [], _HOUR_SCHEMA), f"{output_dir}/table", ["hour_start"])
+
+    def add_to_hours(requests: DataFrame, batch_id: int) -> bool:
+        new = _as_hours(score_each(requests, model)).withColumn("is_changed", F.lit(True))
+        probability_sum = F.sum(F.col("mean_probability") * F.col("scored_count"))
+        hours = (
+            new.unionByName(table.read(as_of=batch_id - 1), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(
+                *(F.sum(name).alias(name) for name in _HOUR_COUNTS),
+                F.try_divide(probability_sum, F.sum("scored_count")).alias("mean_probability"),
+                F.bool_or("is_changed").alias("is_changed"),
+            )
         )
+        return table.write(hours.where("is_changed"), batch_id)
+
+    return start_updating(arrivals, add_to_hours, output_dir, interval)
+
+
+def _as_hours(answers: DataFrame) -> DataFrame:
+    """Each answer as the row that its hour would have if it were the only one."""
+    return answers.select(
+        utc_hour_start("received_at").alias("hour_start"),
+        F.lit(1).alias("request_count"),
+        *((F.col("status") == status).cast("int").alias(f"{status}_count") for status in STATUSES),
+        F.zeroifnull("prediction").alias("high_risk_count"),
+        F.col("risk_probability").alias("mean_probability"),
     )
-    return start_upserting(hours, ["hour_start"], output_dir, interval)

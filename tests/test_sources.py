@@ -12,6 +12,7 @@ from payrisk.sources import batch_table
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.csv_files import copy_as_csv, read_export_lines, read_raw_payments, write_csv
 from payrisk.sources.snapshots import latest_entry, publish_snapshot, read_latest_snapshot, stamped_path
+from payrisk.sources.tables import read_table
 from tests.support import INF, NAN, assert_same_rows, settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
@@ -46,6 +47,10 @@ class TestCsv:
             found = payments.select("row_key", "amount", "customer_id", "fraud_result", "channel_id")
             assert_same_rows(found, [(n, n, "c,1", None, None) for n in range(1, 901)])
 
+    def test_raw_payments_read_back_from_their_own_copy(self, spark, awkward_dir, tmp_path):
+        copied = copy_as_csv(read_table(spark, awkward_dir, "payments"), str(tmp_path))
+        assert_same_rows(read_raw_payments(spark, str(tmp_path)), copied)
+
     def test_raw_payments_fail_clearly(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="raw payment data"):
             read_raw_payments(spark, str(tmp_path / "absent.csv"))
@@ -53,7 +58,7 @@ class TestCsv:
         with pytest.raises(ValueError, match="CustomerId, TransactionStartTime"):
             read_raw_payments(spark, str(tmp_path / "short.csv"))
         (tmp_path / "wordy.csv").write_text("CustomerId,Amount,TransactionStartTime\nc,ten,\n")
-        with pytest.raises(PySparkException, match="Amount is not a number: ten"):
+        with pytest.raises(PySparkException, match="Amount is not a valid double: ten"):
             read_raw_payments(spark, str(tmp_path / "wordy.csv")).collect()
 
     def test_export_lines_are_numbered_within_their_file(self, spark, tmp_path, join_mode):
