@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
 from payrisk.models.tree_walk import NOWHERE, Routing, Trees
 from payrisk.operators.arrays import to_matrix
 from payrisk.operators.joins import broadcast_limit, lookup
-from payrisk.runtime import broadcast_value, materialize, shuffle_partitions, spread
+from payrisk.runtime import broadcast_value, materialize, spread
 
 _BYTES_PER_NODE = 48
 _NODES_PER_TASK = 1_000_000
@@ -116,16 +117,7 @@ def _score_by_bundle(nodes: DataFrame, routing: Broadcast, dataset: DataFrame) -
     rows = materialize(spread(dataset).withColumn("_row", F.monotonically_increasing_id()))
     schema = "_row bigint, features array<double>, bundle bigint"
     routed = rows.select("_row", "features").mapInArrow(route, schema)
-    # A bundle that many rows reach is copied to as many tasks as those rows need.
-    copies = materialize(routed.groupBy("bundle").agg(F.ceil(F.count("*") / _ROWS_PER_TASK).alias("copies")))
-    one_copy, every_copy = F.pmod(F.xxhash64("_row"), "copies"), F.explode(F.expr("sequence(0, copies - 1)"))
-    visitors, subtrees = (
-        lookup(side, copies, "bundle")
-        .withColumn("copy", copy)
-        .repartition(2 * shuffle_partitions(dataset.sparkSession), "bundle", "copy")
-        .groupBy("bundle", "copy")
-        for side, copy in ((routed, one_copy), (nodes, every_copy))
-    )
+    visitors, subtrees = _by_task(routed, nodes)
     means = (
         visitors.cogroup(subtrees)
         .applyInArrow(walk, "_row bigint, total double, walks double")
@@ -133,3 +125,16 @@ def _score_by_bundle(nodes: DataFrame, routing: Broadcast, dataset: DataFrame) -
         .agg(F.try_divide(F.sum("total"), F.sum("walks")).alias("risk_probability"))
     )
     return rows.join(means, "_row", "left").drop("_row")
+
+
+def _by_task(routed: DataFrame, nodes: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Give each bundle as many tasks as the rows that reach it need, and each of those a copy of its nodes."""
+    needed = dict(routed.groupBy("bundle").agg(F.ceil(F.count("*") / _ROWS_PER_TASK)).collect())
+    tasks = [needed.get(bundle, 0) for bundle in range(max(needed, default=0) + 1)]
+    first, count = (
+        F.get(array_literal(numbers, "int"), F.col("bundle").cast("int"))
+        for numbers in (accumulate(tasks, initial=0), tasks)
+    )
+    visitors = routed.withColumn("task", first + F.pmod(F.hash("_row"), count))
+    subtrees = nodes.where(count > 0).withColumn("task", F.explode(F.sequence(first, first + count - 1)))
+    return tuple(side.repartitionById(max(sum(tasks), 1), "task").groupBy("task") for side in (visitors, subtrees))

@@ -38,9 +38,9 @@ _MAX_STORED_WEIGHTS = 100_000
 
 @dataclass(eq=False)
 class BalancedLogisticRegression(Estimator, Stage):
-    """``c`` is the inverse strength of the penalty. ``count_column`` says how many examples a row stands for."""
+    """``C`` is the inverse strength of the penalty. ``count_column`` says how many examples a row stands for."""
 
-    c: float = 0.1
+    C: float = 0.1
     max_iter: int = 300
     label: str = RISK_LABEL
     count_column: str | None = None
@@ -67,7 +67,7 @@ class BalancedLogisticRegression(Estimator, Stage):
     def _solve(
         self, folded: DataFrame, held_out: Sequence[int], settings: Sequence[BalancedLogisticRegression]
     ) -> np.ndarray:
-        """Intercept and weights by held-out fold and setting. Settings with the same ``c`` share one fit."""
+        """Intercept and weights by held-out fold and setting. Settings with the same ``C`` share one fit."""
         count = F.col(self.count_column) if self.count_column else F.lit(1)
         columns = "features", F.col(self.label).alias("label"), "fold", count.cast("double").alias("count")
         with cached(spread(folded.select(*columns))) as rows:
@@ -80,14 +80,14 @@ class BalancedLogisticRegression(Estimator, Stage):
             if len(origin) > MAX_FEATURES:
                 raise ValueError(f"A logistic fit can have {MAX_FEATURES} features, not {len(origin)}")
 
-            fits = {(f, s.c): newton.Fit(len(origin), f, s.c * weights[f]) for f in held_out for s in settings}
+            fits = {(f, s.C): newton.Fit(len(origin), f, s.C * weights[f]) for f in held_out for s in settings}
             reached, steps = {}, 0
             for limit in sorted({setting.max_iter for setting in settings}):
                 while steps < limit and (running := [fit for fit in fits.values() if not fit.converged]):
                     newton.advance(rows, running, origin)
                     steps += 1
                 reached[limit] = {name: fit.best for name, fit in fits.items()}
-        solutions = np.array([[reached[s.max_iter][fold, s.c] for s in settings] for fold in held_out])
+        solutions = np.array([[reached[s.max_iter][fold, s.C] for s in settings] for fold in held_out])
         solutions[..., 0] -= solutions[..., 1:] @ origin
         return solutions
 

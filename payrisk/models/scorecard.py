@@ -28,9 +28,7 @@ DETECTOR_INPUTS = {
 }
 
 
-def fit_scorecard(
-    payments: DataFrame, c: float = 0.1, extra_inputs: Mapping[str, str] | None = None
-) -> PipelineModel:
+def fit_scorecard(payments: DataFrame, extra_inputs: Mapping[str, str] | None = None) -> PipelineModel:
     """Fit on the weights of evidence of amount, hour and the categories, plus any named SQL expressions.
 
     The inputs take few distinct values, so the logistic fit runs on their counted combinations.
@@ -45,7 +43,7 @@ def fit_scorecard(
     values = (F.expr(expression).alias(name) for name, expression in inputs.items())
     combinations = materialize(PipelineModel(encoders).transform(labelled).groupBy(*values, FRAUD_LABEL).count())
     examples = FeatureAssembler({name: name for name in inputs}).transform(combinations)
-    classifier = BalancedLogisticRegression(c=c, label=FRAUD_LABEL, count_column="count").fit(examples)
+    classifier = BalancedLogisticRegression(label=FRAUD_LABEL, count_column="count").fit(examples)
     return PipelineModel([time_parts, *encoders, FeatureAssembler(inputs), classifier])
 
 

@@ -37,14 +37,11 @@ def assemble(available: Mapping[str, Column], names: Sequence[str]) -> Column:
     return named_features(F.array(*values) if names else array_literal([], "double"), names)
 
 
-def feature_names(examples: DataFrame) -> list[str]:
-    """The recorded names, or else ``slot_1``, ``slot_2``, … for the most common array length."""
+def feature_names(examples: DataFrame, width: int | None = None) -> list[str]:
+    """The recorded names, or else ``slot_1``, ``slot_2``, … up to ``width``, by default the commonest length."""
     if "names" in (metadata := examples.schema["features"].metadata):
         return list(metadata["names"])
-    return slot_names(examples.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0] or 0)
-
-
-def slot_names(width: int) -> list[str]:
+    width = width or examples.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0] or 0
     return [f"slot_{slot}" for slot in range(1, width + 1)]
 
 
@@ -54,9 +51,9 @@ def all_finite(values: Column) -> Column:
     return F.coalesce(lacks[0] & lacks[1] & lacks[2], F.lit(False))
 
 
-def usable_examples(examples: DataFrame, names: Sequence[str] | None = None, label: str = RISK_LABEL) -> DataFrame:
+def usable_examples(examples: DataFrame, width: int | None = None, label: str = RISK_LABEL) -> DataFrame:
     """The rows that a model can learn from: one finite value per feature name and a label of 0 or 1."""
-    names, features = names or feature_names(examples), F.col("features")
+    names, features = feature_names(examples, width), F.col("features")
     usable = examples.where(is_binary(label) & (F.array_size(features) == len(names)) & all_finite(features))
     return usable.withMetadata("features", {"names": list(names)})
 

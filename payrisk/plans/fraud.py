@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from payrisk.models.scorecard import fit_fraud_detector, fit_scorecard, scorecard_table
-from payrisk.sources.csv_files import read_raw_payments
+from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.tables import write_table
 
 

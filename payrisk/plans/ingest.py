@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from payrisk.operators.exports import parse_payments
 from payrisk.runtime import run_concurrently
+from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.csv_files import read_export_lines
-from payrisk.sources.tables import write_table
 
 
 class Ingested(NamedTuple):
@@ -21,14 +21,22 @@ class Ingested(NamedTuple):
 def ingest_exports(spark: SparkSession, exports_path: str, output_dir: str) -> Ingested:
     """Write the readable lines, typed, to ``payments`` and all others, with text and status, to ``quarantine``.
 
-    Each file's header is checked for the required columns. Both tables are replaced as a whole, so a run after a
-    stop writes no row twice.
+    Each file's header is checked for the required columns. Lines that a table holds already are not added again,
+    so the job can be run after a stop, or whenever more files have arrived.
     """
     lines, is_ok = parse_payments(read_export_lines(spark, exports_path)), F.col("status") == "ok"
     rejected = lines.where(~is_ok).select("file_name", "line_no", "status", "line_text")
     stored = run_concurrently(
         spark,
-        lambda: write_table(lines.where(is_ok).drop("status", "line_text"), f"{output_dir}/payments"),
-        lambda: write_table(rejected, f"{output_dir}/quarantine"),
+        lambda: _add_new_lines(lines.where(is_ok).drop("status", "line_text"), f"{output_dir}/payments"),
+        lambda: _add_new_lines(rejected, f"{output_dir}/quarantine"),
     )
     return Ingested(*stored)
+
+
+def _add_new_lines(lines: DataFrame, path: str) -> DataFrame:
+    table = BatchTable.open_or_create(lines, path)
+    if table.last_batch >= 0:
+        lines = lines.join(table.read(), ["file_name", "line_no"], "left_anti")
+    table.write(lines)
+    return table.read()

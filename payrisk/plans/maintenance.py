@@ -15,7 +15,7 @@ from payrisk.operators.rfm import monthly_rfm
 from payrisk.runtime import materialize, run_concurrently
 from payrisk.schema import PAYMENT_COLUMN_NAMES
 from payrisk.sources.batch_table import BatchTable
-from payrisk.sources.csv_files import read_raw_payments
+from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.tables import read_declared
 
 # The sources of payments and their position columns, from the least current source to the most.

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import profiling
 from payrisk.runtime import run_concurrently
 from payrisk.schema import MONEY_COLUMNS
-from payrisk.sources.csv_files import read_raw_payments, write_csv
-from payrisk.sources.tables import write_table
+from payrisk.sources.csv_files import write_csv
+from payrisk.sources.payments import read_raw_payments
+from payrisk.sources.tables import write_tables
 
 COUNTED_COLUMNS = (
     "product_category",
@@ -30,21 +28,22 @@ def write_profile_report(
     """Write each report table under its name in ``report_dir``, and a CSV copy of the input to ``copy_path``."""
     payments = read_raw_payments(spark, raw_path)
     columns = payments.drop("row_key")
-    quartiles = profiling.quartiles(columns, profiling.numeric_columns(columns))
-    sections = {
-        "profile": partial(profiling.column_profile, columns, quartiles),
-        "preview": partial(profiling.preview, payments),
-        "histogram": partial(profiling.log_scale_histogram, payments, MONEY_COLUMNS),
-        "density": partial(profiling.log_scale_density, payments, MONEY_COLUMNS),
-        "box": partial(profiling.box_plot_statistics, payments, MONEY_COLUMNS, quartiles),
-        "correlation": partial(profiling.pairwise_correlations, payments, MONEY_COLUMNS),
-        "category_counts": partial(profiling.value_counts, payments, COUNTED_COLUMNS),
-        "hourly_counts": partial(profiling.counts_by_hour, payments),
-    }
-
-    def write_section(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return write_table(build(), f"{report_dir}/{name}")
-
-    writes = [partial(write_section, name, build) for name, build in sections.items()]
-    *stored, _ = run_concurrently(spark, *writes, partial(write_csv, payments, copy_path))
-    return dict(zip(sections, stored))
+    quartiles, histogram, density, _ = run_concurrently(
+        spark,
+        lambda: profiling.quartiles(columns, profiling.numeric_columns(columns)),
+        lambda: profiling.log_scale_histogram(payments, MONEY_COLUMNS),
+        lambda: profiling.log_scale_density(payments, MONEY_COLUMNS),
+        lambda: write_csv(payments, copy_path, replace=True),
+    )
+    return write_tables(
+        spark,
+        report_dir,
+        profile=profiling.column_profile(columns, quartiles),
+        preview=profiling.preview(payments),
+        histogram=histogram,
+        density=density,
+        box=profiling.box_plot_statistics(payments, MONEY_COLUMNS, quartiles),
+        correlation=profiling.pairwise_correlations(payments, MONEY_COLUMNS),
+        category_counts=profiling.value_counts(payments, COUNTED_COLUMNS),
+        hourly_counts=profiling.counts_by_hour(payments),
+    )

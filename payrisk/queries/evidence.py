@@ -71,9 +71,9 @@ def woe_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's fraud probability under the scorecard, which is written out; null if a class is lacking."""
     payments = read_table(spark, data_dir, "payments")
+    scorecard_path = f"{new_workspace(spark, 'scorecard')}/bins"
     try:
-        scorecard = write_scorecard(spark, table_path(data_dir, "payments"), new_workspace(spark, "scorecard"))
-        scored = scorecard.transform(payments)
+        scored = write_scorecard(spark, table_path(data_dir, "payments"), scorecard_path).transform(payments)
     except MissingClassError:
         scored = payments.withColumn("risk_probability", F.lit(None).cast("double"))
     return scored.select("row_key", FRAUD_LABEL, F.col("risk_probability").alias("fraud_probability"))

@@ -12,12 +12,12 @@ from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest
 from payrisk.models.logistic import BalancedLogisticRegression
 from payrisk.models.tuning import FAMILIES, grid_search
 from payrisk.operators import splits
-from payrisk.operators.examples import rank_by_information_value, slot_correlations, slot_names, usable_examples
+from payrisk.operators.examples import rank_by_information_value, slot_correlations, usable_examples
 from payrisk.operators.splits import RISK_LABEL
 from payrisk.operators.stage import save_and_load
-from payrisk.plans.training import explain_tuned_models, train_and_register, write_split
+from payrisk.plans.training import explain_tuned_models, train_latest_snapshot, write_split
 from payrisk.runtime import local_table, materialize, new_workspace, spread
-from payrisk.sources.snapshots import newest_snapshot, read_latest_snapshot, store_snapshots
+from payrisk.sources.snapshots import newest_snapshot, store_snapshots
 from payrisk.sources.tables import read_table
 
 # The number of features in the current snapshot layout. Rows of any other length cannot be used.
@@ -30,7 +30,7 @@ def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(snapshot: DataFrame) -> DataFrame:
-    return usable_examples(snapshot.select("example_id", "features", RISK_LABEL), slot_names(FEATURE_COUNT))
+    return usable_examples(snapshot.select("example_id", "features", RISK_LABEL), FEATURE_COUNT)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,8 @@ def iv_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split of the rows, written as a training table and a test table."""
-    train, test = write_split(splits.with_test_rows(_newest(spark, data_dir)), new_workspace(spark, "split"))
-    both = train.withColumn("is_test", F.lit(False)).union(test.withColumn("is_test", F.lit(True)))
-    return both.drop("features")
+    stored = write_split(splits.with_test_rows(_newest(spark, data_dir)), f"{new_workspace(spark, 'split')}/sets")
+    return stored["train"].union(stored["test"]).drop("features")
 
 
 def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +136,9 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full training run on the processed folder's newest snapshot: each family's parameters and test metrics."""
     folder = new_workspace(spark, "training")
     store_snapshots(read_table(spark, data_dir, "feature_snapshots"), f"{folder}/processed")
-    return train_and_register(_usable(read_latest_snapshot(spark, f"{folder}/processed")), f"{folder}/registry")
+    return train_latest_snapshot(spark, f"{folder}/processed", f"{folder}/registry", feature_count=FEATURE_COUNT)
 
 
 def model_interpretability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For auditors: the importance and direction of every feature in each family's tuned model."""
-    return explain_tuned_models(_usable(_newest(spark, data_dir)), new_workspace(spark, "interpretation"))
+    return explain_tuned_models(_usable(_newest(spark, data_dir)), f"{new_workspace(spark, 'explanation')}/report")

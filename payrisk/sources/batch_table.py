@@ -28,6 +28,10 @@ class BatchTable:
         definition = (self._root / _DEFINITION).require("table").read_json()
         self._schema, self._keys = StructType.fromJson(definition["schema"]), definition["keys"]
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return (FilePath(spark, path) / _DEFINITION).exists()
+
     @classmethod
     def open_or_create(cls, like: DataFrame, path: str, keys: Sequence[str] = ()) -> BatchTable:
         """Open the table at ``path``, first creating it empty with the columns of ``like`` if need be."""

@@ -1,20 +1,19 @@
-"""CSV in and out: lossless copies, raw payments and the lines of export files."""
+"""CSV in and out: lossless copies, source positions and the lines of export files."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payrisk.functions.csv_fields import ends_in_quote, null_if_marker
+from payrisk.functions.csv_fields import ends_in_quote
 from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import with_running_totals
 from payrisk.runtime import materialize, store_rows
-from payrisk.schema import HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS, require_columns
 from payrisk.sources.files import FilePath
-from payrisk.sources.tables import read_declared, replacing_writer
+from payrisk.sources.tables import read_declared
 
 # RFC 4180 quoting, with nothing trimmed. Unless the escape's own escape is named, the parser takes NUL for it.
 _DIALECT = {
@@ -29,15 +28,22 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(".parquet") for name in (path.rstrip("/"), *FilePath(spark, path).entries()))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers, replacing earlier output. Empty text is written like null."""
-    replacing_writer(df, path).csv(path, header=True, lineSep="\n", emptyValue="", **_DIALECT)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a folder of CSV files with headers. Empty text is written like null.
+
+    With ``replace``, the CSV output of an earlier run gives way; a path that holds anything else is refused.
+    """
+    foreign = [name for name in FilePath(df.sparkSession, path).entries() if not fnmatch(name, "part-*.csv")]
+    if foreign:
+        raise FileExistsError(f"{path} holds {min(foreign)!r}, which is not the output of an earlier run")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
+    writer.csv(path, header=True, lineSep="\n", emptyValue="", **_DIALECT)
 
 
 def copy_as_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV and read it back. Only empty text and NaN change: they come back as null."""
     without_nan = {name: F.nanvl(name, F.lit(None)) for name, data_type in df.dtypes if data_type == "double"}
-    write_csv(df.withColumns(without_nan), path)
+    write_csv(df.withColumns(without_nan), path, replace=True)
     return read_csv(df.sparkSession, path, df.schema, line_end="\n")
 
 
@@ -83,33 +89,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(name.alias("file_name"), "line_no", "line_text")
 
 
-def read_raw_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw payments from Parquet or from CSV with a header, as ``row_key`` and the declared columns.
-
-    Columns match by table name or header name, in any order. An absent time, customer or amount column is an
-    error; other absent columns are null. Without a ``row_key`` of their own, rows are numbered in source order.
-    CSV files are split among tasks unless a quoted value spans lines.
-    """
-    FilePath(spark, path).require("raw payment data")
-    if is_parquet(spark, path):
-        raw = spark.read.parquet(path)
-    else:
-        spans_lines = not spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty()
-        options = {"multiLine": spans_lines, "enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
-        raw = spark.read.csv(path, header=True, **options)
-    found = {c.name: name for c in PAYMENT_COLUMNS for name in (c.header, c.name) if name in raw.columns}
-    require_columns(map(HEADER_NAMES.get, found), map(HEADER_NAMES.get, REQUIRED_COLUMNS), path)
-    return _as_declared(raw if "row_key" in raw.columns else with_source_position(raw, "row_key"), found)
-
-
-def _as_declared(raw: DataFrame, found: Mapping[str, str]) -> DataFrame:
-    columns, types = [], dict(raw.dtypes)
-    for name, header, data_type in PAYMENT_COLUMNS:
-        value = F.col(found[name]) if name in found else F.lit(None)
-        if data_type != "string" and types.get(found.get(name)) == "string":
-            text = null_if_marker(value)
-            number = text.try_cast("double")
-            failure = F.raise_error(F.concat(F.lit(f"{header} is not a valid {data_type}: "), text))
-            value = F.when(number == number.try_cast(data_type), number).when(text.isNotNull(), failure)
-        columns.append(value.cast(data_type).alias(name))
-    return raw.select(F.col("row_key").cast("bigint"), *columns)
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share one header as text columns. Files are split among tasks unless a value spans lines."""
+    spans_lines = not spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty()
+    return spark.read.csv(path, header=True, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST", **_DIALECT)

@@ -52,6 +52,12 @@ class FilePath:
             raise FileNotFoundError(f"There is no {what} at {self}")
         return self
 
+    def require_new(self) -> FilePath:
+        """Return this path, or raise ``FileExistsError`` if something is there already."""
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
+        return self
+
     def entries(self) -> dict[str, int]:
         """The visible names in this folder, with their times of change in epoch milliseconds."""
         if not self.exists():
@@ -61,9 +67,7 @@ class FilePath:
 
     def create_temporary_folder(self) -> None:
         """Create a new folder here, which is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
-        self._system.mkdirs(self._path)
+        self._system.mkdirs(self.require_new()._path)
         self._system.deleteOnExit(self._path)
 
     def write_bytes(self, content: bytes) -> None:
@@ -79,11 +83,12 @@ class FilePath:
 
     @contextmanager
     def publishing(self) -> Iterator[FilePath]:
-        """Yield a hidden sibling to fill, then rename it to this path.
+        """Yield a hidden sibling to fill, then rename it to this path, which must be new.
 
-        Readers see the folder whole or not at all, given a file system whose renames are atomic.
+        Readers see the folder whole or not at all, given a file system whose renames are atomic. A stopped run
+        can therefore simply be run again.
         """
-        pending = self.parent / f"_pending-{uuid.uuid4().hex}"
+        pending = self.require_new().parent / f"_pending-{uuid.uuid4().hex}"
         yield pending
-        if self.exists() or not self._system.rename(pending._path, self._path):
-            raise FileExistsError(f"Could not publish {pending} as {self}; the name may be taken")
+        if not self._system.rename(pending._path, self.require_new()._path):
+            raise OSError(f"Could not rename {pending} to {self}")

@@ -33,10 +33,7 @@ def stamped_path(template: str, started_at: datetime, zone: str = LOCAL_ZONE) ->
 
 def publish_snapshot(df: DataFrame, path: str) -> None:
     """Write a new CSV snapshot that appears whole or not at all. Earlier snapshots are never touched."""
-    target = FilePath(df.sparkSession, path)
-    if target.exists():
-        raise FileExistsError(f"The snapshot {path} has been published already")
-    with target.publishing() as pending:
+    with FilePath(df.sparkSession, path).publishing() as pending:
         write_csv(df, str(pending))
         (pending / _RECORD).write_json({"modified_micros": time.time_ns() // 1000})
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.runtime import run_concurrently
 from payrisk.schema import PAYMENT_DDL
 from payrisk.sources.files import FilePath
 
@@ -52,15 +54,15 @@ def read_stream(spark: SparkSession, path: str, name: str, batch_bytes: int = 64
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at ``path`` and refuses a path holding anything else."""
-    foreign = [name for name in FilePath(df.sparkSession, path).entries() if not name.startswith("part-")]
-    if foreign:
-        raise FileExistsError(f"{path} holds {min(foreign)!r}, which is not the output of an earlier run")
-    return df.write.mode("overwrite")
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing earlier output, and return the stored copy."""
-    replacing_writer(df, path).parquet(path)
+    """Publish ``df`` as a new Parquet folder, and return the stored copy."""
+    with FilePath(df.sparkSession, path).publishing() as pending:
+        df.write.parquet(str(pending))
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish several tables together as a new folder, each under its name, and return the stored copies."""
+    with FilePath(spark, folder).publishing() as pending:
+        run_concurrently(spark, *(partial(df.write.parquet, f"{pending}/{name}") for name, df in tables.items()))
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}

@@ -19,8 +19,8 @@ from payrisk.operators.stage import load_pipeline, load_stage
 from payrisk.runtime import materialize
 from payrisk.schema import MONEY_COLUMNS, PAYMENT_COLUMN_NAMES
 from payrisk.sources.batch_table import BatchTable
-from payrisk.sources.csv_files import read_raw_payments
 from payrisk.sources.files import FilePath
+from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.tables import read_stream
 from payrisk.streaming.arrivals import first_arrivals
 from payrisk.streaming.sinks import start_appending, start_updating, start_upserting

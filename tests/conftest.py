@@ -16,6 +16,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Small tables finish before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

@@ -65,7 +65,7 @@ class TestLogistic:
         weighted = with_balanced_weights(examples).withColumn("features", array_to_vector("features"))
         settings = {"regParam": 1 / (0.1 * 600), "standardization": False, "tol": 1e-10}
         expected = LogisticRegression(labelCol="is_high_risk", weightCol="weight", **settings).fit(weighted)
-        model = BalancedLogisticRegression(c=0.1).fit(examples)
+        model = BalancedLogisticRegression(C=0.1).fit(examples)
         found = [model.intercept, *model.weights.values()]
         assert found == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-3)
 
@@ -173,7 +173,7 @@ class TestTrees:
 @pytest.mark.parametrize(
     ("estimator", "candidates"),
     [
-        (BalancedLogisticRegression(), [{"c": 0.01, "max_iter": 2}, {"c": 0.01}]),
+        (BalancedLogisticRegression(), [{"C": 0.01, "max_iter": 2}, {"C": 0.01}]),
         (
             BalancedRandomForest(subtree_rows=150),
             [{"n_estimators": 3, "min_samples_split": 9}, {"n_estimators": 5, "max_depth": 3}],

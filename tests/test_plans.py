@@ -19,12 +19,13 @@ from payrisk.operators.splits import with_test_rows
 from payrisk.plans import cycle, features, maintenance, training
 from payrisk.queries import customers, customers_sql, features_sql, loading_sql, scoring_sql
 from payrisk.sources.batch_table import BatchTable
+from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.snapshots import read_latest_snapshot, store_snapshots
 from payrisk.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, make_payments, pairwise_auc, planted_examples, run_sql
 
 QUICK_FAMILIES = {
-    "LogisticRegression": Family(BalancedLogisticRegression(), {"c": (0.01, 1.0)}),
+    "LogisticRegression": Family(BalancedLogisticRegression(), {"C": (0.01, 1.0)}),
     "RandomForest": Family(BalancedRandomForest(), {"n_estimators": (3, 6)}),
 }
 
@@ -44,17 +45,18 @@ def csv_records(folder) -> list[dict]:
 def test_ingest_of_real_files_writes_each_line_once_also_when_rerun(spark, small_dir, tmp_path):
     (tmp_path / "raw").mkdir()
     files = "SELECT file_name, list(line_text ORDER BY line_no) AS lines FROM export_lines GROUP BY file_name"
-    for export in run_sql(small_dir, files).to_pylist():
-        (tmp_path / "raw" / export["file_name"]).write_text("\n".join(export["lines"]))
+    exports = run_sql(small_dir, files).to_pylist()
 
-    for _ in range(2):
+    for arrivals in (exports[:3], exports[3:], []):
+        for export in arrivals:
+            (tmp_path / "raw" / export["file_name"]).write_text("\n".join(export["lines"]))
         run("ingest", tmp_path / "raw", tmp_path / "out")
 
     judged = f"({loading_sql.INGEST_PAYMENT_EXPORTS}) JOIN export_lines USING (file_name, line_no)"
     typed = run_sql(small_dir, f"SELECT * EXCLUDE (status, line_id, line_text) FROM {judged} WHERE status = 'ok'")
     rejected = run_sql(small_dir, f"SELECT file_name, line_no, status, line_text FROM {judged} WHERE status <> 'ok'")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out/payments")), typed)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out/quarantine")), rejected)
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/payments").read(), typed)
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/quarantine").read(), rejected)
 
 
 def test_the_report_has_every_table_and_a_copy_of_the_input(spark, small_dir, tmp_path):
@@ -120,6 +122,8 @@ def test_a_revision_leaves_no_trace_of_its_old_customer(spark, tmp_path):
         maintenance.merge_payments(rows, "payments", str(tmp_path))
         aggregates = maintenance.refresh_customer_aggregates(spark, str(tmp_path))
     assert_same_rows(aggregates.select("customer_id", "max_amount"), [("b", 3)])
+    merged = read_raw_payments(spark, f"{tmp_path}/current")
+    assert_same_rows(merged.select("row_key", "transaction_id", "amount"), [(1, "u", 1), (2, "t", 3)])
 
 
 def test_a_backfilled_month_is_replaced_alone(spark, tmp_path):
@@ -140,24 +144,24 @@ def test_scoring_writes_responses_and_rejects(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
         run("score-requests", tmp_path / "absent", requests_path, tmp_path)
 
-    run("score-requests", table_path(awkward_dir, "model_weights"), requests_path, tmp_path)
+    run("score-requests", table_path(awkward_dir, "model_weights"), requests_path, tmp_path / "out")
     run("validate-requests", requests_path, tmp_path / "invalid")
 
     def expected(columns: str, condition: str):
         answers = f"({scoring_sql.SCORE_REQUESTS_BATCH}) JOIN score_requests USING (request_id)"
         return run_sql(awkward_dir, f"SELECT DISTINCT request_id, {columns} FROM {answers} WHERE {condition}")
 
-    lines = [line for path in tmp_path.glob("responses/part-*") for line in path.read_text().splitlines()]
+    lines = [line for path in tmp_path.glob("out/responses/part-*") for line in path.read_text().splitlines()]
     responses = [tuple(json.loads(line).values()) for line in lines]
-    rejects, invalid = (spark.read.parquet(str(tmp_path / name)) for name in ("rejects", "invalid"))
+    rejects, invalid = (spark.read.parquet(str(tmp_path / name)) for name in ("out/rejects", "invalid"))
     assert_same_rows(responses, expected("risk_probability, prediction", "status = 'scored'"))
     assert_same_rows(rejects, expected("status, request_body", "status <> 'scored'"))
     assert_same_rows(invalid.drop("bad_fields"), expected("status, request_body", "status LIKE 'bad%'"))
 
 
 def test_the_written_scorecard_has_every_input_and_the_intercept(spark, awkward_dir, tmp_path):
-    run("scorecard", table_path(awkward_dir, "payments"), tmp_path)
-    card = spark.read.parquet(str(tmp_path))
+    run("scorecard", table_path(awkward_dir, "payments"), tmp_path / "card")
+    card = spark.read.parquet(str(tmp_path / "card"))
     assert card.select("feature", "coefficient").dropna().distinct().count() == 8
     assert [row.feature for row in card.where("woe IS NULL").collect()] == ["(intercept)"]
 
@@ -219,11 +223,11 @@ def test_a_stopped_cycle_resumes_without_repeating_a_step(spark, small_dir, tmp_
     paths = table_path(small_dir, "export_lines"), table_path(small_dir, "score_requests"), str(tmp_path)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(cycle, "score_request_log", stop)
-        cycle.run_cycle(spark, *paths, "june", QUICK_FAMILIES)
+        cycle.run_cycle(spark, *paths, "june", families=QUICK_FAMILIES)
     for module, finished in [(cycle, "ingest_exports"), (cycle, "publish_risk_table"), (training, "tune_families")]:
         monkeypatch.setattr(module, finished, stop)
 
-    responses = cycle.run_cycle(spark, *paths, "june", QUICK_FAMILIES)
+    responses = cycle.run_cycle(spark, *paths, "june", families=QUICK_FAMILIES)
 
     expected = run_sql(small_dir, f"SELECT request_id, status, 1 FROM ({scoring_sql.SCORE_REQUESTS_BATCH})")
     assert_same_rows(responses.select("request_id", "status", "model_version"), expected)

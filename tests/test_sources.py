@@ -10,7 +10,8 @@ from payrisk.operators.examples import feature_names
 from payrisk.runtime import local_table
 from payrisk.sources import batch_table
 from payrisk.sources.batch_table import BatchTable
-from payrisk.sources.csv_files import copy_as_csv, read_export_lines, read_raw_payments, write_csv
+from payrisk.sources.csv_files import copy_as_csv, read_export_lines, write_csv
+from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.snapshots import latest_entry, publish_snapshot, read_latest_snapshot, stamped_path
 from payrisk.sources.tables import read_table
 from tests.support import INF, NAN, assert_same_rows, settings
