@@ -15,6 +15,7 @@ from payrisk.functions.literals import array_literal
 from payrisk.functions.numeric import is_binary, is_finite, ratio_or_zero
 from payrisk.operators.ordering import with_rank, with_running_totals
 from payrisk.operators.splits import RISK_LABEL
+from payrisk.runtime import materialize
 
 DECISION_THRESHOLD = 0.5
 # Model families, from the one that wins a tie to the one that loses it.
@@ -74,6 +75,43 @@ def roc_points(scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL
     )
 
 
+def best_cutoffs(scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL) -> DataFrame:
+    """Per model with both classes, the cut-offs that separate best and that give the best F1; the highest on ties.
+
+    Separation is the Kolmogorov–Smirnov statistic: the share of positives flagged less the share of negatives.
+    """
+    tp, fp, positives, negatives = (
+        F.col(name) for name in ("positives_running", "negatives_running", "positives_total", "negatives_total")
+    )
+
+    def best(name: str, measure: Column) -> Column:
+        return F.max(F.struct(measure.alias(name), F.col("threshold").alias(f"{name}_threshold"))).alias(name)
+
+    return (
+        _running_class_counts(scores, groups, label)
+        .where((positives > 0) & (negatives > 0))
+        .groupBy(*groups)
+        .agg(best("ks", tp / positives - fp / negatives), best("f1", 2 * tp / (tp + fp + positives)))
+        .select(*groups, "ks.*", "f1.*")
+    )
+
+
+def calibration(scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL, bands: int = 10) -> DataFrame:
+    """Per model and equally wide band of probability, from 1: predicted against observed risk, and the Brier score."""
+    probability = F.col("probability")
+    band = F.least(F.floor(probability * bands) + 1, F.lit(bands)).cast("int")
+    return (
+        scores.where(is_binary(label) & probability.between(0, 1))
+        .groupBy(*groups, band.alias("band"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg(label).alias("observed_rate"),
+            F.avg(F.pow(probability - F.col(label), 2)).alias("brier_score"),
+        )
+    )
+
+
 def _share_of_pairs_won() -> Column:
     """Aggregate over running class counts: each negative loses to the positives above it and half of its ties."""
     won = F.sum(F.col("negatives") * (F.col("positives_running") - F.col("positives") / 2))
@@ -93,6 +131,14 @@ def area_under_roc(scores: DataFrame, groups: Sequence[str], label: str = RISK_L
     )
 
 
+def all_metrics(scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL) -> DataFrame:
+    """``test_rows``, the confusion metrics and ``roc_auc`` side by side. The scores are computed once for all."""
+    scores = materialize(scores)
+    confusion, area = confusion_metrics(scores, groups, label), area_under_roc(scores, groups, label)
+    test_rows = (F.col("positive_count") + F.col("negative_count")).alias("test_rows")
+    return confusion.join(area, list(groups)).select(*groups, test_rows, *confusion.drop(*groups).columns, "roc_auc")
+
+
 def sketched_area_under_roc(
     scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL, points: int = 1000
 ) -> DataFrame:

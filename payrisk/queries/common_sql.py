@@ -72,3 +72,23 @@ def weighed(binned: str, label: str = "fraud_result") -> str:
               FROM {binned} WHERE {label} IN (0, 1) GROUP BY ALL)
         WINDOW own AS (PARTITION BY column_name))
     WHERE good_rate + bad_rate IS NOT NULL)"""
+
+
+def binned_by_old_rows(values: str) -> str:
+    """``column_name``, ``bin`` and ``is_new``, with the value bins of the rows that are not new."""
+    return f"""SELECT column_name, {VALUE_BIN}::VARCHAR AS bin, is_new
+        FROM {values} LEFT JOIN {value_edges(f"(FROM {values} WHERE NOT is_new)")} USING (column_name)"""
+
+
+def stability(binned: str) -> str:
+    """Per ``column_name``, the population stability of the new rows and their share in bins without old ones."""
+    return f"""
+    SELECT column_name, sum(if(p > 0 AND f > 0, (f - p) * ln(f / p), 0)) AS stability_index,
+        sum(if(p = 0, f, 0)) AS unseen_share
+    FROM (
+        SELECT column_name, old_rows / greatest(sum(old_rows) OVER own, 1) AS p,
+            new_rows / greatest(sum(new_rows) OVER own, 1) AS f
+        FROM (SELECT column_name, count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
+              FROM ({binned}) GROUP BY column_name, bin)
+        WINDOW own AS (PARTITION BY column_name))
+    GROUP BY column_name"""

@@ -30,6 +30,16 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_points(read_table(spark, data_dir, "holdout_scores"), _MODEL)
 
 
+def best_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each model's cut-off should lie instead of 0.5: at its widest separation, or at its best F1."""
+    return metrics.best_cutoffs(read_table(spark, data_dir, "holdout_scores"), _MODEL)
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as probabilities. Balancing the classes tends to inflate them."""
+    return metrics.calibration(read_table(spark, data_dir, "holdout_scores"), _MODEL)
+
+
 def best_model_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's winning family by test F1, and the version number that it was due."""
     return metrics.session_winners(read_table(spark, data_dir, "holdout_scores"))

@@ -31,6 +31,20 @@ FROM kept
 WINDOW model AS (PARTITION BY session_no, model_family),
     falling AS (PARTITION BY session_no, model_family ORDER BY probability DESC)"""
 
+BEST_CUTOFFS = f"""
+SELECT session_no, model_family, max(gap) AS ks, arg_max(threshold, (gap, threshold)) AS ks_threshold,
+    max(score) AS f1, arg_max(threshold, (score, threshold)) AS f1_threshold
+FROM (SELECT *, true_positive_rate - false_positive_rate AS gap,
+        2 * tp / (tp + fp + max(tp) OVER (PARTITION BY session_no, model_family)) AS score
+      FROM ({ROC_CURVE}))
+WHERE gap IS NOT NULL GROUP BY ALL"""
+
+CALIBRATION_TABLE = f"""{_KEPT}
+SELECT session_no, model_family, least(floor(probability * 10) + 1, 10)::INT AS band, count(*) AS row_count,
+    avg(probability) AS mean_probability, avg(is_high_risk) AS observed_rate,
+    avg((probability - is_high_risk) ** 2) AS brier_score
+FROM kept WHERE probability BETWEEN 0 AND 1 GROUP BY ALL"""
+
 BEST_MODEL_PER_SESSION = f"""
 WITH winners AS (
     SELECT session_no, model_family AS best_family, f1 AS best_f1 FROM ({CLASSIFICATION_METRICS}) WHERE f1 > 0

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.models.folds import MissingClassError
+from payrisk.models.scorecard import fit_scorecard, scorecard_table
 from payrisk.operators.binning import with_rank_bins
 from payrisk.operators.stage import save_and_load
 from payrisk.operators.temporal import TimeParts
@@ -68,6 +69,11 @@ def woe_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return CategoryWoeEncoder().bin_table(read_table(spark, data_dir, "payments"))
 
 
+def fraud_scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard as an auditor reads it: the log-odds of fraud that each bin adds, and the intercept."""
+    return scorecard_table(spark, fit_scorecard(read_table(spark, data_dir, "payments")))
+
+
 def woe_fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's fraud probability under the scorecard, which is written out; null if a class is lacking."""
     payments = read_table(spark, data_dir, "payments")

@@ -1,6 +1,6 @@
 """What the exact profiling queries return, in DuckDB SQL."""
 
-from payrisk.queries.common_sql import CATEGORIES, VALUE_BIN, cleaned, stacked, value_edges
+from payrisk.queries.common_sql import CATEGORIES, binned_by_old_rows, cleaned, stability, stacked
 from payrisk.schema import PAYMENT_COLUMNS
 
 _MONEY = f"""
@@ -77,17 +77,7 @@ HOURLY_COUNTS = f"""
 SELECT trans_hour, count(*) AS row_count FROM {cleaned("payments")} WHERE started IS NOT NULL GROUP BY ALL"""
 
 _BOTH = "(SELECT *, false AS is_new FROM payments UNION ALL BY NAME SELECT *, true AS is_new FROM payment_feed)"
+_BINNED_MONEY = binned_by_old_rows(stacked(cleaned(_BOTH), "amount, txn_value", keep="is_new"))
+_BINNED_CATEGORIES = f"SELECT column_name, x, is_new FROM {stacked(_BOTH, CATEGORIES, '{}', 'is_new')}"
 
-FEED_DRIFT = f"""
-WITH money AS (FROM {stacked(cleaned(_BOTH), "amount, txn_value", keep="is_new")}),
-binned AS (
-    SELECT column_name, {VALUE_BIN}::VARCHAR AS bin, is_new
-    FROM money LEFT JOIN {value_edges("(FROM money WHERE NOT is_new)")} USING (column_name)
-    UNION ALL SELECT column_name, x, is_new FROM {stacked(_BOTH, CATEGORIES, "{}", "is_new")}),
-shares AS (
-    SELECT column_name, count(*) FILTER (NOT is_new) / (SELECT greatest(count(*), 1) FROM payments) AS p,
-        count(*) FILTER (is_new) / (SELECT greatest(count(*), 1) FROM payment_feed) AS f
-    FROM binned GROUP BY column_name, bin)
-SELECT column_name, sum(if(p > 0 AND f > 0, (f - p) * ln(f / p), 0)) AS stability_index,
-    sum(if(p = 0, f, 0)) AS unseen_share
-FROM shares GROUP BY column_name"""
+FEED_DRIFT = stability(f"{_BINNED_MONEY} UNION ALL {_BINNED_CATEGORIES}")

@@ -15,7 +15,7 @@ from payrisk.operators import splits
 from payrisk.operators.examples import rank_by_information_value, slot_correlations, usable_examples
 from payrisk.operators.splits import RISK_LABEL
 from payrisk.operators.stage import save_and_load
-from payrisk.plans.training import explain_tuned_models, train_latest_snapshot, write_split
+from payrisk.plans.training import compare_splits, explain_tuned_models, train_latest_snapshot, write_split
 from payrisk.runtime import local_table, materialize, new_workspace, spread
 from payrisk.sources.snapshots import newest_snapshot, store_snapshots
 from payrisk.sources.tables import read_table
@@ -59,6 +59,11 @@ def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_test_groups(_newest(spark, data_dir).select("example_id", "customer_id"))
 
 
+def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A decision tree's test metrics under both splits, to show how much the split by row flatters a model."""
+    return compare_splits(usable_examples(_newest(spark, data_dir), FEATURE_COUNT), BalancedDecisionTree())
+
+
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row weights under which the rare high-risk class counts as much as the other."""
     return splits.with_balanced_weights(_newest(spark, data_dir).select("example_id", RISK_LABEL))

@@ -5,18 +5,18 @@ from payrisk.queries.loading_sql import LATEST_SNAPSHOT_LOAD
 
 _LABELLED = f"WITH labelled AS (FROM ({LATEST_SNAPSHOT_LOAD}) WHERE is_high_risk IN (0, 1))"
 
-_SLOTS = f"""{_LABELLED},
+WITH_SLOTS = f"""{_LABELLED},
 slots AS (
     SELECT example_id, is_high_risk, generate_subscripts(features, 1)::INT AS column_name, unnest(features) AS x
     FROM labelled WHERE len(features) = 57 AND len(list_filter(features, lambda f: isfinite(f))) = 57)"""
 
-FEATURE_CORRELATIONS = f"""{_SLOTS},
+FEATURE_CORRELATIONS = f"""{WITH_SLOTS},
 shifted AS (SELECT * REPLACE (x - min(x) OVER (PARTITION BY column_name) AS x) FROM slots)
 SELECT a.column_name AS slot_a, b.column_name AS slot_b,
     if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL) AS correlation
 FROM shifted a JOIN shifted b ON a.example_id = b.example_id AND a.column_name < b.column_name GROUP BY ALL"""
 
-IV_FEATURE_SELECTION = f"""{_SLOTS},
+IV_FEATURE_SELECTION = f"""{WITH_SLOTS},
 binned AS (SELECT *, {VALUE_BIN} AS bin FROM slots JOIN {value_edges("slots")} USING (column_name))
 SELECT *, row_number() OVER (ORDER BY round(iv, 9) DESC, slot)::INT AS iv_rank, iv >= 0.02 AS is_selected FROM (
     SELECT column_name::INT AS slot, coalesce(sum(iv_term), 0) AS iv

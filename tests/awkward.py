@@ -159,7 +159,8 @@ def write_warehouse(spark: SparkSession, folder: Path) -> None:
         {"request_id": number, "received_at": JUNE + timedelta(minutes=7 * number), "request_body": request_body(draw)}
         for number in range(300)
     ]
-    weights = ["(intercept)", "Value", "CountryCode", "ProductCategory_tv", "Unknown", *REQUEST_FIELDS[1:]]
+    weights = ["(intercept)", "Value", "CountryCode", "ProductCategory_tv", *REQUEST_FIELDS[1:]]
+    weights += [f"unknown_{slot}" for slot in range(len(weights), 58)]
     families = ["LogisticRegression", "DecisionTree", "RandomForest", "Another", "randomforest"]
     keys = draw.sample(range(2**62, 2**62 + 5000), len(history))
     tables = {

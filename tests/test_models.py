@@ -106,6 +106,12 @@ class TestLogistic:
 
         assert found == pytest.approx(1 / (1 + np.exp(-solution[0] - values @ solution[1:])), abs=1e-6)
 
+    def test_a_payments_points_add_up_to_its_log_odds(self, spark, awkward_dir):
+        points = evidence.fraud_scorecard_points(spark, awkward_dir).toPandas()
+        scored = evidence.woe_fraud_scorecard(spark, awkward_dir).where("fraud_result IN (0, 1)").toPandas()
+        log_odds = np.log(scored.fraud_probability / (1 - scored.fraud_probability))
+        assert points.points @ points.total_count.fillna(len(scored)) == pytest.approx(log_odds.sum())
+
 
 class TestTrees:
     def test_every_split_is_the_best_by_gini_and_every_leaf_is_final(self, spark):
@@ -220,6 +226,22 @@ def test_held_out_accuracy(spark, medium_dir, query, least_auc):
     assert pairwise_auc(test.is_high_risk, test.risk_probability) > least_auc
 
 
+def test_holding_out_customers_exposes_the_leak(spark, medium_dir):
+    by_customer, by_row = sorted(training.split_leakage_check(spark, medium_dir).collect())
+    assert (by_customer.held_out, by_row.held_out) == ("customers", "rows")
+    assert by_customer.roc_auc < by_row.roc_auc - 0.05
+
+
+@pytest.mark.parametrize(
+    ("query", "candidates"), [(training.decision_tree_grid_scores, 12), (training.random_forest_grid_scores, 18)]
+)
+def test_every_candidate_of_a_tree_grid_is_scored_on_ten_folds(spark, small_dir, query, candidates):
+    trials = query(spark, small_dir).collect()
+    assert len({trial[:-3] for trial in trials}) == candidates
+    assert all(len(trial.fold_f1) == 10 and trial.mean_f1 == pytest.approx(np.mean(trial.fold_f1)) for trial in trials)
+    assert [trial.mean_f1 for trial in trials if trial.is_best] == [max(trial.mean_f1 for trial in trials)]
+
+
 def test_the_report_finds_the_planted_effects(examples):
     estimators = {"linear": BalancedLogisticRegression(), "forest": BalancedRandomForest(n_estimators=20, max_depth=5)}
     report = feature_influence(examples, {name: e.fit(examples) for name, e in estimators.items()}).toPandas()
