@@ -49,7 +49,6 @@ _OPTIONS = {
     "snapshot": {"type": datetime.fromisoformat, "help": "the instant, with zone, up to which recency is measured"},
     "snapshot_dates": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these firsts of a month"},
     "source_table": {"choices": list(maintenance.SOURCE_KEYS), "help": "what the source is"},
-    "feature_count": {"type": int, "help": "the length of a usable row, for snapshots without feature names"},
     "version": {"type": int, "help": "a registered version other than the latest"},
     "interval": {"help": "keep running, with a micro-batch this often, such as '10 seconds'"},
 }

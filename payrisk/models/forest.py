@@ -95,6 +95,8 @@ class BalancedRandomForest(Estimator, Stage):
         sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
         class_weights = np.array([class_weights_without(fold, sizes) for fold in held_out])
         thresholds = forest_growth.bin_thresholds(examples, sum(sizes.values()), self.seed)
+        if len(thresholds) != len(names := feature_names(folded)):
+            raise ValueError(f"The examples have {len(thresholds)} features, but {len(names)} feature names")
         growth = Growth(
             trees=size.trees,
             held_out=np.array(held_out),

@@ -22,6 +22,7 @@ from payrisk.operators.splits import RISK_LABEL
 from payrisk.operators.stage import Stage
 from payrisk.operators.woe import class_counts, with_woe
 from payrisk.runtime import local_table
+from payrisk.schema import STANDING_FEATURES
 
 MIN_USEFUL_IV = 0.02
 
@@ -37,12 +38,9 @@ def assemble(available: Mapping[str, Column], names: Sequence[str]) -> Column:
     return named_features(F.array(*values) if names else array_literal([], "double"), names)
 
 
-def feature_names(examples: DataFrame, width: int | None = None) -> list[str]:
-    """The recorded names, or else ``slot_1``, ``slot_2``, … up to ``width``, by default the commonest length."""
-    if "names" in (metadata := examples.schema["features"].metadata):
-        return list(metadata["names"])
-    width = width or examples.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0] or 0
-    return [f"slot_{slot}" for slot in range(1, width + 1)]
+def feature_names(examples: DataFrame, default: Sequence[str] = STANDING_FEATURES) -> list[str]:
+    """The names recorded with the ``features`` column, or else the ``default`` ones."""
+    return list(examples.schema["features"].metadata.get("names", default))
 
 
 def all_finite(values: Column) -> Column:
@@ -51,11 +49,13 @@ def all_finite(values: Column) -> Column:
     return F.coalesce(lacks[0] & lacks[1] & lacks[2], F.lit(False))
 
 
-def usable_examples(examples: DataFrame, width: int | None = None, label: str = RISK_LABEL) -> DataFrame:
+def usable_examples(
+    examples: DataFrame, default_names: Sequence[str] = STANDING_FEATURES, label: str = RISK_LABEL
+) -> DataFrame:
     """The rows that a model can learn from: one finite value per feature name and a label of 0 or 1."""
-    names, features = feature_names(examples, width), F.col("features")
+    names, features = feature_names(examples, default_names), F.col("features")
     usable = examples.where(is_binary(label) & (F.array_size(features) == len(names)) & all_finite(features))
-    return usable.withMetadata("features", {"names": list(names)})
+    return usable.withMetadata("features", {"names": names})
 
 
 @dataclass(eq=False)

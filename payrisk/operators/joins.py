@@ -77,8 +77,9 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, mostly_null: bool = Fal
 
 
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a table, one per key, that a batch names. If Spark finds the batch small, the table stays put."""
-    return table.join(batch.select(key).distinct(), key, "left_semi")
+    """The rows of a table, one per key, that a batch names. Unless the batch is large, the table is not shuffled."""
+    keys = batch.select(key)
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:

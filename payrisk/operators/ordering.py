@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
-from payrisk.runtime import materialize, shuffle_partitions
+from payrisk.runtime import materialize
 
 
 def window_over(*groups: Column | str) -> WindowSpec:
@@ -27,15 +27,15 @@ def first_per_group(df: DataFrame, groups: Sequence[str], order: Column | str, c
 
 
 def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
-    return ranges.withColumn("_slice", F.spark_partition_id())
+    """Range bounds are sampled, so the result has to be materialised before it is read twice."""
+    return df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def with_rank(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 in the given order, which should end in a unique key."""
     in_order = _sliced(df, order).sortWithinPartitions(*order)
     numbered = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
-    shifts, next_rank = [0] * shuffle_partitions(df.sparkSession), 1
+    shifts, next_rank = [0] * numbered.rdd.getNumPartitions(), 1
     for slice_no, first_id, size in sorted(numbered.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()):
         shifts[slice_no] = next_rank - first_id
         next_rank += size
@@ -64,7 +64,7 @@ def with_running_totals(
     )
     part = Window.partitionBy("_slice", *groups)
     so_far = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_slice = rows.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    by_slice = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
     joined = by_slice.withColumn("_part", F.struct("_slice", *groups)).join(F.broadcast(outside), "_part", "left")
     return joined.select(
         *df.columns,

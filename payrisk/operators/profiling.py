@@ -1,6 +1,7 @@
 """Exploratory statistics of a table, as result tables instead of plots.
 
-NaN and the infinities count as missing throughout.
+NaN and the infinities count as missing throughout. Whatever is collected or broadcast here has a fixed number of
+rows per column: one, or one per bin or grid point.
 """
 
 from __future__ import annotations

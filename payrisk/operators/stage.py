@@ -8,6 +8,7 @@ state that grows with the data (customer aggregates, donors, tree nodes) is neve
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 from typing import TypeVar
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payrisk.runtime import run_concurrently
 from payrisk.sources.files import FilePath
 
 Saved = TypeVar("Saved", bound=MLWritable)
@@ -83,9 +85,16 @@ def load_stage(spark: SparkSession, path: str) -> Stage:
     return _STAGE_CLASSES[metadata["class"]](**metadata["values"], **tables)
 
 
+def save_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> None:
+    """Save a pipeline of stages for ``load_pipeline``. Unlike ``PipelineModel.save``, it appears only when whole."""
+    with FilePath(spark, path).publishing() as pending:
+        writers = (stage.write().session(spark) for stage in pipeline.stages)
+        run_concurrently(spark, *(partial(writer.save, f"{pending}/{i}") for i, writer in enumerate(writers)))
+
+
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
-    FilePath(spark, path).require("saved pipeline")
-    return PipelineModel.read().session(spark).load(path)
+    stage_count = len(FilePath(spark, path).require("saved pipeline").entries())
+    return PipelineModel([load_stage(spark, f"{path}/{i}") for i in range(stage_count)])
 
 
 def save_and_load(spark: SparkSession, model: Saved, path: str) -> Saved:

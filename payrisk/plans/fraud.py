@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from payrisk.models.scorecard import fit_fraud_detector, fit_scorecard, scorecard_table
+from payrisk.operators.stage import save_pipeline
 from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.tables import write_table
 
@@ -19,4 +20,4 @@ def write_scorecard(spark: SparkSession, raw_path: str, scorecard_path: str) ->
 
 def save_fraud_detector(spark: SparkSession, raw_path: str, detector_path: str) -> None:
     """Fit the real-time fraud detector, and save its preparation and classifier as one pipeline."""
-    fit_fraud_detector(read_raw_payments(spark, raw_path)).write().session(spark).save(detector_path)
+    save_pipeline(spark, fit_fraud_detector(read_raw_payments(spark, raw_path)), detector_path)

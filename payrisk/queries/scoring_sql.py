@@ -3,7 +3,7 @@
 from payrisk.queries.common_sql import binned_by_old_rows, stability
 from payrisk.queries.features_sql import CATEGORY_VOCABULARY, FEED_FEATURE_TABLE
 from payrisk.queries.training_sql import WITH_SLOTS
-from payrisk.schema import AGGREGATE_COLUMNS, REQUEST_FIELDS
+from payrisk.schema import AGGREGATE_COLUMNS, REQUEST_FIELDS, STANDING_FEATURES
 
 _JSON_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 _WEIGHTS = "(FROM model_weights WHERE isfinite(weight))"
@@ -74,12 +74,10 @@ FROM scorable JOIN fields USING (request_id) JOIN {_WEIGHTS} USING (feature)
 WHERE x * weight > 0 QUALIFY reason_rank <= 3"""
 
 REQUEST_FEATURE_DRIFT = f"""{WITH_SLOTS}, {_FIELDS},
-positions AS (
-    SELECT feature, row_number() OVER (ORDER BY slot) AS column_name FROM model_weights WHERE feature <> '(intercept)'),
 compared AS (
     SELECT feature AS column_name, x, false AS is_new
-    FROM slots JOIN positions USING (column_name) WHERE feature IN {REQUEST_FIELDS}
-    UNION ALL SELECT feature, x, true FROM scorable JOIN fields USING (request_id) JOIN positions USING (feature))
+    FROM (SELECT {list(STANDING_FEATURES)}[column_name] AS feature, x FROM slots) WHERE feature IN {REQUEST_FIELDS}
+    UNION ALL SELECT feature, x, true FROM scorable JOIN fields USING (request_id))
 {stability(binned_by_old_rows("compared"))}"""
 
 _SAME_NAMES = ["trans_day", "trans_month", "trans_year", *AGGREGATE_COLUMNS, "trans_hour_woe"]

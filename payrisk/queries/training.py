@@ -20,8 +20,6 @@ from payrisk.runtime import local_table, materialize, new_workspace, spread
 from payrisk.sources.snapshots import newest_snapshot, store_snapshots
 from payrisk.sources.tables import read_table
 
-# The number of features in the current snapshot layout. Rows of any other length cannot be used.
-FEATURE_COUNT = 57
 _PREDICTION_SCHEMA = "example_id bigint, is_high_risk int, is_test boolean, risk_probability double, prediction int"
 
 
@@ -30,7 +28,7 @@ def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(snapshot: DataFrame) -> DataFrame:
-    return usable_examples(snapshot.select("example_id", "features", RISK_LABEL), FEATURE_COUNT)
+    return usable_examples(snapshot.select("example_id", "features", RISK_LABEL))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree's test metrics under both splits, to show how much the split by row flatters a model."""
-    return compare_splits(usable_examples(_newest(spark, data_dir), FEATURE_COUNT), BalancedDecisionTree())
+    return compare_splits(usable_examples(_newest(spark, data_dir)), BalancedDecisionTree())
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +139,7 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full training run on the processed folder's newest snapshot: each family's parameters and test metrics."""
     folder = new_workspace(spark, "training")
     store_snapshots(read_table(spark, data_dir, "feature_snapshots"), f"{folder}/processed")
-    return train_latest_snapshot(spark, f"{folder}/processed", f"{folder}/registry", feature_count=FEATURE_COUNT)
+    return train_latest_snapshot(spark, f"{folder}/processed", f"{folder}/registry")
 
 
 def model_interpretability_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,7 +81,7 @@ def store_rows(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for a block that passes over it repeatedly. Lost partitions are recomputed."""
-    if df.is_cached:
+    if df.storageLevel != StorageLevel.NONE:
         yield df
         return
     try:

@@ -48,6 +48,38 @@ SCALED_NAMES = {
     "pricing_strategy": "pricing_scaled",
 }
 
+# The categories that have an indicator in the standing feature layout.
+STANDING_CATEGORIES = {
+    "CurrencyCode": ["UGX"],
+    "ProviderId": [f"ProviderId_{number}" for number in range(1, 7)],
+    "ProductId": [f"ProductId_{number}" for number in (*range(1, 17), *range(19, 25), 27)],
+    "ProductCategory": [
+        "airtime",
+        "data_bundles",
+        "financial_services",
+        "movies",
+        "other",
+        "ticket",
+        "transport",
+        "tv",
+        "utility_bill",
+    ],
+    "ChannelId": [f"ChannelId_{number}" for number in (1, 2, 3, 5)],
+}
+# The 57 features, in order, of a snapshot that stores them as an array without names.
+STANDING_FEATURES = (
+    "Value",
+    "CountryCode",
+    "PricingStrategy",
+    *(f"{header}_{value}" for header, values in STANDING_CATEGORIES.items() for value in sorted(values)),
+    "trans_day",
+    "trans_month",
+    "trans_year",
+    *AGGREGATE_COLUMNS,
+    "Amount_woe",
+    "trans_hour_woe",
+)
+
 # The features that a scoring request may send.
 REQUEST_FIELDS = (
     "Amount_woe",

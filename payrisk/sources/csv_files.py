@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from payrisk.functions.csv_fields import ends_in_quote
 from payrisk.operators.joins import lookup
@@ -44,24 +44,27 @@ def copy_as_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV and read it back. Only empty text and NaN change: they come back as null."""
     without_nan = {name: F.nanvl(name, F.lit(None)) for name, data_type in df.dtypes if data_type == "double"}
     write_csv(df.withColumns(without_nan), path, replace=True)
-    return read_csv(df.sparkSession, path, df.schema, line_end="\n")
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end: str | None = None) -> DataFrame:
-    """Read CSV files with headers by position, failing on a record that does not fit the schema.
-
-    Values may span lines, so each file is one task. Without ``line_end`` it is detected file by file.
-    """
-    FilePath(spark, path).require("CSV input")
-    return spark.read.csv(path, schema, header=True, multiLine=True, lineSep=line_end, mode="FAILFAST", **_DIALECT)
+    options = {"header": True, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST", **_DIALECT}
+    return df.sparkSession.read.csv(path, df.schema, **options)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The names in the first file's header exactly as written, also where they differ only in case."""
-    FilePath(spark, path).require("CSV input")
     return list(spark.read.csv(path, multiLine=True, **_DIALECT).first() or ())
 
 
+def read_csv_texts(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Read CSV files as text columns. Files are split among tasks unless a quoted value spans lines.
+
+    The files must share one header. Given ``names``, columns go by position and headers are read as rows.
+    """
+    spans_lines = not spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty()
+    reader = spark.read.options(multiLine=spans_lines, mode="FAILFAST", **_DIALECT)
+    if names is None:
+        return reader.csv(path, header=True, enforceSchema=False)
+    return reader.csv(path, ", ".join(f"{name} string" for name in names))
+
+
 def with_source_position(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Number the rows of a file scan from 1 in source order, over all files or within each.
 
@@ -87,9 +90,3 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     # Spark reports file names in URI form, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return numbered.select(name.alias("file_name"), "line_no", "line_text")
-
-
-def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header as text columns. Files are split among tasks unless a value spans lines."""
-    spans_lines = not spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty()
-    return spark.read.csv(path, header=True, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST", **_DIALECT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.csv_fields import null_if_marker
 from payrisk.operators.ordering import with_rank
+from payrisk.runtime import store_rows
 from payrisk.schema import HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS, PaymentColumn, require_columns
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.csv_files import is_parquet, read_csv_texts, with_source_position
@@ -22,15 +23,21 @@ def read_raw_payments(spark: SparkSession, path: str) -> DataFrame:
     error; other absent columns are null. Without a ``row_key`` of their own, rows are numbered in source order.
     """
     FilePath(spark, path).require("raw payment data")
+    is_csv = False
     if BatchTable.exists(spark, path):
         raw = BatchTable(spark, path).read()
         origin = ["file_name", "line_no"] if "line_no" in raw.columns else [F.desc("source_table"), "source_key"]
-        raw = with_rank(raw, origin, "row_key")
+        raw = store_rows(with_rank(raw, origin, "row_key"))
+    elif is_parquet(spark, path):
+        raw = spark.read.parquet(path)
     else:
-        raw = spark.read.parquet(path) if is_parquet(spark, path) else read_csv_texts(spark, path)
+        raw, is_csv = read_csv_texts(spark, path), True
     require_columns((HEADER_NAMES.get(name, name) for name in raw.columns), _REQUIRED_HEADERS, path)
+    # Jobs pass over a few columns many times, so CSV is parsed once and kept as Parquet. Numbering does that too.
     if "row_key" not in raw.columns:
         raw = with_source_position(raw, "row_key")
+    elif is_csv:
+        raw = store_rows(raw)
     types = dict(raw.dtypes)
     return raw.select(F.col("row_key").cast("bigint"), *(_declared(column, types) for column in PAYMENT_COLUMNS))
 

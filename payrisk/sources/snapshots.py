@@ -15,7 +15,7 @@ from payrisk.operators.examples import named_features
 from payrisk.operators.splits import RISK_LABEL
 from payrisk.runtime import collect_bounded
 from payrisk.schema import require_columns
-from payrisk.sources.csv_files import is_parquet, read_csv, read_header, with_source_position, write_csv
+from payrisk.sources.csv_files import is_parquet, read_csv_texts, read_header, with_source_position, write_csv
 from payrisk.sources.files import FilePath
 
 STAMP_FORMAT = "%Y%m%d_%H%M"
@@ -75,17 +75,17 @@ def read_snapshot(spark: SparkSession, path: str, label: str = RISK_LABEL) -> Da
     header = read_header(spark, path)
     require_columns(header, [label], path)
     # Feature names can differ in case alone, which Spark's column names cannot, so columns go by position.
-    column = {name: f"c{position}" for position, name in enumerate(header)}
-    types = {"row_key": "bigint", "customer_id": "string"}
-    rows = read_csv(spark, path, ", ".join(f"c{i} {types.get(name, 'double')}" for i, name in enumerate(header)))
+    positions = [f"c{position}" for position in range(len(header))]
+    column = dict(zip(header, map(F.col, positions)))
+    rows = read_csv_texts(spark, path, positions).where(~column[label].eqNullSafe(label))
     if "row_key" not in column:
         rows = with_source_position(rows, "row_key")
-    names = [name for name in header if name not in (*types, label)]
+    names = [name for name in header if name not in ("row_key", "customer_id", label)]
     return rows.select(
-        F.col(column.get("row_key", "row_key")).alias("example_id"),
-        F.expr(column.get("customer_id", "null")).cast("string").alias("customer_id"),
-        named_features(F.array(*(column[name] for name in names)), names),
-        F.col(column[label]).try_cast("int").alias(label),
+        column.get("row_key", F.col("row_key")).cast("bigint").alias("example_id"),
+        column.get("customer_id", F.lit(None)).cast("string").alias("customer_id"),
+        named_features(F.array(*(column[name] for name in names)).cast("array<double>"), names),
+        column[label].cast("double").try_cast("int").alias(label),
     )
 
 

@@ -12,11 +12,12 @@ from payrisk.functions.numeric import finite, sum_or_zero
 from payrisk.functions.timestamps import DEFAULT_SNAPSHOT, parse_start_time, utc_hour_start
 from payrisk.operators.aggregates import amount_aggregates
 from payrisk.operators.encoding import category
+from payrisk.operators.joins import matching
 from payrisk.operators.metrics import DECISION_THRESHOLD
 from payrisk.operators.rfm import RFM_COLUMNS, add_activity, customer_activity, with_recency
 from payrisk.operators.segmentation import FixedSegmenter, with_start_time
 from payrisk.operators.stage import load_pipeline, load_stage
-from payrisk.runtime import materialize
+from payrisk.runtime import cached, materialize
 from payrisk.schema import MONEY_COLUMNS, PAYMENT_COLUMN_NAMES
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.files import FilePath
@@ -63,8 +64,9 @@ def start_risk_segments(
     table, segmentation = BatchTable(spark, f"{output_dir}/table"), load_stage(spark, str(saved))
 
     def upsert(added: DataFrame, batch_id: int) -> bool:
-        totals = with_recency(add_activity(added, table.read(as_of=0), "left"), snapshot)
-        return table.write(segmentation.transform(totals), batch_id + 1)
+        with cached(added):
+            totals = add_activity(added, matching(table.read(as_of=0), added, "customer_id"), "left")
+            return table.write(segmentation.transform(with_recency(totals, snapshot)), batch_id + 1)
 
     activity = customer_activity(read_stream(spark, feed_path, "payment_feed"))
     return start_updating(activity, upsert, output_dir, interval)

@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payrisk.operators.examples import usable_examples
 from payrisk.runtime import local_table
 from payrisk.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
+# Keeps small shuffles in several partitions, as large ones are.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @contextmanager
@@ -47,6 +50,12 @@ def make_payments(spark: SparkSession, **columns: list) -> DataFrame:
     return make_table(spark, "payments", records)
 
 
+def make_examples(spark: SparkSession, values: np.ndarray, labels: np.ndarray) -> DataFrame:
+    records = zip(range(len(values)), values.tolist(), labels.astype(int).tolist())
+    table = local_table(spark, records, "example_id bigint, features array<double>, is_high_risk int")
+    return usable_examples(table, [f"x{position}" for position in range(values.shape[1])])
+
+
 def column(df: DataFrame, name: str, order: str = "row_key") -> list:
     return df.select(order, name).toArrow().sort_by(order)[name].to_pylist()
 
@@ -103,8 +112,7 @@ def planted_examples(spark: SparkSession, rows: int) -> DataFrame:
     draw = np.random.default_rng(1)
     values = np.column_stack([draw.normal(size=(rows, 3)).round(1), draw.integers(0, 2, rows), np.ones(rows)])
     labels = 2 * values[:, 0] - 2 * values[:, 1] + draw.normal(size=rows) > 2
-    records = zip(range(rows), values.tolist(), labels.astype(int).tolist())
-    return local_table(spark, records, "example_id bigint, features array<double>, is_high_risk int")
+    return make_examples(spark, values, labels)
 
 
 def pairwise_auc(labels: Iterable, scores: Iterable) -> float:

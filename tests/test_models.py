@@ -12,15 +12,15 @@ from payrisk.models import forest_growth
 from payrisk.models.folds import MissingClassError
 from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest, ForestModel
 from payrisk.models.interpretation import feature_influence
-from payrisk.models.logistic import BalancedLogisticRegression
+from payrisk.models.logistic import BalancedLogisticRegression, LogisticModel
 from payrisk.operators import arrays
-from payrisk.operators.examples import usable_examples
 from payrisk.operators.splits import with_balanced_weights
 from payrisk.queries import evidence, evidence_sql, scoring, scoring_sql, training
 from payrisk.queries.common_sql import cleaned
 from payrisk.queries.loading_sql import LATEST_SNAPSHOT_LOAD
-from payrisk.runtime import local_table
-from tests.support import assert_same_rows, column, pairwise_auc, planted_examples, run_sql
+from payrisk.schema import STANDING_FEATURES
+from payrisk.sources.tables import read_table
+from tests.support import assert_same_rows, column, make_examples, pairwise_auc, planted_examples, run_sql
 
 
 def balanced(labels: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ def usable_rows(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return usable_examples(planted_examples(spark, 600)).withColumn("fold", (F.col("example_id") % 3).cast("int"))
+    return planted_examples(spark, 600).withColumn("fold", (F.col("example_id") % 3).cast("int"))
 
 
 def test_sums_are_the_same_when_merged_in_levels(spark, monkeypatch):
@@ -61,6 +61,12 @@ def test_sums_are_the_same_when_merged_in_levels(spark, monkeypatch):
 
 
 class TestLogistic:
+    def test_the_stored_model_has_the_standing_features(self, spark, small_dir):
+        stored = read_table(spark, small_dir, "model_weights")
+        model = LogisticModel.from_table(stored)
+        assert model.feature_names == list(STANDING_FEATURES)
+        assert_same_rows(model.to_table(spark), stored)
+
     def test_agrees_with_mllib(self, examples):
         weighted = with_balanced_weights(examples).withColumn("features", array_to_vector("features"))
         settings = {"regParam": 1 / (0.1 * 600), "standardization": False, "tol": 1e-10}
@@ -118,9 +124,7 @@ class TestTrees:
         draw = np.random.default_rng(2)
         values = draw.integers(0, 6, (400, 4)).astype(float)
         labels = (values[:, 0] + values[:, 1] + draw.normal(0, 2, 400) > 7).astype(int)
-        rows = zip(range(400), values.tolist(), labels.tolist())
-        table = local_table(spark, rows, "example_id bigint, features array<double>, is_high_risk int")
-        model, weight = BalancedDecisionTree().fit(table), balanced(labels)
+        model, weight = BalancedDecisionTree().fit(make_examples(spark, values, labels)), balanced(labels)
         nodes = {node.node_id: node for node in model.nodes.collect()}
 
         def impurity(*sides: np.ndarray) -> float:
@@ -168,8 +172,7 @@ class TestTrees:
         assert_same_rows(scoring.score_requests_forest(spark, awkward_dir), expected)
 
     def test_a_forest_on_two_rows_and_a_forest_without_trees(self, spark):
-        schema = "example_id bigint, features array<double>, is_high_risk int"
-        table = local_table(spark, [(1, [0.0], 0), (2, [1.0], 1)], schema)
+        table = make_examples(spark, np.array([[0.0], [1.0]]), np.array([0, 1]))
         model = BalancedRandomForest(n_estimators=60).fit(table)
         assert column(model.transform(table), "prediction", "example_id") == [0, 1]
         empty = ForestModel(model.nodes.limit(0), model.feature_names)

@@ -12,7 +12,7 @@ from payrisk.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, loo
 from payrisk.operators.ordering import with_rank, with_running_totals
 from payrisk.operators.selection import exact_quantiles, select_ranks
 from payrisk.runtime import local_table
-from tests.support import INF, NAN, assert_same_rows, column, make_payments, settings
+from tests.support import INF, MANY_PARTITIONS, NAN, assert_same_rows, column, make_payments, settings
 
 AWKWARD_VALUES = {
     "one value": lambda draw: 7.0,
@@ -22,6 +22,12 @@ AWKWARD_VALUES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    with settings(spark, MANY_PARTITIONS):
+        yield
+
+
 @pytest.mark.parametrize("shape", AWKWARD_VALUES)
 def test_selection_finds_the_rows_that_sorting_does(spark, shape):
     draw = random.Random(shape)

@@ -169,7 +169,7 @@ def test_the_written_scorecard_has_every_input_and_the_intercept(spark, awkward_
 class TestTraining:
     @pytest.fixture
     def examples(self, spark):
-        return usable_examples(planted_examples(spark, 300))
+        return planted_examples(spark, 300)
 
     def test_a_full_run_registers_its_best_model_and_can_be_explained(self, spark, small_dir, tmp_path):
         processed, registry = str(tmp_path / "processed"), str(tmp_path / "registry")
