@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
-from payrisk.models import forest_growth
 from payrisk.models.folds import NO_FOLD, CrossValidation, class_weights_without
-from payrisk.models.forest_scoring import forest_scorer
-from payrisk.models.forest_tasks import Crown, Pruning
-from payrisk.models.tree_splits import MAX_DEPTH, TREE_SHIFT, Growth
+from payrisk.models.trees.growth import bin_thresholds, grow_crown, held_out_share_sums, node_table, with_bins
+from payrisk.models.trees.scoring import forest_scorer
+from payrisk.models.trees.splits import MAX_DEPTH, TREE_SHIFT, Growth
+from payrisk.models.trees.tasks import Crown, Pruning
 from payrisk.operators.examples import feature_names
 from payrisk.operators.metrics import DECISION_THRESHOLD
 from payrisk.operators.splits import DEFAULT_SEED, RISK_LABEL
@@ -55,7 +55,7 @@ class BalancedRandomForest(Estimator, Stage):
             position = F.when(F.col("position") >= 0, F.col("position").cast("int"))
             thresholds = F.get(array_literal((own.tolist() for own in edges), "array<double>"), position)
             left = F.when(position.isNotNull(), F.col("left_id"))
-            nodes = forest_growth.node_table(rows, crown).select(
+            nodes = node_table(rows, crown).select(
                 "node_id",
                 F.shiftright("node_id", TREE_SHIFT).alias("tree_no"),
                 F.col("node_depth").cast("int"),
@@ -63,7 +63,10 @@ class BalancedRandomForest(Estimator, Stage):
                 F.get(thresholds, F.col("bin").cast("int")).alias("threshold"),
                 left.alias("left_id"),
                 (left + 1).alias("right_id"),
-                *("risk_share", "weight", "row_count", "subtree_id"),
+                "risk_share",
+                "weight",
+                "row_count",
+                "subtree_id",
             )
             return ForestModel(materialize(nodes), names)
 
@@ -79,7 +82,7 @@ class BalancedRandomForest(Estimator, Stage):
         means = (F.sum(F.col("shares")[i]) / count for i, count in enumerate(trees))
         with self._crowned(folded, range(folds), Pruning(max(trees), max(depths), min(sizes))) as (rows, crown, _):
             held_out = materialize(
-                forest_growth.held_out_share_sums(rows, crown, prunings)
+                held_out_share_sums(rows, crown, prunings)
                 .groupBy("key", "fold", F.col("label").alias(self.label))
                 .agg(F.array(*means).alias("probabilities"))
             )
@@ -90,11 +93,13 @@ class BalancedRandomForest(Estimator, Stage):
         self, folded: DataFrame, held_out: Sequence[int], size: Pruning
     ) -> Iterator[tuple[DataFrame, Crown, list[np.ndarray]]]:
         """The cached binned rows, the crown of one forest per held-out fold, and the bins' thresholds."""
-        key, label = F.xxhash64(self.key).alias("key"), F.col(self.label).cast("int").alias("label")
+        key = F.xxhash64(self.key).alias("key")
+        label = F.col(self.label).cast("int").alias("label")
         examples = folded.select(key, label, F.col("fold").cast("int"), "features")
         sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
         class_weights = np.array([class_weights_without(fold, sizes) for fold in held_out])
-        thresholds = forest_growth.bin_thresholds(examples, sum(sizes.values()), self.seed)
+        row_count = sum(sizes.values())
+        thresholds = bin_thresholds(examples, row_count, self.seed)
         if len(thresholds) != len(names := feature_names(folded)):
             raise ValueError(f"The examples have {len(thresholds)} features, but {len(names)} feature names")
         growth = Growth(
@@ -108,8 +113,8 @@ class BalancedRandomForest(Estimator, Stage):
             min_split=size.min_split,
             seed=self.seed,
         )
-        with cached(forest_growth.with_bins(spread(examples), thresholds)) as binned:
-            yield binned, forest_growth.grow_crown(binned, growth, self.subtree_rows), thresholds
+        with cached(with_bins(spread(examples), thresholds)) as binned:
+            yield binned, grow_crown(binned, row_count, growth, self.subtree_rows), thresholds
 
 
 @dataclass(eq=False)

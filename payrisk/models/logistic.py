@@ -55,7 +55,8 @@ class BalancedLogisticRegression(Estimator, Stage):
 
         @F.arrow_udf("array<double>")
         def predict(features: pa.Array, fold: pa.Array) -> pa.Array:
-            values, margins = to_matrix(features), np.empty((len(fold), len(candidates)))
+            values = to_matrix(features)
+            margins = np.empty((len(fold), len(candidates)))
             for number, fitted in enumerate(solutions):
                 own = np.asarray(fold) == number
                 margins[own] = fitted[:, 0] + values[own] @ fitted[:, 1:].T
@@ -124,6 +125,7 @@ class LogisticModel(Model, Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # One term per feature would generate a method too long for the JVM to compile, so the sum is a loop.
         terms = F.zip_with("features", array_literal(self.weights.values(), "double"), lambda x, w: x * w)
-        total, margin = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term), F.col("_margin")
+        total = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
+        margin = F.col("_margin")
         scores = {"risk_probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
         return dataset.withColumn("_margin", total).withColumns(scores).drop("_margin")

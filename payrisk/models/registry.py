@@ -33,7 +33,8 @@ class ModelRegistry:
 
     def register(self, run_id: str, family: str) -> int:
         """Give a run's model the next version number, or return the number that it already has."""
-        versions, source = self.versions(), {"run_id": run_id, "family": family}
+        versions = self.versions()
+        source = {"run_id": run_id, "family": family}
         for number, registered in versions.items():
             if registered == source:
                 return number

@@ -1,0 +1,21 @@
+"""How ``payrisk.models.forest`` grows and scores deep trees on Spark.
+
+``growth`` and ``scoring`` are the Spark jobs; ``tasks``, ``splits`` and ``walk`` are what their tasks do with a
+batch of rows. They share these terms:
+
+crown
+    The top nodes of all trees, small enough for every task to have.
+subtree, bundle
+    What hangs below one end of the crown; and a run of subtrees that one task handles together.
+frontier, slot
+    The open nodes, which are about to be split; and a node's place among them.
+position, bin
+    A feature's place in a row; and the number of that feature's thresholds below the row's value.
+choice
+    The number of one of the few features that a node may split on.
+cell
+    One node, choice and bin, with its counts: the draws of class 0 (``good``) and class 1 (``bad``), and the
+    distinct ``rows``.
+share
+    The weighted share of class 1 at a node, which is what a leaf predicts.
+"""

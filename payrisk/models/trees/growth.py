@@ -2,8 +2,8 @@
 
 The top of every tree, the *crown*, is grown level by level: a pass over the table counts classes per node and
 feature bin, Spark sums the counts, and the best splits come back. Once every open node is small, rows are
-shuffled to their nodes, and each task finishes a bundle of subtrees. Tasks receive a bounded number of rows, and
-only the crown is ever collected; the finished forest is a table.
+shuffled to their nodes, and each task finishes a bundle of subtrees. A task receives about one subtree's worth of
+rows, or at most what could be broadcast. Only the crown is ever collected; the finished forest is a table.
 
 MLlib instead grows every level in the first way and holds all nodes in one JVM. At depth 30 that is several
 times slower, and the model outgrows that JVM as the table grows.
@@ -20,16 +20,18 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
-from payrisk.models.forest_tasks import NODE_TABLE_SCHEMA, Crown, Pruning, nodes_from_arrow
-from payrisk.models.tree_splits import CELL_COLUMNS, COUNTS, NODE, Growth, by_id, new_nodes, root_id
-from payrisk.models.tree_walk import NOWHERE
+from payrisk.models.trees.splits import CELL_COLUMNS, COUNTS, NODE, Growth, by_id, new_nodes, root_id
+from payrisk.models.trees.tasks import NODE_TABLE_SCHEMA, Crown, Pruning, nodes_from_arrow
+from payrisk.models.trees.walk import NOWHERE
 from payrisk.operators.arrays import to_matrix
+from payrisk.operators.joins import broadcast_limit
 from payrisk.runtime import broadcast_value, ship_library, shuffle_partitions
 
 _MAX_THRESHOLDS = 255
 _THRESHOLD_SAMPLE_ROWS = 10_000
 _MAX_CROWN_LEAVES = 250_000
-_BUNDLE_ROWS = 4_000_000
+_MAX_BUNDLE_WORK = 4_000_000
+_BYTES_BESIDE_BINS = 24
 
 
 def bin_thresholds(examples: DataFrame, row_count: int, seed: int) -> list[np.ndarray]:
@@ -53,7 +55,7 @@ def with_bins(examples: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFram
     return examples.withColumn("bins", encode("features")).drop("features")
 
 
-def grow_crown(binned: DataFrame, growth: Growth, subtree_rows: int) -> Crown:
+def grow_crown(binned: DataFrame, row_count: int, growth: Growth, subtree_rows: int) -> Crown:
     """Split the roots, and then every open node of more than ``subtree_rows`` rows, by passes over the table."""
     nodes = new_nodes(root_id(np.arange(growth.trees * len(growth.held_out))))
     large = nodes["is_open"] == 1
@@ -66,8 +68,12 @@ def grow_crown(binned: DataFrame, growth: Growth, subtree_rows: int) -> Crown:
         limit = max(subtree_rows, nodes["rows"][nodes["depth"] == 0].sum() // _MAX_CROWN_LEAVES)
         large = (nodes["is_open"] == 1) & ((nodes["rows"] > limit) | (nodes["depth"] == 0))
 
+    # Subtrees of different trees overlap, so large bundles need fewer copies of a row. But a large bundle can reach
+    # every row, which is allowed only if the binned table is small enough to broadcast.
+    is_small = row_count * (len(growth.bin_counts) + _BYTES_BESIDE_BINS) <= broadcast_limit(binned)
     sizes = nodes["rows"] * nodes["is_open"]
-    capacity = min(_BUNDLE_ROWS, sizes.sum() // (2 * binned.sparkSession.sparkContext.defaultParallelism) + 1)
+    two_per_core = sizes.sum() // (2 * binned.sparkSession.sparkContext.defaultParallelism) + 1
+    capacity = min(_MAX_BUNDLE_WORK if is_small else limit, two_per_core)
     return Crown(growth, nodes, np.where(sizes > 0, (sizes.cumsum() - sizes) // capacity, NOWHERE))
 
 

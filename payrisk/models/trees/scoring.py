@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
-from payrisk.models.tree_walk import NOWHERE, Routing, Trees
+from payrisk.models.trees.walk import NOWHERE, Routing, Trees
 from payrisk.operators.arrays import to_matrix
 from payrisk.operators.joins import broadcast_limit, lookup
 from payrisk.runtime import broadcast_value, materialize, spread
@@ -85,10 +85,13 @@ def _distributed_scorer(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
     in_crown = F.isnull("subtree_id") | (F.col("subtree_id") == F.col("node_id"))
     top = nodes.where(in_crown).join(sizes, "node_id", "left").fillna({"size": 0}).toArrow().sort_by("node_id")
 
-    crown, size, tree_no = Trees(top), np.asarray(top["size"]), np.asarray(top["tree_no"])
+    crown = Trees(top)
+    size = np.asarray(top["size"])
+    tree_no = np.asarray(top["tree_no"])
     root_of_tree = {tree_no[root]: root for root in np.flatnonzero(crown.depth == 0)}
     root_of = np.array([root_of_tree[number] for number in tree_no])
-    tree_by_tree, bundle_of = np.argsort(root_of, kind="stable"), np.empty(len(top), dtype=np.int64)
+    tree_by_tree = np.argsort(root_of, kind="stable")
+    bundle_of = np.empty(len(top), dtype=np.int64)
     capacity = min(_NODES_PER_TASK, size.sum() // spark.sparkContext.defaultParallelism + 1)
     bundle_of[tree_by_tree] = (size[tree_by_tree].cumsum() - size[tree_by_tree]) // capacity
     bundle_of[size == 0] = NOWHERE
@@ -108,8 +111,10 @@ def _score_by_bundle(nodes: DataFrame, routing: Broadcast, dataset: DataFrame) -
     def walk(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
         total = walks = np.zeros(0)
         if len(visitors):
-            subtrees, values = subtrees.sort_by("node_id"), _values(visitors["features"])
-            trees, arrivals = Trees(subtrees), routing.value.arrivals(values, visitors["bundle"][0].as_py())
+            subtrees = subtrees.sort_by("node_id")
+            values = _values(visitors["features"])
+            trees = Trees(subtrees)
+            arrivals = routing.value.arrivals(values, visitors["bundle"][0].as_py())
             starts = ((row, trees.find(routing.value.crown.ids[entry])) for row, entry in arrivals)
             total, walks = _tally(trees, np.asarray(subtrees["risk_share"]), values, starts)
         return pa.table({"_row": visitors["_row"], "total": total, "walks": walks})

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from payrisk.models.tree_walk import NOWHERE, Trees
+from payrisk.models.trees.walk import NOWHERE, Trees
 
 # A node's id is its tree's number in the high half and its heap index (root 1, children 2i, 2i + 1) in the low.
 TREE_SHIFT = 32
@@ -46,6 +46,19 @@ def _gini_mass(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     return 2 * good * bad / (good + bad)
 
 
+def _possible_cuts(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells after which a node can be cut, and the counts on the left of each such cut.
+
+    The sorted cells form runs of one node and one choice, and a cut can follow any cell but a run's last.
+    """
+    counts = cells[3:]
+    starts_run = np.diff(cells[:2], prepend=-1).any(axis=0)
+    cut = np.flatnonzero(~starts_run[1:])
+    running = counts.cumsum(axis=1)
+    before_run = (running - counts).compress(starts_run, axis=1)
+    return cut, running.take(cut, axis=1) - before_run.take(starts_run.cumsum()[cut] - 1, axis=1)
+
+
 def root_id(tree: np.ndarray) -> np.ndarray:
     return (tree << TREE_SHIFT) + 1
 
@@ -56,7 +69,9 @@ def left_child(ids: np.ndarray) -> np.ndarray:
 
 def new_nodes(ids: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(ids), NODE)
-    nodes["id"], nodes["is_open"], nodes["position"] = ids, 1, NOWHERE
+    nodes["id"] = ids
+    nodes["is_open"] = 1
+    nodes["position"] = NOWHERE
     return nodes
 
 
@@ -99,19 +114,23 @@ class Growth:
 
     def candidates(self, frontier: np.ndarray) -> np.ndarray:
         """The features that each open node may split on. A further attempt takes the next ones in its order."""
-        width, id_in_forest = len(self.bin_counts), frontier["id"] % (self.trees << TREE_SHIFT)
+        width = len(self.bin_counts)
+        id_in_forest = frontier["id"] % (self.trees << TREE_SHIFT)
         order = _hash(_hash(~self.seed, id_in_forest)[:, None], np.arange(width)).argsort(axis=1)
         turn = (frontier["attempt"][:, None] * self.choices + np.arange(self.choices)) % width
         return np.ascontiguousarray(np.take_along_axis(order, turn, axis=1).T)
 
     def count(self, candidates: np.ndarray, bins: np.ndarray, sample: Sample) -> np.ndarray:
         """The sample's non-empty cells, as sorted ``CELL_COLUMNS``."""
-        flat, offset, cells = bins.ravel(), sample.row * bins.shape[1], []
+        flat = bins.ravel()
+        offset = sample.row * bins.shape[1]
+        cells = []
         for choice, position in enumerate(candidates):
             widths = self.bin_counts[position]
             starts, size = widths.cumsum() - widths, widths.sum()
             cell = starts[sample.slot] + flat[offset + position[sample.slot]]
-            rows, classes = np.bincount(cell), np.bincount(2 * cell + sample.label, sample.draws, 2 * size)
+            rows = np.bincount(cell)
+            classes = np.bincount(2 * cell + sample.label, sample.draws, 2 * size)
             used = np.flatnonzero(rows > 0)
             owner = np.arange(len(widths)).repeat(widths)[used]
             counts = classes[2 * used], classes[2 * used + 1], rows[used]
@@ -120,25 +139,26 @@ class Growth:
 
     def split(self, frontier: np.ndarray, candidates: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Give each open node its best split. Returns these nodes, then the left and the right children."""
-        choice, slot, bin_no, counts = *cells[:3], cells[3:]
-        # Each run of cells, one node and one feature, sums to that node's totals; a cut follows all but its last.
-        totals = np.array([np.bincount(slot, column) for column in counts], np.int64) // self.choices
-        is_first = np.diff(choice * len(frontier) + slot, prepend=-1) != 0
-        running, cut = counts.cumsum(axis=1), np.flatnonzero(~is_first[1:])
-        before_run = (running - counts).compress(is_first, axis=1)
-        left, owner = running.take(cut, axis=1) - before_run.take(is_first.cumsum()[cut] - 1, axis=1), slot[cut]
-        right, weights = totals.take(owner, axis=1) - left, self.weights_at(frontier["id"]).take(owner, axis=1)
+        choice, slot, bin_no = cells[:3]
+        nodes = frontier.copy()
+        # Every choice counts all of a node's rows once.
+        totals = np.array([np.bincount(slot, column) for column in cells[3:]], np.int64) // self.choices
+        nodes["good"], nodes["bad"], nodes["rows"] = totals
+        splittable = self._may_split(nodes)
+
+        cut, left = _possible_cuts(cells)
+        owner = slot[cut]
+        right = totals.take(owner, axis=1) - left
+        weights = self.weights_at(frontier["id"]).take(owner, axis=1)
         impurity = _gini_mass(*left[:2] * weights) + _gini_mass(*right[:2] * weights)
         least = np.full(len(frontier), np.inf)
         np.minimum.at(least, owner, impurity)
+        tied_for_best = np.flatnonzero((impurity == least[owner]) & splittable[owner])
+        parent, first = np.unique(owner[tied_for_best], return_index=True)
+        best = tied_for_best[first]
 
-        nodes = frontier.copy()
-        nodes["good"], nodes["bad"], nodes["rows"] = totals
-        splittable = self._may_split(nodes)
-        best = np.flatnonzero((impurity == least[owner]) & splittable[owner])
-        parent, first = np.unique(owner[best], return_index=True)
-        best = best[first]
         nodes["position"][parent] = candidates[choice[cut[best]], parent]
+        # The threshold lies midway through the empty bins between the two sides.
         nodes["bin"][parent] = (bin_no[cut[best]] + bin_no[cut[best] + 1] - 1) // 2
         # A node whose features were all constant tries again with others, until it has tried them all.
         nodes["attempt"] += 1
@@ -158,6 +178,7 @@ class Growth:
             candidates = self.candidates(frontier)
             nodes = self.split(frontier, candidates, self.count(candidates, bins, sample))
             is_open, tried = nodes["is_open"] == 1, nodes[: len(frontier)]
+            # Rows move on to a child of their node or, if it was not split, stay; rows at closed nodes are done.
             onward = np.tile(np.arange(len(tried)), (2, 1))
             onward[:, tried["position"] != NOWHERE] = np.arange(len(tried), len(nodes)).reshape(2, -1)
             next_slot = np.where(is_open, is_open.cumsum() - 1, NOWHERE)[onward.T.ravel()]

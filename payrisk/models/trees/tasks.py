@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from payrisk.models.tree_splits import (
+from payrisk.models.trees.splits import (
     CELL_COLUMNS,
     NODE,
     TREE_SHIFT,
@@ -19,7 +19,7 @@ from payrisk.models.tree_splits import (
     left_child,
     root_id,
 )
-from payrisk.models.tree_walk import NOWHERE, Routing
+from payrisk.models.trees.walk import NOWHERE, Routing
 from payrisk.operators.arrays import to_array_column
 
 NODE_TABLE_SCHEMA = (
@@ -42,6 +42,8 @@ class Pruning(NamedTuple):
 
 
 class _Rows:
+    """An Arrow batch of binned examples as NumPy arrays."""
+
     def __init__(self, table: pa.Table | pa.RecordBatch):
         self.table = table
         self.key, self.label, self.fold = (np.asarray(table[name]) for name in ("key", "label", "fold"))
@@ -68,8 +70,11 @@ class Crown:
     """The nodes grown so far, in id order, with the bundle in which each open one is to be worked on."""
 
     def __init__(self, growth: Growth, nodes: np.ndarray, bundle_of: np.ndarray):
-        self.growth, self.nodes, self.bundles = growth, nodes, int(bundle_of.max()) + 1
-        trees, bundle_of = as_trees(nodes), np.where(nodes["position"] == NOWHERE, bundle_of, _PASSED_THROUGH)
+        self.growth = growth
+        self.nodes = nodes
+        self.bundles = int(bundle_of.max()) + 1
+        trees = as_trees(nodes)
+        bundle_of = np.where(nodes["position"] == NOWHERE, bundle_of, _PASSED_THROUGH)
         self._routing = Routing(trees, bundle_of, trees.find(root_id(nodes["id"] >> TREE_SHIFT)))
 
     def count_cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +110,9 @@ class Crown:
         """Grow the subtrees of one bundle."""
         described = []
         for _, _, nodes in self._grow(_Rows(table)):
-            subtree, left = nodes["id"].copy(), np.searchsorted(nodes["id"], left_child(nodes["id"]))
+            # Each node learns the id of its subtree's top from its parent, level by level.
+            subtree = nodes["id"].copy()
+            left = np.searchsorted(nodes["id"], left_child(nodes["id"]))
             for depth in range(nodes["depth"].max()):
                 parent = np.flatnonzero((nodes["depth"] == depth) & (nodes["position"] != NOWHERE))
                 subtree[left[parent]] = subtree[left[parent] + 1] = subtree[parent]
@@ -141,30 +148,46 @@ class Crown:
         return first + np.flatnonzero(reached), Sample(row[drawn], slot, rows.label[row[drawn]], draws[drawn])
 
     def _grow(self, rows: _Rows) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few trees at a time: the rows that arrive in their bundle, where, and the finished subtrees."""
         for row, entry, draws in self._arrivals(rows, rows.table["bundle"][0].as_py()):
             slots, sample = self._sample(rows, row, entry, draws)
             yield row, entry, self.growth.finish(self.nodes[slots], rows.bins, sample)
 
     def _share_sums(self, rows: _Rows, grown: Iterable[tuple], prunings: Sequence[Pruning]) -> pa.Table:
         """Per held-out row and pruning, the sum of the shares at which its walks from the roots end."""
-        sums, judged = np.zeros((len(prunings), len(rows.key))), np.zeros(len(rows.key), dtype=bool)
+        sums = np.zeros((len(prunings), len(rows.key)))
+        judged = np.zeros(len(rows.key), dtype=bool)
         for row, entry, subtrees in grown:
             tree = self.nodes["id"][entry] >> TREE_SHIFT
-            above = self.nodes[slice(*np.searchsorted(self._routing.crown.ids, root_id(tree[[0, -1]] + [0, 1])))]
-            nodes = by_id(above[~np.isin(above["id"], subtrees["id"])], subtrees)
+            nodes = self._with_crown(subtrees, tree[0], tree[-1])
             held_out = rows.fold[row] == self.growth.held_out[tree // self.growth.trees]
-            row, tree, trees, (share, _) = row[held_out], tree[held_out], as_trees(nodes), self._shares(nodes)
-            judged[row], root = True, trees.find(root_id(tree))
-            ends = {
-                (depth, size): trees.walk(rows.bins, row, root, (nodes["depth"] >= depth) | (nodes["rows"] < size))
-                for depth, size in {pruning[1:] for pruning in prunings}
-            }
+            row, tree = row[held_out], tree[held_out]
+            judged[row] = True
+            leaf_shares = self._pruned_shares(nodes, rows.bins, row, tree, prunings)
             for total, pruning in zip(sums, prunings):
                 counted = tree % self.growth.trees < pruning.trees
-                np.add.at(total, row[counted], np.nan_to_num(share[ends[pruning[1:]][counted]], nan=0.5))
+                np.add.at(total, row[counted], leaf_shares[pruning.max_depth, pruning.min_split][counted])
         identified = rows.table.select(["key", "label", "fold"]).filter(judged)
         return identified.append_column("shares", to_array_column(sums.T[judged]))
 
+    def _with_crown(self, subtrees: np.ndarray, first_tree: int, last_tree: int) -> np.ndarray:
+        """Grown subtrees together with the crown nodes of their trees."""
+        start, end = np.searchsorted(self._routing.crown.ids, [root_id(first_tree), root_id(last_tree + 1)])
+        above = self.nodes[start:end]
+        return by_id(above[~np.isin(above["id"], subtrees["id"])], subtrees)
+
+    def _pruned_shares(
+        self, nodes: np.ndarray, bins: np.ndarray, row: np.ndarray, tree: np.ndarray, prunings: Sequence[Pruning]
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """Per depth limit and split size, the share at which each row's walk down its tree ends."""
+        trees = as_trees(nodes)
+        root = trees.find(root_id(tree))
+        share = np.nan_to_num(self._shares(nodes)[0], nan=0.5)
+        return {
+            (depth, size): share[trees.walk(bins, row, root, stop=(nodes["depth"] >= depth) | (nodes["rows"] < size))]
+            for depth, size in {(pruning.max_depth, pruning.min_split) for pruning in prunings}
+        }
+
     def _shares(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's weighted share of class 1, NaN for a root that drew no rows, and its whole weight."""
         good, bad = self.growth.weights_at(nodes["id"]) * [nodes["good"], nodes["bad"]]

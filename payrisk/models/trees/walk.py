@@ -17,8 +17,10 @@ class Trees:
     """
 
     def __init__(self, nodes: Mapping[str, np.ndarray]):
-        self.ids, self.depth = np.asarray(nodes["node_id"]), np.asarray(nodes["node_depth"])
-        self.position, self.threshold = np.asarray(nodes["position"]), np.asarray(nodes["threshold"])
+        self.ids = np.asarray(nodes["node_id"])
+        self.depth = np.asarray(nodes["node_depth"])
+        self.position = np.asarray(nodes["position"])
+        self.threshold = np.asarray(nodes["threshold"])
         children = self.find(np.column_stack([nodes["left_id"], nodes["right_id"]]))
         continues = (self.depth[children] > self.depth[:, None]) & ~np.isnan(self.threshold)[:, None]
         self._children = np.where(continues, children, NOWHERE).ravel()
@@ -52,11 +54,14 @@ class Routing:
     """
 
     def __init__(self, crown: Trees, bundle_of: np.ndarray, root_of: np.ndarray):
-        self.crown, self._bundle_of, self._root_of = crown, bundle_of, root_of
+        self.crown = crown
+        self._bundle_of = bundle_of
+        self._root_of = root_of
 
     def destinations(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (row, bundle) pairs, each once."""
-        rows, last = np.arange(len(values)), np.full(len(values), NOWHERE)
+        rows = np.arange(len(values))
+        last = np.full(len(values), NOWHERE)
         for root in np.unique(self._root_of):
             bundle = self._bundle_of[self.crown.walk(values, rows, root)]
             if (new := np.flatnonzero(bundle > last)).size:

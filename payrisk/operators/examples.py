@@ -53,7 +53,8 @@ def usable_examples(
     examples: DataFrame, default_names: Sequence[str] = STANDING_FEATURES, label: str = RISK_LABEL
 ) -> DataFrame:
     """The rows that a model can learn from: one finite value per feature name and a label of 0 or 1."""
-    names, features = feature_names(examples, default_names), F.col("features")
+    names = feature_names(examples, default_names)
+    features = F.col("features")
     usable = examples.where(is_binary(label) & (F.array_size(features) == len(names)) & all_finite(features))
     return usable.withMetadata("features", {"names": names})
 
@@ -75,11 +76,13 @@ def slot_correlations(examples: DataFrame) -> DataFrame:
     Two passes without a shuffle of rows: the moments, then the Gram matrix of the centred features.
     """
     width = len(feature_names(examples))
-    matrix, varies = np.zeros((width, width)), np.zeros(width, dtype=bool)
+    matrix = np.zeros((width, width))
+    varies = np.zeros(width, dtype=bool)
     summary = Summarizer.metrics("mean", "min", "max").summary(array_to_vector("features"))
     # Grouping by a constant yields no row for an empty table, where a global summary would fail.
     if moments := examples.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").first():
-        mean, extent = moments["mean"].toArray(), moments["max"].toArray() - moments["min"].toArray()
+        mean = moments["mean"].toArray()
+        extent = moments["max"].toArray() - moments["min"].toArray()
         varies = extent > 0
 
         def gram(batch: pa.RecordBatch) -> np.ndarray:

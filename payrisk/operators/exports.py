@@ -44,7 +44,8 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: how its header differs from the payment columns, whether it can be loaded, and its data lines."""
-    headers, expected = _headers(lines), array_literal(HEADER_NAMES.values(), "string")
+    headers = _headers(lines)
+    expected = array_literal(HEADER_NAMES.values(), "string")
     names = F.coalesce("names", array_literal([], "string"))
     return (
         lookup(lines, headers.drop("names"), "file_name")

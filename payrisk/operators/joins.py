@@ -85,7 +85,9 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def _salted_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     salts = pieces_per_frequent_key(facts)
     frequent = is_frequent_key(facts, key)
-    # The salt is the input partition, so a task that is run again sends its rows to the same place.
-    salted = facts.withColumn("_salt", F.when(frequent, F.spark_partition_id() % salts).otherwise(0))
+    # The salt hashes a row's partition and numeric ids. Unlike a random one, it is the same if a task is run again.
+    ids = [name for name, data_type in facts.dtypes if data_type == "bigint"]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    salted = facts.withColumn("_salt", F.when(frequent, salt).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(frequent, salts - 1).otherwise(0))))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -27,7 +27,8 @@ def _is_usable(label: str) -> Column:
 
 
 def _confusion(scores: DataFrame, groups: Sequence[str], label: str) -> DataFrame:
-    flagged, positive = F.col("probability") > DECISION_THRESHOLD, F.col(label) == 1
+    flagged = F.col("probability") > DECISION_THRESHOLD
+    positive = F.col(label) == 1
     cells = {
         "tp": flagged & positive,
         "fp": flagged & ~positive,
@@ -63,7 +64,8 @@ def _running_class_counts(scores: DataFrame, groups: Sequence[str], label: str)
 
 def roc_points(scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL) -> DataFrame:
     """Every point of each model's ROC curve: what it flags at each distinct probability or above."""
-    tp, fp = F.col("positives_running"), F.col("negatives_running")
+    tp = F.col("positives_running")
+    fp = F.col("negatives_running")
     return _running_class_counts(scores, groups, label).select(
         *groups,
         "threshold",
@@ -134,7 +136,8 @@ def area_under_roc(scores: DataFrame, groups: Sequence[str], label: str = RISK_L
 def all_metrics(scores: DataFrame, groups: Sequence[str], label: str = RISK_LABEL) -> DataFrame:
     """``test_rows``, the confusion metrics and ``roc_auc`` side by side. The scores are computed once for all."""
     scores = materialize(scores)
-    confusion, area = confusion_metrics(scores, groups, label), area_under_roc(scores, groups, label)
+    confusion = confusion_metrics(scores, groups, label)
+    area = area_under_roc(scores, groups, label)
     test_rows = (F.col("positive_count") + F.col("negative_count")).alias("test_rows")
     return confusion.join(area, list(groups)).select(*groups, test_rows, *confusion.drop(*groups).columns, "roc_auc")
 

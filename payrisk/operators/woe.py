@@ -51,7 +51,8 @@ def with_woe(counts: DataFrame, feature: str, few_bins: bool = True) -> DataFram
         counts = materialize(counts)
         per_feature = counts.groupBy(feature).agg(*(total.alias(name) for name, total in totals.items()))
         counts = counts.join(F.broadcast(per_feature), feature)
-    good, bad = F.try_divide("good_count", "goods"), F.try_divide("bad_count", "bads")
+    good = F.try_divide("good_count", "goods")
+    bad = F.try_divide("bad_count", "bads")
     woe = F.when((good > 0) & (bad > 0), F.log(good / bad)).otherwise(0.0)
     evidence = {"good_rate": good, "bad_rate": bad, "woe": woe, "iv_term": F.abs((good - bad) * woe)}
     return counts.withColumns(evidence).drop(*totals)

@@ -24,7 +24,8 @@ def ingest_exports(spark: SparkSession, exports_path: str, output_dir: str) -> I
     Each file's header is checked for the required columns. Lines that a table holds already are not added again,
     so the job can be run after a stop, or whenever more files have arrived.
     """
-    lines, is_ok = parse_payments(read_export_lines(spark, exports_path)), F.col("status") == "ok"
+    lines = parse_payments(read_export_lines(spark, exports_path))
+    is_ok = F.col("status") == "ok"
     rejected = lines.where(~is_ok).select("file_name", "line_no", "status", "line_text")
     stored = run_concurrently(
         spark,

@@ -40,7 +40,8 @@ def point_in_time_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_aggregates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored aggregates over the current version of each transaction, refreshed as the feed comes in two batches."""
-    store, needed = new_workspace(spark, "aggregates"), ("transaction_id", "customer_id", "amount")
+    store = new_workspace(spark, "aggregates")
+    needed = ("transaction_id", "customer_id", "amount")
     history = read_table(spark, data_dir, "payments").select("row_key", *needed)
     feed = read_table(spark, data_dir, "payment_feed").select("delivery_id", *needed)
     is_early = F.col("delivery_id") <= feed.agg(F.avg("delivery_id")).first()[0]

@@ -14,7 +14,8 @@ from payrisk.sources.tables import read_table, table_path
 
 def payment_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole exploratory report, and return its table of types, gaps and statistics per column."""
-    folder, raw_path = new_workspace(spark, "report"), table_path(data_dir, "payments")
+    folder = new_workspace(spark, "report")
+    raw_path = table_path(data_dir, "payments")
     return write_profile_report(spark, raw_path, f"{folder}/report", f"{folder}/processed/payments")["profile"]
 
 

@@ -47,9 +47,10 @@ def iv_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable 80/20 split of the rows, written as a training table and a test table."""
+    """A repeatable 80/20 split of the rows, written as features and labels for either set."""
     stored = write_split(splits.with_test_rows(_newest(spark, data_dir)), f"{new_workspace(spark, 'split')}/sets")
-    return stored["train"].union(stored["test"]).drop("features")
+    train = stored["train_labels"].withColumn("is_test", F.lit(False))
+    return train.union(stored["test_labels"].withColumn("is_test", F.lit(True)))
 
 
 def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share before costly per-row work, if the files read are too small for Spark to do so."""
     spark = df.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, [] if df.isStreaming else df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if df.isStreaming else df.inputFiles()
     if not 0 < len(files) < cores:
         return df
     size = sum(FilePath(spark, unquote(uri)).size() for uri in files)

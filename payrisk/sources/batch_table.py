@@ -26,7 +26,8 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._root = spark, FilePath(spark, path)
         definition = (self._root / _DEFINITION).require("table").read_json()
-        self._schema, self._keys = StructType.fromJson(definition["schema"]), definition["keys"]
+        self._schema = StructType.fromJson(definition["schema"])
+        self._keys = definition["keys"]
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:

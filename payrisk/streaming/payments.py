@@ -61,7 +61,8 @@ def start_risk_segments(
         BatchTable.open_or_create(placed, f"{output_dir}/table", ["customer_id"]).write(placed, 0)
         with saved.publishing() as pending:
             fitted.write().session(spark).save(str(pending))
-    table, segmentation = BatchTable(spark, f"{output_dir}/table"), load_stage(spark, str(saved))
+    table = BatchTable(spark, f"{output_dir}/table")
+    segmentation = load_stage(spark, str(saved))
 
     def upsert(added: DataFrame, batch_id: int) -> bool:
         with cached(added):
@@ -86,7 +87,8 @@ def start_hourly_activity(
     A second stream appends the rows without a readable start time to ``quarantine``. Redeliveries are
     recognised by a digest of all payment columns, so the state per payment is small whatever the row's size.
     """
-    feed, started_at = read_stream(spark, feed_path, "payment_feed"), parse_start_time()
+    feed = read_stream(spark, feed_path, "payment_feed")
+    started_at = parse_start_time()
     dated = (
         feed.where(started_at.isNotNull())
         .withColumns({name: finite(name) for name in MONEY_COLUMNS})

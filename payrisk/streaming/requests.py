@@ -29,7 +29,8 @@ def start_request_scoring(
     spark: SparkSession, model_path: str, requests_path: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Answer each arriving request once, appending to the tables ``responses`` and ``rejects``."""
-    model, arrivals = load_model(spark, model_path), _new_requests(spark, requests_path)
+    model = load_model(spark, model_path)
+    arrivals = _new_requests(spark, requests_path)
     responses = BatchTable.open_or_create(local_table(spark, [], _RESPONSE_SCHEMA), f"{output_dir}/responses")
     rejects = BatchTable.open_or_create(local_table(spark, [], _REJECT_SCHEMA), f"{output_dir}/rejects")
 
@@ -51,7 +52,8 @@ def start_request_monitor(
     spark: SparkSession, model_path: str, requests_path: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a ``table`` of volume, rejections and predicted risk per UTC hour of arrival."""
-    model, arrivals = load_model(spark, model_path), _new_requests(spark, requests_path)
+    model = load_model(spark, model_path)
+    arrivals = _new_requests(spark, requests_path)
     table = BatchTable.open_or_create(local_table(spark, [], _HOUR_SCHEMA), f"{output_dir}/table", ["hour_start"])
 
     def add_to_hours(requests: DataFrame, batch_id: int) -> bool:

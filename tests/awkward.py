@@ -153,7 +153,8 @@ def snapshot_rows(draw: random.Random) -> list[dict]:
 
 def write_warehouse(spark: SparkSession, folder: Path) -> None:
     draw = random.Random(7)
-    history, feed = [payment(draw) for _ in range(600)], [payment(draw, new=True) for _ in range(240)]
+    history = [payment(draw) for _ in range(600)]
+    feed = [payment(draw, new=True) for _ in range(240)]
     history, feed = history + history[:40], feed + feed[:30]
     requests = [
         {"request_id": number, "received_at": JUNE + timedelta(minutes=7 * number), "request_body": request_body(draw)}

@@ -102,7 +102,8 @@ def test_two_bins_of_opposite_evidence(spark):
 )
 def test_fits_without_evidence_encode_to_zero(spark, labels, summary):
     payments = make_payments(spark, amount=[1, 2, 3, 4], fraud_result=labels)
-    by_rank, by_value = RankWoeEncoder(["amount"], bins=2), ValueWoeEncoder(["amount"], bins=2)
+    by_rank = RankWoeEncoder(["amount"], bins=2)
+    by_value = ValueWoeEncoder(["amount"], bins=2)
     assert_same_rows(by_rank.information_values(payments), [("amount", *summary, 0)])
     for encoder in (by_rank, by_value):
         assert column(encoder.fit(payments).transform(payments), "amount_woe") == [0] * 4
@@ -117,7 +118,9 @@ def test_a_pipeline_of_stages_is_the_same_after_saving(spark, awkward_dir, tmp_p
 
 
 def is_near_quantile(values: np.ndarray, estimate: float, fraction: float, slack: float) -> bool:
-    below, above, n = (values < estimate).sum(), (values > estimate).sum(), len(values)
+    below = (values < estimate).sum()
+    above = (values > estimate).sum()
+    n = len(values)
     return estimate in values and below <= (fraction + slack) * n + 1 and above <= (1 + slack - fraction) * n + 1
 
 
@@ -150,7 +153,8 @@ class TestSketches:
         table = evidence.approx_woe_table(spark, data_dir)
         for name in ("amount", "trans_hour"):
             kept = payments[payments[name].notna() & payments.fraud_result.isin([0, 1])]
-            values, bins = kept[name].to_numpy(), sorted(table.where(F.col("feature") == name).collect())
+            values = kept[name].to_numpy()
+            bins = sorted(table.where(F.col("feature") == name).collect())
             edges = [row.upper_edge for row in bins[:-1]]
             for q in (0.2, 0.4, 0.6, 0.8):
                 assert any(is_near_quantile(values, edge, q, 0.005) for edge in [*edges, values.max()])

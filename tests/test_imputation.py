@@ -5,8 +5,9 @@ import pytest
 
 from payrisk.operators.imputation import NeighbourImputer
 from payrisk.operators.kdtree import KdTree
+from payrisk.queries import features, features_sql
 from payrisk.runtime import local_table
-from tests.support import NAN, assert_same_rows, column
+from tests.support import NAN, assert_same_rows, column, run_sql
 
 COLUMNS = ("a", "b", "c", "d")
 
@@ -61,6 +62,14 @@ def test_tolerant_search_keeps_its_bound_for_every_gap(spark):
         assert fill.filled_value == pytest.approx(values[fill.donor_keys, gap].mean())
 
 
+def test_the_tolerant_query_fills_nearly_every_gap_as_the_exact_one_does(spark, awkward_dir):
+    exact = {row["row_key"]: row for row in run_sql(awkward_dir, features_sql.KNN_IMPUTE).to_pylist()}
+    fills = features.approx_knn_impute(spark, awkward_dir).collect()
+    alike = [fill.filled_value == pytest.approx(exact[fill.row_key][fill.column_name]) for fill in fills]
+    assert len(fills) == sum(row["missing_count"] for row in exact.values())
+    assert np.mean(alike) >= 0.95
+
+
 def test_the_far_row_is_no_donor(spark):
     table = as_table(spark, [(1, 10), (2, 20), (3, 30), (4, 40), (5, 50), (100, 1000), (3, None)])
     assert column(NeighbourImputer(COLUMNS[:2]).fit(table).transform(table), "b")[-1] == 30

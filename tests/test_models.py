@@ -8,17 +8,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from payrisk.models import forest_growth
+from payrisk.models import forest
+from payrisk.models.boosting import BalancedBoostedTrees
 from payrisk.models.folds import MissingClassError
 from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest, ForestModel
 from payrisk.models.interpretation import feature_influence
 from payrisk.models.logistic import BalancedLogisticRegression, LogisticModel
 from payrisk.operators import arrays
+from payrisk.operators.examples import usable_examples
 from payrisk.operators.splits import with_balanced_weights
+from payrisk.operators.stage import save_and_load
 from payrisk.queries import evidence, evidence_sql, scoring, scoring_sql, training
 from payrisk.queries.common_sql import cleaned
 from payrisk.queries.loading_sql import LATEST_SNAPSHOT_LOAD
 from payrisk.schema import STANDING_FEATURES
+from payrisk.sources.snapshots import newest_snapshot
 from payrisk.sources.tables import read_table
 from tests.support import assert_same_rows, column, make_examples, pairwise_auc, planted_examples, run_sql
 
@@ -29,8 +33,10 @@ def balanced(labels: np.ndarray) -> np.ndarray:
 
 def minimiser(values: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
     """Intercept and weights from many short reweighted least-squares steps on one machine."""
-    design, cost = np.column_stack([np.ones(len(labels)), values]), c * balanced(labels)
-    penalty, solution = np.diag([0.0] + [1.0] * values.shape[1]), np.zeros(design.shape[1])
+    design = np.column_stack([np.ones(len(labels)), values])
+    cost = c * balanced(labels)
+    penalty = np.diag([0.0] + [1.0] * values.shape[1])
+    solution = np.zeros(design.shape[1])
     for _ in range(80):
         p = 0.5 + 0.5 * np.tanh(design @ solution / 2)
         hessian = (design.T * cost * p * (1 - p)) @ design + penalty
@@ -83,7 +89,8 @@ class TestLogistic:
 
     def test_grid_scores_match_separate_converged_fits(self, spark, medium_dir):
         values, labels = usable_rows(medium_dir)
-        dealt, fold = np.sort(labels != labels[0]), np.zeros(len(labels), dtype=int)
+        dealt = np.sort(labels != labels[0])
+        fold = np.zeros(len(labels), dtype=int)
         for is_later in (False, True):
             fold[(labels != labels[0]) == is_later] = np.sort(np.flatnonzero(dealt == is_later) % 10)
 
@@ -94,18 +101,21 @@ class TestLogistic:
         for trial in (trials[2], trials[-1]):
             for number, f1 in enumerate(trial.fold_f1):
                 solution = minimiser(values[fold != number], labels[fold != number], trial.c)
-                flagged, truth = solution[0] + values[fold == number] @ solution[1:] > 0, labels[fold == number]
+                flagged = solution[0] + values[fold == number] @ solution[1:] > 0
+                truth = labels[fold == number]
                 assert f1 == pytest.approx(2 * (flagged & truth).sum() / (flagged.sum() + truth.sum()))
 
     def test_the_scorecard_is_the_minimiser_on_the_weights_of_evidence(self, spark, awkward_dir):
         payments = run_sql(awkward_dir, f"FROM {cleaned('payments')} ORDER BY row_key").to_pandas()
-        value_bins, inputs = run_sql(awkward_dir, evidence_sql.WOE_VALUE_BINS).sort_by("bin").to_pandas(), []
+        value_bins = run_sql(awkward_dir, evidence_sql.WOE_VALUE_BINS).sort_by("bin").to_pandas()
+        inputs = []
         for name, bins in value_bins.groupby("feature"):
             woe = bins.woe.to_numpy()[np.searchsorted(bins.upper_edge[:-1], payments[name])]
             inputs.append(np.where(payments[name].isna(), 0, woe))
         for name, bins in run_sql(awkward_dir, evidence_sql.WOE_CATEGORIES).to_pandas().groupby("column_name"):
             inputs.append(payments[name].fillna("missing").map(dict(zip(bins.category, bins.woe))).fillna(0))
-        values, known = np.column_stack(inputs), payments.fraud_result.isin([0, 1])
+        values = np.column_stack(inputs)
+        known = payments.fraud_result.isin([0, 1])
         solution = minimiser(values[known], payments.fraud_result[known].to_numpy(int), 0.1)
 
         found = column(evidence.woe_fraud_scorecard(spark, awkward_dir), "fraud_probability")
@@ -124,7 +134,8 @@ class TestTrees:
         draw = np.random.default_rng(2)
         values = draw.integers(0, 6, (400, 4)).astype(float)
         labels = (values[:, 0] + values[:, 1] + draw.normal(0, 2, 400) > 7).astype(int)
-        model, weight = BalancedDecisionTree().fit(make_examples(spark, values, labels)), balanced(labels)
+        model = BalancedDecisionTree().fit(make_examples(spark, values, labels))
+        weight = balanced(labels)
         nodes = {node.node_id: node for node in model.nodes.collect()}
 
         def impurity(*sides: np.ndarray) -> float:
@@ -162,7 +173,8 @@ class TestTrees:
                 node = nodes[node.left_id if goes_left else node.right_id]
             return node.risk_share
 
-        roots, scored = [node for node in nodes.values() if node.node_depth == 0], model.transform(examples).collect()
+        roots = [node for node in nodes.values() if node.node_depth == 0]
+        scored = model.transform(examples).collect()
         expected = [np.mean([leaf_share(root, row.features) for root in roots]) for row in scored]
         assert len(scored) == 600
         assert [row.risk_probability for row in scored] == pytest.approx(expected)
@@ -192,7 +204,7 @@ class TestTrees:
 )
 def test_shared_passes_give_what_separate_fits_give(examples, monkeypatch, estimator, candidates):
     # The folds share their feature quantiles, so the separate fits are given the same ones.
-    monkeypatch.setattr(forest_growth, "bin_thresholds", lambda *_: [np.linspace(-3, 3, 61)] * 5)
+    monkeypatch.setattr(forest, "bin_thresholds", lambda *_: [np.linspace(-3, 3, 61)] * 5)
     expected = []
     for number, candidate in enumerate(candidates):
         for fold in range(3):
@@ -229,6 +241,15 @@ def test_held_out_accuracy(spark, medium_dir, query, least_auc):
     assert pairwise_auc(test.is_high_risk, test.risk_probability) > least_auc
 
 
+@pytest.mark.parametrize("estimator", [BalancedRandomForest(n_estimators=20), BalancedBoostedTrees(trees=2)])
+def test_odd_rows_are_left_out_and_a_saved_model_predicts_the_same(spark, awkward_dir, tmp_path, estimator):
+    usable = usable_examples(newest_snapshot(read_table(spark, awkward_dir, "feature_snapshots")))
+    fitted = estimator.fit(usable)
+    predicted = save_and_load(spark, fitted, str(tmp_path / "model")).transform(usable).toArrow()
+    assert predicted.num_rows == len(usable_rows(awkward_dir)[1])
+    assert_same_rows(predicted, fitted.transform(usable))
+
+
 def test_holding_out_customers_exposes_the_leak(spark, medium_dir):
     by_customer, by_row = sorted(training.split_leakage_check(spark, medium_dir).collect())
     assert (by_customer.held_out, by_row.held_out) == ("customers", "rows")
@@ -254,3 +275,8 @@ def test_the_report_finds_the_planted_effects(examples):
         assert features.direction.tolist()[:2] == ["raises_risk", "lowers_risk"]
         assert features.iloc[-1][["importance", "direction"]].tolist() == [0, "none"]
         assert features.importance.sum() == pytest.approx(1)
+
+
+def test_every_tuned_model_is_driven_by_the_feature_that_sets_the_label(spark, awkward_dir):
+    leading = training.model_interpretability_report(spark, awkward_dir).where("importance_rank = 1")
+    assert_same_rows(leading.select("slot", "direction"), [(4, "raises_risk")] * 3)

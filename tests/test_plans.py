@@ -98,8 +98,10 @@ def test_a_strict_run_stops_before_it_publishes(spark, awkward_dir, tmp_path):
 
 
 def test_merges_in_any_order_and_repeated_match_a_recomputation(spark, awkward_dir, tmp_path, join_mode):
-    feed, store = read_table(spark, awkward_dir, "payment_feed"), str(tmp_path)
-    early, late = feed.where("delivery_id < 100"), feed.where("delivery_id >= 100")
+    feed = read_table(spark, awkward_dir, "payment_feed")
+    store = str(tmp_path)
+    early = feed.where("delivery_id < 100")
+    late = feed.where("delivery_id >= 100")
 
     maintenance.merge_payments(late, "payment_feed", store)
     run("merge", table_path(awkward_dir, "payments"), store, "--source-table", "payments")
@@ -172,7 +174,8 @@ class TestTraining:
         return planted_examples(spark, 300)
 
     def test_a_full_run_registers_its_best_model_and_can_be_explained(self, spark, small_dir, tmp_path):
-        processed, registry = str(tmp_path / "processed"), str(tmp_path / "registry")
+        processed = str(tmp_path / "processed")
+        registry = str(tmp_path / "registry")
         with pytest.raises(FileNotFoundError):
             run("train", processed, registry)
         store_snapshots(read_table(spark, small_dir, "feature_snapshots"), processed)

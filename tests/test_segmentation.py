@@ -41,7 +41,8 @@ def test_a_rerun_gives_the_same_clusters(spark, clustered):
 
 def test_the_profile_describes_the_clusters(spark, clustered):
     frame = clustered[1].to_pandas()
-    points, means = standardised(frame), frame.groupby("cluster")[list(RFM_COLUMNS)].mean().to_numpy()
+    points = standardised(frame)
+    means = frame.groupby("cluster")[list(RFM_COLUMNS)].mean().to_numpy()
     criteria = (means * [1, -1, -1] == (means * [1, -1, -1]).max(axis=0)).sum(axis=1)
     scores = [points[frame.cluster == number].mean(axis=0) @ [1, -1, -1] for number in range(3)]
     expected = [(c, (frame.cluster == c).sum(), *means[c], scores[c], criteria[c], int(c == 2)) for c in range(3)]

@@ -112,7 +112,8 @@ def test_a_keyed_table_upserts_once_and_compacts(spark, tmp_path, monkeypatch):
     def rows(**values: int):
         return local_table(spark, values.items(), "k string, v int")
 
-    table, expected = BatchTable.open_or_create(rows(), str(tmp_path / "table"), ["k"]), {}
+    table = BatchTable.open_or_create(rows(), str(tmp_path / "table"), ["k"])
+    expected = {}
     assert table.read().count() == 0
     for batch, change in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"a": 3, "c": 3}, {}, {"b": 5}, {"c": 6}]):
         assert table.write(rows(**change), batch)

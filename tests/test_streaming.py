@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, pairwise_auc, run_sql
 @pytest.fixture
 def run_with_restarts(spark, awkward_dir, tmp_path):
     def run(table: str, start, *models: str) -> str:
-        rows, inbox, output = read_table(spark, awkward_dir, table), str(tmp_path / "inbox"), tmp_path / "output"
+        rows = read_table(spark, awkward_dir, table)
+        inbox = str(tmp_path / "inbox")
+        output = tmp_path / "output"
         numbered = rows.withColumn("part", F.monotonically_increasing_id() % 3)
         for part in range(3):
             numbered.where(F.col("part") == part).drop("part").write.mode("append").parquet(inbox)
