@@ -56,4 +56,4 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     history_path, feed_path = (table_path(data_dir, name) for name in ("payments", "payment_feed"))
     save_fraud_detector(spark, history_path, f"{folder}/detector")
     payments.start_fraud_scoring(spark, f"{folder}/detector", feed_path, folder).awaitTermination()
-    return spark.read.parquet(f"{folder}/scores")
+    return payments.read_fraud_scores(spark, folder)

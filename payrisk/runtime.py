@@ -98,7 +98,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Give every core a share before costly per-row work, if the files read are too small for Spark to do so."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if df.isStreaming else df.inputFiles()
+    # The list stays in the JVM, since a large table's would take minutes to fetch.
+    files = [] if df.isStreaming else df._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return df
     size = sum(FilePath(spark, unquote(uri)).size() for uri in files)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ _DIALECT = {
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    return any(name.endswith(".parquet") for name in (path.rstrip("/"), *FilePath(spark, path).entries()))
+    return FilePath(spark, path).first_file_name().endswith(".parquet")
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
@@ -33,9 +32,9 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
 
     With ``replace``, the CSV output of an earlier run gives way; a path that holds anything else is refused.
     """
-    foreign = [name for name in FilePath(df.sparkSession, path).entries() if not fnmatch(name, "part-*.csv")]
-    if foreign:
-        raise FileExistsError(f"{path} holds {min(foreign)!r}, which is not the output of an earlier run")
+    target = FilePath(df.sparkSession, path)
+    if target.exists() and not (target.is_folder() and target.count("[!_.]*") == target.count("part-*.csv")):
+        raise FileExistsError(f"{path} holds something other than the output of an earlier run")
     writer = df.write.mode("overwrite" if replace else "errorifexists")
     writer.csv(path, header=True, lineSep="\n", emptyValue="", **_DIALECT)
 

@@ -65,6 +65,18 @@ class FilePath:
         found = {s.getPath().getName(): s.getModificationTime() for s in self._system.listStatus(self._path)}
         return {name: changed for name, changed in found.items() if not name.startswith(HIDDEN_PREFIXES)}
 
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob. Unlike ``entries``, this is cheap in a vast folder."""
+        return len(self._system.globStatus((self / pattern)._path) or ())
+
+    def first_file_name(self) -> str:
+        """The name of this file, or of any one visible file at any depth of this folder; empty if there is none."""
+        files = self._system.listFiles(self._path, True)
+        while files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith(HIDDEN_PREFIXES):
+                return name
+        return ""
+
     def create_temporary_folder(self) -> None:
         """Create a new folder here, which is removed again when the application ends."""
         self._system.mkdirs(self.require_new()._path)

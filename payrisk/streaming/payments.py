@@ -128,3 +128,9 @@ def start_fraud_scoring(
         (probability > DECISION_THRESHOLD).alias("is_flagged"),
     )
     return start_appending(scores, f"{output_dir}/scores", interval)
+
+
+def read_fraud_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The scores that ``start_fraud_scoring`` has committed so far."""
+    schema = "delivery_id bigint, transaction_id string, fraud_probability double, is_flagged boolean"
+    return spark.read.schema(schema).parquet(f"{output_dir}/scores")

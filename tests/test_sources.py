@@ -34,9 +34,10 @@ class TestCsv:
 
     def test_a_folder_with_other_files_is_not_replaced(self, spark, tmp_path):
         (tmp_path / "precious.txt").write_text("keep")
-        with pytest.raises(FileExistsError, match="precious.txt"):
-            write_csv(spark.range(1), str(tmp_path))
-        assert (tmp_path / "precious.txt").exists()
+        for path in (tmp_path, tmp_path / "precious.txt"):
+            with pytest.raises(FileExistsError, match="something other"):
+                write_csv(spark.range(1), str(path), replace=True)
+        assert (tmp_path / "precious.txt").read_text() == "keep"
 
     def test_raw_payments_match_by_header_and_are_numbered_across_splits(self, spark, tmp_path):
         header = "Remark,Amount,CustomerId,TransactionStartTime,FraudResult"
@@ -71,6 +72,12 @@ class TestCsv:
             assert_same_rows(read_export_lines(spark, str(tmp_path)), expected)
 
 
+def test_raw_payments_may_be_partitioned_parquet(spark, awkward_dir, tmp_path):
+    payments = read_table(spark, awkward_dir, "payments")
+    payments.write.partitionBy("provider_id").parquet(str(tmp_path / "lake"))
+    assert_same_rows(read_raw_payments(spark, str(tmp_path / "lake")), payments)
+
+
 class TestSnapshots:
     def test_the_stamp_is_the_local_minute(self):
         assert stamped_path("out/r_{timestamp}", datetime(2025, 6, 30, 22, 5, 59, tzinfo=UTC)) == "out/r_20250701_0105"
