@@ -24,7 +24,7 @@ _DIALECT = {
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    return FilePath(spark, path).first_file_name().endswith(".parquet")
+    return path.rstrip("/").endswith(".parquet") or FilePath(spark, path).first_file_name().endswith(".parquet")
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:

@@ -73,8 +73,10 @@ class FilePath:
         """The name of this file, or of any one visible file at any depth of this folder; empty if there is none."""
         files = self._system.listFiles(self._path, True)
         while files.hasNext():
-            if not (name := files.next().getPath().getName()).startswith(HIDDEN_PREFIXES):
-                return name
+            found = files.next().getPath()
+            below = found.toString().removeprefix(self.uri).split("/")
+            if not any(name.startswith(HIDDEN_PREFIXES) for name in below):
+                return found.getName()
         return ""
 
     def create_temporary_folder(self) -> None:
