@@ -22,7 +22,7 @@ from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.snapshots import read_latest_snapshot, store_snapshots
 from payrisk.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, make_payments, pairwise_auc, planted_examples, run_sql
+from tests.support import assert_same_rows, make_payments, make_table, pairwise_auc, planted_examples, run_sql
 
 QUICK_FAMILIES = {
     "LogisticRegression": Family(BalancedLogisticRegression(), {"C": (0.01, 1.0)}),
@@ -161,6 +161,23 @@ def test_scoring_writes_responses_and_rejects(spark, awkward_dir, tmp_path):
     assert_same_rows(invalid.drop("bad_fields"), expected("status, request_body", "status LIKE 'bad%'"))
 
 
+def test_a_stored_tree_scores_the_feed_by_feature_name(spark, awkward_dir, tmp_path):
+    root = {"tree_no": 0, "node_depth": 0, "risk_share": 0.5, "left_id": 2, "right_id": 3}
+    leaves = [{"tree_no": 0, "node_depth": 1, "risk_share": share} for share in (0.1, 0.9)]
+    tree = make_table(spark, "model_nodes", [root | {"feature": "ProductCategory_airtime", "threshold": 0.5}, *leaves])
+    tree.write.parquet(str(tmp_path / "tree"))
+
+    run("fit-preparation", table_path(awkward_dir, "payments"), tmp_path / "fitted")
+    run("score-feed", tmp_path / "fitted", tmp_path / "tree", table_path(awkward_dir, "payment_feed"), tmp_path / "out")
+
+    feed = f"({scoring_sql.SCORE_FEED_PAYMENTS}) JOIN payment_feed USING (delivery_id)"
+    share = "if(product_category = 'airtime', 0.9, 0.1)::DOUBLE"
+    scores = f"SELECT delivery_id, status, {share}, ({share} > 0.5)::INT FROM {feed} WHERE status = 'scored'"
+    rejects = f"SELECT delivery_id, status FROM {feed} WHERE status <> 'scored'"
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/scores")), run_sql(awkward_dir, scores))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/rejects")), run_sql(awkward_dir, rejects))
+
+
 def test_the_written_scorecard_has_every_input_and_the_intercept(spark, awkward_dir, tmp_path):
     run("scorecard", table_path(awkward_dir, "payments"), tmp_path / "card")
     card = spark.read.parquet(str(tmp_path / "card"))
