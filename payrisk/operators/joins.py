@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from payrisk.functions.numeric import add_up
+from payrisk.functions.numeric import add_up, quoted
 from payrisk.runtime import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.payrisk.broadcastLimitBytes"
@@ -50,30 +52,32 @@ def is_frequent_key(df: DataFrame, key: str) -> Column:
     No other key can hold more than one partition's fair share of the rows. Only hashes are collected, since a
     key may be any length; a collision merely treats a rare key with needless care.
     """
-    wanted = min(shuffle_partitions(df.sparkSession), MAX_FREQUENT_KEYS)
-    counts = df.groupBy(F.xxhash64(key).alias("hash")).count()
-    hashes = [row["hash"] for row in counts.orderBy(F.desc("count"), "hash").take(wanted)]
-    return F.xxhash64(key).isin(hashes)
+    return _is_most_counted(df.groupBy(key).count(), key)
+
+
+def _is_most_counted(key_counts: DataFrame, key: str) -> Column:
+    wanted = min(shuffle_partitions(key_counts.sparkSession), MAX_FREQUENT_KEYS)
+    counts = key_counts.select(F.xxhash64(key).alias("hash"), "count")
+    hashes = [f"{row['hash']}L" for row in counts.orderBy(F.desc("count"), "hash").take(wanted)]
+    return F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(hashes)})") if hashes else F.lit(False)
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, mostly_null: bool = False) -> DataFrame:
-    """Left-join ``table``, which has one row per key and should be stored or checkpointed, onto ``facts``.
+def lookup(
+    facts: DataFrame, table: DataFrame, key: str, *more_keys: str, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``table``, which has one row per key and should be stored or checkpointed, onto the batch ``facts``.
 
-    A table measured to be small is broadcast. Otherwise both sides are shuffled, and the frequent keys of
-    ``facts`` (null among them) are salted across the partitions. With ``mostly_null``, rows without a key skip
-    that shuffle, for the price of a second scan.
+    A table measured to be small is broadcast. Otherwise both sides are shuffled, and the frequent values of
+    ``key`` in ``facts`` (and null) are salted across the partitions. Finding them takes a pass over ``facts``,
+    unless the caller has their numbers at hand: ``key_counts`` with the columns ``key`` and ``count``.
     """
-    columns = [*facts.columns, *(name for name in table.columns if name != key)]
+    keys = [key, *more_keys]
     if fits_broadcast(table):
-        joined = facts.join(F.broadcast(table), key, "left")
-    elif facts.isStreaming:
-        joined = facts.join(table, key, "left")
-    elif mostly_null:
-        joined = _salted_join(facts.where(F.col(key).isNotNull()), table, key)
-        joined = joined.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
+        joined = facts.join(F.broadcast(table), keys, "left")
     else:
-        joined = _salted_join(facts, table, key)
-    return joined.select(*columns)
+        frequent = is_frequent_key(facts, key) if key_counts is None else _is_most_counted(key_counts, key)
+        joined = _salted_join(facts, table, keys, frequent | F.isnull(key))
+    return joined.select(*map(quoted, [*facts.columns, *(name for name in table.columns if name not in keys)]))
 
 
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -82,12 +86,17 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    salts = pieces_per_frequent_key(facts)
-    frequent = is_frequent_key(facts, key)
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in df.columns}
+    return next(name for number in itertools.count() if (name := f"_{stem}{number}") not in taken)
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], frequent: Column) -> DataFrame:
+    salts, name = pieces_per_frequent_key(facts), unused_name(facts, "salt")
     # The salt hashes a row's partition and numeric ids. Unlike a random one, it is the same if a task is run again.
-    ids = [name for name, data_type in facts.dtypes if data_type == "bigint"]
+    ids = [quoted(column) for column, data_type in facts.dtypes if data_type == "bigint"]
     salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
-    salted = facts.withColumn("_salt", F.when(frequent, salt).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(frequent, salts - 1).otherwise(0))))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    salted = facts.withColumn(name, F.when(frequent, salt).otherwise(0))
+    copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(frequent, salts - 1).otherwise(0))))
+    return salted.join(copies, [*keys, name], "left").drop(name)

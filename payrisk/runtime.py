@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -31,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _shipping = threading.Lock()
 _contexts_with_library = weakref.WeakSet()
@@ -73,11 +77,33 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def store_rows(df: DataFrame) -> DataFrame:
     """Like ``materialize``, for many rows: Parquet is slower to set up, but smaller and faster to scan."""
-    path = f"{new_workspace(df.sparkSession, 'rows')}/rows"
+    return _store_in(new_workspace(df.sparkSession, "rows"), df)
+
+
+def _store_in(folder: object, df: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each action's shuffle files as it ends, not at some later garbage collection. For stored results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a ``store_rows`` for intermediate results, whose tables and shuffle files do not outlast the block."""
+    with releasing_shuffles(spark), FilePath(spark, shared_folder(spark)).scratch_folder() as folder:
+        yield partial(_store_in, folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for a block that passes over it repeatedly. Lost partitions are recomputed."""

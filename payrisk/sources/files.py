@@ -84,6 +84,16 @@ class FilePath:
         self._system.mkdirs(self.require_new()._path)
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def scratch_folder(self) -> Iterator[FilePath]:
+        """Yield a new, uniquely named folder inside this one, and remove that new folder when the block ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        made.create_temporary_folder()
+        try:
+            yield made
+        finally:
+            self._system.delete(made._path, True)
+
     def write_bytes(self, content: bytes) -> None:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(content)
