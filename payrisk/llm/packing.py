@@ -106,7 +106,7 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, end_id: int, capac
     return spread(texts).mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 0.25, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, groups: int = 128) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps.
 
     ``pieces`` has a unique ``doc_id`` and ``piece``, and a ``length`` from 1 to the capacity, or this fails. Other
