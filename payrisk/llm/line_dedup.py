@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.binding import given
 from payrisk.functions.numeric import add_up
 from payrisk.llm.buckets import crossing_pairs, leader_pairs, shared_entries, unsettled_members
 from payrisk.llm.components import connected_components, with_component
@@ -49,11 +50,12 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     docs = one_row_per_id(docs)
     name = unused_name(docs, "removed")
     removed = F.coalesce(name, F.array().cast("array<int>"))
-    lines = F.split("text", "\n")
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    # The one-element array hands the split lines to the inner function, which would otherwise split them anew.
-    kept_lines = F.transform(F.array(lines), lambda split: F.transform(kept_numbers, lambda number: split[number]))[0]
-    text = F.when(F.isnull(name), F.col("text")).otherwise(F.array_join(kept_lines, "\n"))
+
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    text = F.when(F.isnull(name), F.col("text")).otherwise(given(F.split("text", "\n"), kept))
     marked = lookup(docs, _duplicate_lines(docs, similarity).withColumnRenamed("line_numbers", name), "doc_id")
     return marked.withColumns({"text": text, "n_removed_lines": F.size(removed).cast("long")}).drop(name)
 
@@ -143,7 +145,7 @@ def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
         starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width)))
 
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), shingles)[0])
+    return F.array_distinct(given(F.encode(line, "UTF-32"), shingles))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
@@ -155,10 +157,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, sto
 
     def jaccard(sets: Column) -> Column:
         union = F.size(F.array_union(sets[0], sets[1]))
-        return F.transform(F.array(union), lambda size: (F.size(sets[0]) + F.size(sets[1]) - size) / size)[0]
+        return given(union, lambda size: (F.size(sets[0]) + F.size(sets[1]) - size) / size)
 
     both = F.array(_shingle_set("left_line", similarity), _shingle_set("right_line", similarity))
-    return joined.where(F.transform(F.array(both), jaccard)[0] >= similarity.threshold).select("left", "right")
+    return joined.where(given(both, jaccard) >= similarity.threshold).select("left", "right")
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -6,11 +6,12 @@ give a multinomial over the buckets. A document is measured by its log-likelihoo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.binding import given
 from payrisk.functions.literals import array_literal
 from payrisk.llm.rows import WHITESPACE, text_or_empty, with_fields
 from payrisk.runtime import spread
@@ -68,22 +69,17 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], threshold:
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text_or_empty(), F.lit("[#*$%&|<>]")),
-            _given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             _repeat_words(words),
         ]
-        log_ratio = _given(_buckets(len(log_ratios)), mean_weight).alias("log_ratio")
+        log_ratio = given(_buckets(len(log_ratios)), mean_weight).alias("log_ratio")
         return F.struct(*(count.cast("long").alias(name) for name, count in zip(_COUNTS, counts)), log_ratio)
 
-    measured = with_fields(spread(docs), _given(_words(), measures), *_COUNTS, "log_ratio")
+    measured = with_fields(spread(docs), given(_words(), measures), *_COUNTS, "log_ratio")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= threshold)})
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``use``. Written straight into a lambda, it would be evaluated per element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _words() -> Column:
     # Splitting at one plain character is much faster than splitting at a class of them.
     return F.array_remove(F.split(F.regexp_replace(text_or_empty(), r"[\x09-\x0D]", " "), " "), "")
@@ -101,7 +97,7 @@ def _buckets(buckets: int) -> Column:
         return F.concat(singles, pairs)
 
     spaced = F.regexp_replace(text_or_empty(), r"[\p{Punct}\x09-\x0D]+", " $0 ")
-    return _given(F.array_remove(F.split(spaced, " "), ""), hashed)
+    return given(F.array_remove(F.split(spaced, " "), ""), hashed)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -116,9 +112,9 @@ def _repeat_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
         has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, _given(F.sort_array(placed), covered)).otherwise(0)
+        return F.when(has_repeat, given(F.sort_array(placed), covered)).otherwise(0)
 
     def window(at: Column) -> Column:
         return F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW_WORDS)))
 
-    return _given(F.transform(_starts(words, _WINDOW_WORDS), window), count)
+    return given(F.transform(_starts(words, _WINDOW_WORDS), window), count)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.numeric import is_binary
+from payrisk.operators.columns import computed_once
 from payrisk.operators.joins import unused_name
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -39,8 +40,7 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
 def with_fields(rows: DataFrame, record: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns, in place of any that have their names. The struct is computed once."""
     holder = unused_name(rows, "record")
-    # Filters are not pushed through a generator, so a filter on a field does not repeat the computation either.
-    held = rows.withColumn(holder, F.explode_outer(F.array(record)))
+    held = rows.withColumn(holder, computed_once(record))
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
