@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -284,7 +285,7 @@ def _packets(texts: DataFrame, classes: Broadcast, rows_of: Callable[..., tuple[
 
 def _write_arrays(folder: str, name: str, arrays: Arrays) -> None:
     """Write under a name of its own and then rename, so that a task that runs twice leaves one whole file."""
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = fs.FileSystem.from_uri(quote(folder, safe=":/@"))
     system.create_dir(path)
     pending = f"{path}/_pending-{uuid.uuid4().hex}"
     row = pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(array)], array) for key, array in arrays.items()})
@@ -295,7 +296,7 @@ def _write_arrays(folder: str, name: str, arrays: Arrays) -> None:
 
 def _read_arrays(folder: str, name: str) -> Arrays:
     """Views of a memory-mapped file. A store that is not mounted cannot be mapped, and the one file is fetched."""
-    system, path = fs.FileSystem.from_uri(f"{folder}/{name}.arrow")
+    system, path = fs.FileSystem.from_uri(quote(f"{folder}/{name}.arrow", safe=":/@"))
     with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {key: row[key].values.to_numpy() for key in row.schema.names}
