@@ -92,8 +92,7 @@ def similar_pairs(docs: DataFrame, similarity: GramSimilarity = GramSimilarity()
         join = _FragmentJoin(docs, similarity, store)
         nothing_known = join.members.select("node", F.col("node").alias("component")).limit(0)
         links = join.links(crossing_pairs(unsettled_members(join.members, nothing_known, store)))
-        ordered = links.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")})
-        return store_rows(ordered), store_rows(join.sets.select("doc_id", "class_id"))
+        return store_rows(links), store_rows(join.sets.select("doc_id", "class_id"))
 
 
 def _grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +182,8 @@ class _FragmentJoin:
         """
         above, below = self.similarity.ratio.as_integer_ratio()
         pairs = meetings.selectExpr(
-            "left.node AS left",
-            "right.node AS right",
+            "least(left.node, right.node) AS left",
+            "greatest(left.node, right.node) AS right",
             "left.size + right.size AS sizes",
             f"((left.size + right.size) * {above} + {above + below - 1}) DIV {above + below} AS needed",
             f"least(left.size, right.size) DIV {_GRAMS_PER_EXTRA_MATCH} AS extra",
