@@ -67,17 +67,33 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``table``, which has one row per key and should be stored or checkpointed, onto the batch ``facts``.
 
-    A table measured to be small is broadcast. Otherwise both sides are shuffled, and the frequent values of
-    ``key`` in ``facts`` (and null) are salted across the partitions. Finding them takes a pass over ``facts``,
-    unless the caller has their numbers at hand: ``key_counts`` with the columns ``key`` and ``count``.
+    A table measured to be small is broadcast, and any other goes to ``salted_lookup``.
     """
-    keys = [key, *more_keys]
-    if fits_broadcast(table):
-        joined = facts.join(F.broadcast(table), keys, "left")
-    else:
-        frequent = is_frequent_key(facts, key) if key_counts is None else _is_most_counted(key_counts, key)
-        joined = _salted_join(facts, table, keys, frequent | F.isnull(key))
-    return joined.select(*map(quoted, [*facts.columns, *(name for name in table.columns if name not in keys)]))
+    if not fits_broadcast(table):
+        return salted_lookup(facts, table, key, *more_keys, key_counts=key_counts)
+    return _facts_first(facts.join(F.broadcast(table), [key, *more_keys], "left"), facts)
+
+
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, key: str, *more_keys: str, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` by shuffling both sides, with the frequent values of ``key`` (and null) salted across the partitions.
+
+    Finding those takes a pass over ``facts``, unless the caller has their numbers at hand: ``key_counts``, with the
+    columns ``key`` and ``count``.
+    """
+    frequent = F.isnull(key) | (is_frequent_key(facts, key) if key_counts is None else _is_most_counted(key_counts, key))
+    salts, name = pieces_per_frequent_key(facts), unused_name(facts, "salt")
+    # The salt hashes a row's partition and numeric ids. Unlike a random one, it is the same if a task is run again.
+    ids = [quoted(column) for column, data_type in facts.dtypes if data_type == "bigint"]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    salted = facts.withColumn(name, F.when(frequent, salt).otherwise(0))
+    copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(frequent, salts - 1).otherwise(0))))
+    return _facts_first(salted.join(copies, [key, *more_keys, name], "left").drop(name), facts)
+
+
+def _facts_first(joined: DataFrame, facts: DataFrame) -> DataFrame:
+    return joined.select(*map(quoted, dict.fromkeys([*facts.columns, *joined.columns])))
 
 
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -90,13 +106,3 @@ def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in df.columns}
     return next(name for number in itertools.count() if (name := f"_{stem}{number}") not in taken)
-
-
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], frequent: Column) -> DataFrame:
-    salts, name = pieces_per_frequent_key(facts), unused_name(facts, "salt")
-    # The salt hashes a row's partition and numeric ids. Unlike a random one, it is the same if a task is run again.
-    ids = [quoted(column) for column, data_type in facts.dtypes if data_type == "bigint"]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
-    salted = facts.withColumn(name, F.when(frequent, salt).otherwise(0))
-    copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(frequent, salts - 1).otherwise(0))))
-    return salted.join(copies, [*keys, name], "left").drop(name)

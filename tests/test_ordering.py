@@ -77,8 +77,8 @@ def test_running_totals_of_a_group_that_spans_most_slices(spark):
     assert_same_rows(totals, [(*row, running[row[0]]) for row in expected])
 
 
-@pytest.mark.parametrize("mostly_null", [False, True])
-def test_lookup_keeps_every_row_once(spark, join_mode, mostly_null):
+@pytest.mark.parametrize("counts_known", [False, True])
+def test_lookup_keeps_every_row_once(spark, join_mode, counts_known):
     facts = [(i, ["hot", None, str(i % 50)][i % 3]) for i in range(900)]
     known = {"hot": -1, **{str(number): number for number in range(30)}}
 
@@ -86,7 +86,7 @@ def test_lookup_keeps_every_row_once(spark, join_mode, mostly_null):
         local_table(spark, facts, "id int, k string"),
         local_table(spark, known.items(), "k string, v int"),
         "k",
-        mostly_null,
+        key_counts=local_table(spark, [("hot", 300)], "k string, count bigint") if counts_known else None,
     )
 
     assert_same_rows(joined, [(number, key, known.get(key)) for number, key in facts])
