@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import sys
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.batches import cut_bytes, map_slices, raw_bytes
+from payrisk.llm.batches import cut_bytes, raw_bytes, text_slices
 from payrisk.llm.chunks import ChunkCache
 from payrisk.llm.rows import text_or_empty, with_fields
 from payrisk.runtime import broadcast_value, spread
@@ -56,9 +56,13 @@ class BytePairCodec:
         return BytePairCodec, (self.ranks,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, bounds = raw_bytes(map_slices(self._chunks.encode, texts))
+        data, bounds = raw_bytes(self._chunks.encode(texts))
         return pa.ListArray.from_arrays(pa.array(bounds // 4, pa.int32()), data.view(np.int32))
 
+    def encode_in_slices(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        """Ids take more room than their text, so they are handed on before a whole batch is done."""
+        return (self.encode(texts[part]) for texts in batches for part in text_slices(texts))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = self._spell(ids.flatten())
         if tokens.null_count:
@@ -141,8 +145,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     shared = broadcast_value(docs.sparkSession, codec)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return shared.value.encode_in_slices(batches)
 
     return spread(docs).withColumn("ids", encode(text_or_empty()))
 
@@ -162,12 +166,9 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``encode_documents`` and then ``decode_documents`` in one Python worker, to audit a vocabulary on a corpus."""
     shared = broadcast_value(docs.sparkSession, codec)
 
-    def both(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts)
-        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
-
     @F.arrow_udf("ids array<int>, decoded binary")
-    def round_trip(texts: pa.Array) -> pa.Array:
-        return map_slices(both, texts)
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in shared.value.encode_in_slices(batches):
+            yield pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
     return with_fields(spread(docs), round_trip(text_or_empty()), "ids", "decoded")
