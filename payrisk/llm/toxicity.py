@@ -73,7 +73,8 @@ class Lexicon:
         indices = words.indices.to_numpy()
         terms, edits = self.trie.nearest(words.dictionary)
         terms[pc.is_in(words.dictionary, self.harmless).to_numpy(zero_copy_only=False)] = -1
-        hits = np.flatnonzero(terms[indices] >= 0)
+        # A word that is said several times in a row is one hit.
+        hits = np.flatnonzero((terms[indices] >= 0) & starts_run(owners, indices))
         term, owner = terms[indices[hits]], owners[hits]
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         begin, end = bounds[owner], bounds[owner + 1]
