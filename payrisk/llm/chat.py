@@ -105,7 +105,9 @@ class ChatTemplate:
             yield role, text
 
 
-def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256) -> DataFrame:
+def format_conversations(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256
+) -> DataFrame:
     """Fold a log into final messages and render them: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A conversation is one row per ``part_turns`` turn numbers, so a huge one spreads over many tasks; its parts in

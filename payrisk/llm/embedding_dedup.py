@@ -169,7 +169,8 @@ class _BlockJoin:
         self._join(first, first if first.stop == len(rows) else slice(first.stop, len(rows)))
 
     def result(self) -> pa.Table:
-        return pa.table({"node": self.nodes, "links": self.links, "root": self.nodes[self.roots]}).filter(self.links > 0)
+        rows = pa.table({"node": self.nodes, "links": self.links, "root": self.nodes[self.roots]})
+        return rows.filter(self.links > 0)
 
     def _join(self, left: slice, right: slice) -> None:
         """``left`` is ``right``, or lies wholly before it."""

@@ -237,7 +237,10 @@ class _Shard:
 
     def __init__(self, model: LanguageModel, number: int, classes: _Classes):
         self.model, self.classes = model, classes
-        arrays = _read_arrays(model.folder, f"shard-{number}") if model.tokens else _build_shard(0, [], classes, 0, 1)[0]
+        if model.tokens:
+            arrays = _read_arrays(model.folder, f"shard-{number}")
+        else:
+            arrays, _ = _build_shard(number, [], classes, discount=0, strength=1)
         levels = (TrieLevel(arrays, name) for name in ("middles", "bigrams", "contexts", "trigrams"))
         self.middles, self.bigrams, self.contexts, self.trigrams = levels
         self.words, self.uses = EliasFano(arrays, "words"), EliasFano(arrays, "uses")

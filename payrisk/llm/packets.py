@@ -18,7 +18,9 @@ BUFFERED_ROWS = 500_000
 Columns = Mapping[str, np.ndarray]
 
 
-def pack(targets: np.ndarray, rows: Columns, repetitive: Sequence[str] = (), rising: Sequence[str] = ()) -> pa.RecordBatch:
+def pack(
+    targets: np.ndarray, rows: Columns, repetitive: Sequence[str] = (), rising: Sequence[str] = ()
+) -> pa.RecordBatch:
     """One packet per target, with its rows in their order. The two lists of names only choose encodings."""
     order = np.argsort(targets, kind="stable")
     table, targets = pa.table(rows), targets[order]

@@ -43,7 +43,7 @@ class DocumentTokenizer:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and not any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in parts["added_tokens"])
+            and not any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in parts["added_tokens"])
         )
 
     def __getstate__(self) -> dict:
@@ -106,7 +106,9 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, end_id: int, capac
     return spread(texts).mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, groups: int = 128) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, groups: int = 128
+) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps.
 
     ``pieces`` has a unique ``doc_id`` and ``piece``, and a ``length`` from 1 to the capacity, or this fails. Other
@@ -154,4 +156,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", ids, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    places = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", ids, *places)

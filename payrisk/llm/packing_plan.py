@@ -52,7 +52,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, large_share: flo
 
 
 def _linear_groups(lengths: list[int], counts: Mapping[int, int], groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the pieces, longest first, into equal groups. Returns the rising sizes that they round up to, and how many."""
+    """Cut the pieces, longest first, into equal groups. Returns the rising sizes they round up to, and how many."""
     falling = np.array(lengths[::-1], np.int64)
     ends = np.cumsum([0, *(counts[length] for length in lengths[::-1])])
     starts = np.arange(0, ends[-1], max(-(-ends[-1] // groups), 1))

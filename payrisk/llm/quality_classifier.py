@@ -35,7 +35,7 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     repeats_last_word = ~starts_run(owners, indices)
     forms = mix((kinds[0] << 24 | kinds[1] << 16 | kinds[2] << 8)[indices] | repeats_last_word)
     form_pairs = mix(mix(np.roll(forms, 1) * ~starts_run(owners)) ^ forms)
-    terms = [_FORM_TERMS + hash_words(words) % _WORD_TERMS, (forms >> 32) % _FORM_TERMS, (form_pairs >> 32) % _FORM_TERMS]
+    terms = [_FORM_TERMS + hash_words(words) % _WORD_TERMS, *((own >> 32) % _FORM_TERMS for own in (forms, form_pairs))]
     counts = sum(np.bincount(owners * _TERMS + term.astype(np.int64), minlength=len(texts) * _TERMS) for term in terms)
     return _unit_rows(np.sqrt(counts.reshape(len(texts), _TERMS)))
 

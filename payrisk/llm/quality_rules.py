@@ -34,8 +34,8 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 16384, smo
     ]
     hashed = F.explode(_buckets(buckets))
     seen = texts[0].unionByName(texts[1]).select(hashed.alias("bucket"), "trusted", (1 - F.col("trusted")).alias("raw"))
-    unseen = raw.sparkSession.range(buckets, numPartitions=1).selectExpr("int(id) AS bucket", "0 AS trusted", "1 AS raw")
-    counts = seen.unionByName(unseen).groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
+    ones = raw.sparkSession.range(buckets, numPartitions=1).selectExpr("int(id) AS bucket", "0 AS trusted", "1 AS raw")
+    counts = seen.unionByName(ones).groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
 
     # One row per bucket is left, however large the corpus.
     everything = Window.partitionBy(F.lit(0))

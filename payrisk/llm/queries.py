@@ -115,6 +115,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir), _held_out(10, 0)
     model = fit_language_model(docs.where(~held_out), f"{new_workspace(spark, 'language')}/model")
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")

@@ -33,7 +33,8 @@ def near_copies(draw: random.Random) -> list[str]:
 
 def with_odd_ids(spark, texts):
     """The texts, plus a row without an id, a repeated row, and a lesser text under an id that is taken."""
-    return documents(spark, texts).union(local_table(spark, [(None, texts[0]), (0, texts[0]), (1, "")], "a bigint, b string"))
+    odd_rows = local_table(spark, [(None, texts[0]), (0, texts[0]), (1, "")], "doc_id bigint, text string")
+    return documents(spark, texts).union(odd_rows)
 
 
 def test_a_long_path_and_a_star_are_united(spark):
@@ -58,7 +59,8 @@ def test_a_crowded_bucket_pairs_only_different_components_and_each_pair_once(spa
 class TestLines:
     def test_the_first_line_of_each_component_stays(self, spark, join_mode):
         draw = random.Random(2)
-        lines = near_copies(draw) + [prose(draw, 9) for _ in range(30)] + ["Share this"] * 40 + ["", " ", " short", "short\r"]
+        lines = near_copies(draw) + [prose(draw, 9) for _ in range(30)]
+        lines += ["Share this"] * 40 + ["", " ", " short", "short\r"]
         draw.shuffle(lines)
         long_line = prose(draw, 6000)
         texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]

@@ -119,7 +119,8 @@ class TestToxicity:
         expected = []
         for word in words:
             distances = [(edit_distance(word, term), at, min(len(word), len(term))) for at, term in enumerate(terms)]
-            expected.append(min(((edits, at) for edits, at, n in distances if edits <= allowed_edits(n)), default=(0, -1)))
+            near = [(edits, at) for edits, at, length in distances if edits <= allowed_edits(length)]
+            expected.append(min(near, default=(0, -1)))
         found_terms, found_edits = TermTrie(terms).nearest(pa.array(words))
         assert list(zip(found_edits, found_terms)) == expected
         assert {edits for edits, _ in expected} == {0, 1, 2}

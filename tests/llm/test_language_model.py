@@ -14,7 +14,9 @@ from tests.llm.support import ODD_TEXTS, documents, lowered_words, with_clashes
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize(("size", "bound"), [(0, 1), (1, 1), (63, 64), (500, 20), (3000, 10**6), (1, 2**62), (900, 2**62)])
+@pytest.mark.parametrize(
+    ("size", "bound"), [(0, 1), (1, 1), (63, 64), (500, 20), (3000, 10**6), (1, 2**62), (900, 2**62)]
+)
 def test_a_sequence_answers_like_a_sorted_array(size, bound):
     draw = np.random.default_rng(size)
     values = np.sort(draw.integers(0, bound, size) >> draw.integers(0, 9, size))
@@ -27,7 +29,8 @@ def test_a_sequence_answers_like_a_sorted_array(size, bound):
     assert sequence[np.arange(size)].tolist() == values.tolist()
     assert places.tolist() == np.searchsorted(values, targets).tolist()
     assert equal.tolist() == np.isin(targets, values).tolist()
-    assert sum(8 * array.nbytes for array in arrays.values()) <= 400 + size * (4.5 + math.log2(1 + bound / max(size, 1)))
+    bits = sum(8 * array.nbytes for array in arrays.values())
+    assert bits <= 400 + size * (4.5 + math.log2(1 + bound / max(size, 1)))
 
 
 def test_a_child_is_found_under_its_own_parent_only():
@@ -35,7 +38,8 @@ def test_a_child_is_found_under_its_own_parent_only():
     probabilities = np.array([1, 0.5, 0.1, 1e-3, 1e-6, 1e-12])
     level = TrieLevel(nested("level", TrieLevel.encode(*np.transpose(children), probabilities)), "level")
     asked = [(parent, label) for parent in range(-1, 3) for label in range(14)]
-    assert level.find(*np.transpose(asked)).tolist() == [children.index(one) if one in children else -1 for one in asked]
+    expected = [children.index(one) if one in children else -1 for one in asked]
+    assert level.find(*np.transpose(asked)).tolist() == expected
     assert level.log_values(np.arange(6)) == pytest.approx(np.log10(probabilities), rel=0.02)
 
 

@@ -33,7 +33,7 @@ def codec():
 
 
 def tiktoken_encoder(ranks):
-    return tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 class TestBytePairs:
@@ -63,7 +63,8 @@ class TestBytePairs:
         texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(2), 40_000)]
         docs, expected = with_clashes(documents(spark, texts), "ids", "decoded"), tiktoken_encoder(codec.ranks)
         found = decode_documents(encode_documents(docs, codec), codec)
-        assert_same_rows(found.select("ids", "decoded"), [(expected(text or ""), (text or "").encode()) for text in texts])
+        rows = [(expected(text or ""), (text or "").encode()) for text in texts]
+        assert_same_rows(found.select("ids", "decoded"), rows)
         assert encode_documents(docs.limit(0), codec).count() == 0
 
     def test_the_digests_are_those_of_tiktoken(self, spark, small_dir, codec):
@@ -100,7 +101,8 @@ class TestPacking:
 
     def test_documents_can_be_read_back_from_the_sequences(self, spark):
         draw, path = random.Random(3), vocabulary_file("byte_bpe_50k.json")
-        texts = [*ODD_TEXTS, *(" the" * n for n in (62, 63, 64, 127)), *["tie"] * 40, *(prose(draw, n) for n in range(40))]
+        texts = [*ODD_TEXTS, *(" the" * n for n in (62, 63, 64, 127)), *["tie"] * 40]
+        texts += [prose(draw, words) for words in range(40)]
         docs = with_clashes(documents(spark, texts), "length", "ids")
         docs = docs.union(docs.limit(3)).union(docs.limit(1).replace(0, None))
         packed = pack_pieces(cut_pieces(docs, DocumentTokenizer(path), end_id=0, capacity=64), capacity=64)
