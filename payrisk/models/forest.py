@@ -1,127 +1,209 @@
-"""Class-balanced Gini decision trees and random forests, kept as tables of nodes."""
+"""Class-balanced Gini decision trees and random forests: grown by MLlib, and kept as tables of nodes."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
 from payrisk.models.folds import NO_FOLD, CrossValidation, class_weights_without
-from payrisk.models.trees.growth import bin_thresholds, grow_crown, held_out_share_sums, node_table, with_bins
-from payrisk.models.trees.scoring import forest_scorer
-from payrisk.models.trees.splits import MAX_DEPTH, TREE_SHIFT, Growth
-from payrisk.models.trees.tasks import Crown, Pruning
+from payrisk.models.trees import Trees, broadcast_in_groups, sum_over_trees
+from payrisk.operators.arrays import to_array_column, to_matrix
 from payrisk.operators.examples import feature_names
 from payrisk.operators.metrics import DECISION_THRESHOLD
 from payrisk.operators.splits import DEFAULT_SEED, RISK_LABEL
 from payrisk.operators.stage import Stage
-from payrisk.runtime import cached, collect_bounded, materialize, spread
+from payrisk.runtime import broadcast_value, collect_bounded, materialize, new_workspace, run_concurrently, store_rows
 
+# The deepest tree that MLlib grows.
+MAX_DEPTH = 30
 _MAX_FEATURES = 100_000
+_ROWS_PER_PARTITION = 50_000
+_CONCURRENT_FITS = 11
+# The part of MLlib's saved form of a forest that is read here, below folders named for the fit.
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, leftChild: int, rightChild: int,
+                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>,
+    held_out int,
+    first_tree bigint
+"""
 
 
 @dataclass(eq=False)
 class BalancedRandomForest(Estimator, Stage):
     """Trees on bootstrap samples, each split chosen among about √width features.
 
-    A ``max_depth`` of None means 30. Features are tested at up to 255 of their quantiles. ``subtree_rows`` is
-    the size from which down a node is finished within one task; it has no effect on the trees.
+    A ``max_depth`` of None means 30. A feature is tested at up to ``max_bins`` − 1 of its class-weighted quantiles,
+    which MLlib takes from about max(``max_bins``², 10,000) rows. Rows that share all their bins cannot be split.
+
+    Deep trees grow with their rows, and MLlib holds them in one JVM. So a fit learns from about ``max_fit_rows`` rows
+    at most, and each fit of a cross-validation from about ``max_tuning_rows``; None lifts a bound. The rows are drawn
+    by a hash of ``key``, and the rarer class keeps all of its own up to half the bound. Every row is still predicted.
+    ``trees_per_fit`` trees are grown by one MLlib fit, and several such fits run at a time.
     """
 
     n_estimators: int = 200
     max_depth: int | None = None
     min_samples_split: int = 2
+    max_bins: int = 64
+    max_fit_rows: int | None = 100_000
+    max_tuning_rows: int | None = 4_000
+    trees_per_fit: int = 50
     randomised: bool = True
     seed: int = DEFAULT_SEED
     label: str = RISK_LABEL
     key: str = "example_id"
-    subtree_rows: int = 250_000
 
     @property
-    def _pruning(self) -> Pruning:
-        depth = MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
-        return Pruning(self.n_estimators, depth, self.min_samples_split)
+    def _depth(self) -> int:
+        return MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        names = feature_names(dataset)
-        with self._crowned(dataset.withColumn("fold", F.lit(0)), [NO_FOLD], self._pruning) as (rows, crown, edges):
-            position = F.when(F.col("position") >= 0, F.col("position").cast("int"))
-            thresholds = F.get(array_literal((own.tolist() for own in edges), "array<double>"), position)
-            left = F.when(position.isNotNull(), F.col("left_id"))
-            nodes = node_table(rows, crown).select(
-                "node_id",
-                F.shiftright("node_id", TREE_SHIFT).alias("tree_no"),
-                F.col("node_depth").cast("int"),
-                F.get(array_literal(names, "string"), position).alias("feature"),
-                F.get(thresholds, F.col("bin").cast("int")).alias("threshold"),
-                left.alias("left_id"),
-                (left + 1).alias("right_id"),
-                "risk_share",
-                "weight",
-                "row_count",
-                "subtree_id",
-            )
-            return ForestModel(materialize(nodes), names)
+        return self._model(self._grow(dataset.withColumn("fold", F.lit(0)), [NO_FOLD], self.max_fit_rows), dataset)
 
     def cross_validate(self, folded: DataFrame, folds: int, candidates: Sequence[Mapping]) -> CrossValidation:
-        """Fit every candidate without each fold.
+        """Fit every candidate without each fold. Candidates may differ in their trees' number, depth and split size.
 
         A forest with fewer, shallower or coarser trees is part of the largest candidate's forest. So one forest
-        per fold is grown, all folds in the same passes, and every candidate is read off it exactly. The folds
-        share one set of feature quantiles, in which labels play no part.
+        per fold is grown, and every candidate is read off its nodes.
         """
-        prunings = [replace(self, **candidate)._pruning for candidate in candidates]
-        trees, depths, sizes = zip(*prunings)
-        means = (F.sum(F.col("shares")[i]) / count for i, count in enumerate(trees))
-        with self._crowned(folded, range(folds), Pruning(max(trees), max(depths), min(sizes))) as (rows, crown, _):
-            held_out = materialize(
-                held_out_share_sums(rows, crown, prunings)
-                .groupBy("key", "fold", F.col("label").alias(self.label))
-                .agg(F.array(*means).alias("probabilities"))
+        if others := set().union(*candidates) - {"n_estimators", "max_depth", "min_samples_split"}:
+            raise ValueError(f"Candidates that share their trees cannot differ in {', '.join(sorted(others))}")
+        spark, names = folded.sparkSession, feature_names(folded)
+        settings = [replace(self, **candidate) for candidate in candidates]
+        counts, limits = [s.n_estimators for s in settings], [(s._depth, s.min_samples_split) for s in settings]
+        largest = replace(self, n_estimators=max(counts), max_depth=max(limits)[0])
+        refits_alike = self.max_tuning_rows == self.max_fit_rows
+        grown = largest._grow(folded, [*range(folds), *[NO_FOLD] * refits_alike], self.max_tuning_rows)
+        loads = (partial(Trees, grown.where(F.col("held_out") == fold), names) for fold in range(folds))
+        forests = [broadcast_value(spark, trees) for trees in run_concurrently(spark, *loads)]
+
+        @F.arrow_udf("array<double>")
+        def predict(features: pa.Array, fold: pa.Array) -> pa.Array:
+            values, fold, means = to_matrix(features), np.asarray(fold), np.zeros((len(fold), len(counts)))
+            for number in np.unique(fold):
+                trees = forests[number].value
+                leaves = np.array(list(trees.leaves(values[fold == number])))
+                shares = {limit: trees.pruned_shares(*limit)[leaves] for limit in set(limits)}
+                means[fold == number] = np.transpose([shares[own][:n].mean(axis=0) for own, n in zip(limits, counts)])
+            return to_array_column(means)
+
+        def refit(chosen: int) -> ForestModel:
+            return settings[chosen]._model(grown, folded) if refits_alike else settings[chosen].fit(folded)
+
+        held_out = folded.select("fold", self.label, predict("features", "fold").alias("probabilities"))
+        return CrossValidation(held_out, refit)
+
+    def _grow(self, folded: DataFrame, held_out: Sequence[int], max_rows: int | None) -> DataFrame:
+        """The nodes of one forest per ``held_out`` fold."""
+        spark = folded.sparkSession
+        rows, folder = self._fit_rows(folded, held_out, max_rows), new_workspace(spark, "trees")
+        sizes = {(fold, label): size for fold, label, size in rows.groupBy("fold", "label").count().collect()}
+        weights = {fold: class_weights_without(fold, sizes) for fold in held_out}
+
+        def fit(fold: int, first_tree: int) -> None:
+            classifier = RandomForestClassifier(
+                numTrees=min(self.trees_per_fit, self.n_estimators - first_tree),
+                maxDepth=self._depth,
+                maxBins=self.max_bins,
+                bootstrap=self.randomised,
+                featureSubsetStrategy="sqrt" if self.randomised else "all",
+                weightCol="weight",
+                seed=self.seed + 7919 * first_tree,
+                # Otherwise the trees so far are sent to the tasks anew at every level.
+                cacheNodeIds=self.n_estimators > 1,
             )
-        return CrossValidation(held_out, lambda chosen: replace(self, **candidates[chosen]).fit(folded))
-
-    @contextmanager
-    def _crowned(
-        self, folded: DataFrame, held_out: Sequence[int], size: Pruning
-    ) -> Iterator[tuple[DataFrame, Crown, list[np.ndarray]]]:
-        """The cached binned rows, the crown of one forest per held-out fold, and the bins' thresholds."""
-        key = F.xxhash64(self.key).alias("key")
-        label = F.col(self.label).cast("int").alias("label")
-        examples = folded.select(key, label, F.col("fold").cast("int"), "features")
-        sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
-        class_weights = np.array([class_weights_without(fold, sizes) for fold in held_out])
-        row_count = sum(sizes.values())
-        thresholds = bin_thresholds(examples, row_count, self.seed)
-        if len(thresholds) != len(names := feature_names(folded)):
-            raise ValueError(f"The examples have {len(thresholds)} features, but {len(names)} feature names")
-        growth = Growth(
-            trees=size.trees,
-            held_out=np.array(held_out),
-            class_weights=class_weights,
-            bin_counts=np.array([len(own) + 1 for own in thresholds]),
-            choices=math.isqrt(len(thresholds)) if self.randomised else len(thresholds),
-            bootstrap=self.randomised,
-            max_depth=size.max_depth,
-            min_split=size.min_split,
-            seed=self.seed,
+            weight = F.get(array_literal(weights[fold], "double"), "label")
+            fitted = classifier.fit(rows.where(F.col("fold") != fold).withColumn("weight", weight))
+            fitted.write().save(f"{folder}/held_out={fold}/first_tree={first_tree}")
+
+        fits = [(fold, first) for fold in held_out for first in range(0, self.n_estimators, self.trees_per_fit)]
+        run_concurrently(spark, *(partial(fit, *one) for one in fits), at_once=_CONCURRENT_FITS)
+        saved = spark.read.schema(_SAVED_NODES).option("basePath", folder).parquet(f"{folder}/*/*/data")
+        return _node_table(saved, feature_names(folded))
+
+    def _fit_rows(self, folded: DataFrame, held_out: Sequence[int], max_rows: int | None) -> DataFrame:
+        """The rows to learn from, laid out by key so that a seed always grows the same trees."""
+        rows = folded.select(
+            F.xxhash64(self.key, F.lit(self.seed)).alias("draw"),
+            F.col(self.label).cast("int").alias("label"),
+            F.col("fold").cast("int"),
+            "features",
+        )
+        sizes = Counter(dict(rows.groupBy("label").count().collect()))
+        folds = len(set(held_out) - {NO_FOLD})
+        # Each fit of a cross-validation leaves one fold of these rows out.
+        wanted = sizes.total() if max_rows is None else max_rows * max(folds, 1) / max(folds - 1, 1)
+        shares = [max(wanted / 2, wanted - sizes[1 - label]) / max(sizes[label], 1) for label in (0, 1)]
+        drawn = rows.where(F.shiftrightunsigned("draw", 11) / 2**53 < F.get(array_literal(shares, "double"), "label"))
+        partitions = int(min(wanted, sizes.total())) // _ROWS_PER_PARTITION + 1
+        ordered = drawn.repartition(partitions, "draw").sortWithinPartitions("draw")
+        return materialize(ordered.select("fold", "label", array_to_vector("features").alias("features")))
+
+    def _model(self, grown: DataFrame, examples: DataFrame) -> ForestModel:
+        """The forest of all rows, cut back to this estimator's limits."""
+        splits = (F.col("node_depth") < self._depth) & (F.col("row_count") >= self.min_samples_split)
+        nodes = grown.where((F.col("held_out") == NO_FOLD) & (F.col("tree_no") < self.n_estimators)).drop("held_out")
+        split_columns = "feature", "threshold", "left_id", "right_id"
+        nodes = nodes.withColumns({name: F.when(splits, F.col(name)) for name in split_columns})
+        root = F.when(F.col("node_depth") == 0, F.col("node_id"))
+        reached = nodes.select(F.explode(F.array_compact(F.array(root, "left_id", "right_id"))).alias("node_id"))
+        return ForestModel(store_rows(nodes.join(reached, "node_id", "left_semi")), feature_names(examples))
+
+
+def _node_table(saved: DataFrame, names: Sequence[str]) -> DataFrame:
+    nodes = saved.selectExpr("held_out", "first_tree + treeID AS tree_no", "nodeData.*")
+    tree_id, splits, mass = F.shiftleft("tree_no", 32), F.col("leftChild") >= 0, F.col("impurityStats")
+
+    def with_depths(tree: pa.Table) -> pa.Table:
+        tree = tree.sort_by("id")
+        children, depths = np.column_stack([tree["leftChild"], tree["rightChild"]]), np.zeros(len(tree), np.int32)
+        level = np.zeros(1, int)
+        while (level := level[children[level, 0] >= 0]).size:
+            depths[children[level]] = depths[level, None] + 1
+            level = children[level].ravel()
+        return tree.append_column("node_depth", pa.array(depths))
+
+    nodes = nodes.select(
+        *("held_out", "tree_no", "id", "leftChild", "rightChild"),
+        F.when(splits, F.get(array_literal(names, "string"), "split.featureIndex")).alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.try_divide(mass[1], mass[0] + mass[1]).alias("risk_share"),
+        (mass[0] + mass[1]).alias("weight"),
+        F.col("rawCount").alias("row_count"),
+    )
+    schema = nodes.withColumn("node_depth", F.lit(0)).schema
+    return store_rows(
+        nodes.groupBy("held_out", "tree_no")
+        .applyInArrow(with_depths, schema)
+        .select(
+            (tree_id + F.col("id")).alias("node_id"),
+            *("tree_no", "node_depth", "feature", "threshold"),
+            F.when(splits, tree_id + F.col("leftChild")).alias("left_id"),
+            F.when(splits, tree_id + F.col("rightChild")).alias("right_id"),
+            *("risk_share", "weight", "row_count", "held_out"),
         )
-        with cached(with_bins(spread(examples), thresholds)) as binned:
-            yield binned, grow_crown(binned, row_count, growth, self.subtree_rows), thresholds
+    )
 
 
 @dataclass(eq=False)
 class BalancedDecisionTree(BalancedRandomForest):
-    """A single tree on all rows, each split chosen among all features."""
+    """A single tree without bootstrap, each split chosen among all features."""
 
     n_estimators: int = 1
+    max_fit_rows: int | None = 2_000_000
+    max_tuning_rows: int | None = 2_000_000
     randomised: bool = False
 
 
@@ -132,17 +214,17 @@ class ForestModel(Model, Stage):
     nodes: DataFrame
     feature_names: list[str]
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        self._scorer = None
-
     @classmethod
     def from_table(cls, nodes: DataFrame) -> ForestModel:
         """Use a table of nodes from any source; its features are those that its splits name."""
         names = collect_bounded(nodes.select("feature").dropna().distinct(), _MAX_FEATURES, "features")
         return cls(nodes, sorted(row.feature for row in names))
 
+    @cached_property
+    def _groups(self) -> list:
+        return broadcast_in_groups(self.nodes, self.feature_names)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        self._scorer = self._scorer or forest_scorer(self.nodes, self.feature_names)
-        is_risky = F.col("risk_probability") > DECISION_THRESHOLD
-        return self._scorer(dataset).withColumn("prediction", is_risky.cast("int"))
+        summed = sum_over_trees(dataset, self._groups, 2, Trees.add_shares)
+        scored = summed.withColumn("risk_probability", F.try_divide(F.col("sums")[0], F.col("sums")[1])).drop("sums")
+        return scored.withColumn("prediction", (F.col("risk_probability") > DECISION_THRESHOLD).cast("int"))

@@ -147,9 +147,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
+    """Submit independent Spark actions together, so many at once, and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

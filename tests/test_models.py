@@ -8,7 +8,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from payrisk.models import forest
 from payrisk.models.boosting import BalancedBoostedTrees
 from payrisk.models.folds import MissingClassError
 from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest, ForestModel
@@ -16,6 +15,7 @@ from payrisk.models.interpretation import feature_influence
 from payrisk.models.logistic import BalancedLogisticRegression, LogisticModel
 from payrisk.operators import arrays
 from payrisk.operators.examples import usable_examples
+from payrisk.operators.joins import BROADCAST_LIMIT_SETTING
 from payrisk.operators.splits import with_balanced_weights
 from payrisk.operators.stage import save_and_load
 from payrisk.queries import evidence, evidence_sql, scoring, scoring_sql, training
@@ -24,7 +24,7 @@ from payrisk.queries.loading_sql import LATEST_SNAPSHOT_LOAD
 from payrisk.schema import STANDING_FEATURES
 from payrisk.sources.snapshots import newest_snapshot
 from payrisk.sources.tables import read_table
-from tests.support import assert_same_rows, column, make_examples, pairwise_auc, planted_examples, run_sql
+from tests.support import assert_same_rows, column, make_examples, pairwise_auc, planted_examples, run_sql, settings
 
 
 def balanced(labels: np.ndarray) -> np.ndarray:
@@ -147,7 +147,10 @@ class TestTrees:
             assert node.risk_share == pytest.approx(np.average(labels[here], weights=weight[here]))
             cuts = [feature <= at for feature in values.T for at in np.unique(feature[here])[:-1]]
             if node.feature is None:
-                assert not cuts or impurity(here) == 0
+                # MLlib merges leaves that predict the same class, so no equal rows within a leaf may disagree with it.
+                for row in np.unique(values[here], axis=0):
+                    equal = (values == row).all(axis=1)
+                    assert (np.average(labels[equal], weights=weight[equal]) > 0.5) == (node.risk_share > 0.5)
                 return
             left = values[:, model.feature_names.index(node.feature)] <= node.threshold
             best = min(impurity(here & cut, here & ~cut) for cut in cuts)
@@ -157,14 +160,30 @@ class TestTrees:
 
         check(nodes[min(nodes)], np.ones(400, dtype=bool))
 
-    def test_the_forest_is_the_same_wherever_its_nodes_are_split(self, examples):
-        forest = BalancedRandomForest(n_estimators=6)
-        mostly_by_passes = replace(forest, subtree_rows=40).fit(examples.repartition(5))
-        assert mostly_by_passes.nodes.where("subtree_id IS NULL").count() > 5 * 6
-        assert_same_rows(mostly_by_passes.nodes.drop("subtree_id"), forest.fit(examples).nodes.drop("subtree_id"))
+    def test_the_forest_is_the_same_however_its_rows_are_partitioned(self, examples):
+        forest = BalancedRandomForest(n_estimators=6, trees_per_fit=4)
+        assert_same_rows(forest.fit(examples.repartition(5)).nodes, forest.fit(examples).nodes)
+
+    def test_a_tail_of_a_thousandth_is_split_off(self, spark):
+        table = make_examples(spark, np.arange(9000.0)[:, None], np.arange(9000) >= 8991)
+        assert BalancedDecisionTree().fit(table).transform(table).where("prediction = is_high_risk").count() == 9000
+
+    def test_a_bounded_fit_keeps_the_whole_rare_class_and_predicts_every_row(self, spark):
+        table = make_examples(spark, (np.arange(3000)[:, None] < 40).astype(float), np.arange(3000) < 40)
+        model = BalancedDecisionTree(max_fit_rows=400).fit(table)
+        rows = {round(node.risk_share, 6): node.row_count for node in model.nodes.collect()}
+        assert rows[1] == 40 and rows[0.5] == pytest.approx(400, abs=60)
+        assert model.transform(table).where("prediction = is_high_risk").count() == 3000
+
+    def test_scores_are_identical_at_any_broadcast_limit(self, spark, examples):
+        fitted, results = BalancedRandomForest(n_estimators=7, max_depth=4).fit(examples), []
+        for limit in (0, 3000, 10**9):
+            with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+                results.append(sorted(ForestModel(fitted.nodes, fitted.feature_names).transform(examples).collect()))
+        assert results[0] == results[1] == results[2]
 
     def test_scores_are_those_of_walking_the_nodes_one_by_one(self, examples, join_mode):
-        model = BalancedRandomForest(n_estimators=5, subtree_rows=150).fit(examples)
+        model = BalancedRandomForest(n_estimators=5).fit(examples)
         nodes = {node.node_id: node for node in model.nodes.collect()}
 
         def leaf_share(node, features: list[float]) -> float:
@@ -196,15 +215,13 @@ class TestTrees:
     [
         (BalancedLogisticRegression(), [{"C": 0.01, "max_iter": 2}, {"C": 0.01}]),
         (
-            BalancedRandomForest(subtree_rows=150),
-            [{"n_estimators": 3, "min_samples_split": 9}, {"n_estimators": 5, "max_depth": 3}],
+            BalancedRandomForest(trees_per_fit=1),
+            [{"n_estimators": 2, "min_samples_split": 9}, {"n_estimators": 3, "max_depth": 1}],
         ),
     ],
     ids=["logistic", "forest"],
 )
-def test_shared_passes_give_what_separate_fits_give(examples, monkeypatch, estimator, candidates):
-    # The folds share their feature quantiles, so the separate fits are given the same ones.
-    monkeypatch.setattr(forest, "bin_thresholds", lambda *_: [np.linspace(-3, 3, 61)] * 5)
+def test_shared_passes_give_what_separate_fits_give(examples, estimator, candidates):
     expected = []
     for number, candidate in enumerate(candidates):
         for fold in range(3):
@@ -259,8 +276,9 @@ def test_holding_out_customers_exposes_the_leak(spark, medium_dir):
 @pytest.mark.parametrize(
     ("query", "candidates"), [(training.decision_tree_grid_scores, 12), (training.random_forest_grid_scores, 18)]
 )
-def test_every_candidate_of_a_tree_grid_is_scored_on_ten_folds(spark, small_dir, query, candidates):
-    trials = query(spark, small_dir).collect()
+def test_every_candidate_of_a_tree_grid_is_scored_on_ten_folds(spark, awkward_dir, query, candidates):
+    trials = query(spark, awkward_dir).collect()
+    assert min(trial.mean_f1 for trial in trials) > 0.5
     assert len({trial[:-3] for trial in trials}) == candidates
     assert all(len(trial.fold_f1) == 10 and trial.mean_f1 == pytest.approx(np.mean(trial.fold_f1)) for trial in trials)
     assert [trial.mean_f1 for trial in trials if trial.is_best] == [max(trial.mean_f1 for trial in trials)]
@@ -280,3 +298,7 @@ def test_the_report_finds_the_planted_effects(examples):
 def test_every_tuned_model_is_driven_by_the_feature_that_sets_the_label(spark, awkward_dir):
     leading = training.model_interpretability_report(spark, awkward_dir).where("importance_rank = 1")
     assert_same_rows(leading.select("slot", "direction"), [(4, "raises_risk")] * 3)
+
+
+def test_every_tuned_family_ranks_held_out_rows_well(spark, medium_dir):
+    assert min(column(training.train_and_register_model(spark, medium_dir), "roc_auc", "model_family")) > 0.75
