@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per key, however late its copies come. The state holds the keys alone.
 
     Streaming deduplication combines nothing before its shuffle, so a flood of copies would land on one task.
-    Each task therefore drops the copies within its own batches first.
+    Copies therefore first meet only those that the same task read.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    thinned = stream.withColumn("_reader", F.spark_partition_id()).dropDuplicates([key, "_reader"])
+    return thinned.drop("_reader").dropDuplicates([key])

@@ -58,6 +58,12 @@ ODD_MEMBERS = ["null", "true", "false", '"true"', '"7"', '"-1.5e2"', '" 7"', '"0
 ODD_BODIES = [None, "", "null", "7", '"{}"', "[{}]", "{", "{} {}", "{'trans_day': 1}", '{"trans_day": 1} x']
 ODD_FIELDS = ["", "NA", '"NaN"', "null", "1.5e3", '"12,500"', " 1", "1.0", "+7", "1e999", "2147483648", 'a"b', '"a""b"']
 JUNE = datetime(2025, 6, 1, tzinfo=UTC)
+# Invalid bodies, made up for the tests, that would be valid if they were pasted into a larger document.
+FORGED_BODIES = [
+    '{"trans_day":3}],"x":[1',
+    '{"trans_day":3}],"complete":true} junk',
+    '{}],"documents":[{"trans_day":9}',
+]
 
 
 def payment(draw: random.Random, new: bool = False) -> dict:

@@ -12,10 +12,21 @@ from payrisk.functions.csv_fields import split_fields
 from payrisk.operators.requests import decode
 from payrisk.runtime import local_table
 from payrisk.schema import REQUEST_FIELDS
-from tests.awkward import request_body
+from tests.awkward import FORGED_BODIES, request_body
 from tests.support import assert_same_rows, column, make_table
 
 JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+# Fragments that try to close whatever a body is wrapped in, and to open something else.
+BREAKOUTS = [
+    '],"x":[1',
+    '}],"x":[{',
+    "]}",
+    '],"parts":[{},{',
+    '},{"seal":"0"}]}',
+    "},{",
+    '],"complete":true} junk',
+    ',"',
+]
 
 
 def refuse(constant: str):
@@ -39,14 +50,20 @@ def decoded_in_python(body: str | None) -> tuple:
 
 def corrupted(text: str, draw: random.Random) -> str:
     at = draw.randrange(len(text) + 1)
-    return text[:at] + draw.choice([*'{}[]",:\\ .-e0\t', "", "NaN", "\\u0065"]) + text[at + draw.randrange(2) :]
+    inserted = draw.choice([*'{}[]",:\\ .-e0\t', "", "NaN", "\\u0065", *BREAKOUTS])
+    return text[:at] + inserted + text[at + draw.randrange(2) :]
 
 
 def test_requests_decode_as_in_python(spark):
     draw = random.Random(11)
     bodies = [request_body(draw) for _ in range(3000)]
     bodies += [corrupted(body, draw) for body in bodies * 3 if body]
+    bodies += ['{"trans_day":3}' + first + second for first in BREAKOUTS for second in ["", "}", *BREAKOUTS]]
     bodies += [
+        *FORGED_BODIES,
+        '{"seal": [1], "trans_day": 2}',
+        '{"long": 1' + "0" * 1500 + ', "trans_day": 2}',
+        '{"deep": ' + "[" * 1200 + "]" * 1200 + ', "trans_day": 2}',
         '{"trans_day": 1e999}',
         '{"trans_day": "NaN"}',
         '{"trans_day": "Infinity"}',

@@ -11,7 +11,8 @@ from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.tables import read_table, table_path
 from payrisk.streaming import payments, requests
 from payrisk.streaming.sinks import await_all
-from tests.support import assert_same_rows, pairwise_auc, run_sql
+from tests.awkward import FORGED_BODIES
+from tests.support import assert_same_rows, make_table, pairwise_auc, run_sql
 
 
 @pytest.fixture
@@ -40,6 +41,13 @@ def test_each_request_is_answered_once(spark, awkward_dir, run_with_restarts):
     assert_same_rows(requests.read_answers(spark, output), run_sql(awkward_dir, scoring_sql.SCORE_REQUESTS_BATCH))
 
 
+def test_forged_bodies_are_rejected(spark, awkward_dir, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    make_table(spark, "score_requests", [{"request_body": body} for body in FORGED_BODIES]).write.parquet(inbox)
+    await_all(requests.start_request_scoring(spark, table_path(awkward_dir, "model_weights"), inbox, output))
+    assert_same_rows(requests.read_answers(spark, output).select("status"), [("bad_json",)] * 3)
+
+
 def test_the_monitor_counts_each_request_once(spark, awkward_dir, run_with_restarts):
     model_path = table_path(awkward_dir, "model_weights")
     output = run_with_restarts("score_requests", requests.start_request_monitor, model_path)
