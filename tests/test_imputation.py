@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from payrisk.operators import neighbours
 from payrisk.operators.imputation import NeighbourImputer
 from payrisk.operators.kdtree import KdTree
+from payrisk.operators.neighbours import DEFAULT_CELL_SIZE, GROUP
 from payrisk.queries import features, features_sql
 from payrisk.runtime import local_table
 from tests.support import NAN, assert_same_rows, column, run_sql
@@ -93,3 +96,24 @@ def test_a_query_reaches_only_a_few_of_many_cells():
     layout = KdTree(draw.random((30_000, 3)), k=5, leaf_size=32, cover=True)
     query, _ = layout.leaves_in_reach(draw.random((1000, 3)), tolerance=0.0)
     assert len(query) < 8 * 1000
+
+
+def test_no_group_gets_more_queries_than_a_constant_among_a_million_rows(spark, monkeypatch):
+    def uniform(seed: int):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10**9)) / 10**9
+
+    def largest_group(*arguments):
+        queries, _ = assign(*arguments)
+        crowds = [queries.groupBy(*keys).count().agg(F.max("count")).first()[0] for keys in (GROUP[:2], GROUP)]
+        raise InterruptedError(crowds)
+
+    values = [F.exp(10 * uniform(0)), F.exp(10 * uniform(0)) + uniform(1), F.lit(256), F.floor(4 * uniform(2))]
+    gapped = (F.when(uniform(10 + n) >= 0.01, value).alias(COLUMNS[n]) for n, value in enumerate(values))
+    table, assign = spark.range(1_000_000).select(F.col("id").alias("row_key"), *gapped), neighbours.assign_to_groups
+    monkeypatch.setattr(neighbours, "assign_to_groups", largest_group)
+
+    with pytest.raises(InterruptedError) as measured:
+        NeighbourImputer(COLUMNS).fit(table).transform(table)
+
+    in_a_cell, in_a_group = measured.value.args[0]
+    assert in_a_group <= DEFAULT_CELL_SIZE < in_a_cell
