@@ -43,7 +43,7 @@ def merge_payments(rows: DataFrame, source_table: str, store_dir: str) -> BatchT
 
     changes = first_per_group(sourced.where(F.isnotnull("transaction_id")), ["transaction_id"], F.desc("source_key"))
     if table.last_batch >= 0:
-        stored = matching(table.read(), sourced, "transaction_id")
+        stored = matching(table.read(near=sourced), sourced, "transaction_id")
         same_payment = changes["transaction_id"] == stored["transaction_id"]
         changes = changes.join(stored, same_payment & (_version(stored) >= _version(changes)), "left_anti")
     run_concurrently(
@@ -68,7 +68,7 @@ def refresh_customer_aggregates(spark: SparkSession, store_dir: str) -> DataFram
     table = BatchTable.open_or_create(changes, f"{store_dir}/aggregates", ["customer_id"])
     if 0 <= (reflected := table.last_batch) < batch:
         new_versions = payments.changes(after=reflected)
-        old_versions = matching(payments.read(reflected), new_versions, "transaction_id")
+        old_versions = matching(payments.read(reflected, near=new_versions), new_versions, "transaction_id")
         named = new_versions.unionByName(old_versions).select("customer_id").dropna().distinct()
         affected = materialize(named.withColumn("is_affected", F.lit(True)))
         recomputed = aggregate_customers(lookup(current, affected, "customer_id").where("is_affected"))

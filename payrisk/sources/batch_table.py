@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payrisk.operators.ordering import first_per_group
+from payrisk.runtime import shuffle_partitions
 from payrisk.sources.files import FilePath
 
 _DEFINITION = "_table.json"
 _BATCHES_PER_COMPACTION = 100
+# A batch number is written as this many pairs of digits, each a folder. So no folder has over a hundred entries.
+_LEVELS = 4
+_LAST_NUMBER = 100**_LEVELS - 1
 
 
 class BatchTable:
     """Each batch is a folder that appears whole or not at all, and a batch number is written only once.
 
     With ``keys``, a batch holds at most one row per key and replaces that key's earlier row. An upsert thus
-    writes only what changed. Every so often the current rows are written out in full, so that reading stays
-    cheap. Nothing is ever deleted; folders before the last full copy may be left to a retention policy.
+    writes only what changed. Every hundred batches the current rows are written out in full; without keys, those
+    hundred batches are merged into one. Full copies and the first batch are partitioned by a hash of the keys, so
+    looking up a few keys reads little. Nothing is ever deleted; what a compaction covers may be left to a retention
+    policy.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._root = spark, FilePath(spark, path)
         definition = (self._root / _DEFINITION).require("table").read_json()
         self._schema = StructType.fromJson(definition["schema"])
-        self._keys = definition["keys"]
+        self._keys, self._buckets = definition["keys"], definition["buckets"]
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -35,17 +42,21 @@ class BatchTable:
 
     @classmethod
     def open_or_create(cls, like: DataFrame, path: str, keys: Sequence[str] = ()) -> BatchTable:
-        """Open the table at ``path``, first creating it empty with the columns of ``like`` if need be."""
-        root = FilePath(like.sparkSession, path)
-        if not root.exists():
+        """Open the table at ``path``, first creating it empty with the columns of ``like`` if need be.
+
+        A new table gets as many hash buckets as the session has shuffle partitions.
+        """
+        spark = like.sparkSession
+        if not (root := FilePath(spark, path)).exists():
+            definition = {"schema": like.schema.jsonValue(), "keys": list(keys), "buckets": shuffle_partitions(spark)}
             with root.publishing() as pending:
-                (pending / _DEFINITION).write_json({"schema": like.schema.jsonValue(), "keys": list(keys)})
-        return cls(like.sparkSession, path)
+                (pending / _DEFINITION).write_json(definition)
+        return cls(spark, path)
 
     @property
     def last_batch(self) -> int:
         """The highest batch number written; -1 for a new table."""
-        return max(self._numbers("changes") + self._numbers("full"), default=-1)
+        return max(next(self._latest_first(kind), -1) for kind in ("changes", "compacted"))
 
     def write(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add a batch, by default the next one. Returns false, and changes nothing, if it is there already."""
@@ -53,45 +64,78 @@ class BatchTable:
         batch = last + 1 if batch is None else batch
         if batch <= last:
             return False
-        self._publish(rows, "changes", batch)
-        if self._keys and batch - max(self._numbers("full"), default=0) >= _BATCHES_PER_COMPACTION:
+        if batch > _LAST_NUMBER:
+            raise ValueError(f"Batch numbers end at {_LAST_NUMBER:,}")
+        self._publish(rows, "changes" if last >= 0 else "compacted", batch)
+        if batch - next(self._latest_first("compacted")) >= _BATCHES_PER_COMPACTION:
             self.compact()
         return True
 
     def compact(self) -> None:
-        """Write the current rows out in full."""
-        if self.last_batch not in (-1, *self._numbers("full")):
-            self._publish(self.read(), "full", self.last_batch)
+        """Cover the batches since the last compaction with one folder."""
+        covered, last = next(self._latest_first("compacted"), -1), self.last_batch
+        if covered < last:
+            self._publish(self.read() if self._keys else self.changes(covered).hint("rebalance"), "compacted", last)
 
     def changes(self, after: int) -> DataFrame:
-        """All rows written by the batches after that one."""
-        return self._scan("changes", [n for n in self._numbers("changes") if n > after]).drop("batch")
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows as they stood after a batch, by default the last."""
-        as_of = self.last_batch if as_of is None else as_of
-        full = [n for n in self._numbers("full") if n <= as_of][-1:]
-        changes = [n for n in self._numbers("changes") if max(full, default=-1) < n <= as_of]
-        base = (self._scan("full", full) if full else self._scan("changes", changes[:1])).drop("batch")
-        if not (later_batches := changes if full else changes[1:]):
-            return base
-        later = self._scan("changes", later_batches)
+        """All rows written by the batches after that one, which is the table's first or a later one."""
+        return self._scan("changes", list(takewhile(lambda batch: batch > after, self._latest_first("changes"))))
+
+    def read(self, as_of: int = _LAST_NUMBER, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they stood after a batch, by default the last.
+
+        Given rows ``near`` with the key columns, only the buckets that hold their keys are read.
+        """
+        compacted = self._latest_first("compacted", as_of)
+        covered = next(compacted, -1)
+        bases = [covered] * (covered >= 0) + ([] if self._keys else list(compacted))
+        later = list(takewhile(lambda batch: batch > covered, self._latest_first("changes", as_of)))
+        buckets = None if near is None else [bucket for bucket, in near.select(self._bucket()).distinct().collect()]
+        rows = self._scan("compacted", bases, buckets)
+        if not later:
+            return rows
+        changes = self._scan("changes", later, buckets)
         if self._keys:
             # The base is usually far larger than what followed, and is only filtered.
-            base = base.join(later, self._keys, "left_anti")
-            if len(later_batches) > 1:
-                later = first_per_group(later, self._keys, F.desc("batch"))
-        return base.select(*self._schema.names).union(later.select(*self._schema.names))
+            rows = rows.join(changes, self._keys, "left_anti")
+            if len(later) > 1:
+                changes = changes.withColumn("_file", F.col("_metadata.file_path"))
+                changes = first_per_group(changes, self._keys, F.desc("_file"))
+        return rows.select(*self._schema.names).union(changes.select(*self._schema.names))
+
+    def _bucket(self) -> Column:
+        keys = (F.col(name).cast(self._schema[name].dataType) for name in self._keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(self._buckets))
+
+    def _folder(self, kind: str, batch: int) -> FilePath:
+        digits = f"{batch:0{2 * _LEVELS}d}"
+        return self._root / "/".join([kind, *(digits[at : at + 2] for at in range(0, len(digits), 2))])
+
+    def _latest_first(self, kind: str, up_to: int = _LAST_NUMBER) -> Iterator[int]:
+        """The numbers of the folders of a kind, listing only as far back as the caller looks."""
+
+        def below(folder: FilePath, start: int, span: int) -> Iterator[int]:
+            for name in sorted(folder.entries(), reverse=True):
+                if (number := start + int(name) * span) <= up_to:
+                    yield from below(folder / name, number, span // 100) if span > 1 else [number]
+
+        return below(self._root / kind, 0, 100 ** (_LEVELS - 1))
 
-    def _numbers(self, kind: str) -> list[int]:
-        return sorted(int(name.removeprefix("batch=")) for name in (self._root / kind).entries())
+    def _is_partitioned(self, kind: str) -> bool:
+        return bool(self._keys) and kind == "compacted"
 
     def _publish(self, rows: DataFrame, kind: str, batch: int) -> None:
-        with (self._root / f"{kind}/batch={batch}").publishing() as pending:
-            rows.select(*self._schema.names).write.parquet(str(pending))
-
-    def _scan(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(StructType(list(self._schema)).add("batch", "long"))
-        if batches:
-            reader = reader.option("basePath", f"{self._root}/{kind}")
-        return reader.parquet(*(f"{self._root}/{kind}/batch={batch}" for batch in batches))
+        rows = rows.select(*self._schema.names)
+        with self._folder(kind, batch).publishing() as pending:
+            if self._is_partitioned(kind):
+                bucketed = rows.withColumn("key_bucket", self._bucket()).hint("rebalance", "key_bucket")
+                bucketed.write.partitionBy("key_bucket").parquet(str(pending))
+            else:
+                rows.write.parquet(str(pending))
+
+    def _scan(self, kind: str, batches: Sequence[int], buckets: Sequence[int] | None = None) -> DataFrame:
+        schema = StructType(list(self._schema)).add("key_bucket", "long")
+        rows = self._spark.read.schema(schema).parquet(*(str(self._folder(kind, batch)) for batch in batches))
+        if buckets is not None:
+            rows = rows.where((F.col("key_bucket") if self._is_partitioned(kind) else self._bucket()).isin(buckets))
+        return rows.drop("key_bucket")

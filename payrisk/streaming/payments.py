@@ -66,7 +66,7 @@ def start_risk_segments(
 
     def upsert(added: DataFrame, batch_id: int) -> bool:
         with cached(added):
-            totals = add_activity(added, matching(table.read(as_of=0), added, "customer_id"), "left")
+            totals = add_activity(added, matching(table.read(as_of=0, near=added), added, "customer_id"), "left")
             return table.write(segmentation.transform(with_recency(totals, snapshot)), batch_id + 1)
 
     activity = customer_activity(read_stream(spark, feed_path, "payment_feed"))
