@@ -17,7 +17,7 @@ from payrisk.functions.literals import array_literal
 from payrisk.operators.columns import computed_once
 from payrisk.operators.joins import lookup
 from payrisk.runtime import materialize, spread
-from payrisk.schema import HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS
+from payrisk.schema import EXTRAS, HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -92,14 +92,17 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def parse_payments(lines: DataFrame) -> DataFrame:
-    """Every data line with its ``status`` and, if that is ``ok``, the typed payment columns.
+    """Every data line with its ``status`` and, if that is ``ok``, the typed payment columns and the ``extras``.
 
     The other statuses are, in order of precedence, ``missing_column`` (the header lacks a required column),
     ``malformed`` (an unclosed quote or too many fields) and ``bad_number``.
     """
+    extra_names = F.sort_array(F.array_except("names", array_literal([*HEADER_NAMES.values(), ""], "string")))
     layouts = _headers(lines).select(
         "file_name",
         "header_text",
+        extra_names.alias("extra_names"),
+        F.transform(extra_names, lambda name: F.array_position("names", name).cast("int") - 1).alias("extra_places"),
         F.when(_is_usable(F.col("names")), F.array_size("names")).alias("width"),
         *((F.array_position("names", c.header).cast("int") - 1).alias(c.name) for c in PAYMENT_COLUMNS),
     )
@@ -114,6 +117,8 @@ def parse_payments(lines: DataFrame) -> DataFrame:
     )
     judged = _records(lines, layouts).withColumns(texts).withColumns(typed)
     values = (F.when(F.col("status") == "ok", F.col(f"typed_{name}")).alias(name) for name in texts)
+    extra_values = F.transform("extra_places", lambda place: null_if_marker(F.get("fields", place)))
+    extras = F.when(F.col("status") == "ok", F.map_from_arrays("extra_names", extra_values)).alias(EXTRAS)
     return judged.withColumn("status", computed_once(status)).select(
-        "file_name", "line_no", "status", *values, "line_text"
+        "file_name", "line_no", "status", *values, extras, "line_text"
     )

@@ -19,6 +19,7 @@ from payrisk.functions.timestamps import parse_start_time, utc_hour
 from payrisk.operators.columns import stack_numbers
 from payrisk.operators.selection import exact_quantiles
 from payrisk.runtime import local_table, shuffle_partitions
+from payrisk.schema import EXTRAS
 
 Quartiles = Mapping[str, Sequence[float]]
 
@@ -63,7 +64,13 @@ def _quartile_table(df: DataFrame, columns: Sequence[str], known: Quartiles | No
 
 
 def column_profile(df: DataFrame, known_quartiles: Quartiles | None = None) -> DataFrame:
-    """Per column: type and missing values, and for numbers the moments, extremes and exact quartiles."""
+    """Per column: type and missing values, and for numbers the moments, extremes and exact quartiles.
+
+    Each entry of a map of ``extras`` counts as a text column.
+    """
+    if EXTRAS in df.columns:
+        own = column_profile(df.drop(EXTRAS), known_quartiles)
+        return own.unionByName(_extras_profile(df), allowMissingColumns=True)
     numeric = numeric_columns(df)
     summaries = [
         F.struct(
@@ -95,6 +102,15 @@ def column_profile(df: DataFrame, known_quartiles: Quartiles | None = None) -> D
     )
 
 
+def _extras_profile(df: DataFrame) -> DataFrame:
+    rows = F.lit(df.count()).cast("long")
+    entries = df.select(F.explode(EXTRAS).alias("column_name", "value"))
+    missing = rows - F.col("value_count")
+    return entries.groupBy("column_name").agg(F.count("value").alias("value_count")).withColumns(
+        {"data_type": F.lit("string"), "row_count": rows, "missing_count": missing, "missing_pct": 100 * missing / rows}
+    )
+
+
 def sketched_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """A one-pass numeric summary whose quartiles are off by at most ``1 / accuracy`` in rank."""
     summaries = [

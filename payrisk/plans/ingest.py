@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.exports import parse_payments
-from payrisk.runtime import run_concurrently
+from payrisk.runtime import cached, collect_bounded, materialize, run_concurrently
+from payrisk.schema import EXTRAS, PAYMENT_COLUMN_NAMES
 from payrisk.sources.batch_table import BatchTable
-from payrisk.sources.csv_files import read_export_lines
+from payrisk.sources.csv_files import list_files, read_export_lines
+from payrisk.sources.files import FilePath
+
+MAX_FILES_PER_DELIVERY = 1_000_000
 
 
 class Ingested(NamedTuple):
@@ -21,23 +26,45 @@ class Ingested(NamedTuple):
 def ingest_exports(spark: SparkSession, exports_path: str, output_dir: str) -> Ingested:
     """Write the readable lines, typed, to ``payments`` and all others, with text and status, to ``quarantine``.
 
-    Each file's header is checked for the required columns. Lines that a table holds already are not added again,
-    so the job can be run after a stop, or whenever more files have arrived.
+    Each file's header is checked for the required columns. The table ``manifest`` knows files by full path, size and
+    time of change. The files that a run finds new become one numbered ``delivery``; known ones are not opened again,
+    and one that has changed is an error. So the job can be run after a stop, or whenever more files have arrived.
     """
-    lines = parse_payments(read_export_lines(spark, exports_path))
-    is_ok = F.col("status") == "ok"
-    rejected = lines.where(~is_ok).select("file_name", "line_no", "status", "line_text")
-    stored = run_concurrently(
-        spark,
-        lambda: _add_new_lines(lines.where(is_ok).drop("status", "line_text"), f"{output_dir}/payments"),
-        lambda: _add_new_lines(rejected, f"{output_dir}/quarantine"),
-    )
-    return Ingested(*stored)
-
-
-def _add_new_lines(lines: DataFrame, path: str) -> DataFrame:
-    table = BatchTable.open_or_create(lines, path)
-    if table.last_batch >= 0:
-        lines = lines.join(table.read(), ["file_name", "line_no"], "left_anti")
-    table.write(lines)
-    return table.read()
+    FilePath(spark, exports_path).require("export folder")
+    files = list_files(spark, exports_path).withColumn("folder", F.lit(exports_path))
+    manifest = BatchTable.open_or_create(files.withColumn("delivery", F.lit(0)), f"{output_dir}/manifest")
+    if manifest.last_batch >= 0:
+        # A delivery is recorded before it is loaded, so a stopped run may have left its lines to this one.
+        _load_last_delivery(manifest, output_dir)
+        files = _new_files(files, manifest.read())
+    if not files.isEmpty():
+        manifest.write(files.withColumn("delivery", F.lit(manifest.last_batch + 1)))
+        _load_last_delivery(manifest, output_dir)
+    elif manifest.last_batch < 0:
+        raise FileNotFoundError(f"The export folder {exports_path} holds no lines")
+    return Ingested(*(BatchTable(spark, f"{output_dir}/{name}").read() for name in Ingested._fields))
+
+
+def _new_files(files: DataFrame, known: DataFrame) -> DataFrame:
+    unknown = materialize(files.join(known, ["path", "length", "modified_at"], "left_anti"))
+    if changed := unknown.join(known, "path", "left_semi").first():
+        raise ValueError(f"{changed.path} has changed since it was ingested; deliver it under a new path")
+    return unknown
+
+
+def _load_last_delivery(manifest: BatchTable, output_dir: str) -> None:
+    delivery = manifest.last_batch
+    files = manifest.changes(after=delivery - 1) if delivery else manifest.read()
+    spark, paths = files.sparkSession, [f"{output_dir}/{name}" for name in Ingested._fields]
+    if all(BatchTable.exists(spark, path) and BatchTable(spark, path).last_batch == delivery for path in paths):
+        return
+    files = collect_bounded(files.select("folder", "path"), MAX_FILES_PER_DELIVERY, "new files")
+    lines = parse_payments(read_export_lines(spark, files[0].folder, [file.path for file in files]))
+
+    def add(rows: DataFrame, path: str) -> None:
+        BatchTable.open_or_create(rows, path).write(rows, delivery)
+
+    with cached(lines.select(F.lit(delivery).alias("delivery"), "*")) as parsed:
+        typed = parsed.where(F.col("status") == "ok").drop("status", "line_text")
+        rejected = parsed.where(F.col("status") != "ok").drop(*PAYMENT_COLUMN_NAMES, EXTRAS)
+        run_concurrently(spark, *(partial(add, rows, path) for rows, path in zip((typed, rejected), paths)))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.operators import profiling
 from payrisk.runtime import run_concurrently
-from payrisk.schema import MONEY_COLUMNS
+from payrisk.schema import EXTRAS, MONEY_COLUMNS
 from payrisk.sources.csv_files import write_csv
-from payrisk.sources.payments import read_raw_payments
+from payrisk.sources.payments import extra_names, read_raw_payments
 from payrisk.sources.tables import write_tables
 
 COUNTED_COLUMNS = (
@@ -27,13 +28,15 @@ def write_profile_report(
 ) -> dict[str, DataFrame]:
     """Write each report table under its name in ``report_dir``, and a CSV copy of the input to ``copy_path``."""
     payments = read_raw_payments(spark, raw_path)
-    columns = payments.drop("row_key")
+    columns, extras = payments.drop("row_key"), extra_names(payments)
+    own = payments.drop(EXTRAS).columns
+    copy = payments.select(*own, *(F.col(EXTRAS)[F.lit(name)] for name in extras)).toDF(*own, *extras)
     quartiles, histogram, density, _ = run_concurrently(
         spark,
         lambda: profiling.quartiles(columns, profiling.numeric_columns(columns)),
         lambda: profiling.log_scale_histogram(payments, MONEY_COLUMNS),
         lambda: profiling.log_scale_density(payments, MONEY_COLUMNS),
-        lambda: write_csv(payments, copy_path, replace=True),
+        lambda: write_csv(copy, copy_path, replace=True),
     )
     return write_tables(
         spark,

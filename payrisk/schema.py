@@ -34,6 +34,8 @@ PAYMENT_COLUMNS = (
 PAYMENT_COLUMN_NAMES = tuple(column.name for column in PAYMENT_COLUMNS)
 PAYMENT_DDL = ", ".join(f"{column.name} {column.data_type}" for column in PAYMENT_COLUMNS)
 HEADER_NAMES = {column.name: column.header for column in PAYMENT_COLUMNS}
+# The column that carries whatever else a source has, as a map from name to text.
+EXTRAS = "extras"
 
 IDENTIFIER_COLUMNS = ("transaction_id", "batch_id", "account_id", "subscription_id")
 NUMERIC_COLUMNS = ("amount", "txn_value", "country_code", "pricing_strategy")
@@ -79,6 +81,8 @@ STANDING_FEATURES = (
     "Amount_woe",
     "trans_hour_woe",
 )
+# The places of the indicators among them, from 1.
+INDICATOR_SLOTS = range(4, 4 + sum(map(len, STANDING_CATEGORIES.values())))
 
 # The features that a scoring request may send.
 REQUEST_FIELDS = (

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.csv_fields import ends_in_quote
+from payrisk.functions.csv_fields import ends_in_quote, split_fields
+from payrisk.functions.literals import array_literal
+from payrisk.operators.columns import computed_once
 from payrisk.operators.joins import lookup
-from payrisk.operators.ordering import with_running_totals
+from payrisk.operators.ordering import with_rank, with_running_totals
 from payrisk.runtime import materialize, store_rows
 from payrisk.sources.files import FilePath
-from payrisk.sources.tables import read_declared
+from payrisk.sources.tables import SCHEMAS
 
 # RFC 4180 quoting, with nothing trimmed. Unless the escape's own escape is named, the parser takes NUL for it.
 _DIALECT = {
@@ -49,19 +52,72 @@ def copy_as_csv(df: DataFrame, path: str) -> DataFrame:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The names in the first file's header exactly as written, also where they differ only in case."""
-    return list(spark.read.csv(path, multiLine=True, **_DIALECT).first() or ())
+    return [name or "" for name in spark.read.csv(path, multiLine=True, **_DIALECT).first() or ()]
 
 
-def read_csv_texts(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read CSV files as text columns. Files are split among tasks unless a quoted value spans lines.
+def read_csv_texts(spark: SparkSession, path: str, header: Sequence[str], numbered: bool = False) -> DataFrame:
+    """The records of CSV files that share one ``header``, as text columns ``c0``, ``c1``, … in its order.
 
-    The files must share one header. Given ``names``, columns go by position and headers are read as rows.
+    Header names can differ in case alone, which Spark's column names cannot, so columns go by position. Files are
+    always split among tasks. If ``numbered``, ``position`` counts the records from 1 in source order.
     """
-    spans_lines = not spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty()
-    reader = spark.read.options(multiLine=spans_lines, mode="FAILFAST", **_DIALECT)
-    if names is None:
-        return reader.csv(path, header=True, enforceSchema=False)
-    return reader.csv(path, ", ".join(f"{name} string" for name in names))
+    names = [f"c{place}" for place in range(len(header))]
+    if spark.read.text(path).where(ends_in_quote(F.col("value"))).isEmpty():
+        # Headers are read as records, so that they can be checked exactly; the reader would ignore case.
+        records = spark.read.csv(path, ", ".join(f"{name} string" for name in names), mode="FAILFAST", **_DIALECT)
+        fields, known = F.array(*(F.coalesce(name, F.lit("")) for name in names)), list(filter(None, header))
+        is_header = 2 * F.size(F.array_intersect(fields, array_literal(known, "string"))) > len(header)
+        starts_like_header = F.coalesce(names[0], F.lit("")).isin(header)
+        records = records.where(F.when(starts_like_header, _is_data(fields, is_header, header)).otherwise(True))
+        if numbered:
+            return with_source_position(records, "position")
+    else:
+        records = _spanning_records(spark, path).withColumn("fields", computed_once(split_fields(F.col("text"))))
+        columns = (F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in enumerate(names))
+        records = records.where(_is_data(F.col("fields"), F.col("line_no") == 1, header))
+        records = records.select("file", "line_no", *columns)
+        if numbered:
+            return with_rank(store_rows(records), ["file", "line_no"], "position").select("position", *names)
+    # Spark moves no filter below a generator, so the caller's casts never meet a header.
+    return records.select(F.inline_outer(F.array(F.struct(*names))))
+
+
+def _is_data(fields: Column, is_header: Column, header: Sequence[str]) -> Column:
+    """False for the header. Another header, or a record of another width, is an error."""
+    failure = F.raise_error(F.concat_ws(",", F.lit("A CSV record does not fit the header"), fields))
+    fits = ~is_header & (F.array_size(fields) == len(header))
+    return F.when(fields == array_literal(header, "string"), False).when(fits, True).otherwise(failure)
+
+
+def _spanning_records(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, first ``line_no`` and ``text`` of every record, where quoted values may hold line breaks.
+
+    Spark's own reader would give each such file to one task. Here lines are read apart. Each line keeps, flips or
+    settles whether a quote is open, so running totals of those few bits tell which lines end a record. Only the lines
+    of broken records are then brought together.
+    """
+    scan = spark.read.schema("text string").text(path, lineSep="\n")
+    scan = scan.select(F.col("_metadata.file_path").alias("file"), "text")
+    lines = with_source_position(scan, "line_no", per_file=True)
+    text = F.regexp_replace("text", r"\r\z", "")
+    opens, stays_open = ends_in_quote(text), ends_in_quote(F.concat(F.lit('"'), text))
+    states = lines.select("file", "line_no", opens.cast("int").alias("opens"), stays_open.cast("int").alias("stays"))
+    states = states.withColumn("settles", (F.col("opens") == F.col("stays")).cast("int"))
+    states = with_running_totals(materialize(states), ["file"], ["line_no"], ["settles"])
+    states = with_running_totals(states, ["file", "settles_running"], ["line_no"], ["opens"])
+    states = states.select("file", "line_no", (1 - F.col("opens_running") % 2).alias("ends"))
+    records = (
+        with_running_totals(states, ["file"], ["line_no"], ["ends"])
+        .groupBy("file", F.col("ends_running") - F.col("ends"))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    )
+    every_line = F.explode(F.sequence("first", "last")).alias("line_no")
+    broken = records.where("first < last").select("file", "first", every_line)
+    placed = lookup(lines, materialize(broken), "line_no", "file")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    mended = placed.where(F.isnotnull("first")).groupBy("file", "first").agg(joined)
+    whole = placed.where(F.isnull("first")).select("file", "line_no", "text")
+    return whole.union(mended).withColumn("text", text).where(F.col("text") != "")
 
 
 def with_source_position(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
@@ -79,12 +135,23 @@ def with_source_position(scan: DataFrame, name: str, per_file: bool = False) ->
     return lookup(rows, shifts, "_split").select((F.col("_id") + F.col("_shift")).alias(name), *scan.columns)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of a folder of CSV files, or of its Parquet archive."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modified_at`` of the files in a folder, without opening them."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def read_export_lines(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of a folder of CSV files, or of its Parquet archive.
+
+    Given the full paths of some of its ``files``, only those are read.
+    """
     FilePath(spark, path).require("export folder")
+    # Spark would take these characters for a pattern.
+    paths = [path] if files is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
     if is_parquet(spark, path):
-        return read_declared(spark, path, "export_lines")
-    scan = spark.read.schema("line_text string").text(path).select("_metadata.file_name", "line_text")
+        return spark.read.schema(SCHEMAS["export_lines"]).parquet(*paths)
+    scan = spark.read.schema("line_text string").text(paths).select("_metadata.file_name", "line_text")
     numbered = with_source_position(scan, "line_no", per_file=True)
     # Spark reports file names in URI form, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))

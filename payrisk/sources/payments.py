@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.csv_fields import null_if_marker
+from payrisk.functions.literals import array_literal
+from payrisk.functions.numeric import quoted
 from payrisk.operators.ordering import with_rank
-from payrisk.runtime import store_rows
-from payrisk.schema import HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS, PaymentColumn, require_columns
+from payrisk.runtime import collect_bounded, store_rows
+from payrisk.schema import EXTRAS, HEADER_NAMES, PAYMENT_COLUMNS, REQUIRED_COLUMNS, PaymentColumn, require_columns
 from payrisk.sources.batch_table import BatchTable
-from payrisk.sources.csv_files import is_parquet, read_csv_texts, with_source_position
+from payrisk.sources.csv_files import is_parquet, read_csv_texts, read_header, with_source_position
 from payrisk.sources.files import FilePath
 
+MAX_EXTRA_COLUMNS = 1_000
+_KNOWN_NAMES = {"row_key", *HEADER_NAMES, *HEADER_NAMES.values()}
+_INGESTED_ORIGIN = ["delivery", "file_name", "line_no"]
 _REQUIRED_HEADERS = [HEADER_NAMES[name] for name in REQUIRED_COLUMNS]
 
 
@@ -20,33 +25,58 @@ def read_raw_payments(spark: SparkSession, path: str) -> DataFrame:
     """Read ``row_key`` and the payment columns from CSV with a header, Parquet, or an ingested or merged table.
 
     Columns match by table name or header name, in any order. An absent time, customer or amount column is an
-    error; other absent columns are null. Without a ``row_key`` of their own, rows are numbered in source order.
+    error; other absent columns are null. Any further columns are kept as text in the map ``extras``. Without a
+    ``row_key`` of their own, rows are numbered in source order.
     """
     FilePath(spark, path).require("raw payment data")
-    is_csv = False
     if BatchTable.exists(spark, path):
         raw = BatchTable(spark, path).read()
-        origin = ["file_name", "line_no"] if "line_no" in raw.columns else [F.desc("source_table"), "source_key"]
-        raw = store_rows(with_rank(raw, origin, "row_key"))
+        origin = _INGESTED_ORIGIN if "line_no" in raw.columns else [F.desc("source_table"), "source_key"]
+        raw = store_rows(with_rank(raw, origin, "row_key")).drop(*_INGESTED_ORIGIN, "source_table", "source_key")
+        names = raw.columns
     elif is_parquet(spark, path):
         raw = spark.read.parquet(path)
+        raw = raw if "row_key" in raw.columns else with_source_position(raw, "row_key")
+        names = raw.columns
     else:
-        raw, is_csv = read_csv_texts(spark, path), True
-    require_columns((HEADER_NAMES.get(name, name) for name in raw.columns), _REQUIRED_HEADERS, path)
-    # Jobs pass over a few columns many times, so CSV is parsed once and kept as Parquet. Numbering does that too.
-    if "row_key" not in raw.columns:
-        raw = with_source_position(raw, "row_key")
-    elif is_csv:
-        raw = store_rows(raw)
-    types = dict(raw.dtypes)
-    return raw.select(F.col("row_key").cast("bigint"), *(_declared(column, types) for column in PAYMENT_COLUMNS))
-
-
-def _declared(column: PaymentColumn, types: dict[str, str]) -> Column:
-    """One payment column under its declared name and type. Text that is no such number is an error."""
-    source = next((name for name in (column.name, column.header) if name in types), None)
-    value = F.col(source) if source else F.lit(None)
-    if types.get(source) == "string" and column.data_type != "string":
+        names = read_header(spark, path)
+        _require_payment_columns(names, path)
+        # Jobs pass over a few columns many times, so CSV is parsed once and stored. Numbering does that too.
+        if "row_key" in names:
+            raw = store_rows(read_csv_texts(spark, path, names))
+        else:
+            raw, names = read_csv_texts(spark, path, names, numbered=True), ["row_key", *names]
+    _require_payment_columns(names, path)
+
+    # Of columns with the same name, the first counts.
+    sources = dict(reversed(list(zip(names, raw.dtypes))))
+    columns = [F.col(sources["row_key"][0]).cast("bigint").alias("row_key")]
+    columns += [_declared(column, sources.get(column.name) or sources.get(column.header)) for column in PAYMENT_COLUMNS]
+    further = {name: F.col(quoted(sources[name][0])) for name in sorted(set(names) - _KNOWN_NAMES) if name}
+    if dict(raw.dtypes).get(EXTRAS) == "map<string,string>":
+        columns.append(EXTRAS)
+    elif further:
+        texts = F.array(*(value.cast("string") for value in further.values()))
+        columns.append(F.map_from_arrays(array_literal(further, "string"), texts).alias(EXTRAS))
+    return raw.select(*columns)
+
+
+def extra_names(payments: DataFrame) -> list[str]:
+    """The names, in code point order, of all further columns that any payment has."""
+    if EXTRAS not in payments.columns:
+        return []
+    names = payments.select(F.explode(F.map_keys(EXTRAS))).distinct()
+    return sorted(name for name, in collect_bounded(names, MAX_EXTRA_COLUMNS, "extra columns"))
+
+
+def _require_payment_columns(names: list[str], path: str) -> None:
+    require_columns((HEADER_NAMES.get(name, name) for name in names), _REQUIRED_HEADERS, path)
+
+
+def _declared(column: PaymentColumn, source: tuple[str, str] | None) -> Column:
+    """A payment column from its source's name and type, if it has one. Text that is no such number is an error."""
+    value = F.col(source[0]) if source else F.lit(None)
+    if source and source[1] == "string" and column.data_type != "string":
         text = null_if_marker(value)
         number = text.try_cast("double")
         failure = F.raise_error(F.concat(F.lit(f"{column.header} is not a valid {column.data_type}: "), text))

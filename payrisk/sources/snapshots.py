@@ -7,21 +7,24 @@ import time
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.timestamps import LOCAL_ZONE
 from payrisk.operators.examples import named_features
 from payrisk.operators.splits import RISK_LABEL
+from payrisk.operators.stage import load_pipeline, save_pipeline
 from payrisk.runtime import collect_bounded
-from payrisk.schema import require_columns
-from payrisk.sources.csv_files import is_parquet, read_csv_texts, read_header, with_source_position, write_csv
+from payrisk.schema import HEADER_NAMES, require_columns
+from payrisk.sources.csv_files import is_parquet, read_csv_texts, read_header, write_csv
 from payrisk.sources.files import FilePath
 
 STAMP_FORMAT = "%Y%m%d_%H%M"
 MAX_SNAPSHOTS = 100_000
-# An entry's own record of its name and time of change. Cloud stores keep no such time for folders.
+# An entry's own record of its name, extras and time of change. Cloud stores keep no such time for folders.
 _RECORD = "_snapshot.json"
+_PREPARATION = "_preparation"
 
 
 def stamped_path(template: str, started_at: datetime, zone: str = LOCAL_ZONE) -> str:
@@ -31,11 +34,30 @@ def stamped_path(template: str, started_at: datetime, zone: str = LOCAL_ZONE) ->
     return template.replace("{timestamp}", started_at.astimezone(ZoneInfo(zone)).strftime(STAMP_FORMAT))
 
 
-def publish_snapshot(df: DataFrame, path: str) -> None:
-    """Write a new CSV snapshot that appears whole or not at all. Earlier snapshots are never touched."""
+def write_feature_csv(table: DataFrame, path: str, extras: int = 0, replace: bool = False) -> None:
+    """Write a feature table as CSV, noting for the trainer that its last ``extras`` columns are no features."""
+    write_csv(table, path, replace)
+    record = {"modified_micros": time.time_ns() // 1000, "extras": extras}
+    (FilePath(table.sparkSession, path) / _RECORD).write_json(record)
+
+
+def publish_snapshot(df: DataFrame, path: str, extras: int = 0, preparation: PipelineModel | None = None) -> None:
+    """Write a new CSV snapshot, with the preparation behind it, whole or not at all. Earlier ones are never touched."""
     with FilePath(df.sparkSession, path).publishing() as pending:
-        write_csv(df, str(pending))
-        (pending / _RECORD).write_json({"modified_micros": time.time_ns() // 1000})
+        write_feature_csv(df, str(pending), extras)
+        if preparation:
+            save_pipeline(df.sparkSession, preparation, str(pending / _PREPARATION))
+
+
+def snapshot_preparation(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The fitted preparation that a snapshot was published with, if any."""
+    entry = FilePath(spark, path)
+    has_one = entry.is_folder() and (entry / _PREPARATION).exists()
+    return load_pipeline(spark, str(entry / _PREPARATION)) if has_one else None
+
+
+def _record(entry: FilePath) -> dict:
+    return (entry / _RECORD).read_json() if entry.is_folder() and (entry / _RECORD).exists() else {}
 
 
 def store_snapshots(snapshots: DataFrame, folder: str) -> None:
@@ -58,8 +80,7 @@ def latest_entry(spark: SparkSession, folder: str) -> str:
         raise FileNotFoundError(f"The processed folder {folder} holds no snapshot")
 
     def recency(entry: str) -> tuple[int, str]:
-        record = root / entry / _RECORD
-        recorded = record.read_json() if (root / entry).is_folder() and record.exists() else {}
+        recorded = _record(root / entry)
         return recorded.get("modified_micros", entries[entry] * 1000), recorded.get("name", entry)
 
     return str(root / max(entries, key=recency))
@@ -68,24 +89,25 @@ def latest_entry(spark: SparkSession, folder: str) -> str:
 def read_snapshot(spark: SparkSession, path: str, label: str = RISK_LABEL) -> DataFrame:
     """Read one entry as ``example_id``, ``customer_id``, ``features`` and the label.
 
-    In a CSV entry every column but ``row_key``, ``customer_id`` and the label is a feature.
+    In a CSV entry every column but ``row_key``, ``customer_id``, the label and the extras passed through is a feature.
+    The label may go by its header name there.
     """
+    entry = FilePath(spark, path).require("feature table")
     if is_parquet(spark, path):
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(path)
+        require_columns(rows.columns, [label], path)
+        return rows
     header = read_header(spark, path)
-    require_columns(header, [label], path)
-    # Feature names can differ in case alone, which Spark's column names cannot, so columns go by position.
-    positions = [f"c{position}" for position in range(len(header))]
-    column = dict(zip(header, map(F.col, positions)))
-    rows = read_csv_texts(spark, path, positions).where(~column[label].eqNullSafe(label))
-    if "row_key" not in column:
-        rows = with_source_position(rows, "row_key")
-    names = [name for name in header if name not in ("row_key", "customer_id", label)]
-    return rows.select(
-        column.get("row_key", F.col("row_key")).cast("bigint").alias("example_id"),
+    own = header[: len(header) - _record(entry).get("extras", 0)]
+    label_name = label if label in own else HEADER_NAMES.get(label, label)
+    require_columns(own, [label_name], path)
+    column = {name: F.col(f"c{position}") for position, name in enumerate(own)}
+    names = [name for name in own if name not in ("row_key", "customer_id", label_name)]
+    return read_csv_texts(spark, path, header, numbered="row_key" not in own).select(
+        column.get("row_key", F.col("position")).cast("bigint").alias("example_id"),
         column.get("customer_id", F.lit(None)).cast("string").alias("customer_id"),
         named_features(F.array(*(column[name] for name in names)).cast("array<double>"), names),
-        column[label].cast("double").try_cast("int").alias(label),
+        column[label_name].cast("double").try_cast("int").alias(label),
     )
 
 

@@ -1,5 +1,7 @@
 import os
 import random
+import re
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -10,7 +12,8 @@ from payrisk.operators.examples import feature_names
 from payrisk.runtime import local_table
 from payrisk.sources import batch_table
 from payrisk.sources.batch_table import BatchTable
-from payrisk.sources.csv_files import copy_as_csv, read_export_lines, write_csv
+from payrisk.sources.csv_files import copy_as_csv, read_csv_texts, read_export_lines, write_csv
+from payrisk.sources.files import FilePath
 from payrisk.sources.payments import read_raw_payments
 from payrisk.sources.snapshots import latest_entry, publish_snapshot, read_latest_snapshot, stamped_path
 from payrisk.sources.tables import read_table
@@ -53,6 +56,23 @@ class TestCsv:
         copied = copy_as_csv(read_table(spark, awkward_dir, "payments"), str(tmp_path))
         assert_same_rows(read_raw_payments(spark, str(tmp_path)), copied)
 
+    def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(self, spark, tmp_path):
+        written = {100: '"two\r\nlines"', 200: '5" disk', 300: '"' + 'long ""\n\n' * 900 + '"', 400: '"a,b"'}
+        meant = {100: "two\r\nlines", 200: '5" disk', 300: 'long "\n\n' * 900, 400: "a,b"}
+        lines = ["number,text", *(f"{n},{written.get(n, 'plain')}" for n in range(1, 900))]
+        (tmp_path / "one.csv").write_text("\r\n".join(lines))
+        with settings(spark, SMALL_SPLITS):
+            records = read_csv_texts(spark, str(tmp_path), ["number", "text"])
+            assert records.select(F.spark_partition_id()).distinct().count() > 3
+            numbered = read_csv_texts(spark, str(tmp_path), ["number", "text"], numbered=True)
+            assert_same_rows(numbered, [(n, str(n), meant.get(n, "plain")) for n in range(1, 900)])
+
+    def test_files_with_different_headers_are_refused(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("CustomerId,Amount,TransactionStartTime\nc,1,\n")
+        (tmp_path / "b.csv").write_text("Amount,CustomerId,TransactionStartTime\n1,2,\n")
+        with pytest.raises(PySparkException, match="does not fit the header"):
+            read_raw_payments(spark, str(tmp_path))
+
     def test_raw_payments_fail_clearly(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="raw payment data"):
             read_raw_payments(spark, str(tmp_path / "absent.csv"))
@@ -128,4 +148,31 @@ def test_a_keyed_table_upserts_once_and_compacts(spark, tmp_path, monkeypatch):
         expected |= change
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(as_of=1), [("a", 2), ("b", 1)])
-    assert (tmp_path / "table/full/batch=4").exists()
+    assert (tmp_path / "table/compacted/00/00/00/04").exists()
+
+
+@pytest.mark.parametrize("keys", [["id"], []], ids=["keyed", "appended"])
+def test_after_hundreds_of_batches_little_is_listed_and_read(spark, tmp_path, monkeypatch, keys):
+    table = BatchTable.open_or_create(spark.range(0), str(tmp_path / "table"), keys)
+    table.write(spark.range(1000))
+    table.write(spark.range(1, numPartitions=1))
+    for batch in range(2, 305):
+        if batch % 100:
+            # Copying a batch's folder stands in for writing the same rows again.
+            folder = tmp_path / "table/changes/00/00"
+            shutil.copytree(folder / "00/01", folder / f"{batch // 100:02}/{batch % 100:02}")
+        else:
+            table.write(spark.range(1))
+    listed, names = [], FilePath.entries
+    monkeypatch.setattr(FilePath, "entries", lambda path: listed.append(names(path)) or listed[-1])
+
+    assert table.last_batch == 304
+    assert sum(map(len, listed)) < 25
+    rows = table.read()
+    assert rows.count() == (1000 if keys else 1304)
+    assert len({re.search(r"(/\d\d){4}", path)[0] for path in rows.inputFiles()}) == (5 if keys else 8)
+    assert max(map(len, listed)) <= 100
+    if keys:
+        near = table.read(as_of=300, near=spark.range(7, 8))
+        assert 7 in {row.id for row in near.collect()}
+        assert near.select(F.input_file_name()).distinct().count() == 1 < len(near.inputFiles())
