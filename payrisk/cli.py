@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from payrisk.plans import cycle, features, fraud, ingest, maintenance, report, scoring, training
+from payrisk.plans import cycle, features, fraud, ingest, labelling, maintenance, report, scoring, training
 from payrisk.runtime import build_session
 from payrisk.streaming import payments, requests
 from payrisk.streaming.sinks import await_all
@@ -22,17 +22,23 @@ JOBS = {
     "profile": report.write_profile_report,
     "fraud-features": features.build_fraud_table,
     "risk-features": features.build_risk_table,
+    "export-features": features.build_export_table,
     "fit-preparation": features.save_preparation,
     "feed-features": features.build_feed_table,
     "merge": maintenance.merge_and_refresh,
     "backfill-rfm": maintenance.backfill_rfm,
+    "fit-clustering": labelling.save_clustering,
+    "label-customers": labelling.label_customers,
     "train": training.train_latest_snapshot,
+    "train-table": training.train_feature_table,
+    "refit": training.fit_and_register,
     "explain": training.explain_registered_run,
     "scorecard": fraud.write_scorecard,
     "train-detector": fraud.save_fraud_detector,
     "validate-requests": scoring.validate_request_log,
     "score-requests": scoring.score_request_log,
     "score-feed": scoring.score_feed,
+    "score-payments": scoring.score_registered_feed,
     "cycle": cycle.run_cycle,
     "stream-requests": requests.start_request_scoring,
     "stream-monitor": requests.start_request_monitor,
@@ -44,6 +50,13 @@ JOBS = {
 
 _OPTIONS = {
     "strict": {"action": "store_true", "help": "stop at an unreadable start time"},
+    "value_bins": {"action": "store_true", "help": "bin by value, so that its models can score raw payments"},
+    "woe_label": {"choices": ["fraud_result", "is_high_risk"], "help": "the label of the weights of evidence"},
+    "zone": {"help": "the time zone of the date parts"},
+    "label": {"help": "the column to learn"},
+    "test_share": {"type": float, "help": "the share of rows that is held out"},
+    "seed": {"type": int, "help": "the seed of the split and of the trees"},
+    "family": {"choices": list(training.FAMILIES), "help": "the kind of classifier"},
     "test_mode": {"action": "store_true", "help": "record the run but register nothing"},
     "by_customer": {"action": "store_true", "help": "hold out whole customers instead of rows"},
     "snapshot": {"type": datetime.fromisoformat, "help": "the instant, with zone, up to which recency is measured"},
@@ -74,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     name = arguments.pop("job")
     result = JOBS[name](spark, **arguments)
-    if name == "train":
+    if name in ("train", "train-table"):
         result.show(truncate=False)
     if name.startswith("stream-"):
         await_all(*(result if isinstance(result, tuple) else [result]))

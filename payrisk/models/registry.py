@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.models.forest import ForestModel
 from payrisk.models.logistic import LogisticModel
-from payrisk.operators.stage import is_saved_stage, load_stage
+from payrisk.operators.stage import is_saved_stage, load_pipeline, load_stage
 from payrisk.sources.files import FilePath
 
 
 class ModelRegistry:
-    """``runs/<id>`` holds a run's metrics and models; ``versions/<number>`` names one of those models."""
+    """``runs/<id>`` holds a run's metrics, models and preparation; ``versions/<number>`` names one of those models."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._root = spark, FilePath(spark, path)
@@ -54,6 +54,11 @@ class ModelRegistry:
     def load(self, version: int | None = None) -> Model:
         return self.run_model(**self.source(version))
 
+    def preparation(self, version: int | None = None) -> PipelineModel:
+        """The preparation, clustering included, that made a version's training features."""
+        path = self.run_folder(self.source(version)["run_id"]) / "preparation"
+        return load_pipeline(self._spark, str(path.require("registered preparation")))
+
 
 def load_model(spark: SparkSession, path: str, version: int | None = None) -> Model:
     """Load a classifier from a registry, from where it was saved, or from a table of weights or tree nodes."""

@@ -62,11 +62,12 @@ def unseen_categories(
 ) -> DataFrame:
     """The categories of ``feed`` that ``history`` lacks, with their reach and first arrival."""
     pair = F.struct("column_name", "category").alias("pair")
-    known = materialize(stack_categories(history, columns).distinct().select(pair, F.lit(True).alias("is_known")))
+    unseen = stack_categories(feed, columns).select(pair).distinct()
+    unseen = materialize(unseen.join(stack_categories(history, columns).select(pair).distinct(), "pair", "left_anti"))
     arrivals = stack_categories(feed, columns, keep=["customer_id", "received_at"]).select("*", pair)
     return (
-        lookup(arrivals, known, "pair")
-        .where(F.isnull("is_known"))
+        lookup(arrivals, unseen.withColumn("is_unseen", F.lit(True)), "pair")
+        .where("is_unseen")
         .groupBy("column_name", "category")
         .agg(
             F.count("*").alias("row_count"),

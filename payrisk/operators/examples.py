@@ -7,16 +7,14 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.literals import array_literal
 from payrisk.functions.numeric import add_up, is_binary, sum_or_zero
-from payrisk.operators.arrays import sum_over_batches, to_matrix
 from payrisk.operators.binning import DEFAULT_BINS, value_edges
 from payrisk.operators.splits import RISK_LABEL
 from payrisk.operators.stage import Stage
@@ -71,30 +69,19 @@ class FeatureAssembler(Transformer, Stage):
 
 
 def slot_correlations(examples: DataFrame) -> DataFrame:
-    """Pearson's coefficient of every two features; null where either is constant.
-
-    Two passes without a shuffle of rows: the moments, then the Gram matrix of the centred features.
-    """
+    """Pearson's coefficient of every two features; null where either is constant. No row is shuffled."""
     width = len(feature_names(examples))
-    matrix = np.zeros((width, width))
-    varies = np.zeros(width, dtype=bool)
+    matrix = np.full((width, width), np.nan)
     summary = Summarizer.metrics("mean", "min", "max").summary(array_to_vector("features"))
     # Grouping by a constant yields no row for an empty table, where a global summary would fail.
-    if moments := examples.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").first():
-        mean = moments["mean"].toArray()
-        extent = moments["max"].toArray() - moments["min"].toArray()
-        varies = extent > 0
-
-        def gram(batch: pa.RecordBatch) -> np.ndarray:
-            centred = ((to_matrix(batch["features"]) - mean) / np.where(varies, extent, 1.0)) * varies
-            return centred.T @ centred
-
-        matrix = sum_over_batches(examples.select("features"), gram).reshape(width, width)
-    norms = np.sqrt(matrix.diagonal())
-    rows = [
-        (a + 1, b + 1, np.clip(matrix[a, b] / (norms[a] * norms[b]), -1, 1) if varies[a] and varies[b] else None)
-        for a, b in combinations(range(width), 2)
-    ]
+    moments = examples.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").first()
+    if moments and (extent := moments["max"].toArray() - moments["min"].toArray()).any():
+        # MLlib does not centre rows that are mostly zeros, which would lose the digits of a feature such as the year.
+        mean = array_literal(moments["mean"].toArray().tolist(), "double")
+        scale = array_literal((1 / size if size else 0.0 for size in extent.tolist()), "double")
+        centred = array_to_vector(F.transform("features", lambda value, slot: (value - mean[slot]) * scale[slot]))
+        matrix = Correlation.corr(examples.select(centred.alias("centred")), "centred").first()[0].toArray().clip(-1, 1)
+    rows = [(a + 1, b + 1, None if np.isnan(matrix[a, b]) else matrix[a, b]) for a, b in combinations(range(width), 2)]
     return local_table(examples.sparkSession, rows, "slot_a int, slot_b int, correlation double")
 
 

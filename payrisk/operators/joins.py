@@ -82,7 +82,7 @@ def salted_lookup(
     Finding those takes a pass over ``facts``, unless the caller has their numbers at hand: ``key_counts``, with the
     columns ``key`` and ``count``.
     """
-    frequent = F.isnull(key) | (is_frequent_key(facts, key) if key_counts is None else _is_most_counted(key_counts, key))
+    frequent = F.isnull(key) | _is_most_counted(facts.groupBy(key).count() if key_counts is None else key_counts, key)
     salts, name = pieces_per_frequent_key(facts), unused_name(facts, "salt")
     # The salt hashes a row's partition and numeric ids. Unlike a random one, it is the same if a task is run again.
     ids = [quoted(column) for column, data_type in facts.dtypes if data_type == "bigint"]

@@ -24,16 +24,18 @@ from payrisk.schema import require_columns
 
 @dataclass(eq=False)
 class TimeParts(Transformer, Stage):
-    """Adds ``started_at`` and its UTC hour, day, month and year; all are null for unreadable text."""
+    """Adds ``started_at`` and its hour, day, month and year in ``zone``; all are null for unreadable text."""
 
     column: str = "transaction_start_time"
+    zone: str = "UTC"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset.columns, [self.column])
-        day = utc_date("started_at")
+        shifted = F.from_utc_timestamp("started_at", self.zone)
+        day = utc_date(shifted)
         return dataset.withColumn("started_at", parse_start_time(self.column)).withColumns(
             {
-                "trans_hour": utc_hour("started_at"),
+                "trans_hour": utc_hour(shifted),
                 "trans_day": F.dayofmonth(day),
                 "trans_month": F.month(day),
                 "trans_year": F.year(day),

@@ -13,6 +13,7 @@ from payrisk.operators.aggregates import CustomerAggregator, aggregate_customers
 from payrisk.operators.rfm import measure_rfm
 from payrisk.operators.segmentation import FixedSegmenter, KMeansSegmenter, with_start_time
 from payrisk.operators.stage import save_and_load
+from payrisk.plans.labelling import label_customers, save_clustering
 from payrisk.plans.maintenance import backfill_rfm, merge_payments, refresh_customer_aggregates
 from payrisk.runtime import materialize, new_workspace
 from payrisk.sources.tables import read_table, table_path, write_table
@@ -106,3 +107,10 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_label_vs_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed fraud by standing segment: a check on whether the proxy label tracks a real outcome."""
     return segmentation.fraud_by_segment(read_table(spark, data_dir, "payments"), FixedSegmenter())
+
+
+def label_later_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning customers as labelled, once the feed is known, by the clustering saved from the history."""
+    folder = new_workspace(spark, "labels")
+    save_clustering(spark, table_path(data_dir, "payments"), f"{folder}/clustering")
+    return label_customers(spark, f"{folder}/clustering", table_path(data_dir, "payment_feed"), f"{folder}/labels")

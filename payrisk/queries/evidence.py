@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from payrisk.models.folds import MissingClassError
 from payrisk.models.scorecard import fit_scorecard, scorecard_table
+from payrisk.models.validation import backtest_scorecard
 from payrisk.operators.binning import with_rank_bins
 from payrisk.operators.stage import save_and_load
 from payrisk.operators.temporal import TimeParts
-from payrisk.operators.woe import FRAUD_LABEL, WOE_FEATURES, CategoryWoeEncoder, RankWoeEncoder, ValueWoeEncoder
+from payrisk.operators.woe import (
+    FRAUD_LABEL,
+    WOE_FEATURES,
+    CategoryWoeEncoder,
+    RankWoeEncoder,
+    ValueWoeEncoder,
+    ValueWoeModel,
+)
 from payrisk.plans.fraud import write_scorecard
 from payrisk.runtime import local_table, new_workspace, store_rows
 from payrisk.sources.tables import read_table, table_path
@@ -70,8 +78,16 @@ def woe_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard as an auditor reads it: the log-odds of fraud that each bin adds, and the intercept."""
-    return scorecard_table(spark, fit_scorecard(read_table(spark, data_dir, "payments")))
+    """The scorecard for auditors: the log-odds that each bin adds, and the intercept; no rows if a class is lacking."""
+    try:
+        return scorecard_table(spark, fit_scorecard(read_table(spark, data_dir, "payments")))
+    except MissingClassError:
+        return local_table(spark, [], f"{ValueWoeModel.BIN_SCHEMA}, category string, coefficient double, points double")
+
+
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how the scorecard would have done had it been fitted on the earlier payments alone."""
+    return backtest_scorecard(read_table(spark, data_dir, "payments"))
 
 
 def woe_fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.operators import encoding
 from payrisk.operators.columns import drop_identifiers
@@ -12,9 +13,15 @@ from payrisk.operators.imputation import NeighbourImputer
 from payrisk.operators.scaling import Standardizer
 from payrisk.operators.stage import save_and_load
 from payrisk.operators.temporal import TimeParts, with_local_start_time
-from payrisk.plans.features import build_feed_table, build_fraud_table, build_risk_table, save_preparation
+from payrisk.plans.features import (
+    build_export_table,
+    build_feed_table,
+    build_fraud_table,
+    build_risk_table,
+    save_preparation,
+)
 from payrisk.runtime import new_workspace
-from payrisk.schema import NUMERIC_COLUMNS, SCALED_NAMES
+from payrisk.schema import EXTRAS, NUMERIC_COLUMNS, SCALED_NAMES
 from payrisk.sources.tables import read_table, table_path
 
 
@@ -91,3 +98,12 @@ def feed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "features")
     save_preparation(spark, table_path(data_dir, "payments"), f"{folder}/preparation")
     return build_feed_table(spark, f"{folder}/preparation", table_path(data_dir, "payment_feed"), f"{folder}/feed")
+
+
+def export_passthrough_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud features of every readable export line, with whatever extra columns its file has left as they are."""
+    folder = new_workspace(spark, "features")
+    table = build_export_table(spark, table_path(data_dir, "export_lines"), f"{folder}/features", f"{folder}/profile")
+    own = table.drop("row_key", "file_name", "line_no", EXTRAS).columns
+    extras = F.map_keys(EXTRAS).alias("extra_names"), F.map_values(EXTRAS).alias("extra_values")
+    return table.select("file_name", "line_no", *own, *extras)

@@ -8,18 +8,29 @@ from pyspark.sql import functions as F
 
 from payrisk.models.boosting import BalancedBoostedTrees
 from payrisk.models.folds import MissingClassError
-from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest
-from payrisk.models.logistic import BalancedLogisticRegression
+from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest, ForestModel
+from payrisk.models.logistic import BalancedLogisticRegression, LogisticModel
 from payrisk.models.tuning import FAMILIES, grid_search
+from payrisk.models.validation import audit_by_segment
 from payrisk.operators import splits
 from payrisk.operators.examples import rank_by_information_value, slot_correlations, usable_examples
 from payrisk.operators.splits import RISK_LABEL
 from payrisk.operators.stage import save_and_load
-from payrisk.plans.training import compare_splits, explain_tuned_models, train_latest_snapshot, write_split
+from payrisk.operators.woe import FRAUD_LABEL
+from payrisk.plans.features import build_fraud_table
+from payrisk.plans.training import (
+    compare_splits,
+    explain_tuned_models,
+    train_feature_table,
+    train_latest_snapshot,
+    write_split,
+)
 from payrisk.runtime import local_table, materialize, new_workspace, spread
+from payrisk.schema import INDICATOR_SLOTS, STANDING_FEATURES
 from payrisk.sources.snapshots import newest_snapshot, store_snapshots
-from payrisk.sources.tables import read_table
+from payrisk.sources.tables import read_table, table_path
 
+_COUNTS, _RATES = ("tp", "fp", "fn", "tn"), ("accuracy", "precision", "recall", "f1", "roc_auc")
 _PREDICTION_SCHEMA = "example_id bigint, is_high_risk int, is_test boolean, risk_probability double, prediction int"
 
 
@@ -59,8 +70,12 @@ def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A decision tree's test metrics under both splits, to show how much the split by row flatters a model."""
-    return compare_splits(usable_examples(_newest(spark, data_dir)), BalancedDecisionTree())
+    """How much the split by row flatters a model: a tree's metrics under both splits; no rows if a class is lacking."""
+    try:
+        return compare_splits(usable_examples(_newest(spark, data_dir)), BalancedDecisionTree())
+    except MissingClassError:
+        counts = ", ".join(f"{name} bigint" for name in ("test_rows", *_COUNTS))
+        return local_table(spark, [], f"held_out string, {counts}, {', '.join(f'{name} double' for name in _RATES)}")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +155,29 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full training run on the processed folder's newest snapshot: each family's parameters and test metrics."""
     folder = new_workspace(spark, "training")
     store_snapshots(read_table(spark, data_dir, "feature_snapshots"), f"{folder}/processed")
-    return train_latest_snapshot(spark, f"{folder}/processed", f"{folder}/registry")
+    metrics = train_latest_snapshot(spark, f"{folder}/processed", f"{folder}/registry")
+    return metrics.select("model_family", "best_params", "test_rows", *_COUNTS, *_RATES, "is_best")
+
+
+def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run for fraud, on the fraud feature table as it was written and with a registry of its own."""
+    folder = new_workspace(spark, "training")
+    build_fraud_table(spark, table_path(data_dir, "payments"), f"{folder}/fraud_features")
+    metrics = train_feature_table(spark, f"{folder}/fraud_features", f"{folder}/fraud_registry", FRAUD_LABEL)
+    sizes = "feature_count", "train_rows", "test_rows", F.col("positive_rows").alias("fraud_rows")
+    return metrics.select("model_family", "best_params", *sizes, *_COUNTS, *_RATES, "is_best")
+
+
+def stored_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored models on the newest snapshot, overall and per category, to find whom they wrongly penalise."""
+    weights = read_table(spark, data_dir, "model_weights")
+    slots = dict(weights.where(F.col("slot").between(1, len(STANDING_FEATURES))).select("feature", "slot").collect())
+    models = {
+        "LogisticRegression": LogisticModel.from_table(weights),
+        "RandomForest": ForestModel.from_table(read_table(spark, data_dir, "model_nodes")),
+    }
+    segments = [name for name, slot in slots.items() if slot in INDICATOR_SLOTS]
+    return audit_by_segment(_examples(spark, data_dir), slots, models, segments)
 
 
 def model_interpretability_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,9 @@ def column(df: DataFrame, name: str, order: str = "row_key") -> list:
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a warehouse folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -14,15 +14,28 @@ from payrisk.models.forest import BalancedDecisionTree, BalancedRandomForest
 from payrisk.models.logistic import BalancedLogisticRegression
 from payrisk.models.registry import ModelRegistry, load_model
 from payrisk.models.tuning import FAMILIES, Family
-from payrisk.operators.examples import usable_examples
+from payrisk.operators import requests
+from payrisk.operators.examples import feature_names, usable_examples
+from payrisk.operators.joins import BROADCAST_LIMIT_SETTING
+from payrisk.operators.preparation import with_aligned_features
 from payrisk.operators.splits import with_test_rows
-from payrisk.plans import cycle, features, maintenance, training
+from payrisk.plans import cycle, features, ingest, maintenance, training
+from payrisk.plans.training import Experiment
 from payrisk.queries import customers, customers_sql, features_sql, loading_sql, scoring_sql
 from payrisk.sources.batch_table import BatchTable
 from payrisk.sources.payments import read_raw_payments
-from payrisk.sources.snapshots import read_latest_snapshot, store_snapshots
+from payrisk.sources.snapshots import read_latest_snapshot, read_snapshot, store_snapshots
 from payrisk.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, make_payments, make_table, pairwise_auc, planted_examples, run_sql
+from tests.support import (
+    assert_same_rows,
+    column,
+    make_payments,
+    make_table,
+    pairwise_auc,
+    planted_examples,
+    run_sql,
+    settings,
+)
 
 QUICK_FAMILIES = {
     "LogisticRegression": Family(BalancedLogisticRegression(), {"C": (0.01, 1.0)}),
@@ -55,8 +68,32 @@ def test_ingest_of_real_files_writes_each_line_once_also_when_rerun(spark, small
     judged = f"({loading_sql.INGEST_PAYMENT_EXPORTS}) JOIN export_lines USING (file_name, line_no)"
     typed = run_sql(small_dir, f"SELECT * EXCLUDE (status, line_id, line_text) FROM {judged} WHERE status = 'ok'")
     rejected = run_sql(small_dir, f"SELECT file_name, line_no, status, line_text FROM {judged} WHERE status <> 'ok'")
-    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/payments").read(), typed)
-    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/quarantine").read(), rejected)
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/payments").read().drop("delivery", "extras"), typed)
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/quarantine").read().drop("delivery"), rejected)
+
+
+def test_deliveries_of_one_name_all_load_and_no_known_file_is_read_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def deliver(month: str, rows: int) -> str:
+        (tmp_path / month).mkdir(exist_ok=True)
+        lines = ["CustomerId,Amount,TransactionStartTime", *(f"{month}{n},1," for n in range(rows))]
+        (tmp_path / month / "data [1].csv").write_text("\n".join(lines))
+        return str(tmp_path / month)
+
+    january, february, out = deliver("jan", 3), deliver("feb", 4), str(tmp_path / "out")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ingest, "parse_payments", stop)
+        ingest.ingest_exports(spark, january, out)
+    ingest.ingest_exports(spark, february, out)
+    monkeypatch.setattr(ingest, "read_export_lines", stop)
+    ingest.ingest_exports(spark, january, out)
+
+    loaded = column(read_raw_payments(spark, f"{out}/payments"), "customer_id")
+    assert loaded == ["jan0", "jan1", "jan2", "feb0", "feb1", "feb2", "feb3"]
+    with pytest.raises(ValueError, match="has changed"):
+        ingest.ingest_exports(spark, deliver("jan", 5), out)
 
 
 def test_the_report_has_every_table_and_a_copy_of_the_input(spark, small_dir, tmp_path):
@@ -67,8 +104,8 @@ def test_the_report_has_every_table_and_a_copy_of_the_input(spark, small_dir, tm
 
 
 def test_the_fraud_table_from_csv_has_one_column_per_indicator(spark, tmp_path):
-    lines = ["CustomerId,Amount,TransactionStartTime,ChannelId,FraudResult"]
-    lines += [f"c{i % 2},{i or ''},2025-01-0{i + 1}T10:00:00Z,{'web' if i else 'Web'},{i % 2}" for i in range(4)]
+    lines = ["CustomerId,Amount,TransactionStartTime,ChannelId,FraudResult,a.b,A.B"]
+    lines += [f"c{i % 2},{i or ''},2025-01-0{i + 1}T10:00:00Z,{'web' if i else 'Web'},{i % 2},x{i}," for i in range(4)]
     (tmp_path / "raw.csv").write_text("\n".join(lines))
 
     run("fraud-features", tmp_path / "raw.csv", tmp_path / "new/features")
@@ -76,7 +113,40 @@ def test_the_fraud_table_from_csv_has_one_column_per_indicator(spark, tmp_path):
     first, *others = sorted(csv_records(tmp_path / "new/features"), key=lambda record: record["row_key"])
     expected = {"ChannelId_Web": "1.0", "ChannelId_web": "0.0", "trans_day": "1", "trans_count": "1"}
     assert [record["FraudResult"] for record in (first, *others)] == ["0", "1", "0", "1"]
-    assert first.items() >= expected.items()
+    assert first.items() >= (expected | {"a.b": "x0", "A.B": ""}).items()
+    assert feature_names(read_snapshot(spark, str(tmp_path / "new/features"), "fraud_result"))[-1] == "trans_hour_woe"
+
+
+def test_the_feature_table_reads_the_payments_at_most_five_times(spark, awkward_dir, tmp_path, monkeypatch):
+    payments, rows_read = read_table(spark, awkward_dir, "payments"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(features, "read_raw_payments", lambda *_: payments.mapInArrow(count_rows, payments.schema))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        rows = len(features.build_fraud_table(spark, "unused", str(tmp_path / "features")).collect())
+    assert rows_read.value <= 5 * rows
+
+
+def test_a_payment_gets_the_same_features_in_training_and_in_serving(spark, awkward_dir, tmp_path):
+    raw, feed = (table_path(awkward_dir, name) for name in ("payments", "payment_feed"))
+    options = "--value-bins", "--zone=Asia/Tokyo", "--woe-label=is_high_risk"
+    run("risk-features", raw, f"{tmp_path}/s/{{timestamp}}", *options)
+    snapshot = str(next((tmp_path / "s").glob("2*")))
+    run("refit", snapshot, tmp_path / "registry")
+    run("score-payments", tmp_path / "registry", feed, tmp_path / "out")
+
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    preparation, model = registry.preparation(), registry.load()
+    prepared = preparation.transform(read_raw_payments(spark, raw))
+    served = with_aligned_features(prepared, preparation, model.feature_names)
+    trained = read_snapshot(spark, snapshot).drop("customer_id")
+    assert_same_rows(served.select("row_key", "features", "is_high_risk"), trained)
+    assert len(preparation.stages[2].segmentation.centres) == 3
+    assert spark.read.parquet(f"{tmp_path}/out/scores").select("prediction").distinct().count() == 2
 
 
 def test_the_risk_snapshot_has_the_fraud_features_and_the_cluster_label(spark, awkward_dir, tmp_path, join_mode):
@@ -216,7 +286,7 @@ class TestTraining:
         relabelled = with_test_rows(examples).withColumn("is_high_risk", label).drop("is_test")
         families = {"DecisionTree": Family(BalancedDecisionTree(), {"max_depth": (2, 4)})}
         for rows, register in [(examples, True), (examples, False), (relabelled, True)]:
-            training.train_and_register(rows, str(tmp_path), families, folds=3, register=register)
+            training.train_and_register(rows, str(tmp_path), Experiment(families=families, folds=3), register=register)
 
         registry = ModelRegistry(spark, str(tmp_path))
         assert sorted(registry.versions()) == [1, 2]
@@ -226,11 +296,27 @@ class TestTraining:
     def test_nothing_is_registered_when_every_f1_is_zero(self, spark, examples, tmp_path):
         label = F.when(F.col("is_test"), 0).otherwise(F.col("is_high_risk"))
         hopeless = with_test_rows(examples).withColumn("is_high_risk", label).drop("is_test")
-        metrics = training.train_and_register(hopeless, str(tmp_path), QUICK_FAMILIES, folds=2)
+        metrics = training.train_and_register(hopeless, str(tmp_path), Experiment(families=QUICK_FAMILIES, folds=2))
         assert_same_rows(metrics.select("f1", "is_best"), [(0, False)] * 2)
         with pytest.raises(FileNotFoundError, match="no model version"):
             load_model(spark, str(tmp_path))
 
+    def test_the_fraud_table_is_learned_with_a_chosen_share_and_seed(self, spark, awkward_dir, tmp_path):
+        path, registry = str(tmp_path / "features"), str(tmp_path / "registry")
+        table = features.build_fraud_table(spark, table_path(awkward_dir, "payments"), path)
+        usable = table.where("fraud_result IN (0, 1)").dropna().toPandas()
+        with pytest.raises(ValueError, match="is_high_risk"):
+            run("train-table", path, registry)
+
+        examples = usable_examples(read_snapshot(spark, path, "fraud_result"), label="fraud_result")
+        experiment = Experiment("fraud_result", test_share=0.25, seed=7, families=QUICK_FAMILIES, folds=2)
+        metrics = training.train_and_register(examples, registry, experiment).first()
+
+        held_out = with_test_rows(examples, test_share=0.25, seed=7).where("is_test AND fraud_result = 1").count()
+        assert (metrics.test_rows, metrics.train_rows) == (-(-len(usable) // 4), 3 * len(usable) // 4)
+        assert (metrics.positive_rows, metrics.tp + metrics.fn) == (usable.fraud_result.sum(), held_out)
+        assert metrics.feature_count == 14 + len(usable.indicators[0])
+
     def test_training_rows_of_one_class_fail_clearly(self, examples, tmp_path):
         with pytest.raises(MissingClassError):
             training.train_and_register(examples.where("is_high_risk = 1"), str(tmp_path))
@@ -252,3 +338,6 @@ def test_a_stopped_cycle_resumes_without_repeating_a_step(spark, small_dir, tmp_
     expected = run_sql(small_dir, f"SELECT request_id, status, 1 FROM ({scoring_sql.SCORE_REQUESTS_BATCH})")
     assert_same_rows(responses.select("request_id", "status", "model_version"), expected)
     assert responses.where("(status = 'scored') <> coalesce(risk_probability BETWEEN 0 AND 1, false)").isEmpty()
+    again = requests.score(read_table(spark, small_dir, "score_requests"), load_model(spark, f"{tmp_path}/registry"))
+    assert_same_rows(responses.select("request_id", "risk_probability"), again.select("request_id", "risk_probability"))
+    assert responses.select("risk_probability").distinct().count() > 3
