@@ -226,5 +226,5 @@ class ForestModel(Model, Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         summed = sum_over_trees(dataset, self._groups, 2, Trees.add_shares)
-        scored = summed.withColumn("risk_probability", F.try_divide(F.col("sums")[0], F.col("sums")[1])).drop("sums")
+        scored = summed.withColumn("risk_probability", F.try_divide(F.col("_sums")[0], F.col("_sums")[1])).drop("_sums")
         return scored.withColumn("prediction", (F.col("risk_probability") > DECISION_THRESHOLD).cast("int"))

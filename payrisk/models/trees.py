@@ -133,7 +133,7 @@ def broadcast_in_groups(nodes: DataFrame, feature_names: Sequence[str]) -> list[
 def sum_over_trees(
     rows: DataFrame, groups: Sequence[Broadcast], width: int, add: Callable[[Trees, np.ndarray, np.ndarray], None]
 ) -> DataFrame:
-    """Add ``sums``: the ``width`` numbers that ``add`` accumulates from each row's ``features`` over all trees.
+    """Add ``_sums``: the ``width`` numbers that ``add`` accumulates from each row's ``features`` over all trees.
 
     Each group is one pass over the rows, which are never shuffled. Trees add to a running sum one by one, so the
     result is the same to the last bit however they are grouped.
@@ -146,10 +146,10 @@ def sum_over_trees(
             add(group.value, to_matrix(features), totals)
             return to_array_column(totals)
 
-        return add_group("features", "sums")
+        return add_group("features", "_sums")
 
-    rows = rows.withColumn("sums", F.array_repeat(F.lit(0.0), width))
+    rows = rows.withColumn("_sums", F.array_repeat(F.lit(0.0), width))
     for number, group in enumerate(groups):
         # Storing the rows between groups means that a task holds only one.
-        rows = (materialize(rows) if number else rows).withColumn("sums", added(group))
+        rows = (materialize(rows) if number else rows).withColumn("_sums", added(group))
     return rows

@@ -298,7 +298,3 @@ def test_the_report_finds_the_planted_effects(examples):
 def test_every_tuned_model_is_driven_by_the_feature_that_sets_the_label(spark, awkward_dir):
     leading = training.model_interpretability_report(spark, awkward_dir).where("importance_rank = 1")
     assert_same_rows(leading.select("slot", "direction"), [(4, "raises_risk")] * 3)
-
-
-def test_every_tuned_family_ranks_held_out_rows_well(spark, medium_dir):
-    assert min(column(training.train_and_register_model(spark, medium_dir), "roc_auc", "model_family")) > 0.75

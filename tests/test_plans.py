@@ -260,17 +260,18 @@ class TestTraining:
     def examples(self, spark):
         return planted_examples(spark, 300)
 
-    def test_a_full_run_registers_its_best_model_and_can_be_explained(self, spark, small_dir, tmp_path):
+    def test_a_full_run_registers_its_best_model_and_can_be_explained(self, spark, medium_dir, tmp_path):
         processed = str(tmp_path / "processed")
         registry = str(tmp_path / "registry")
         with pytest.raises(FileNotFoundError):
             run("train", processed, registry)
-        store_snapshots(read_table(spark, small_dir, "feature_snapshots"), processed)
+        store_snapshots(read_table(spark, medium_dir, "feature_snapshots"), processed)
 
         rows = {row.model_family: row for row in training.train_latest_snapshot(spark, processed, registry).collect()}
 
         best = max((rows[family] for family in FAMILIES), key=lambda row: row.f1)
         assert [row for row in rows.values() if row.is_best] == [best]
+        assert all(row.roc_auc > 0.75 for row in rows.values())
         assert all(rows[name].best_params.keys() == family.grid.keys() for name, family in FAMILIES.items())
         test = with_test_rows(usable_examples(read_latest_snapshot(spark, processed))).where("is_test")
         again = load_model(spark, registry).transform(test).toPandas()
