@@ -9,6 +9,8 @@ Entries have the columns ``bucket``, ``node`` and ``rank``; further columns trav
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,25 @@ from payrisk.runtime import Store
 
 TILE_MEMBERS = 1024
 
+# How a table of buckets reaches the entries: ``lookup``, or ``salted_lookup`` where such tables are never small.
+Join = Callable[..., DataFrame]
+
 
-def shared_entries(entries: DataFrame, store: Store) -> DataFrame:
+def shared_entries(entries: DataFrame, store: Store, join: Join = lookup) -> DataFrame:
     """The entries that are not alone in their bucket."""
     sizes = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return store(lookup(entries, sizes, "bucket", key_counts=sizes).where(F.isnotnull("count")).drop("count"))
+    return store(join(entries, sizes, "bucket", key_counts=sizes).where(F.isnotnull("count")).drop("count"))
 
 
-def leader_pairs(members: DataFrame, store: Store) -> DataFrame:
+def leader_pairs(members: DataFrame, store: Store, join: Join = lookup) -> DataFrame:
     """Pair each bucket's member of highest rank (struct ``left``) with every other (``right``)."""
     member = _member(members)
     leaders = store(members.groupBy("bucket").agg(F.max(member).alias("left"), F.count("*").alias("count")))
-    pairs = lookup(members.select("bucket", "node", member.alias("right")), leaders, "bucket", key_counts=leaders)
+    pairs = join(members.select("bucket", "node", member.alias("right")), leaders, "bucket", key_counts=leaders)
     return pairs.where(F.col("left.node") != F.col("right.node")).select("left", "right")
 
 
-def unsettled_members(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+def unsettled_members(members: DataFrame, components: DataFrame, store: Store, join: Join = lookup) -> DataFrame:
     """The members of buckets that span several components, prepared for ``crossing_pairs``."""
     labelled = with_component(members, components, "node")
     buckets = (
@@ -47,7 +52,7 @@ def unsettled_members(members: DataFrame, components: DataFrame, store: Store) -
         )
     )
     buckets = store(buckets.where(F.col("strays") > 0))
-    return store(lookup(labelled, buckets, "bucket", key_counts=buckets).where(F.isnotnull("count")))
+    return store(join(labelled, buckets, "bucket", key_counts=buckets).where(F.isnotnull("count")))
 
 
 def crossing_pairs(unsettled: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from payrisk.llm.buckets import crossing_pairs, leader_pairs, shared_entries, un
 from payrisk.llm.components import connected_components, with_component
 from payrisk.llm.counting import count_buckets
 from payrisk.llm.rows import one_row_per_id, text_or_empty
-from payrisk.operators.joins import lookup, matching
+from payrisk.operators.joins import lookup, matching, salted_lookup
 from payrisk.runtime import Store, broadcast_value, scratch_tables, spread, store_rows
 
 # Long documents share a rare n-gram by chance. Their prefixes grow by one n-gram, and must share one more, per so many.
@@ -69,8 +69,8 @@ def group_similar(docs: DataFrame, similarity: GramSimilarity = GramSimilarity()
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _FragmentJoin(docs, similarity, store)
-        components = connected_components(join.links(leader_pairs(join.members, store)), store)
-        rest = crossing_pairs(unsettled_members(join.members, components, store))
+        components = connected_components(join.links(leader_pairs(join.members, store, salted_lookup)), store)
+        rest = crossing_pairs(unsettled_members(join.members, components, store, salted_lookup))
         components = connected_components(store(join.links(rest)), store, components)
         labelled = with_component(join.sets.drop("prefix"), components, "class_id", "component_id")
         return store_rows(labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id"))
@@ -91,7 +91,7 @@ def similar_pairs(docs: DataFrame, similarity: GramSimilarity = GramSimilarity()
     with scratch_tables(docs.sparkSession) as store:
         join = _FragmentJoin(docs, similarity, store)
         nothing_known = join.members.select("node", F.col("node").alias("component")).limit(0)
-        links = join.links(crossing_pairs(unsettled_members(join.members, nothing_known, store)))
+        links = join.links(crossing_pairs(unsettled_members(join.members, nothing_known, store, salted_lookup)))
         return store_rows(links), store_rows(join.sets.select("doc_id", "class_id"))
 
 
@@ -158,7 +158,7 @@ class _FragmentJoin:
         firsts = self.sets.where(F.col("doc_id") == F.col("class_id"))
         entries = firsts.select(F.col("doc_id").alias("node"), "size", F.posexplode("prefix").alias("rank", "bucket"))
         # The fewer rarer n-grams a document has, the likelier it is the original of the others, so it leads.
-        self.members = shared_entries(entries.withColumn("rank", -F.col("rank")), store)
+        self.members = shared_entries(entries.withColumn("rank", -F.col("rank")), store, salted_lookup)
 
     def links(self, meetings: DataFrame) -> DataFrame:
         """``left``, ``right`` and ``jaccard`` of the similar pairs, given one row per pair and shared prefix n-gram."""
@@ -168,7 +168,7 @@ class _FragmentJoin:
         parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(self.similarity.fragments - 1))))
         for side in ("right", "left"):
             own = segments.toDF(side, "fragment", f"{side}_grams")
-            parts = lookup(parts, own, side, "fragment", key_counts=pairs.groupBy(side).count())
+            parts = salted_lookup(parts, own, side, "fragment", key_counts=pairs.groupBy(side).count())
         partial_overlap = F.array_size(F.array_intersect("left_grams", "right_grams"))
         summed = parts.groupBy("left", "right", "sizes", "needed").agg(F.sum(partial_overlap).alias("overlap"))
         jaccard = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
