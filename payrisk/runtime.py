@@ -34,7 +34,12 @@ SESSION_DEFAULTS = {
 }
 Store = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Shuffle files go when their action ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of long texts is held several times over on its way into a Python task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
+}
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _shipping = threading.Lock()
 _contexts_with_library = weakref.WeakSet()
@@ -87,20 +92,22 @@ def _store_in(folder: object, df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free each action's shuffle files as it ends, not at some later garbage collection. For stored results."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal_actions(spark: SparkSession) -> Iterator[None]:
+    """Spare disk and memory in a block whose actions store their results."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a ``store_rows`` for intermediate results, whose tables and shuffle files do not outlast the block."""
-    with releasing_shuffles(spark), FilePath(spark, shared_folder(spark)).scratch_folder() as folder:
+    with frugal_actions(spark), FilePath(spark, shared_folder(spark)).scratch_folder() as folder:
         yield partial(_store_in, folder)
 
 
