@@ -28,7 +28,7 @@ from payrisk.llm.counting import count_buckets
 from payrisk.llm.elias_fano import Arrays, EliasFano, TrieLevel, nested
 from payrisk.llm.packets import BUFFERED_ROWS, PACKETS, buffered, pack, stacked, sum_by, total_by, unpack
 from payrisk.llm.rows import one_row_per_id, text_or_empty
-from payrisk.runtime import broadcast_value, releasing_shuffles, shuffle_partitions, spread
+from payrisk.runtime import broadcast_value, frugal_actions, shuffle_partitions, spread
 from payrisk.sources.files import FilePath
 
 # Three class ids fit one 64-bit key. Id 0, the class of the word 0, marks the start and the end of a text.
@@ -78,7 +78,7 @@ def fit_language_model(
             _write_arrays(uri, f"shard-{shard}", arrays)
             yield pa.record_batch({"words": [own_words]})
 
-    with releasing_shuffles(spark):
+    with frugal_actions(spark):
         packets = _packets(texts, classes, _trigram_counts).repartition("target").sortWithinPartitions("target")
         distinct = packets.mapInArrow(build, "words bigint").agg(F.sum("words")).collect()[0][0]
     model = LanguageModel(uri, shard_tokens, int(counts.sum()), distinct or 0)

@@ -23,7 +23,7 @@ from payrisk.llm.packing_plan import Run, plan_sequences
 from payrisk.llm.rows import one_row_per_id, text_or_empty
 from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import with_rank
-from payrisk.runtime import broadcast_value, collect_bounded, local_table, spread, store_rows
+from payrisk.runtime import broadcast_value, collect_bounded, frugal_actions, local_table, spread, store_rows
 
 CAPACITY = 2048
 _ID = np.dtype("<u4")
@@ -115,7 +115,8 @@ def pack_pieces(
     columns pass through. Only the histogram of lengths is collected; see ``plan_sequences`` for the method and its
     two parameters. Pieces of equal length take their places in order of id. No pieces give no rows.
     """
-    pieces = store_rows(pieces.drop("sequence_id", "offset"))
+    with frugal_actions(pieces.sparkSession):
+        pieces = store_rows(pieces.drop("sequence_id", "offset"))
     histogram = dict(collect_bounded(pieces.groupBy("length").count(), capacity, "distinct piece lengths"))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must hold between 1 and {capacity} tokens")
