@@ -9,10 +9,10 @@ so a word of any length is encoded by halves.
 from __future__ import annotations
 
 import base64
-import sys
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +33,7 @@ _split = regex.compile(SPLIT_PATTERN).findall
 _LEAF_BYTES = 8
 _LEAF_TOKENS = 1 << 16
 _REMEMBERED_MERGES = 1 << 17
-_NO_RANK = sys.maxsize
+_BLOCK_BYTES = 64
 
 Tokens = tuple[bytes, ...]
 
@@ -76,6 +76,8 @@ class BytePairCodec:
         if len(piece) <= _LEAF_BYTES:
             return self._merged(piece)
         middle = len(piece) // 2
+        # Long runs of one character merge in powers of two. Cutting them at a whole block keeps their seams short.
+        middle = middle // _BLOCK_BYTES * _BLOCK_BYTES or middle
         return self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -85,7 +87,8 @@ class BytePairCodec:
         back = ahead = 1
         while True:
             window = left[-back:] + right[:ahead]
-            merged = self._merged(b"".join(window))
+            text = b"".join(window)
+            merged = self._merged(text) if len(text) <= _BLOCK_BYTES else self._merge(text)
             left_stable = back >= len(left) or merged[0] == window[0]
             right_stable = ahead >= len(right) or merged[-1] == window[-1]
             if left_stable and right_stable:
@@ -94,18 +97,21 @@ class BytePairCodec:
 
     def _merge(self, piece: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: always merge the pair of lowest rank, the leftmost among equals."""
-        rank = self.ranks.get
-        parts = [piece[at : at + 1] for at in range(len(piece))]
-        pairs = [rank(piece[at : at + 2], _NO_RANK) for at in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) != _NO_RANK:
-            at = pairs.index(lowest)
-            del pairs[at]
-            parts[at] += parts.pop(at + 1)
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], _NO_RANK)
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], _NO_RANK)
-        return tuple(parts)
+        rank, size = self.ranks.get, len(piece)
+        # Where the token that starts at a byte ends (0 once it is merged away), and the reverse.
+        ends, starts = list(range(1, size + 1)), list(range(-1, size))
+        pairs = [(found, at, at + 2) for at in range(size - 1) if (found := rank(piece[at : at + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, start, end = heappop(pairs)
+            if not 0 < (middle := ends[start]) < size or ends[middle] != end:
+                continue
+            ends[start], ends[middle], starts[end] = end, 0, start
+            if start and (found := rank(piece[starts[start] : end])) is not None:
+                heappush(pairs, (found, starts[start], end))
+            if end < size and (found := rank(piece[start : ends[end]])) is not None:
+                heappush(pairs, (found, start, ends[end]))
+        return tuple([piece[start:end] for start, end in enumerate(ends) if end])
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         ids = array("i")
@@ -123,7 +129,7 @@ class BytePairCodec:
         return pa.concat_arrays([self._spell(ids[:middle]), self._spell(ids[middle:])])
 
     @cached_property
-    def _merged(self):
+    def _merged(self) -> Callable[[bytes], Tokens]:
         return lru_cache(_REMEMBERED_MERGES)(self._merge)
 
     @cached_property

@@ -3,20 +3,18 @@
 A log has one row per event: ``conv_id``; the ``turn`` and ``message_id`` of the message that it concerns; ``seq``, its
 place among that message's events; the kind of ``event``; a ``role``; and a ``text``.
 
-============== ==================================================================
-``message``    starts the message with this text
-``delta``      appends a streamed piece
-``edit``       replaces the text
-``regenerate`` discards the answer so far; this text and later deltas replace it
-``delete``     removes the message, until one of the three above but ``delta`` comes
-============== ==================================================================
+- ``message`` starts the message with this text.
+- ``delta`` appends a streamed piece.
+- ``edit`` replaces the text.
+- ``regenerate`` discards the answer so far; this text and later deltas replace it.
+- ``delete`` removes the message, unless it is started, edited or regenerated again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby, islice
@@ -173,7 +171,7 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
     return _map_rows(parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part")), digest, _DIGESTS)
 
 
-def _map_rows(rows: DataFrame, function, columns: str) -> DataFrame:
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], columns: str) -> DataFrame:
     """Stream each partition through a generator of tuples, in small Arrow batches."""
     ship_library(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))

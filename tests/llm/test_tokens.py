@@ -24,7 +24,7 @@ FRAGMENTS = [*"    \n\t\r\x1c\x85  　'.,!-19éßж中😀", "the", "ing", "'
 def awkward_texts(count: int) -> list[str]:
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(count)]
-    return [*texts, "a" * 3001, " " * 999 + "x", "=" * 1500, prose(draw, 900).replace(" ", "")]
+    return [*texts, "a" * 30_001, "abc" * 3000, " " * 999 + "x", "=" * 1500, prose(draw, 900).replace(" ", "")]
 
 
 @pytest.fixture(scope="module")
