@@ -24,10 +24,14 @@ TILE_MEMBERS = 1024
 Join = Callable[..., DataFrame]
 
 
-def shared_entries(entries: DataFrame, store: Store, join: Join = lookup) -> DataFrame:
-    """The entries that are not alone in their bucket."""
-    sizes = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return store(join(entries, sizes, "bucket", key_counts=sizes).where(F.isnotnull("count")).drop("count"))
+def shared_entries(
+    entries: DataFrame, store: Store, join: Join = lookup, keep: Column | None = None, **measures: Column
+) -> DataFrame:
+    """The entries that are not alone in their bucket. ``keep`` may ask more of them, using aggregate ``measures``."""
+    named = (measure.alias(name) for name, measure in measures.items())
+    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("count"), *named).where(F.col("count") > 1))
+    found = join(entries, shared, "bucket", key_counts=shared).where(F.isnotnull("count"))
+    return store((found if keep is None else found.where(keep)).select(*entries.columns))
 
 
 def leader_pairs(members: DataFrame, store: Store, join: Join = lookup) -> DataFrame:

@@ -158,7 +158,11 @@ class _FragmentJoin:
         firsts = self.sets.where(F.col("doc_id") == F.col("class_id"))
         entries = firsts.select(F.col("doc_id").alias("node"), "size", F.posexplode("prefix").alias("rank", "bucket"))
         # The fewer rarer n-grams a document has, the likelier it is the original of the others, so it leads.
-        self.members = shared_entries(entries.withColumn("rank", -F.col("rank")), store, salted_lookup)
+        entries = entries.withColumn("rank", -F.col("rank"))
+        # An n-gram that comes too late even for its smallest holder is of no use. This rids a crowd of near copies of
+        # those that just miss the threshold, which would otherwise each meet the whole crowd.
+        is_early = F.expr(f"size + rank >= {self._needed_sql('size + smallest')} - size DIV {_GRAMS_PER_EXTRA_MATCH}")
+        self.members = shared_entries(entries, store, salted_lookup, is_early, smallest=F.min("size"))
 
     def links(self, meetings: DataFrame) -> DataFrame:
         """``left``, ``right`` and ``jaccard`` of the similar pairs, given one row per pair and shared prefix n-gram."""
@@ -180,12 +184,11 @@ class _FragmentJoin:
         If two sets overlap in ``needed`` n-grams, then both have at least ``needed - extra`` left from each of their
         first ``extra + 1`` common ones onwards.
         """
-        above, below = self.similarity.ratio.as_integer_ratio()
         pairs = meetings.selectExpr(
             "least(left.node, right.node) AS left",
             "greatest(left.node, right.node) AS right",
             "left.size + right.size AS sizes",
-            f"((left.size + right.size) * {above} + {above + below - 1}) DIV {above + below} AS needed",
+            f"{self._needed_sql('left.size + right.size')} AS needed",
             f"least(left.size, right.size) DIV {_GRAMS_PER_EXTRA_MATCH} AS extra",
             "least(left.size + left.rank, right.size + right.rank) AS remaining",
         )
@@ -193,6 +196,11 @@ class _FragmentJoin:
         counted = early.groupBy("left", "right", "sizes", "needed", "extra").count()
         return counted.where(F.col("count") > F.col("extra")).drop("count", "extra")
 
+    def _needed_sql(self, sizes: str) -> str:
+        """The least overlap with which two sets of these summed sizes reach the threshold, in integers."""
+        above, below = self.similarity.ratio.as_integer_ratio()
+        return f"(({sizes}) * {above} + {above + below - 1}) DIV {above + below}"
+
     def _rows_of(self, docs: DataFrame, describe: Callable[..., Iterator[tuple]], columns: str) -> DataFrame:
         """The rows that ``describe`` makes of each document's sorted set, after its ``doc_id``."""
         order, schema = self.order, StructType.fromDDL(f"doc_id bigint, {columns}")
