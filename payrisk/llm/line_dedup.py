@@ -6,7 +6,9 @@ exact Jaccard similarity, the verified links are united, and the first line of e
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ from payrisk.functions.numeric import add_up
 from payrisk.llm.buckets import crossing_pairs, leader_pairs, shared_entries, unsettled_members
 from payrisk.llm.components import connected_components, with_component
 from payrisk.llm.rows import WHITESPACE, one_row_per_id
-from payrisk.operators.joins import lookup, matching, unused_name
+from payrisk.operators.joins import lookup, matching, salted_lookup, unused_name
 from payrisk.runtime import Store, scratch_tables, spread, store_rows
 
-# Lines are held as UTF-32, where any character is reached in constant time.
-_CHAR_BYTES = 4
+# A fixed-width encoding reaches any character in constant time. Verification uses UTF-32. Signatures use UTF-16, which
+# halves the bytes to hash and only makes the shingles around a character such as an emoji shorter.
+_CHAR_BYTES, _UNIT_BYTES = 4, 2
 # One generated row hashes this many shingles, which share the cost of updating the aggregate.
 _SHINGLES_PER_ROW = 16
 _SKETCH_WORDS = 16
@@ -82,7 +85,8 @@ def _duplicate_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
         leader_links = _similar(leader_pairs(members, store), texts, similarity, store)
         components = connected_components(leader_links, store)
-        unsettled = unsettled_members(members, components, store)
+        # In a bucket of two, the leader has met the only other member already.
+        unsettled = unsettled_members(members, components, store).where(F.col("count") > 2)
         sketches = store(_sketches(matching(texts, unsettled, "node"), similarity))
         rest = crossing_pairs(lookup(unsettled, sketches, "node")).where(_sketches_allow(similarity))
         components = connected_components(store(_similar(rest, texts, similarity, store)), store, components)
@@ -92,16 +96,20 @@ def _duplicate_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, identified by the 128 bits of ``key`` and ``check``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where(F.col("line") != "")
+    line = F.col("line")
+    # Trimming a set of characters walks the whole line, so it is left to the few lines that need it.
+    is_padded = reduce(operator.or_, (line.startswith(space) | line.endswith(space) for space in WHITESPACE))
+    trimmed = lines.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(WHITESPACE))).otherwise(line))
+    trimmed = trimmed.where(line != "")
     return trimmed.withColumns({"key": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per distinct line: a ``node`` number, its ``count``, its ``first_doc`` and the ``buckets`` of its bands."""
-    width, size = _CHAR_BYTES * similarity.shingle_chars, similarity.bands * similarity.band_rows
+    width, size = _UNIT_BYTES * similarity.shingle_chars, similarity.bands * similarity.band_rows
     names = [f"shingle{place}" for place in range(_SHINGLES_PER_ROW)]
     shingles = {
-        name: F.expr(f"hash(substring(chars, least(start + {_CHAR_BYTES * place}, last), {width}))")
+        name: F.expr(f"hash(substring(chars, least(start + {_UNIT_BYTES * place}, last), {width}))")
         for place, name in enumerate(names)
     }
     # XOR with evenly spaced masks reorders the hashes, so each shingle is hashed only once.
@@ -109,9 +117,9 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in names)}))") for mask in masks]
     buckets = [F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands)]
     return (
-        lines.withColumn("chars", F.encode("line", "UTF-32"))
+        lines.withColumn("chars", F.encode("line", "UTF-16BE"))
         .withColumn("last", _last_start(F.col("chars"), width))
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))))
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), "last", F.lit(_UNIT_BYTES * _SHINGLES_PER_ROW))))
         .withColumns(shingles)
         .groupBy("key", "check")
         .agg(
@@ -153,7 +161,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, sto
     pairs = store(pairs.select(F.col("left.node").alias("left"), F.col("right.node").alias("right")).distinct())
     joined = pairs
     for side in ("right", "left"):
-        joined = lookup(joined, texts.toDF(side, f"{side}_line"), side, key_counts=pairs.groupBy(side).count())
+        joined = salted_lookup(joined, texts.toDF(side, f"{side}_line"), side, key_counts=pairs.groupBy(side).count())
 
     def jaccard(sets: Column) -> Column:
         union = F.size(F.array_union(sets[0], sets[1]))
