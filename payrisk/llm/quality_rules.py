@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.binding import given
 from payrisk.functions.literals import array_literal
 from payrisk.llm.rows import WHITESPACE, text_or_empty, with_fields
+from payrisk.operators.columns import computed_once
 from payrisk.runtime import spread
 
 MIN_WORDS = 10
@@ -32,8 +33,10 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 16384, smo
         spread(docs).select(F.lit(is_trusted).alias("trusted"), text_or_empty().alias("text"))
         for is_trusted, docs in enumerate([raw, trusted])
     ]
-    hashed = F.explode(_buckets(buckets))
-    seen = texts[0].unionByName(texts[1]).select(hashed.alias("bucket"), "trusted", (1 - F.col("trusted")).alias("raw"))
+    tokens = texts[0].unionByName(texts[1]).select("trusted", computed_once(_tokens()).alias("tokens"))
+    pairs = F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))).alias("token", "next")
+    hashed = F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets)))
+    seen = tokens.select("trusted", pairs).select(hashed.alias("bucket"), "trusted", F.expr("1 - trusted AS raw"))
     ones = raw.sparkSession.range(buckets, numPartitions=1).selectExpr("int(id) AS bucket", "0 AS trusted", "1 AS raw")
     counts = seen.unionByName(ones).groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
 
@@ -59,9 +62,12 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], threshold:
     """
     weights = array_literal(log_ratios, "double")
 
-    def mean_weight(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def mean_weight(tokens: Column) -> Column:
+        def add(so_far: Column, at: Column) -> Column:
+            single, pair = _buckets(tokens[at], F.get(tokens, at + 1), len(log_ratios))
+            return so_far + weights[single] + weights[pair]
+
+        return F.aggregate(_starts(tokens, 1), F.lit(0.0), add) / F.greatest(2 * F.size(tokens), F.lit(1))
 
     def measures(words: Column) -> Column:
         lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
@@ -72,7 +78,7 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], threshold:
             given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             _repeat_words(words),
         ]
-        log_ratio = given(_buckets(len(log_ratios)), mean_weight).alias("log_ratio")
+        log_ratio = given(_tokens(), mean_weight).alias("log_ratio")
         return F.struct(*(count.cast("long").alias(name) for name, count in zip(_COUNTS, counts)), log_ratio)
 
     measured = with_fields(spread(docs), given(_words(), measures), *_COUNTS, "log_ratio")
@@ -90,31 +96,37 @@ def _starts(items: Column, width: int) -> Column:
     return F.when(F.size(items) >= width, F.sequence(F.lit(0), F.size(items) - width)).otherwise(F.array())
 
 
-def _buckets(buckets: int) -> Column:
-    def hashed(tokens: Column) -> Column:
-        singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))
-        pairs = F.transform(_starts(tokens, 2), lambda at: F.pmod(F.hash(tokens[at], tokens[at + 1]), F.lit(buckets)))
-        return F.concat(singles, pairs)
+def _tokens() -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text_or_empty(), r"[\p{Punct}\x09-\x0D]+", " $0 "), " "), "")
+
 
-    spaced = F.regexp_replace(text_or_empty(), r"[\p{Punct}\x09-\x0D]+", " $0 ")
-    return given(F.array_remove(F.split(spaced, " "), ""), hashed)
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a token and of its pair with the following one, which is null at the end of a text."""
+    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([token], [token, F.coalesce(following, F.lit(" "))])]
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so the work is n log n in the words. Most texts need no sort."""
+    """Sorting brings equal windows together, so the work is n log n in the words.
 
-    def covered(ordered: Column) -> Column:
-        equal = F.filter(_starts(ordered, 2), lambda at: ordered[at]["window"] == ordered[at + 1]["window"])
-        starts = F.flatten(F.transform(equal, lambda at: F.array(ordered[at]["start"], ordered[at + 1]["start"])))
-        places = F.transform(F.array_distinct(starts), lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    What is sorted is one number per window: its hash, rounded down to a multiple of the word count, plus its start.
+    Neighbours with the same rounded hash are then compared word by word.
+    """
+    size = F.size(words)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, given(F.sort_array(placed), covered)).otherwise(0)
+    def window(start: Column) -> Column:
+        return F.slice(words, start + 1, _WINDOW_WORDS)
 
-    def window(at: Column) -> Column:
-        return F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW_WORDS)))
+    def start_of(key: Column) -> Column:
+        return (key % size).cast("int")
+
+    def key_of(start: Column) -> Column:
+        return F.call_function("div", F.shiftrightunsigned(F.xxhash64(window(start)), 2), size) * size + start
+
+    def covered(keys: Column) -> Column:
+        close = F.filter(_starts(keys, 2), lambda at: keys[at + 1] - keys[at] < size)
+        pairs = F.transform(close, lambda at: F.array(start_of(keys[at]), start_of(keys[at + 1])))
+        starts = F.flatten(F.filter(pairs, lambda pair: window(pair[0]) == window(pair[1])))
+        places = F.transform(F.array_distinct(starts), lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+        return F.size(F.array_distinct(F.flatten(places)))
 
-    return given(F.transform(_starts(words, _WINDOW_WORDS), window), count)
+    return given(F.sort_array(F.transform(_starts(words, _WINDOW_WORDS), key_of)), covered)

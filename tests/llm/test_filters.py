@@ -1,5 +1,6 @@
 """Quality and toxicity, by held-out accuracy and worked examples. Junk and insults here are made up for the tests."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -95,9 +96,9 @@ class TestRules:
 
     def test_ratios_of_a_worked_example_and_without_trusted_text(self, spark):
         raw = documents(spark, ["good", "good", "bad", None])
-        # With one added to each of 1,000 buckets, "good" has 3 of 1,003 raw counts and both trusted ones.
+        # With one added to each of 1,000 buckets, "good" has 3 of 1,006 raw counts and 2 of 4 trusted ones.
         ratios = fit_log_ratios(raw, raw.limit(2), buckets=1000, smoothing=0.001)
-        assert sorted(set(ratios)) == pytest.approx([-1.098612, 5.408168], abs=1e-6)
+        assert sorted(set(ratios)) == pytest.approx([math.log(1 / 5), math.log((2 * 1006 / 3 + 1) / 5)], abs=1e-6)
         assert set(fit_log_ratios(raw, raw.limit(0))) == {0}
 
 
