@@ -12,18 +12,18 @@ from payrisk.llm.batches import text_slices
 from payrisk.llm.rows import text_or_empty
 from payrisk.runtime import ship_library
 
-_STRIPES = 64
+STRIPES = 64
 _SCHEMA = "stripe bigint, counts binary"
 
 
-def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
-    """How often ``buckets_of`` gives each number below ``size``, over all texts.
+def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """How often ``buckets_of`` gives each number below ``size``, over all texts, as ``STRIPES`` consecutive arrays.
 
-    Each task fills a table of its own. The tables are added in stripes on the executors, so only their sum is
-    collected.
+    Each task fills a table of its own. The tables are added in stripes on the executors, so only their compressed sum
+    is collected. ``size`` is a multiple of ``STRIPES``.
     """
     ship_library(docs.sparkSession)
-    width = -(-size // _STRIPES)
+    width = size // STRIPES
 
     def packed(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for stripe, counts in stripes.items():
@@ -35,11 +35,11 @@ def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
             yield stripe, np.frombuffer(pa.decompress(counts.as_buffer(), 8 * width, "zstd"), np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(_STRIPES * width, np.int64)
+        table = np.zeros(STRIPES * width, np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 np.add.at(table, buckets_of(batch["text"][part]), 1)
-        yield from packed(dict(enumerate(table.reshape(_STRIPES, width))))
+        yield from packed(dict(enumerate(table.reshape(STRIPES, width))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -49,7 +49,6 @@ def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
         yield from packed(sums)
 
     partial_tables = docs.select(text_or_empty().alias("text")).mapInArrow(count, _SCHEMA)
-    total = np.zeros((_STRIPES, width), np.int64)
-    for stripe, counts in unpacked(partial_tables.repartition("stripe").mapInArrow(add, _SCHEMA).toArrow()):
-        total[stripe] = counts
-    return total.ravel()[:size]
+    sums = partial_tables.repartition("stripe").mapInArrow(add, _SCHEMA).toArrow()
+    for stripe in range(STRIPES):
+        yield dict(unpacked(sums.filter(sums["stripe"].to_numpy() == stripe))).get(stripe, np.zeros(width, np.int64))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from payrisk.llm.batches import hash_words, mix, places_in_runs, split_words, text_slices
 from payrisk.llm.buckets import crossing_pairs, leader_pairs, shared_entries, unsettled_members
 from payrisk.llm.components import connected_components, with_component
-from payrisk.llm.counting import count_buckets
+from payrisk.llm.counting import STRIPES, count_buckets
 from payrisk.llm.rows import one_row_per_id, text_or_empty
 from payrisk.operators.joins import lookup, matching, salted_lookup
 from payrisk.runtime import Store, broadcast_value, scratch_tables, spread, store_rows
@@ -51,6 +51,8 @@ class GramSimilarity:
     def __post_init__(self):
         if self.words < 1 or not 0.01 <= self.threshold <= 1:
             raise ValueError("An n-gram needs at least one word, and the threshold must lie between 0.01 and 1")
+        if not 8 <= self.counter_bits <= 28:
+            raise ValueError("The counters must number between 2^8 and 2^28")
 
     @cached_property
     def ratio(self) -> Fraction:
@@ -114,13 +116,16 @@ class _GlobalOrder:
     def __init__(self, docs: DataFrame, similarity: GramSimilarity):
         self.similarity = similarity
         shift = self.shift = 64 - similarity.counter_bits
-        counts = count_buckets(docs, lambda texts: _grams(texts, similarity.words)[0] >> shift, 1 << (64 - shift))
-        by_frequency = np.argsort(counts, kind="stable")
-        self.places = np.empty(len(counts), np.uint32)
-        self.places[by_frequency] = np.arange(len(counts), dtype=np.uint32)
-        counts.sort()
-        shares = np.arange(1, similarity.fragments) * counts.sum() // similarity.fragments
-        self.pivots = np.searchsorted(np.cumsum(counts, out=counts), shares).astype(np.uint64) << shift
+        self.places = np.empty(1 << similarity.counter_bits, np.uint32)
+        stripes = count_buckets(docs, lambda texts: _grams(texts, similarity.words)[0] >> shift, len(self.places))
+        # Every stripe is a fair sample of the counters, so they are ranked one at a time and their ranks interleaved.
+        weights = np.zeros(len(self.places) // STRIPES, np.int64)
+        for stripe, counts in enumerate(stripes):
+            by_frequency = np.argsort(counts, kind="stable")
+            self.places.reshape(STRIPES, -1)[stripe, by_frequency] = np.arange(stripe, len(self.places), STRIPES)
+            weights += counts[by_frequency]
+        shares = np.arange(1, similarity.fragments) * weights.sum() // similarity.fragments
+        self.pivots = (STRIPES * np.searchsorted(np.cumsum(weights), shares)).astype(np.uint64) << shift
 
     def sorted_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         grams, counts = _grams(texts, self.similarity.words)

@@ -68,7 +68,7 @@ def fit_language_model(
     """
     spark, path = docs.sparkSession, FilePath(docs.sparkSession, folder).require_new()
     texts, uri = spread(docs.select(text_or_empty().alias("text"))), path.uri
-    counts = count_buckets(texts, lambda batch: _class_of(_tokens(batch)[0]), 1 << _ID_BITS)
+    counts = np.concatenate(list(count_buckets(texts, lambda batch: _class_of(_tokens(batch)[0]), 1 << _ID_BITS)))
     _write_arrays(uri, "classes", {"counts": counts})
     classes = broadcast_value(spark, _Classes(counts, shard_tokens))
 

@@ -92,13 +92,20 @@ def fit_quality_classifier(
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = first_per_group(texts, ["doc_id"], F.desc("text")).groupBy("text")
     sample = sample.agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
-    sample = sample.select("doc_id", "label", vectors_of("text").alias("terms")).toArrow().sort_by("doc_id")
+    matrix, marks = _collected(sample.select("doc_id", "label", vectors_of("text").alias("terms")))
 
-    matrix = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
     _, eigenvectors = np.linalg.eigh(matrix.T @ matrix)
     axes = eigenvectors[:, ::-1][:, : min(dimensions, len(matrix))]
     examples = _unit_rows((matrix @ axes).astype(np.float64))
-    return NeighbourClassifier(axes.astype(np.float64), examples, sample["label"].to_numpy(), neighbours)
+    return NeighbourClassifier(axes.astype(np.float64), examples, marks, neighbours)
+
+
+def _collected(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The bounded sample's term vectors and labels in order of id. The vectors are copied only once."""
+    table = sample.toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    matrix = np.array([table["terms"][row].values.to_numpy() for row in order.tolist()], np.float32)
+    return matrix.reshape(-1, _TERMS), table["label"].to_numpy()[order]
 
 
 def score_quality(docs: DataFrame, model: NeighbourClassifier, cutoff: float = 0.7) -> DataFrame:
