@@ -23,21 +23,18 @@ _WINDOW_WORDS = 5
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 16384, smoothing: float = 2.0) -> list[float]:
-    """Per bucket, ln(p_trusted / p_raw), counted over every text of both tables.
+def fit_log_ratios(docs: DataFrame, is_trusted: Column, buckets: int = 16384, smoothing: float = 2.0) -> list[float]:
+    """Per bucket, ln(p_trusted / p_raw), counted in one pass over every text. ``buckets`` is a power of two.
 
-    The raw counts are smoothed by adding one. The trusted ones get ``smoothing`` n-grams per bucket, dealt out as in
-    the raw corpus. So scant trusted text gives ratios near 0, and none gives exactly 0.
+    The raw corpus is all of ``docs``, and its counts are smoothed by adding one. The trusted ones get ``smoothing``
+    n-grams per bucket, dealt out as in the raw corpus. So scant trusted text gives ratios near 0, and none exactly 0.
     """
-    texts = [
-        spread(docs).select(F.lit(is_trusted).alias("trusted"), text_or_empty().alias("text"))
-        for is_trusted, docs in enumerate([raw, trusted])
-    ]
-    tokens = texts[0].unionByName(texts[1]).select("trusted", computed_once(_tokens()).alias("tokens"))
-    pairs = F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))).alias("token", "next")
+    trusted = F.when(is_trusted, 1).otherwise(0).alias("trusted")
+    tokens = spread(docs).select(trusted, computed_once(_tokens()).alias("tokens"))
+    pairs = F.inline(F.arrays_zip("tokens", _following(F.col("tokens")))).alias("token", "next")
     hashed = F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets)))
-    seen = tokens.select("trusted", pairs).select(hashed.alias("bucket"), "trusted", F.expr("1 - trusted AS raw"))
-    ones = raw.sparkSession.range(buckets, numPartitions=1).selectExpr("int(id) AS bucket", "0 AS trusted", "1 AS raw")
+    seen = tokens.select("trusted", pairs).select(hashed.alias("bucket"), "trusted", F.lit(1).alias("raw"))
+    ones = docs.sparkSession.range(buckets, numPartitions=1).selectExpr("int(id) AS bucket", "0 AS trusted", "1 AS raw")
     counts = seen.unionByName(ones).groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
 
     # One row per bucket is left, however large the corpus.
@@ -62,12 +59,13 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], threshold:
     """
     weights = array_literal(log_ratios, "double")
 
-    def mean_weight(tokens: Column) -> Column:
-        def add(so_far: Column, at: Column) -> Column:
-            single, pair = _buckets(tokens[at], F.get(tokens, at + 1), len(log_ratios))
-            return so_far + weights[single] + weights[pair]
+    def weight(token: Column, following: Column) -> Column:
+        single, pair = _buckets(token, following, len(log_ratios))
+        return weights[single] + weights[pair]
 
-        return F.aggregate(_starts(tokens, 1), F.lit(0.0), add) / F.greatest(2 * F.size(tokens), F.lit(1))
+    def mean_weight(tokens: Column) -> Column:
+        total = F.aggregate(F.zip_with(tokens, _following(tokens), weight), F.lit(0.0), lambda so_far, x: so_far + x)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
     def measures(words: Column) -> Column:
         lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
@@ -100,33 +98,41 @@ def _tokens() -> Column:
     return F.array_remove(F.split(F.regexp_replace(text_or_empty(), r"[\p{Punct}\x09-\x0D]+", " $0 "), " "), "")
 
 
+def _following(tokens: Column) -> Column:
+    """The token after each token. A space, which is none, follows the last."""
+    return F.slice(F.concat(tokens, F.array(F.lit(" "))), 2, F.size(tokens))
+
+
 def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of its pair with the following one, which is null at the end of a text."""
-    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([token], [token, F.coalesce(following, F.lit(" "))])]
+    if buckets.bit_count() != 1:
+        raise ValueError(f"The number of buckets must be a power of two, not {buckets}")
+    return [F.hash(*gram).bitwiseAND(buckets - 1) for gram in ([token], [token, following])]
 
 
 def _repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together, so the work is n log n in the words.
 
-    What is sorted is one number per window: its hash, rounded down to a multiple of the word count, plus its start.
-    Neighbours with the same rounded hash are then compared word by word.
+    What is sorted is one number per window: its hash, with its start in as many low bits as that needs. Neighbours
+    with the same high bits are then compared word by word.
     """
-    size = F.size(words)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, _WINDOW_WORDS)
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _WINDOW_WORDS))]
+
+    def count(high_bits: Column) -> Column:
+        def key_of(start: Column) -> Column:
+            return F.xxhash64(*window(start)).bitwiseAND(high_bits).bitwiseOR(start)
 
-    def start_of(key: Column) -> Column:
-        return (key % size).cast("int")
+        def starts_if_equal(key: Column, following: Column) -> Column:
+            first, second = (one.bitwiseAND(F.bitwise_not(high_bits)).cast("int") for one in (key, following))
+            is_close = key.bitwiseXOR(following).bitwiseAND(high_bits) == 0
+            return F.when(is_close & (F.array(*window(first)) == F.array(*window(second))), F.array(first, second))
 
-    def key_of(start: Column) -> Column:
-        return F.call_function("div", F.shiftrightunsigned(F.xxhash64(window(start)), 2), size) * size + start
+        def covered(keys: Column) -> Column:
+            starts = F.flatten(F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), starts_if_equal)))
+            places = F.transform(F.array_distinct(starts), lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+            return F.size(F.array_distinct(F.flatten(places)))
 
-    def covered(keys: Column) -> Column:
-        close = F.filter(_starts(keys, 2), lambda at: keys[at + 1] - keys[at] < size)
-        pairs = F.transform(close, lambda at: F.array(start_of(keys[at]), start_of(keys[at + 1])))
-        starts = F.flatten(F.filter(pairs, lambda pair: window(pair[0]) == window(pair[1])))
-        places = F.transform(F.array_distinct(starts), lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return given(F.sort_array(F.transform(_starts(words, _WINDOW_WORDS), key_of)), covered)
 
-    return given(F.sort_array(F.transform(_starts(words, _WINDOW_WORDS), key_of)), covered)
+    return given(F.call_function("shiftleft", F.lit(-1).cast("long"), F.length(F.bin(F.size(words)))), count)

@@ -22,8 +22,8 @@ from payrisk.llm.packing import DocumentTokenizer, cut_pieces, pack_pieces
 from payrisk.llm.quality_classifier import fit_quality_classifier, score_quality
 from payrisk.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from payrisk.llm.toxicity import fit_toxicity_model, score_toxicity
-from payrisk.operators.joins import matching
-from payrisk.runtime import new_workspace
+from payrisk.operators.joins import lookup
+from payrisk.runtime import new_workspace, store_rows
 from payrisk.sources.tables import table_path
 
 
@@ -50,8 +50,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def judge_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Apply the quality rules, trusting those of the documents that are labelled as good."""
-    trusted = matching(docs.select("doc_id", "text"), labels.where(F.col("quality") == 1), "doc_id")
-    return apply_quality_rules(docs, fit_log_ratios(docs, trusted))
+    good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("is_good")).distinct()
+    marked = lookup(docs.select("doc_id", "text"), store_rows(good), "doc_id")
+    return apply_quality_rules(docs, fit_log_ratios(marked, F.col("is_good")))
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -96,10 +96,10 @@ class TestRules:
 
     def test_ratios_of_a_worked_example_and_without_trusted_text(self, spark):
         raw = documents(spark, ["good", "good", "bad", None])
-        # With one added to each of 1,000 buckets, "good" has 3 of 1,006 raw counts and 2 of 4 trusted ones.
-        ratios = fit_log_ratios(raw, raw.limit(2), buckets=1000, smoothing=0.001)
-        assert sorted(set(ratios)) == pytest.approx([math.log(1 / 5), math.log((2 * 1006 / 3 + 1) / 5)], abs=1e-6)
-        assert set(fit_log_ratios(raw, raw.limit(0))) == {0}
+        # With one added to each of 1,024 buckets, "good" has 3 of 1,030 raw counts and 2 of 4 trusted ones.
+        ratios = fit_log_ratios(raw, F.col("doc_id") < 2, buckets=1024, smoothing=1 / 1024)
+        assert sorted(set(ratios)) == pytest.approx([math.log(1 / 5), math.log((2 * 1030 / 3 + 1) / 5)], abs=1e-6)
+        assert set(fit_log_ratios(raw, F.lit(False))) == {0}
 
 
 def edit_distance(first: str, second: str) -> int:
