@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-Distinct lines get MinHash signatures of their character shingles. Lines that agree on a whole band are compared by
-exact Jaccard similarity, the verified links are united, and the first line of each component stays.
+Distinct lines get one-permutation MinHash signatures of their character shingles. Lines that agree on a whole band are
+compared by exact Jaccard similarity, the verified links are united, and the first line of each component stays.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class LineSimilarity:
     """Lines are alike if their sets of ``shingle_chars``-character shingles reach the Jaccard ``threshold``.
 
     A pair of similarity s is compared with probability 1 − (1 − s^band_rows)^bands. By default that is 98.5 % at
-    0.8 and 99.98 % at 0.9. Longer bands, and more of them, mean fewer chance meetings in a larger corpus.
+    0.8 and 99.98 % at 0.9. Longer shingles or bands mean fewer chance meetings in a larger corpus.
     """
 
     threshold: float = 0.8
@@ -42,6 +42,10 @@ class LineSimilarity:
     bands: int = 8
     band_rows: int = 4
 
+    def __post_init__(self):
+        if self.bands * self.band_rows not in (2, 4, 8, 16, 32, 64):
+            raise ValueError("The bands together must have a power of two of rows, from 2 to 64")
+
 
 def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Return the documents without the lines of ``find_duplicate_lines``, and their number as ``n_removed_lines``.
@@ -94,7 +98,7 @@ def _duplicate_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, identified by the 128 bits of ``key`` and ``check``."""
+    """The lines that are not blank, identified by two hashes, ``key`` and ``check``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.col("line")
     # Trimming a set of characters walks the whole line, so it is left to the few lines that need it.
@@ -112,22 +116,35 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         name: F.expr(f"hash(substring(chars, least(start + {_UNIT_BYTES * place}, last), {width}))")
         for place, name in enumerate(names)
     }
-    # XOR with evenly spaced masks reorders the hashes, so each shingle is hashed only once.
-    masks = [number * 2**32 // size - 2**31 for number in range(size)]
-    minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in names)}))") for mask in masks]
-    buckets = [F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands)]
+    # Each shingle is hashed once, and the hash's leading bits deal it to one of the signature's bins. XOR with a bin's
+    # mask makes that bin's hashes the least. Bins that a row has no hash for are skipped.
+    bits = size.bit_length() - 1
+    masks = [(number << 32 - bits) - 2**31 for number in range(size)]
+    present = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {32 - bits}))" for name in names)
+    least = [", ".join(f"{name} ^ {mask}" for name in names) for mask in masks]
+    minima = [F.expr(f"min(if(present & 1L << {n} = 0, NULL, least({least[n]}))) ^ {masks[n]}") for n in range(size)]
+
+    def filled(number: int) -> Column:
+        """An empty bin borrows from the nearest that is not, so every value is a true minimum under some order."""
+        nearest = F.array_min(F.transform("minima", lambda value: value.bitwiseXOR(masks[number])))
+        return F.coalesce(F.col("minima")[number], nearest.bitwiseXOR(masks[number]))
+
+    bands = (range(band, size, similarity.bands) for band in range(similarity.bands))
     return (
         lines.withColumn("chars", F.encode("line", "UTF-16BE"))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("start", F.explode_outer(F.sequence(F.lit(1), "last", F.lit(_UNIT_BYTES * _SHINGLES_PER_ROW))))
         .withColumns(shingles)
+        .withColumn("present", F.expr(present))
         .groupBy("key", "check")
         .agg(
             F.count_if(F.col("start") == 1).alias("count"),
             F.min("doc_id").alias("first_doc"),
-            F.array(*buckets).alias("buckets"),
+            F.array(*minima).alias("minima"),
         )
+        .withColumn("buckets", F.array(*(F.xxhash64(F.lit(band[0]), *map(filled, band)) for band in bands)))
         .withColumn("node", F.monotonically_increasing_id())
+        .drop("minima")
     )
 
 
@@ -162,23 +179,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, sto
     joined = pairs
     for side in ("right", "left"):
         joined = salted_lookup(joined, texts.toDF(side, f"{side}_line"), side, key_counts=pairs.groupBy(side).count())
-
-    def jaccard(sets: Column) -> Column:
-        union = F.size(F.array_union(sets[0], sets[1]))
-        return given(union, lambda size: (F.size(sets[0]) + F.size(sets[1]) - size) / size)
-
-    both = F.array(_shingle_set("left_line", similarity), _shingle_set("right_line", similarity))
-    return joined.where(given(both, jaccard) >= similarity.threshold).select("left", "right")
+    sets = joined.withColumns({f"{side}_set": _shingle_set(f"{side}_line", similarity) for side in ("left", "right")})
+    sizes, either = F.size("left_set") + F.size("right_set"), F.size(F.array_union("left_set", "right_set"))
+    measured = sets.select("left", "right", F.inline_outer(F.array(F.struct(sizes, either))).alias("sizes", "either"))
+    return measured.where(F.expr("(sizes - either) / either") >= similarity.threshold).select("left", "right")
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per node, the ``size`` of its shingle set and a ``sketch`` in which each shingle flips one bit."""
-    flips = [
-        F.expr(f"bit_xor(if(pmod(shiftright(shingle, 6), {_SKETCH_WORDS}) = {word}, bit, 0L))")
-        for word in range(_SKETCH_WORDS)
-    ]
+    flips = [F.expr(f"bit_xor(if(word = {word}, bit, 0L))") for word in range(_SKETCH_WORDS)]
     return (
-        texts.select("node", F.explode_outer(_shingle_set("line", similarity)).alias("shingle"))
+        texts.select("node", _shingle_set("line", similarity).alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
+        .withColumn("word", F.expr(f"shiftright(shingle, 6) & {_SKETCH_WORDS - 1}"))
         .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
         .groupBy("node")
         .agg(F.count("*").alias("size"), F.array(*flips).alias("sketch"))
