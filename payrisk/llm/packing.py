@@ -7,8 +7,10 @@ in a binary column, the form in which trainers map them into memory.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from payrisk.llm.batches import cut_bytes, places_in_runs, raw_bytes, text_slices
 from payrisk.llm.chunks import ChunkCache
@@ -27,7 +30,7 @@ from payrisk.runtime import broadcast_value, collect_bounded, frugal_actions, lo
 
 CAPACITY = 2048
 _ID = np.dtype("<u4")
-_CHUNKS_PER_CALL = 1024
+_CHUNKS_PER_RUN = 256
 
 
 class DocumentTokenizer:
@@ -37,12 +40,14 @@ class DocumentTokenizer:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_tokens_as_text = special_tokens_as_text
         parts = json.loads(self._definition)
-        splitter = parts.get("pre_tokenizer") or {}
+        splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
         self._splits_before_words = (
             not parts.get("normalizer")
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
             and not any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in parts["added_tokens"])
         )
 
@@ -56,17 +61,32 @@ class DocumentTokenizer:
         return pa.array((np.array(encoding.ids, _ID).tobytes() for encoding in encodings), pa.large_binary())
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            words = [chunk.decode(errors="replace") for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, range(len(words) + 1)) * _ID.itemsize).tolist()
-            encoded += [ids[begin:end] for begin, end in zip(bounds, bounds[1:])]
-        return encoded
+        """Encode chunks in long runs, which costs half as much as one by one, and cut the ids by their bytes."""
+        words, runs = [chunk.decode(errors="replace") for chunk in chunks], []
+        for word in words:
+            if runs and len(runs[-1]) < _CHUNKS_PER_RUN and word[0] == " " and word[1:2].strip():
+                runs[-1].append(word)
+            else:
+                runs.append([word])
+        encodings = self._tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), _ID)
+        word_ends = np.cumsum([0, *(len(word.encode()) for word in words)])
+        bounds = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * _ID.itemsize).tolist()
+        data = ids.tobytes()
+        return [data[begin:end] for begin, end in pairwise(bounds)]
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level vocabulary spells a byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
