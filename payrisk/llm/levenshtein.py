@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ MAX_EDITS = 2
 MAX_TERM_CHARS = 60
 _CHARS_PER_EDIT = 4
 _WORDS_PER_WALK = 1024
+_REMEMBERED_WORDS = 400_000
 
 
 def allowed_edits(length: np.ndarray | int) -> np.ndarray:
@@ -38,20 +40,30 @@ class TermTrie:
         self._terms = np.full(len(prefixes), -1)
         self._terms[[nodes[term] for term in terms]] = np.arange(len(terms))
         self._reach = len(prefixes[-1]) + MAX_EDITS
+        self._known: dict[str, int] = {}
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the index of the nearest term within ``allowed_edits`` (or -1), and the number of edits.
 
-        The earlier term wins a tie.
+        The earlier term wins a tie. The answers for a bounded number of words are remembered.
         """
+        texts = words.to_numpy(zero_copy_only=False)
+        answers = np.fromiter(map(self._known.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero((answers < 0) & (pc.utf8_length(words).to_numpy() <= self._reach))
+        terms, edits = self._search(words.take(new))
+        answers[new] = (terms + 1) * (MAX_EDITS + 1) + edits
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known.update(zip(texts[new], answers[new].tolist()))
+        terms, edits = np.divmod(answers.clip(min=0), MAX_EDITS + 1)
+        return terms - 1, edits
+
+    def _search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         terms, edits = np.full(len(words), -1), np.zeros(len(words), np.int64)
-        within_reach = np.flatnonzero(pc.utf8_length(words).to_numpy() <= self._reach)
-        for start in range(0, len(within_reach), _WORDS_PER_WALK):
-            some = within_reach[start : start + _WORDS_PER_WALK]
-            word, distance, term = self._walk(words.take(some))
+        for start in range(0, len(words), _WORDS_PER_WALK):
+            word, distance, term = self._walk(words.slice(start, _WORDS_PER_WALK))
             best_first = np.lexsort((term, distance))
             matched, first = np.unique(word[best_first], return_index=True)
-            terms[some[matched]], edits[some[matched]] = term[best_first[first]], distance[best_first[first]]
+            terms[start + matched], edits[start + matched] = term[best_first[first]], distance[best_first[first]]
         return terms, edits
 
     def _walk(self, words: pa.Array) -> np.ndarray:

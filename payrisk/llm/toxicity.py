@@ -36,6 +36,8 @@ _ADDRESSED_FACTOR, _REPORTED_FACTOR, _QUOTED_FACTOR = 2.0, 0.4, 0.2
 
 # Before any label is seen: the share of words that are abusive, and the share of their uses in toxic documents.
 _TERM_PRIOR, _TERM_PRECISION = 0.004, 0.95
+# Beyond this many words the share falls, since a larger vocabulary has more flukes but hardly more abuse.
+_PRIOR_VOCABULARY = 40_000
 _MIN_TERM_WEIGHT = 0.2
 _VARIANT_PRIOR, _VARIANT_PRIOR_USES = 0.9, 2
 _CONTEXT_BITS = 64
@@ -208,10 +210,10 @@ def _independent_uses(label: int) -> Column:
 def _learn_lexicon(uses: DataFrame, store: Store, known: Sequence[str], max_terms: int, max_variants: int) -> Lexicon:
     """A term's weight is the probability that it is abusive, and did not fall into toxic documents by chance."""
     words = store(uses.groupBy("word").agg(_independent_uses(1).alias("toxic"), _independent_uses(0).alias("clean")))
-    toxic, clean = (total or 0 for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
+    toxic, clean, size = (total or 0 for total in words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
     chance = min((toxic + 1) / (toxic + clean + 2), _TERM_PRECISION)
     log_odds = (
-        math.log(_TERM_PRIOR)
+        math.log(_TERM_PRIOR / max(size / _PRIOR_VOCABULARY, 1) ** 2)
         + F.col("toxic") * math.log(_TERM_PRECISION / chance)
         + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - chance))
     )
