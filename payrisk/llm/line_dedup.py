@@ -1,12 +1,13 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-Distinct lines get one-permutation MinHash signatures of their character shingles. Lines that agree on a whole band are
-compared by exact Jaccard similarity, the verified links are united, and the first line of each component stays.
+Distinct lines get MinHash signatures of their character shingles. Lines that agree on a whole band are compared by
+exact Jaccard similarity, the verified links are united, and the first line of each component stays.
 """
 
 from __future__ import annotations
 
 import operator
+import random
 from dataclasses import dataclass
 from functools import reduce
 
@@ -113,38 +114,27 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     width, size = _UNIT_BYTES * similarity.shingle_chars, similarity.bands * similarity.band_rows
     names = [f"shingle{place}" for place in range(_SHINGLES_PER_ROW)]
     shingles = {
-        name: F.expr(f"hash(substring(chars, least(start + {_UNIT_BYTES * place}, last), {width}))")
+        name: F.expr(f"bigint(hash(substring(chars, least(start + {_UNIT_BYTES * place}, last), {width})))")
         for place, name in enumerate(names)
     }
-    # Each shingle is hashed once, and the hash's leading bits deal it to one of the signature's bins. XOR with a bin's
-    # mask makes that bin's hashes the least. Bins that a row has no hash for are skipped.
-    bits = size.bit_length() - 1
-    masks = [(number << 32 - bits) - 2**31 for number in range(size)]
-    present = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {32 - bits}))" for name in names)
-    least = [", ".join(f"{name} ^ {mask}" for name in names) for mask in masks]
-    minima = [F.expr(f"min(if(present & 1L << {n} = 0, NULL, least({least[n]}))) ^ {masks[n]}") for n in range(size)]
-
-    def filled(number: int) -> Column:
-        """An empty bin borrows from the nearest that is not, so every value is a true minimum under some order."""
-        nearest = F.array_min(F.transform("minima", lambda value: value.bitwiseXOR(masks[number])))
-        return F.coalesce(F.col("minima")[number], nearest.bitwiseXOR(masks[number]))
-
-    bands = (range(band, size, similarity.bands) for band in range(similarity.bands))
+    # Every value of the signature orders all the shingles in its own way, by an odd multiplier modulo 2^32. That keeps
+    # the bands independent however few shingles a line has.
+    multipliers = (random.Random(number).getrandbits(31) | 1 for number in range(size))
+    rehashed = (", ".join(f"{name} * {multiplier}L & {2**32 - 1}L" for name in names) for multiplier in multipliers)
+    minima = [F.expr(f"min(least({hashes}))").alias(f"minimum{number}") for number, hashes in enumerate(rehashed)]
+    buckets = (
+        F.xxhash64(F.lit(band), *(f"minimum{number}" for number in range(band, size, similarity.bands)))
+        for band in range(similarity.bands)
+    )
     return (
         lines.withColumn("chars", F.encode("line", "UTF-16BE"))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("start", F.explode_outer(F.sequence(F.lit(1), "last", F.lit(_UNIT_BYTES * _SHINGLES_PER_ROW))))
         .withColumns(shingles)
-        .withColumn("present", F.expr(present))
         .groupBy("key", "check")
-        .agg(
-            F.count_if(F.col("start") == 1).alias("count"),
-            F.min("doc_id").alias("first_doc"),
-            F.array(*minima).alias("minima"),
-        )
-        .withColumn("buckets", F.array(*(F.xxhash64(F.lit(band[0]), *map(filled, band)) for band in bands)))
+        .agg(F.count_if(F.col("start") == 1).alias("count"), F.min("doc_id").alias("first_doc"), *minima)
+        .select("key", "check", "count", "first_doc", F.array(*buckets).alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
-        .drop("minima")
     )
 
 

@@ -89,6 +89,26 @@ class TestLines:
         pairs = documents(spark, [f"{start}0123456789\n{start}ABCDEFGHIJ" for start in starts])
         assert remove_duplicate_lines(pairs).where("n_removed_lines = 1").count() >= 0.97 * 300
 
+    def test_the_default_bands_find_short_pairs_as_often_as_promised(self, spark):
+        draw, texts = random.Random(6), []
+        # The characters of the shorter line, and how many the longer adds: similarities from 0.8 to 0.92.
+        shapes = [(11, 1), (12, 1), (15, 2), (16, 1), (19, 1), (23, 4), (31, 6), (34, 6)]
+        for length, added in shapes:
+            lines = ("".join(draw.choices("abcdefghijklmnopé", k=length + added)) for _ in range(1000))
+            texts += [f"{line[:length]}\n{line}" for line in lines]
+
+        cleaned = remove_duplicate_lines(documents(spark, texts))
+
+        found = dict(cleaned.where("n_removed_lines = 1").groupBy(F.length("text")).count().collect())
+        for length, added in shapes:
+            misses = 1000 * (1 - ((length - 7) / (length - 7 + added)) ** 4) ** 8
+            assert 1000 - found[length] <= misses + 3 * misses**0.5 + 1, sorted(found.items())
+
+    def test_near_copies_with_few_distinct_shingles_are_removed(self, spark):
+        pairs = [("All rights reserved", "All rights reserved!"), ("Home | Shop | " * 90 + "#", "Home | Shop | " * 3)]
+        cleaned = remove_duplicate_lines(documents(spark, map("\n".join, pairs)))
+        assert_same_rows(cleaned, [(doc, first, 1) for doc, (first, _) in enumerate(pairs)])
+
 
 class TestJaccardJoin:
     @staticmethod
