@@ -6,6 +6,9 @@ two classes before, by interpolated Kneser-Ney smoothing, times its exact share
 The model grows with the corpus, so it is never broadcast. It is cut into shards by the middle word of the trigram,
 which puts a trigram, both its back-off contexts and that word's count into the same file. Documents send their
 trigrams to the shards in compressed packets, and get back sums.
+
+A class too frequent for one shard is divided over several by the word before it. Its bigrams, at most one per class,
+are counted over the whole corpus and kept in a file of their own, which all its shards share.
 """
 
 from __future__ import annotations
@@ -64,7 +67,7 @@ def fit_language_model(
     Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and then one end. Each n-gram gives up
     ``discount`` of its count, and each context ``strength`` counts more, to the shorter context. A shard learns from
     about ``shard_tokens`` tokens, which bounds a task's memory. A word more frequent than that is dealt over several
-    shards by the word before it, and backs off to the bigrams seen in its own shard. Repeated rows all count.
+    shards, which changes no score. Repeated rows all count.
     """
     spark, path = docs.sparkSession, FilePath(docs.sparkSession, folder).require_new()
     texts, uri = spread(docs.select(text_or_empty().alias("text"))), path.uri
@@ -74,11 +77,13 @@ def fit_language_model(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in unpack(batches):
-            arrays, own_words = _build_shard(shard, packets, classes.value, discount, strength)
+            arrays, own_words = _build_shard(uri, shard, packets, classes.value, discount, strength)
             _write_arrays(uri, f"shard-{shard}", arrays)
             yield pa.record_batch({"words": [own_words]})
 
     with frugal_actions(spark):
+        if counts.max() > shard_tokens:
+            _write_shared_bigrams(texts, uri, classes, discount, strength)
         packets = _packets(texts, classes, _trigram_counts).repartition("target").sortWithinPartitions("target")
         distinct = packets.mapInArrow(build, "words bigint").agg(F.sum("words")).collect()[0][0]
     model = LanguageModel(uri, shard_tokens, int(counts.sum()), distinct or 0)
@@ -149,13 +154,19 @@ class _Classes:
         self.parts = np.maximum(-(-self.counts // shard_tokens), 1).astype(np.int32)
         self.first_shards = ((np.cumsum(self.counts) - self.counts) // shard_tokens).astype(np.int32)
         self.first_shards[-1] = self.first_shards[-2]
+        self._divided = np.flatnonzero(self.parts > 1)
         self._total = self.counts.sum() + _UNSEEN_COUNT * (np.count_nonzero(self.counts) + 1)
 
     def ids(self, words: np.ndarray) -> np.ndarray:
         return self._ids[_class_of(words)]
 
-    def shards(self, middle: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return self.first_shards[middle] + before % self.parts[middle]
+    def shards(self, middle: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        return self.first_shards[middle] + neighbour % self.parts[middle]
+
+    def divided_in(self, shard: int) -> list[int]:
+        """The ids of the divided classes that have a part in a shard: two at most."""
+        firsts = self.first_shards[self._divided]
+        return self._divided[(firsts <= shard) & (shard < firsts + self.parts[self._divided])].tolist()
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         return (self.counts[ids] + _UNSEEN_COUNT) / self._total
@@ -165,10 +176,19 @@ def _keys(middle: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarr
     return (middle.astype(np.int64) << _ID_BITS | before) << _ID_BITS | after
 
 
+def _last_pairs(keys: np.ndarray) -> np.ndarray:
+    """The key of the bigram that each trigram ends in."""
+    return keys >> 2 * _ID_BITS << _ID_BITS | keys & _ID_MASK
+
+
+def _neighbours(middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.roll(middle, 1) * (middle > 0), np.roll(middle, -1)
+
+
 def _sorted_trigrams(words: np.ndarray, classes: _Classes) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray]:
     """The trigram around each token, in trie order: its shard, its columns, and the place of the token."""
     middle = classes.ids(words)
-    before, after = np.roll(middle, 1) * (middle > 0), np.roll(middle, -1)
+    before, after = _neighbours(middle)
     order = np.argsort(_keys(middle, before, after))
     columns = {"word": words[order], "before": before[order], "after": after[order]}
     return classes.shards(middle[order], columns["before"]), columns, order
@@ -194,8 +214,82 @@ def _trigram_requests(batch: pa.RecordBatch, classes: _Classes) -> tuple[np.ndar
     return shards, columns | {"doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths)[order]}
 
 
+def _divided_trigrams(batch: pa.RecordBatch, classes: _Classes) -> tuple[np.ndarray, Arrays]:
+    """A batch's distinct trigrams around divided classes, dealt so that all those that end in one bigram meet."""
+    middle = classes.ids(_tokens(batch["text"])[0])
+    keys = np.sort(_keys(middle, *_neighbours(middle))[classes.parts[middle] > 1])
+    keys = keys[starts_run(keys)]
+    return classes.shards(keys >> 2 * _ID_BITS, keys & _ID_MASK), {"key": keys}
+
+
+def _write_shared_bigrams(texts: DataFrame, folder: str, classes: Broadcast, discount: float, strength: float) -> None:
+    """One file per divided class, with its bigrams' unrounded probabilities too, for its trigrams to build on."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packets in unpack(batches):
+            pairs, continuations = np.unique(_last_pairs(total_by("key", packets)["key"]), return_counts=True)
+            yield pack(pairs >> _ID_BITS, {"key": pairs, "count": continuations}, rising=["key"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for middle, packets in unpack(batches):
+            pairs = total_by("key", packets)
+            arrays, probabilities = _Bigrams.encode(pairs["key"], pairs["count"], classes.value, discount, strength)
+            _write_arrays(folder, f"bigrams-{middle}", {**arrays, "probabilities": probabilities})
+            yield pa.record_batch({"middle": [middle]})
+
+    trigrams = _packets(texts, classes, _divided_trigrams).repartition("target").sortWithinPartitions("target")
+    bigrams = trigrams.mapInArrow(count, PACKETS).repartition("target").sortWithinPartitions("target")
+    bigrams.mapInArrow(write, "middle bigint").collect()
+
+
+def _smoothed(
+    keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray, discount: float, strength: float
+) -> tuple[Arrays, np.ndarray, np.ndarray, np.ndarray]:
+    """The level of some sorted n-grams, their probabilities, their contexts and those contexts' back-offs."""
+    is_first = starts_run(keys >> _ID_BITS)
+    parents = np.cumsum(is_first) - 1
+    totals = np.bincount(parents, counts) + strength
+    back_offs = (discount * np.bincount(parents) + strength) / totals
+    probabilities = (counts - discount) / totals[parents] + back_offs[parents] * shorter
+    level = TrieLevel.encode(parents, keys & _ID_MASK, probabilities)
+    return level, probabilities, keys[is_first] >> _ID_BITS, back_offs
+
+
+def _find_at_root(level: TrieLevel, ids: np.ndarray) -> np.ndarray:
+    """The node of each id in a top level. A run of equal ids is looked up once."""
+    is_new = starts_run(ids)
+    return level.find(np.zeros(np.count_nonzero(is_new), np.int64), ids[is_new])[np.cumsum(is_new) - 1]
+
+
+class _Bigrams:
+    """Some middle words with their back-offs, and below them all their bigrams."""
+
+    def __init__(self, arrays: Arrays):
+        self._middles, self._bigrams = TrieLevel(arrays, "middles"), TrieLevel(arrays, "bigrams")
+
+    @staticmethod
+    def encode(
+        pairs: np.ndarray, continuations: np.ndarray, classes: _Classes, discount: float, strength: float
+    ) -> tuple[Arrays, np.ndarray]:
+        """The arrays of some sorted bigrams, and their probabilities."""
+        alone = classes.probabilities(pairs & _ID_MASK)
+        level, probabilities, middles, back_offs = _smoothed(pairs, continuations, alone, discount, strength)
+        top = TrieLevel.encode(np.zeros_like(middles), middles, back_offs)
+        return nested("middles", top) | nested("bigrams", level), probabilities
+
+    def find(self, ids: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of the middle words and of the bigrams; -1 where there is none."""
+        middle = _find_at_root(self._middles, ids)
+        return middle, self._bigrams.find(middle, after)
+
+    def log_probabilities(self, ids: np.ndarray, after: np.ndarray, classes: _Classes) -> np.ndarray:
+        middle, bigram = self.find(ids, after)
+        alone = self._middles.log_values(middle) + np.log10(classes.probabilities(after))
+        return np.where(bigram >= 0, self._bigrams.log_values(bigram), alone)
+
+
 def _build_shard(
-    shard: int, packets: Iterable[Arrays], classes: _Classes, discount: float, strength: float
+    folder: str, shard: int, packets: Iterable[Arrays], classes: _Classes, discount: float, strength: float
 ) -> tuple[Arrays, int]:
     """The arrays of one shard, and how many distinct words have it as their first."""
     words = grams = {"key": np.zeros(0, np.int64), "count": np.zeros(0, np.int64)}
@@ -206,24 +300,19 @@ def _build_shard(
         keys = _keys(middle, rows["before"], rows["after"])
         grams = sum_by("key", stacked([grams, {"key": keys[is_gram], "count": rows["count"][is_gram]}]))
 
-    def smoothed(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[Arrays, np.ndarray, ...]:
-        """The level of some sorted n-grams, their probabilities, their contexts and those contexts' back-offs."""
-        is_first = starts_run(keys >> _ID_BITS)
-        parents = np.cumsum(is_first) - 1
-        totals = np.bincount(parents, counts) + strength
-        back_offs = (discount * np.bincount(parents) + strength) / totals
-        probabilities = (counts - discount) / totals[parents] + back_offs[parents] * shorter
-        level = TrieLevel.encode(parents, keys & _ID_MASK, probabilities)
-        return level, probabilities, keys[is_first] >> _ID_BITS, back_offs
-
-    pairs = grams["key"] >> 2 * _ID_BITS << _ID_BITS | grams["key"] & _ID_MASK
-    pairs, pair_of_gram, continuations = np.unique(pairs, return_inverse=True, return_counts=True)
-    bigrams, shorter, middles, short_back_offs = smoothed(pairs, continuations, classes.probabilities(pairs & _ID_MASK))
-    trigrams, _, contexts, back_offs = smoothed(grams["key"], grams["count"], shorter[pair_of_gram])
-    above = np.searchsorted(middles, contexts >> _ID_BITS)
+    pairs, pair_of_gram, continuations = np.unique(_last_pairs(grams["key"]), return_inverse=True, return_counts=True)
+    shorter, own = np.empty(len(pairs)), classes.parts[pairs >> _ID_BITS] == 1
+    bigrams, shorter[own] = _Bigrams.encode(pairs[own], continuations[own], classes, discount, strength)
+    for divided in classes.divided_in(shard):
+        shared, at = _read_arrays(folder, f"bigrams-{divided}"), pairs >> _ID_BITS == divided
+        _, nodes = _Bigrams(shared).find(pairs[at] >> _ID_BITS, pairs[at] & _ID_MASK)
+        shorter[at] = shared["probabilities"][nodes]
+    shorter = shorter[pair_of_gram]
+    trigrams, _, contexts, back_offs = _smoothed(grams["key"], grams["count"], shorter, discount, strength)
+    centres, above = np.unique(contexts >> _ID_BITS, return_inverse=True)
     arrays = {
-        **nested("middles", TrieLevel.encode(np.zeros_like(middles), middles, short_back_offs)),
-        **nested("bigrams", bigrams),
+        **bigrams,
+        **nested("centres", TrieLevel.encode(np.zeros_like(centres), centres, np.ones(len(centres)))),
         **nested("contexts", TrieLevel.encode(above, contexts & _ID_MASK, back_offs)),
         **nested("trigrams", trigrams),
         **nested("words", EliasFano.encode(words["key"])),
@@ -233,16 +322,21 @@ def _build_shard(
 
 
 class _Shard:
-    """One trie: middle words, below them bigrams and two-word contexts, and below the contexts trigrams."""
+    """A trie of middle words, two-word contexts and trigrams, and the own and shared bigrams that it backs off to."""
 
     def __init__(self, model: LanguageModel, number: int, classes: _Classes):
         self.model, self.classes = model, classes
         if model.tokens:
             arrays = _read_arrays(model.folder, f"shard-{number}")
         else:
-            arrays, _ = _build_shard(number, [], classes, discount=0, strength=1)
-        levels = (TrieLevel(arrays, name) for name in ("middles", "bigrams", "contexts", "trigrams"))
-        self.middles, self.bigrams, self.contexts, self.trigrams = levels
+            arrays, _ = _build_shard(model.folder, number, [], classes, discount=0, strength=1)
+        levels = (TrieLevel(arrays, name) for name in ("centres", "contexts", "trigrams"))
+        self.centres, self.contexts, self.trigrams = levels
+        self.bigrams = _Bigrams(arrays)
+        self.shared_bigrams = {
+            divided: _Bigrams(_read_arrays(model.folder, f"bigrams-{divided}"))
+            for divided in classes.divided_in(number)
+        }
         self.words, self.uses = EliasFano(arrays, "words"), EliasFano(arrays, "uses")
 
     def answer(self, requests: Arrays) -> Arrays:
@@ -254,8 +348,7 @@ class _Shard:
         in_class = np.log10(np.maximum(counts, _UNSEEN_COUNT) / (self.classes.counts[ids] + _UNSEEN_COUNT))
         everything = self.model.tokens + _UNIGRAM_SMOOTHING * (self.model.distinct_tokens + 1)
         unigram = np.log10((counts + _UNIGRAM_SMOOTHING) / everything)
-        middle = self.middles.find(np.zeros(len(ids), np.int64), ids)[index]
-        score = self._log_probabilities(middle, requests["before"], requests["after"]) + in_class[index]
+        score = self._log_probabilities(ids[index], requests["before"], requests["after"]) + in_class[index]
         rows = {
             "doc_id": requests["doc_id"],
             "tokens": np.ones(len(index), np.int64),
@@ -266,13 +359,15 @@ class _Shard:
         return sum_by("doc_id", rows)
 
     def _log_probabilities(self, middle: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        context = self.contexts.find(middle, before)
+        context = self.contexts.find(_find_at_root(self.centres, middle), before)
         trigram = self.trigrams.find(context, after)
         values, unseen = self.trigrams.log_values(trigram), trigram < 0
         middle, after = middle[unseen], after[unseen]
-        bigram = self.bigrams.find(middle, after)
-        alone = self.middles.log_values(middle) + np.log10(self.classes.probabilities(after))
-        shorter = np.where(bigram >= 0, self.bigrams.log_values(bigram), alone)
+        shorter, own = np.empty(len(middle)), self.classes.parts[middle] == 1
+        shorter[own] = self.bigrams.log_probabilities(middle[own], after[own], self.classes)
+        for divided, bigrams in self.shared_bigrams.items():
+            at = middle == divided
+            shorter[at] = bigrams.log_probabilities(middle[at], after[at], self.classes)
         values[unseen] = self.contexts.log_values(context[unseen]) + shorter
         return values
 

@@ -98,6 +98,20 @@ def test_frequent_words_are_dealt_over_shards_and_still_counted_exactly(spark, t
     assert_same_rows(score_documents(documents(spark, scored), model).drop("score"), expected)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_shards(spark, texts, tmp_path):
+    training = documents(spark, [*texts[:60], None])
+    scored = documents(spark, [*texts, *ODD_TEXTS, "never seen the cat", "unheard the unheard"])
+
+    def scores(shard_tokens):
+        model = fit_language_model(training, str(tmp_path / str(shard_tokens)), shard_tokens=shard_tokens)
+        return sorted(score_documents(scored, model).collect())
+
+    undivided = scores(1_000_000)
+    # The first size divides only "the", and the last even the mark for a text's start.
+    for shard_tokens in (600, 100, 11):
+        assert scores(shard_tokens) == undivided
+
+
 def test_empty_tables(spark, tmp_path):
     model = fit_language_model(documents(spark, []), str(tmp_path / "model"))
     assert score_documents(documents(spark, []), model).count() == 0
