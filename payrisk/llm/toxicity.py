@@ -23,7 +23,7 @@ from payrisk.llm.batches import cut_bytes, hash_words, map_slices, mix, raw_byte
 from payrisk.llm.levenshtein import MAX_EDITS, MAX_TERM_CHARS, TermTrie
 from payrisk.llm.rows import binary_labels, one_row_per_id, text_or_empty, with_fields
 from payrisk.operators.joins import lookup
-from payrisk.runtime import Store, broadcast_value, scratch_tables, ship_library, spread
+from payrisk.runtime import Store, broadcast_value, collect_bounded, scratch_tables, ship_library, spread
 
 # Words that address someone, and words that report speech, in English, German, French and Spanish.
 ADDRESSING = ("you", "your", "yourself", "u", "dich", "dein", "deine", "tu", "toi", "vous", "tú", "eres", "usted")
@@ -156,9 +156,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id`` and ``label``) marks as 0 or 1.
 
-    The lexicon is broadcast, so it holds ``known_terms``, the ``max_terms`` best attested others, and the
-    ``max_variants`` most used words near them. The coefficients are fitted on a quarter of the documents, at most
-    ``max_calibration_rows``, under a lexicon learned without them. Null and contradictory labels are ignored.
+    The lexicon holds ``known_terms``, every learned term and every harmless word near them. It is broadcast, so more
+    than ``max_terms`` learned terms or ``max_variants`` harmless words raise a ``ValueError``; none is dropped.
+    The coefficients are fitted on a quarter of the documents, at most ``max_calibration_rows``, under a lexicon
+    learned without them. Null and contradictory labels are ignored.
     Without labels the model has the known terms and the default coefficients.
     """
     ship_library(docs.sparkSession)
@@ -218,8 +219,8 @@ def _learn_lexicon(uses: DataFrame, store: Store, known: Sequence[str], max_term
         + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - chance))
     )
     terms = words.where((sigmoid(log_odds) >= _MIN_TERM_WEIGHT) & (F.length("word") <= MAX_TERM_CHARS))
-    terms = terms.orderBy(log_odds.desc(), "word").limit(max_terms).select("word", sigmoid(log_odds))
-    weights = dict(terms.collect()) | dict.fromkeys(known, 1.0)
+    terms = collect_bounded(terms.select("word", sigmoid(log_odds)), max_terms, "abusive terms; raise max_terms")
+    weights = dict(terms) | dict.fromkeys(known, 1.0)
     trie = broadcast_value(uses.sparkSession, Lexicon(weights).trie)
 
     @F.arrow_udf("bigint")
@@ -234,8 +235,9 @@ def _learn_lexicon(uses: DataFrame, store: Store, known: Sequence[str], max_term
     precision = np.full(len(weights), _VARIANT_PRIOR)
     for term, abusive, count in singles.collect():
         precision[term] = (abusive + _VARIANT_PRIOR * _VARIANT_PRIOR_USES) / (count + _VARIANT_PRIOR_USES)
-    harmless = variants.where(F.col("clean") >= F.col("toxic")).orderBy(F.desc("clean"), "word").limit(max_variants)
-    return Lexicon(weights, precision**2, harmless.toArrow()["word"].to_pylist())
+    harmless = variants.where(F.col("clean") >= F.col("toxic")).select("word")
+    harmless = collect_bounded(harmless, max_variants, "harmless words near the terms; raise max_variants")
+    return Lexicon(weights, precision**2, sorted(row.word for row in harmless))
 
 
 def _calibrate(sample: pa.Table) -> list[float]:

@@ -153,6 +153,17 @@ class TestToxicity:
         assert model.lexicon.terms[0] == "snollygoster"
         assert not {"innocent", "bystanders"} & set(model.lexicon.terms)
 
+    def test_a_lexicon_over_its_bounds_is_refused_and_not_cut(self, spark):
+        # Two insults and two harmless words near them, all made up for the test.
+        words = ["blorfhead", "snarfwit", "blorfheap", "snarfkit"]
+        docs = documents(spark, [f"a{n} {words[n % 4]} b{n}" for n in range(120)])
+        labels = labels_of(spark, [(n, int(n % 4 < 2)) for n in range(120)], "toxic")
+        for bound in ("max_terms", "max_variants"):
+            with pytest.raises(ValueError, match=bound):
+                fit_toxicity_model(docs, labels, **{bound: 1})
+        lexicon = fit_toxicity_model(docs, labels, max_terms=2, max_variants=2).lexicon
+        assert sorted(lexicon.terms) + lexicon.harmless.to_pylist() == words
+
     def test_empty_tables(self, spark):
         model = fit_toxicity_model(documents(spark, []), labels_of(spark, [], "toxic"))
         assert score_toxicity(documents(spark, []), model).count() == 0
