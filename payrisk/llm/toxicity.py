@@ -36,8 +36,9 @@ _ADDRESSED_FACTOR, _REPORTED_FACTOR, _QUOTED_FACTOR = 2.0, 0.4, 0.2
 
 # Before any label is seen: the share of words that are abusive, and the share of their uses in toxic documents.
 _TERM_PRIOR, _TERM_PRECISION = 0.004, 0.95
-# Beyond this many words the share falls, since a larger vocabulary has more flukes but hardly more abuse.
+# The labels then correct the first share, against which the guess weighs as much as this many words.
 _PRIOR_VOCABULARY = 40_000
+# At every size, a word is a term if its local false-discovery rate is at most one minus this.
 _MIN_TERM_WEIGHT = 0.2
 _VARIANT_PRIOR, _VARIANT_PRIOR_USES = 0.9, 2
 _CONTEXT_BITS = 64
@@ -208,16 +209,23 @@ def _independent_uses(label: int) -> Column:
     return F.zeroifnull(F.least(F.sum(F.when(labelled, F.col("uses"))), F.round(-_CONTEXT_BITS * F.log(unset))))
 
 
+def _abuse_log_odds(words: DataFrame) -> Column:
+    """The log odds that a word is abusive, the share of such words being estimated by expectation-maximisation."""
+    kinds = words.groupBy("toxic", "clean").count().toArrow().sort_by([("toxic", "ascending"), ("clean", "ascending")])
+    toxic, clean, counts = (column.to_numpy() for column in kinds.columns)
+    chance = min((counts @ toxic + 1) / (counts @ (toxic + clean) + 2), _TERM_PRECISION)
+    per_toxic, per_clean = math.log(_TERM_PRECISION / chance), math.log((1 - _TERM_PRECISION) / (1 - chance))
+    evidence, share = toxic * per_toxic + clean * per_clean, _TERM_PRIOR
+    for _ in range(500):
+        abusive = (1 + np.tanh((math.log(share / (1 - share)) + evidence) / 2)) / 2
+        share = ((counts * abusive).sum() + _TERM_PRIOR * _PRIOR_VOCABULARY) / (counts.sum() + _PRIOR_VOCABULARY)
+    return math.log(share / (1 - share)) + F.col("toxic") * per_toxic + F.col("clean") * per_clean
+
+
 def _learn_lexicon(uses: DataFrame, store: Store, known: Sequence[str], max_terms: int, max_variants: int) -> Lexicon:
     """A term's weight is the probability that it is abusive, and did not fall into toxic documents by chance."""
     words = store(uses.groupBy("word").agg(_independent_uses(1).alias("toxic"), _independent_uses(0).alias("clean")))
-    toxic, clean, size = (total or 0 for total in words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
-    chance = min((toxic + 1) / (toxic + clean + 2), _TERM_PRECISION)
-    log_odds = (
-        math.log(_TERM_PRIOR / max(size / _PRIOR_VOCABULARY, 1) ** 2)
-        + F.col("toxic") * math.log(_TERM_PRECISION / chance)
-        + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - chance))
-    )
+    log_odds = _abuse_log_odds(words)
     terms = words.where((sigmoid(log_odds) >= _MIN_TERM_WEIGHT) & (F.length("word") <= MAX_TERM_CHARS))
     terms = collect_bounded(terms.select("word", sigmoid(log_odds)), max_terms, "abusive terms; raise max_terms")
     weights = dict(terms) | dict.fromkeys(known, 1.0)

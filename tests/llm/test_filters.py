@@ -153,6 +153,18 @@ class TestToxicity:
         assert model.lexicon.terms[0] == "snollygoster"
         assert not {"innocent", "bystanders"} & set(model.lexicon.terms)
 
+    @pytest.mark.parametrize("size", [300, 6000])
+    def test_rare_terms_are_learned_from_a_small_and_a_large_vocabulary(self, spark, size):
+        # Made up for the test: each text has 50 words of its own, and every tenth an insult that is used three times.
+        insults = {n: f"blorf{n // 30}" for n in range(0, size, 10)}
+        draw = random.Random(6)
+        texts = [f"{insults.get(n, '')} " + " ".join(draw.randbytes(6).hex() for _ in range(50)) for n in range(size)]
+        labels = labels_of(spark, [(n, int(n in insults)) for n in range(size)], "toxic")
+        terms = set(fit_toxicity_model(documents(spark, texts), labels).lexicon.terms)
+        assert terms <= set(insults.values())
+        # Two uses whose neighbours hash alike count as one, which leaves a few insults short of evidence.
+        assert len(terms) >= 0.9 * size / 30
+
     def test_a_lexicon_over_its_bounds_is_refused_and_not_cut(self, spark):
         # Two insults and two harmless words near them, all made up for the test.
         words = ["blorfhead", "snarfwit", "blorfheap", "snarfkit"]
