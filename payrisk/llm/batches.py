@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +15,31 @@ import xxhash
 SLICE_BYTES = 2 * 1024 * 1024
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def frugal_task(run: Task) -> Task:
+    """Make a ``mapInArrow`` function hand freed memory back to the system before and after its work.
+
+    Spark reuses its Python workers, whose allocators keep what earlier tasks freed. In a job of several stages, the
+    peaks of all of them would otherwise add up.
+    """
+
+    def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()
+        _release_memory()
+        yield from run(batches)
+        _release_memory()
+
+    return frugal
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizers allocate through the C library. Only the GNU one has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts, so that working memory follows ``slice_bytes`` or the longest text."""
@@ -21,7 +49,9 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+    results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+    _release_memory()
+    return results
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from payrisk.llm.batches import cut_bytes, raw_bytes
 
@@ -20,12 +21,13 @@ class ChunkCache:
     """Encodes texts for tokenizers that split as GPT-2 does.
 
     Their pattern always starts a new match at a space that precedes a word, whatever came before. So texts can be cut
-    there, and the chunks encoded separately. A bounded number of short chunks is remembered.
+    there, and the chunks encoded separately. A bounded number of short chunks is remembered, in two arrays: as Python
+    objects they would take several times the room.
     """
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._encodings = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Per text, the encodings of its chunks joined together."""
@@ -37,20 +39,25 @@ class ChunkCache:
         cuts[bounds] = True
         starts = np.flatnonzero(cuts)
         chunks = cut_bytes(data, starts).dictionary_encode()
-        encodings = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        joined, places = raw_bytes(pa.array(encodings, pa.large_binary()).take(chunks.indices))
+        joined, places = raw_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return cut_bytes(joined, places[np.searchsorted(starts, bounds)])
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        known = self._known
-        encodings = list(map(known.get, chunks))
-        missing = [place for place, encoding in enumerate(encodings) if encoding is None]
-        if len(known) > _MAX_CHUNKS:
-            # Frequent chunks were met early, so the latest ones make room.
-            for _ in range(len(known) - 3 * _MAX_CHUNKS // 4):
-                known.popitem()
-        for place, encoding in zip(missing, self._encode_chunks([chunks[place] for place in missing]), strict=True):
-            encodings[place] = encoding
-            if len(chunks[place]) <= _MAX_CHUNK_BYTES:
-                known[chunks[place]] = encoding
-        return encodings
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The encodings of distinct chunks."""
+        places = pc.index_in(self._known, value_set=chunks)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), found)
+        unknown = chunks.take(missing)
+        fresh = pa.array(self._encode_chunks(unknown.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        encodings = pa.concat_arrays([self._encodings.filter(places.is_valid()), fresh])
+        self._remember(unknown, fresh)
+        return encodings.take(np.argsort(np.concatenate([found, missing])))
+
+    def _remember(self, chunks: pa.Array, encodings: pa.Array) -> None:
+        # Frequent chunks were met early, so the latest ones make room.
+        kept = 3 * _MAX_CHUNKS // 4 if len(self._known) > _MAX_CHUNKS else len(self._known)
+        is_short = pc.less_equal(pc.binary_length(chunks), _MAX_CHUNK_BYTES)
+        self._known = pa.concat_arrays([self._known[:kept], chunks.filter(is_short)])
+        self._encodings = pa.concat_arrays([self._encodings[:kept], encodings.filter(is_short)])
+        # The arrays grow, so the room of their earlier copies would seldom be used again.
+        pa.default_memory_pool().release_unused()

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payrisk.llm.batches import text_slices
+from payrisk.llm.batches import frugal_task, text_slices
 from payrisk.llm.rows import text_or_empty
 from payrisk.runtime import ship_library
 
@@ -34,6 +34,7 @@ def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
         for stripe, counts in zip(rows["stripe"].to_pylist(), rows["counts"]):
             yield stripe, np.frombuffer(pa.decompress(counts.as_buffer(), 8 * width, "zstd"), np.int64)
 
+    @frugal_task
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(STRIPES * width, np.int64)
         for batch in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payrisk.llm.batches import hash_words, mix, places_in_runs, split_words, text_slices
+from payrisk.llm.batches import frugal_task, hash_words, mix, places_in_runs, split_words, text_slices
 from payrisk.llm.buckets import crossing_pairs, leader_pairs, shared_entries, unsettled_members
 from payrisk.llm.components import connected_components, with_component
 from payrisk.llm.counting import STRIPES, count_buckets
@@ -211,6 +211,7 @@ class _FragmentJoin:
         order, schema = self.order, StructType.fromDDL(f"doc_id bigint, {columns}")
         arrow_schema = to_arrow_schema(schema)
 
+        @frugal_task
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch["text"]):

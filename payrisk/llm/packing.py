@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from payrisk.llm.batches import cut_bytes, places_in_runs, raw_bytes, text_slices
+from payrisk.llm.batches import cut_bytes, frugal_task, places_in_runs, raw_bytes, text_slices
 from payrisk.llm.chunks import ChunkCache
 from payrisk.llm.packing_plan import Run, plan_sequences
 from payrisk.llm.rows import one_row_per_id, text_or_empty
@@ -68,7 +68,8 @@ class DocumentTokenizer:
                 runs[-1].append(word)
             else:
                 runs.append([word])
-        encodings = self._tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False)
+        # An encoding takes many times the room of its ids, so only one is held at a time.
+        encodings = (self._tokenizer.encode_batch_fast(["".join(run)], add_special_tokens=False)[0] for run in runs)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), _ID)
         word_ends = np.cumsum([0, *(len(word.encode()) for word in words)])
         bounds = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * _ID.itemsize).tolist()
@@ -119,6 +120,7 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, end_id: int, capac
         columns = [batch["doc_id"].take(owners), numbers.astype(np.int32), ends - lengths, lengths, pieces]
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
+    @frugal_task
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (cut(batch[part]) for batch in batches for part in text_slices(batch["text"]))
 
