@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import ctypes
 import gc
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from payrisk.memory import release_memory
+
 SLICE_BYTES = 2 * 1024 * 1024
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,20 +27,13 @@ def frugal_task(run: Task) -> Task:
 
     def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.collect()
-        _release_memory()
+        release_memory()
         yield from run(batches)
-        _release_memory()
+        release_memory()
 
     return frugal
 
 
-def _release_memory() -> None:
-    pa.default_memory_pool().release_unused()
-    # NumPy and the tokenizers allocate through the C library. Only the GNU one has this call.
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts, so that working memory follows ``slice_bytes`` or the longest text."""
     windows = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
@@ -50,7 +43,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
 
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
-    _release_memory()
+    release_memory()
     return results
 
 
