@@ -20,7 +20,7 @@ from payrisk.llm.buckets import crossing_pairs, leader_pairs, shared_entries, un
 from payrisk.llm.components import connected_components, with_component
 from payrisk.llm.rows import WHITESPACE, one_row_per_id
 from payrisk.operators.joins import lookup, matching, salted_lookup, unused_name
-from payrisk.runtime import Store, scratch_tables, spread, store_rows
+from payrisk.runtime import Store, scratch_tables, spread, store_rows, wrapping_arithmetic
 
 # A fixed-width encoding reaches any character in constant time. Verification uses UTF-32. Signatures use UTF-16, which
 # halves the bytes to hash and only makes the shingles around a character such as an emoji shorter.
@@ -28,6 +28,9 @@ _CHAR_BYTES, _UNIT_BYTES = 4, 2
 # One generated row hashes this many shingles, which share the cost of updating the aggregate.
 _SHINGLES_PER_ROW = 16
 _SKETCH_WORDS = 16
+_SIGN_BIT = -(2**31)
+# Keeps rounding from rejecting a pair that lies exactly on the threshold.
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -114,28 +117,32 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     width, size = _UNIT_BYTES * similarity.shingle_chars, similarity.bands * similarity.band_rows
     names = [f"shingle{place}" for place in range(_SHINGLES_PER_ROW)]
     shingles = {
-        name: F.expr(f"bigint(hash(substring(chars, least(start + {_UNIT_BYTES * place}, last), {width})))")
+        name: F.expr(f"hash(substring(chars, least(start + {_UNIT_BYTES * place}, last), {width})) ^ {_SIGN_BIT}")
         for place, name in enumerate(names)
     }
     # Every value of the signature orders all the shingles in its own way, by an odd multiplier modulo 2^32. That keeps
-    # the bands independent however few shingles a line has.
+    # the bands independent however few shingles a line has. Wrapping products cost far less than checked ones, and with
+    # the sign bit flipped they sort like unsigned numbers.
     multipliers = (random.Random(number).getrandbits(31) | 1 for number in range(size))
-    rehashed = (", ".join(f"{name} * {multiplier}L & {2**32 - 1}L" for name in names) for multiplier in multipliers)
-    minima = [F.expr(f"min(least({hashes}))").alias(f"minimum{number}") for number, hashes in enumerate(rehashed)]
+    rehashed = (", ".join(f"{name} * {multiplier}" for name in names) for multiplier in multipliers)
+    minima = [
+        (F.expr(f"bigint(min(least({hashes})))") - _SIGN_BIT).alias(f"minimum{number}")
+        for number, hashes in enumerate(rehashed)
+    ]
     buckets = (
         F.xxhash64(F.lit(band), *(f"minimum{number}" for number in range(band, size, similarity.bands)))
         for band in range(similarity.bands)
     )
-    return (
+    starts = (
         lines.withColumn("chars", F.encode("line", "UTF-16BE"))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("start", F.explode_outer(F.sequence(F.lit(1), "last", F.lit(_UNIT_BYTES * _SHINGLES_PER_ROW))))
-        .withColumns(shingles)
-        .groupBy("key", "check")
-        .agg(F.count_if(F.col("start") == 1).alias("count"), F.min("doc_id").alias("first_doc"), *minima)
-        .select("key", "check", "count", "first_doc", F.array(*buckets).alias("buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    count, first_doc = F.count_if(F.col("start") == 1).alias("count"), F.min("doc_id").alias("first_doc")
+    with wrapping_arithmetic(lines.sparkSession):
+        hashed = starts.withColumns(shingles).groupBy("key", "check").agg(count, first_doc, *minima)
+    banded = hashed.select("key", "check", "count", "first_doc", F.array(*buckets).alias("buckets"))
+    return banded.withColumn("node", F.monotonically_increasing_id())
 
 
 def _last_start(chars: Column, width: int) -> Column:
@@ -176,24 +183,27 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, sto
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per node, the ``size`` of its shingle set and a ``sketch`` in which each shingle flips one bit."""
-    flips = [F.expr(f"bit_xor(if(word = {word}, bit, 0L))") for word in range(_SKETCH_WORDS)]
+    """Per node, the ``size`` of its shingle set and the words ``sketch0``, … in which each shingle flips one bit."""
+    flips = [F.expr(f"bit_xor(if(word = {word}, bit, 0L))").alias(f"sketch{word}") for word in range(_SKETCH_WORDS)]
     return (
         texts.select("node", _shingle_set("line", similarity).alias("shingles"))
         .select("node", F.explode_outer("shingles").alias("shingle"))
         .withColumn("word", F.expr(f"shiftright(shingle, 6) & {_SKETCH_WORDS - 1}"))
         .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
         .groupBy("node")
-        .agg(F.count("*").alias("size"), F.array(*flips).alias("sketch"))
+        .agg(F.count("*").alias("size"), *flips)
     )
 
 
 def _sketches_allow(similarity: LineSimilarity) -> Column:
-    """Every bit in which two sketches differ proves a shingle that only one line has, so no link is lost here."""
-    left, right = F.col("left.sketch"), F.col("right.sketch")
-    differing = add_up(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(_SKETCH_WORDS))
-    sizes = F.col("left.size") + F.col("right.size")
-    return (sizes - differing) / (sizes + differing) >= similarity.threshold
+    """Every bit in which two sketches differ proves a shingle that only one line has, so no link is lost here.
+
+    A join repeats the code of an expression for each mention. Counting the bits once, in plain columns, keeps its loop
+    over the pairs small enough for the JVM to compile.
+    """
+    differing = add_up(F.expr(f"bit_count(left.sketch{word} ^ right.sketch{word})") for word in range(_SKETCH_WORDS))
+    sizes, threshold = F.col("left.size") + F.col("right.size"), similarity.threshold - _ROUNDING_MARGIN
+    return differing * (1 + threshold) <= sizes * (1 - threshold)
 
 
 def _all_but_first(occurrences: DataFrame, store: Store) -> DataFrame:
